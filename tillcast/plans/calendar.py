@@ -1,0 +1,33 @@
+"""Which days are working days, which are compared with which, and when reports are due."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.operators import calendar
+from tillcast.sources.tables import Tables
+
+logger = logging.getLogger(__name__)
+
+_ENTRIES_PER_WARNING = 50
+
+
+def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class every date of the years in use as a working day or an off day, and warn of unreadable holidays."""
+    tables = Tables(spark, data_dir)
+    if skipped := calendar.unreadable_holidays(tables["holidays"]).take(_ENTRIES_PER_WARNING):
+        logger.warning("skipped holiday entries (`unreadable_holidays` lists all): %s", [tuple(row) for row in skipped])
+    return calendar.year_calendar(tables["holidays"], tables["refresh_requests"])
+
+
+def comparable_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past days with which each store's requested day is compared."""
+    tables = Tables(spark, data_dir)
+    return calendar.comparable_days(tables["refresh_requests"], tables["pos_headers"], tables["holidays"])
+
+
+def refresh_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting instants of every store-day with a bill, and the shift that each belongs to."""
+    return calendar.refresh_instants(calendar.store_days(Tables(spark, data_dir)["pos_headers"]))

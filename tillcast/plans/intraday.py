@@ -1,0 +1,143 @@
+"""A store's day so far and its baselines, at each distinct store and instant of `refresh_requests`."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.numbers import direction
+from tillcast.functions.rules import current_shift
+from tillcast.operators import baselines
+from tillcast.operators.calendar import with_day_class
+from tillcast.operators.measures import Measures
+from tillcast.settings import DEFAULTS, CohortRule, Settings
+from tillcast.sources.tables import Tables
+
+_BEFORE = ("before_avg", "before_min", "before_max")
+_AFTER = ("after_avg", "after_min", "after_max")
+_REVENUE = ("revenue_avg", "revenue_min", "revenue_max")
+
+
+def _measure(spark: SparkSession, data_dir: str, *names: str, settings: Settings = DEFAULTS) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return Measures(names, settings).at_requests(tables, tables["refresh_requests"])
+
+
+def open_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tabs, of any date, that are open at the instant."""
+    return _measure(spark, data_dir, "open_tabs")
+
+
+def tickets_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests so far: people who have paid today plus open tabs; null before the first paid sale."""
+    return _measure(spark, data_dir, "paid_count", "paid_people", "open_tabs", "tickets")
+
+
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue so far: today's valid item sales less its valid discounts."""
+    return _measure(spark, data_dir, "gross_sales", "discount_total", "net_revenue")
+
+
+def discount_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's discounts split into the partner company's and all others, and the partner's customers."""
+    partner = ("partner_amount", "partner_count", "partner_customers")
+    return _measure(spark, data_dir, "discount_total", *partner, "other_amount", "other_count")
+
+
+def category_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drinks, kilograms of food, desserts and candy sold so far today."""
+    return _measure(spark, data_dir, "drinks", "food_kg", "desserts", "candy")
+
+
+def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean spend per guest so far today."""
+    return _measure(spark, data_dir, "tickets", "net_revenue", "avg_ticket")
+
+
+def baseline_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual, lowest and highest number of bills opened before this time on comparable days."""
+    return _measure(spark, data_dir, "before_days", *_BEFORE).withColumnRenamed("before_days", "days")
+
+
+def baseline_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual, lowest and highest number of bills opened after this time on comparable days."""
+    return _measure(spark, data_dir, "after_days", *_AFTER).withColumnRenamed("after_days", "days")
+
+
+def baseline_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A typical range of bills by this time that, unlike the extremes, one freak day can't stretch."""
+    tables = Tables(spark, data_dir)
+    return baselines.baseline_bands(tables, tables["refresh_requests"])
+
+
+def shift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The before and after baselines within the current shift, so that lunch and dinner aren't mixed."""
+    settings = Settings(within_shift=True)
+    measured = _measure(spark, data_dir, *_BEFORE, *_AFTER, settings=settings)
+    return measured.select("store_id", "as_of", current_shift("as_of", settings).alias("shift"), *_BEFORE, *_AFTER)
+
+
+def calendar_cohort_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The before and after baselines from earlier days of the same calendar class, leaving today out."""
+    settings = Settings(cohort_rule=CohortRule.CALENDAR, include_today=False)
+    measured = _measure(spark, data_dir, *_BEFORE, *_AFTER, settings=settings).withColumn("day", F.to_date("as_of"))
+    classed = with_day_class(measured, Tables(spark, data_dir)["holidays"])
+    return classed.select("store_id", "as_of", "is_workday", *_BEFORE, *_AFTER)
+
+
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days behind the revenue baseline: sales before this time less the whole day's discounts."""
+    tables = Tables(spark, data_dir)
+    return baselines.daily_net_revenue(tables, tables["refresh_requests"])
+
+
+def revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual, lowest and highest net revenue reached by this time on comparable days."""
+    return _measure(spark, data_dir, "revenue_days", *_REVENUE).withColumnRenamed("revenue_days", "days")
+
+
+def aligned_revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue baseline with discounts cut at the same time as sales, keeping days without any."""
+    measured = _measure(spark, data_dir, "revenue_days", *_REVENUE, settings=Settings(aligned_discounts=True))
+    return measured.withColumnRenamed("revenue_days", "days")
+
+
+def partner_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual number of the partner company's customers by this time on comparable days."""
+    return _measure(spark, data_dir, "partner_days", "partner_avg").withColumnRenamed("partner_days", "days")
+
+
+def food_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual kilograms of food, in all and per bill, sold by this time on comparable days."""
+    return _measure(spark, data_dir, "food_kg_avg", "food_per_person_avg")
+
+
+def food_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether food sold, in all and per guest, is above or below its usual level for this time."""
+    names = ("food_kg", "food_kg_avg", "food_per_person", "food_per_person_avg")
+    known = _measure(spark, data_dir, *names).withColumns({name: F.expr(f"coalesce({name}, 0)") for name in names})
+    return known.select(
+        "store_id",
+        "as_of",
+        "food_kg",
+        "food_kg_avg",
+        direction("food_kg", "food_kg_avg").alias("food_direction"),
+        "food_per_person",
+        "food_per_person_avg",
+        direction("food_per_person", "food_per_person_avg").alias("per_person_direction"),
+    )
+
+
+def pace_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a store is ahead of or behind its usual day and its best day at this time."""
+    return _measure(spark, data_dir, "tickets", "before_avg", "before_max", "diff_vs_avg", "diff_vs_max")
+
+
+def ticket_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests by the end of the day: those so far plus the usual number of later bills."""
+    return _measure(spark, data_dir, "tickets", "after_avg", "projected_tickets")
+
+
+def revenue_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the end of the day: the mean spend so far times the projected guests."""
+    return _measure(spark, data_dir, "avg_ticket", "projected_tickets", "projected_revenue")

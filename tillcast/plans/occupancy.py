@@ -1,0 +1,82 @@
+"""Open tabs over time: series, the stored log, its exports and what it shows."""
+
+from __future__ import annotations
+
+from datetime import date, time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.clock import micros, time_of_day
+from tillcast.jobs.occupancy import OccupancyLog, append_text_logs, read_sheets, read_text_logs, write_sheets
+from tillcast.operators import occupancy
+from tillcast.operators.calendar import store_days
+from tillcast.session import scratch_folder
+from tillcast.sources.tables import Tables
+
+# The seconds of the minute in each load of samples. The last load is older than the one before it.
+_LOADS = ((0, 19), (40, 59), (20, 39))
+
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir)["occupancy_samples"]
+
+
+def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of open tabs at every refresh of every day, rebuilt from the tabs' own times."""
+    return occupancy.samples_from_tabs(Tables(spark, data_dir)["pos_tabs"]).withColumnRenamed("ts", "as_of")
+
+
+def occupancy_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's highest number of tabs open at once on each day, and when it was reached."""
+    return occupancy.daily_peaks(Tables(spark, data_dir)["pos_tabs"])
+
+
+def occupancy_log(spark: SparkSession, data_dir: str, *, second_run_from: date = date(2017, 2, 1)) -> DataFrame:
+    """Build the log from the tabs in two runs, each day up to its closing, and read it back."""
+    tabs = Tables(spark, data_dir)["pos_tabs"]
+    log = OccupancyLog(spark, scratch_folder(spark, "occupancy"))
+    log.log_tabs(tabs, store_days(tabs).where(F.col("day") < second_run_from))
+    log.log_tabs(tabs, store_days(tabs).where(F.col("day") >= second_run_from))
+    return log.read().drop("ts")
+
+
+def occupancy_until_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store-day's samples up to its closing, the first zero of the evening."""
+    return occupancy.until_close(_samples(spark, data_dir))
+
+
+def occupancy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the samples into a new log in three loads that are out of order, and read it back."""
+    samples = _samples(spark, data_dir)
+    log = OccupancyLog(spark, scratch_folder(spark, "occupancy"))
+    for seconds in _LOADS:
+        log.upsert(samples.where(F.second("ts").between(*seconds)))
+    return log.read()
+
+
+def occupancy_export(spark: SparkSession, data_dir: str, *, second_run_from: time = time(14)) -> DataFrame:
+    """Append each day's samples until closing to text logs in two runs, and read the lines back."""
+    folder = scratch_folder(spark, "occupancy-text")
+    samples, is_later = occupancy_until_close(spark, data_dir), time_of_day("ts") >= micros(second_run_from)
+    append_text_logs(samples.where(~is_later), folder)
+    append_text_logs(samples.where(is_later), folder)
+    return read_text_logs(spark, folder)
+
+
+def occupancy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each store's sheet of minutes by days, and read the lines back."""
+    folder = scratch_folder(spark, "occupancy-sheets")
+    write_sheets(occupancy.latest_per_minute(_samples(spark, data_dir)), folder)
+    return read_sheets(spark, folder)
+
+
+def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's typical number of open tabs for every minute of a working day and of an off day."""
+    tables = Tables(spark, data_dir)
+    return occupancy.typical_occupancy(occupancy.latest_per_minute(tables["occupancy_samples"]), tables["holidays"])
+
+
+def occupancy_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of service time in which a store logged nothing."""
+    return occupancy.log_gaps(_samples(spark, data_dir))

@@ -1,0 +1,69 @@
+"""Snapshots, their trends, and the pages that are rendered and published from them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.clock import instant
+from tillcast.jobs.backfill import backfill_snapshots, read_snapshots
+from tillcast.jobs.publish import publish_reports, read_pages
+from tillcast.jobs.refresh import Refresher, run_refresh
+from tillcast.operators.report import LISTING_TEMPLATE, read_template, render_reports
+from tillcast.operators.snapshot import snapshots_for_requests
+from tillcast.operators.trend import headlines, trend_rows, with_previous
+from tillcast.session import materialize, scratch_folder
+from tillcast.settings import DEFAULTS, Settings
+from tillcast.sources.tables import Tables, union_all
+
+CYCLE_INSTANTS = (datetime(2017, 3, 8, 12, 30, 59), datetime(2017, 3, 8, 17, 30, 59), datetime(2017, 3, 8, 18, 30, 59))
+
+
+def snapshot(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The full intraday picture at each requested store and instant: figures, baselines and projections."""
+    tables = Tables(spark, data_dir)
+    return snapshots_for_requests(tables, tables["refresh_requests"], settings)
+
+
+def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the snapshot of every refresh of every store-day with a bill, and read the table back."""
+    path = scratch_folder(spark, "snapshots")
+    backfill_snapshots(Tables(spark, data_dir), path)
+    return read_snapshots(spark, path)
+
+
+def snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the five headline measures rose or fell since the store's previous request."""
+    tables = Tables(spark, data_dir)
+    return trend_rows(with_previous(headlines(tables, tables["refresh_requests"])))
+
+
+def report_render(spark: SparkSession, data_dir: str, *, template: str | None = None) -> DataFrame:
+    """Each request's report, with decimal commas and trend marks; by default a listing of all measures."""
+    template = read_template(LISTING_TEMPLATE) if template is None else template
+    return render_reports(with_previous(snapshot(spark, data_dir)), template)
+
+
+def report_publish(spark: SparkSession, data_dir: str, *, update_from: date = date(2017, 3, 6)) -> DataFrame:
+    """Publish the reports from before `update_from`, then the later ones, and read each store's page back."""
+    folder = scratch_folder(spark, "pages")
+    reports, is_update = report_render(spark, data_dir), F.to_date("as_of") >= update_from
+    publish_reports(reports.where(~is_update), folder)
+    publish_reports(reports.where(is_update), folder)
+    return read_pages(spark, folder)
+
+
+def refresh_cycle(spark: SparkSession, data_dir: str, *, instants: Sequence[datetime] = CYCLE_INSTANTS) -> DataFrame:
+    """Run a separate refresh at each instant: the page that it published and the tab count that it logged."""
+    folder = scratch_folder(spark, "refresh")
+    output = Refresher(spark, folder)
+    published = []
+    for as_of in instants:
+        if not run_refresh(spark, as_of, data_dir, folder, LISTING_TEMPLATE):
+            raise RuntimeError(f"the refresh at {as_of} failed: {output.failures().first().error}")
+        published.append(materialize(output.pages().withColumn("as_of", instant(as_of))))
+    logged = output.log.read().selectExpr("store_id", "ts AS as_of", "open_tabs AS logged_tabs")
+    return union_all(published).join(logged, ["store_id", "as_of"], "left").select("store_id", "as_of", "logged_tabs", "report")

@@ -1,0 +1,59 @@
+"""Sales and discounts over whole days and months."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.analytics import daily, discounts
+from tillcast.operators import sales
+from tillcast.sources.tables import Tables
+
+
+def paid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per paid sale, live or archived, so that a split bill counts its party once."""
+    return sales.paid_sales(Tables(spark, data_dir))
+
+
+def sale_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's day by sale mode: people, takings and mean ticket."""
+    return sales.sale_mode_summary(paid_sales(spark, data_dir))
+
+
+def chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid sales of the whole chain by every combination of month, store and sale mode."""
+    return sales.chain_rollup(paid_sales(spark, data_dir))
+
+
+def month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily net revenue and its running total within the month."""
+    return daily.month_to_date(Tables(spark, data_dir))
+
+
+def day_close_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final figures of every store's business day: guests, revenue, mean spend and food per guest."""
+    return daily.closing_figures(Tables(spark, data_dir))
+
+
+def shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lunch, dinner and the hours outside both, for every store and day."""
+    return daily.shift_figures(Tables(spark, data_dir))
+
+
+def discounts_since_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All discounts that each store has granted since the base date."""
+    return discounts.discounts_since_base(Tables(spark, data_dir)["pos_discounts"])
+
+
+def partner_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the partner company's discount cost per store and month, and how often it was named otherwise."""
+    return discounts.partner_statement(Tables(spark, data_dir)["pos_discounts"])
+
+
+def discount_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different discount names and coupon codes each store and the chain use per month."""
+    return discounts.distinct_names(Tables(spark, data_dir)["pos_discounts"])
+
+
+def frequent_discount_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names on at least 1% of the chain's non-partner discounts of each month."""
+    return discounts.frequent_names(Tables(spark, data_dir)["pos_discounts"])

@@ -1,0 +1,2 @@
+-- The stores and instants that were asked for.
+SELECT DISTINCT store_id, as_of FROM refresh_requests

@@ -1,0 +1,10 @@
+-- The full hours at which the bills so far are outside the range of at least five comparable days.
+-- uses: hourly_instants AS instants, bills_before
+SELECT store_id, as_of,
+       coalesce(max(bills) FILTER (day = as_of::DATE), 0) AS so_far,
+       min(bills) FILTER (day < as_of::DATE) AS usual_min,
+       max(bills) FILTER (day < as_of::DATE) AS usual_max,
+       if(so_far > usual_max, 'above', 'below') AS alert
+FROM bills_before
+GROUP BY store_id, as_of
+HAVING count(*) FILTER (day < as_of::DATE) >= 5 AND (so_far > usual_max OR so_far < usual_min)

@@ -1,0 +1,100 @@
+"""Studies of history that show how far baselines and projections can be trusted, and learned alternatives."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.analytics import distributions, neighbours, projections, traffic
+from tillcast.models import clusters, factors, forecasts
+from tillcast.operators.calendar import daily_bills
+from tillcast.sources.tables import Tables
+
+# The models learn from the days before this one and are judged on the rest.
+TRAIN_BEFORE = date(2017, 2, 22)
+
+
+def _bills_and_holidays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables = Tables(spark, data_dir)
+    return daily_bills(tables["pos_headers"]), tables["holidays"]
+
+
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the projections of guests and revenue were from the outcome, by store and hour."""
+    return projections.projection_errors(Tables(spark, data_dir))
+
+
+def revenue_projection_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and hour, the straight line from revenue so far to the day's final revenue."""
+    return projections.revenue_lines(Tables(spark, data_dir))
+
+
+def store_pace_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's stores ranked each day by how far they are ahead of their own usual lunch."""
+    return projections.pace_ranking(Tables(spark, data_dir))
+
+
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five past days whose morning looked most like each day's, and how many bills followed on them."""
+    return neighbours.similar_days(Tables(spark, data_dir)["pos_headers"])
+
+
+def off_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much business each store loses on weekday holidays and bridge days."""
+    return traffic.off_day_effect(*_bills_and_holidays(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The freak days that distort a store's lowest and highest baselines."""
+    return traffic.unusual_days(*_bills_and_holidays(spark, data_dir))
+
+
+def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's usual daily number of bills after repeatedly setting outlying days aside."""
+    return traffic.clipped_baseline(*_bills_and_holidays(spark, data_dir))
+
+
+def smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily baseline that follows a store's growth or decline."""
+    return traffic.smoothed_baseline(*_bills_and_holidays(spark, data_dir))
+
+
+def day_completion_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of a day's bills is usually in by each quarter hour, over the whole chain."""
+    return distributions.completion_bands(Tables(spark, data_dir))
+
+
+def tab_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long guests keep a tab open, by hour of arrival, per store and for the chain."""
+    return distributions.stay_quantiles(Tables(spark, data_dir)["pos_tabs"])
+
+
+def rolling_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of bill sizes over each store's last four weeks, for every day."""
+    return distributions.rolling_spend(Tables(spark, data_dir)["pos_headers"])
+
+
+def store_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which store-days beat what the store's size and the chain's day explain."""
+    return factors.store_day_factors(daily_bills(Tables(spark, data_dir)["pos_headers"]))
+
+
+def store_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of stores by the shape of their day, so that a new store can borrow baselines."""
+    return clusters.cluster_stores(Tables(spark, data_dir)["pos_headers"])
+
+
+def ticket_forecast_model(spark: SparkSession, data_dir: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """A learned projection, made at 13:00, of the day's number of bills."""
+    return forecasts.forecast_bills(Tables(spark, data_dir), train_before)
+
+
+def food_demand_forecast(spark: SparkSession, data_dir: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """A learned forecast, made the evening before, of the kilograms of food that each store will sell."""
+    return forecasts.forecast_food(Tables(spark, data_dir), train_before)
+
+
+def off_day_classifier(spark: SparkSession, data_dir: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """A learned score of how much a weekday looks like an off day, to find holidays that the list lacks."""
+    return forecasts.score_off_days(Tables(spark, data_dir), train_before)

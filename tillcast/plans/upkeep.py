@@ -1,0 +1,64 @@
+"""Loading, correcting, archiving and auditing the till tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.analytics.audit import integrity_faults
+from tillcast.analytics.daily import reconciliation
+from tillcast.jobs.load import control_totals, load_tables
+from tillcast.jobs.maintenance import merge_corrections, read_merged_rows, roll_over, rollover_summary
+from tillcast.jobs.profile import BaselineProfile
+from tillcast.operators.corrections import revenue_restatements
+from tillcast.session import scratch_folder
+from tillcast.sources.tables import Tables
+
+
+def pos_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the till tables into tables divided by day, and return control totals of what was stored."""
+    folder = scratch_folder(spark, "loaded")
+    load_tables(Tables(spark, data_dir), folder)
+    return control_totals(spark, folder)
+
+
+def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into items, discounts and headers, and read the surviving rows back."""
+    folder = scratch_folder(spark, "merged")
+    merge_corrections(Tables(spark, data_dir), folder)
+    return read_merged_rows(spark, folder)
+
+
+def archive_rollover(spark: SparkSession, data_dir: str, *, today: date = date(2017, 3, 8)) -> DataFrame:
+    """Fold the days before `today` into the archive, and tell what became of each operation."""
+    folder = scratch_folder(spark, "archived")
+    roll_over(Tables(spark, data_dir), folder, today)
+    return rollover_summary(spark, folder)
+
+
+def baseline_profile_update(
+    spark: SparkSession, data_dir: str, *, loads_before: Sequence[date] = (date(2017, 3, 4), date(2017, 3, 8))
+) -> DataFrame:
+    """Build the table of per-minute baselines up to each of `loads_before`, then to the end, and read it."""
+    headers = Tables(spark, data_dir)["pos_headers"]
+    profile = BaselineProfile(spark, scratch_folder(spark, "profile"))
+    for before in (*loads_before, None):
+        profile.update(headers, before)
+    return profile.read()
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each day's net revenue changed through corrections made after the day had ended."""
+    return revenue_restatements(Tables(spark, data_dir))
+
+
+def pos_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, the faults that make a snapshot silently drop or double figures."""
+    return integrity_faults(Tables(spark, data_dir))
+
+
+def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sold lines, bills and payments add up to the same money, per store and day."""
+    return reconciliation(Tables(spark, data_dir))
