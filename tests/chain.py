@@ -1,16 +1,20 @@
-"""A small, deliberately dirty restaurant chain for the tests. Every row and name here is made up."""
+"""Tables for the tests, among them a deliberately dirty chain. Every row and name here is made up."""
 
 from __future__ import annotations
 
+import io
 import random
+import textwrap
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import csv
+from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.schemas import COLUMNS
+from tillcast.sources.schemas import COLUMNS, ddl
 from tillcast.sources.tables import table_path
 
 Rows = dict[str, list[dict]]
@@ -26,9 +30,10 @@ _ARROW_TYPES = {
     "decimal(18,3)": pa.decimal128(18, 3),
 }
 
-# Around the base date, across a month's end, and the night on which New York skips from 02:00 to 03:00.
+# Around the base date, some Saturdays, across a month's end, and the night on which New York skips from 02:00 to 03:00.
 DAYS = [
     *(date(2016, 12, 31) + timedelta(days=n) for n in range(5)),
+    *(date(2017, 1, 21) + timedelta(weeks=n) for n in range(4)),
     *(date(2017, 2, 18) + timedelta(days=n) for n in range(19)),
     date(2017, 3, 12),
 ]
@@ -42,12 +47,27 @@ _HOLIDAYS = ["02-03-17", "02-03-17", "03-03-17", "21-02-17", "25-02-17", "31-02-
 def write_tables(folder: Path, rows: Rows) -> str:
     """Write every input table, empty unless it has rows, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table, columns in COLUMNS.items():
-        schema = pa.schema({name: _ARROW_TYPES[type_] for name, type_ in columns.items()})
-        pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), table_path(str(folder), table))
+    for table in COLUMNS:
+        pq.write_table(pa.Table.from_pylist(rows.get(table, []), _schema(table)), table_path(str(folder), table))
     return str(folder)
 
 
+def frame(spark: SparkSession, table: str, text: str) -> DataFrame:
+    """A table from comma-separated text with a header line. Empty fields and missing columns are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(parse(table, text), _schema(table)), ddl(table))
+
+
+def parse(table: str, text: str) -> list[dict]:
+    """The typed rows of comma-separated text. They belong to store 1 unless they say otherwise."""
+    options = csv.ConvertOptions(column_types=_schema(table), strings_can_be_null=True)
+    rows = csv.read_csv(io.BytesIO(textwrap.dedent(text).strip().encode() + b"\n"), convert_options=options)
+    return [{"store_id": 1, **row} for row in rows.to_pylist()]
+
+
+def _schema(table: str) -> pa.Schema:
+    return pa.schema({name: _ARROW_TYPES[type_] for name, type_ in COLUMNS[table].items()})
+
+
 class DirtyChain:
     """Draws tables full of nulls, copies, ties, negative amounts and rows stamped on another day."""
 

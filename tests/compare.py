@@ -28,6 +28,12 @@ def defined(folder: str, name: str) -> pa.Table:
     return run_sql(folder, sql_definition(name))
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The values of some columns, or of all, as tuples in ascending order."""
+    columns = columns or frame.columns
+    return [tuple(row) for row in frame.select(*columns).orderBy(*columns).collect()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.chain import DirtyChain, write_tables
+from tests import one_store
+from tests.chain import DirtyChain, parse, write_tables
 from tillcast.session import build_session
 from tillcast.sources.tables import Tables
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -34,6 +34,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def busy_dir() -> str:
+    """Realistic tables with enough rows for sketches to compress and for models to learn."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Made-up tables in which odd rows are the rule."""
@@ -50,3 +56,23 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def dirty(spark: SparkSession, dirty_dir: str) -> Tables:
     """The made-up tables, opened."""
     return Tables(spark, dirty_dir)
+
+
+@pytest.fixture
+def store_dir(tmp_path: Path) -> str:
+    """A folder of the hand-made store's tables, which a test may change."""
+    rows = {table: parse(table, text) for table, text in one_store.TABLES.items()}
+    rows["refresh_requests"] = [{"store_id": 1, "as_of": as_of} for as_of in one_store.INSTANTS]
+    return write_tables(tmp_path / "tables", rows)
+
+
+@pytest.fixture
+def store(spark: SparkSession, store_dir: str) -> Tables:
+    """The hand-made store's tables, opened."""
+    return Tables(spark, store_dir)
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> str:
+    """The path of an output folder that doesn't exist yet."""
+    return str(tmp_path / "out")

@@ -1 +1,26 @@
 """Intraday point-of-sale analytics for restaurant chains, on Apache Spark."""
+
+from tillcast.jobs.refresh import Refresher, run_refresh
+from tillcast.operators.measures import MEASURES, Measures
+from tillcast.operators.snapshot import snapshots_at, snapshots_for_days, snapshots_for_requests
+from tillcast.session import build_session
+from tillcast.settings import CohortRule, ItemGroups, Schedule, Settings, Shift
+from tillcast.sources.tables import DateRange, Tables
+
+__all__ = [
+    "MEASURES",
+    "CohortRule",
+    "DateRange",
+    "ItemGroups",
+    "Measures",
+    "Refresher",
+    "Schedule",
+    "Settings",
+    "Shift",
+    "Tables",
+    "build_session",
+    "run_refresh",
+    "snapshots_at",
+    "snapshots_for_days",
+    "snapshots_for_requests",
+]

@@ -73,11 +73,12 @@ def closing_figures(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
 
 def shift_figures(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """Bills, sales, food and discounts per store and day, for lunch, dinner and the hours 'outside' both."""
-    clock, lunch, dinner = time_of_day("ts"), settings.lunch, settings.dinner
-    shift = F.when(in_shift(clock, lunch), lunch.name).when(in_shift(clock, dinner), dinner.name).otherwise("outside")
+    at_lunch, at_dinner = (F.expr(in_shift("clock", shift)) for shift in (settings.lunch, settings.dinner))
+    shift = F.when(at_lunch, settings.lunch.name).when(at_dinner, settings.dinner.name).otherwise("outside")
     return (
         _dated(_bills(tables), _items(tables, settings), _discounts(tables))
         .where("ts IS NOT NULL")
+        .withColumn("clock", time_of_day("ts"))
         .groupBy("store_id", "day", shift.alias("shift"))
         .agg(
             F.count("bill").alias("headers"),

@@ -26,7 +26,8 @@ class Unit(NamedTuple):
 
     def from_whole(self, whole: str) -> str:
         """SQL for the inverse of `to_whole`."""
-        return f"CAST(({whole}) * {Decimal(1).scaleb(-self.places)} AS {self.type})"
+        scaled = f"({whole}) * {Decimal(1).scaleb(-self.places)}" if self.places else whole
+        return f"CAST({scaled} AS {self.type})"
 
     def total(self, value: Column | str) -> Column:
         """The sum of a group's non-null values, or 0 if there are none."""

@@ -40,9 +40,9 @@ def food_quantity(settings: Settings) -> Column:
     return F.when(F.col("group_id") == settings.item_groups.food, F.col("quantity"))
 
 
-def in_shift(clock: Column, shift: Shift) -> Column:
-    """A time of day lies in the shift, bounds included."""
-    return clock.between(micros(shift.start), micros(shift.end))
+def in_shift(clock: str, shift: Shift) -> str:
+    """SQL for whether the named time of day lies in the shift, bounds included."""
+    return f"{clock} BETWEEN {micros(shift.start)} AND {micros(shift.end)}"
 
 
 def current_shift(as_of: str, settings: Settings) -> Column:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.calendar import store_days
-from tillcast.operators.snapshot import SNAPSHOT_SCHEMA, snapshots_for_days, tables_for_days
+from tillcast.operators.snapshot import SNAPSHOT_SCHEMA, snapshots_for_days
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.storage import DayTable
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import DateRange, Tables
 
 
 def _snapshot_table(spark: SparkSession, path: str) -> DayTable:
@@ -19,7 +17,7 @@ def _snapshot_table(spark: SparkSession, path: str) -> DayTable:
 
 
 def backfill_snapshots(
-    tables: Tables, path: str, dates: tuple[date, date] | None = None, settings: Settings = DEFAULTS
+    tables: Tables, path: str, dates: DateRange | None = None, settings: Settings = DEFAULTS
 ) -> None:
     """Write the snapshots of every store-day with a bill, replacing the stored dates that it covers.
 
@@ -32,11 +30,7 @@ def backfill_snapshots(
         dates: The first and last date to write; all by default.
         settings: The business parameters.
     """
-    days = store_days(tables["pos_headers"])
-    if dates:
-        days = days.where(F.col("day").between(*dates))
-        tables = tables_for_days(tables, *dates, settings)
-    snapshots = snapshots_for_days(tables, days, settings)
+    snapshots = snapshots_for_days(tables, store_days(tables["pos_headers"]), dates, settings)
     _snapshot_table(tables.spark, path).replace_days(snapshots.withColumn("day", F.to_date("as_of")))
 
 

@@ -15,6 +15,7 @@ stays null until something has counted.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,8 @@ from tillcast.functions.clock import DAY, micros, time_of_day
 from tillcast.functions.numbers import MONEY, QUANTITY
 from tillcast.operators.sales import paid_sales
 from tillcast.settings import DEFAULTS, Settings
-from tillcast.sources.tables import Tables, union_all
+from tillcast.sources.schemas import OPERATION_TABLES
+from tillcast.sources.tables import DateRange, Tables, union_all
 
 ENTRY_KEY = ("store_id", "day", "at")
 
@@ -34,17 +36,24 @@ LONGER_PERIODS = {"month_net": "store_id, trunc(day, 'month')", "tab_balance": "
 
 
 class Posting(NamedTuple):
-    """One entry that a row makes, in SQL: from when it counts, with which amounts, and for which rows."""
+    """One entry that a row makes.
+
+    Attributes:
+        at: SQL for the time of day from which the entry counts.
+        amounts: SQL for each of its amounts.
+        condition: SQL that tells which rows make the entry.
+        for_baselines: Whether the amounts are read on past days, not only on the day being reported.
+    """
 
     at: str
     amounts: dict[str, str]
     condition: str = "true"
+    for_baselines: bool = False
 
 
-# The postings can use these columns besides those of their table:
-#   clock       the time of day of the row's timestamp, whatever its date
-#   seen_at     the time of `day` from which the row is visible, 24:00 if it never is
-#   in_history  whether `day` is after the base date
+# Besides the columns that each table's function below adds, the postings use:
+#   clock    the time of day of the row's timestamp, whatever its date
+#   seen_at  the time of `day` from which the row is visible, 24:00 if it never is
 # An amount ending in `_seen` leaves out rows stamped on a later date, for use while their day is current.
 ITEM_POSTINGS = (
     Posting(
@@ -61,7 +70,8 @@ ITEM_POSTINGS = (
     Posting(
         "clock + 1",
         {"food_before": "units", "food_before_seen": f"if(seen_at < {DAY}, units, NULL)"},
-        "in_history AND is_food AND sold_at IS NOT NULL",
+        "is_food AND sold_at IS NOT NULL",
+        for_baselines=True,
     ),
 )
 DISCOUNT_POSTINGS = (
@@ -77,27 +87,32 @@ DISCOUNT_POSTINGS = (
             "other_uses": "if(NOT is_partner, 1, NULL)",
         },
     ),
-    Posting("0", {"day_discounts": "money"}, "in_history"),
+    Posting("0", {"day_discounts": "money"}, for_baselines=True),
     Posting(
         "clock + 1",
         {"discounts_before": "money", "discounts_before_seen": f"if(seen_at < {DAY}, money, NULL)"},
-        "in_history AND received_at IS NOT NULL",
+        "received_at IS NOT NULL",
+        for_baselines=True,
     ),
     Posting(
         "clock + 1",
         {"mentions_before": "1", "mentions_before_seen": f"if(seen_at < {DAY}, 1, NULL)"},
-        "in_history AND received_at IS NOT NULL AND mentions_partner",
+        "received_at IS NOT NULL AND mentions_partner",
+        for_baselines=True,
     ),
 )
-# A bill's shift is the current one from `shift_from` until just before `shift_until`.
-BILL_POSTINGS = (
-    Posting("clock + 1", {"bills_before": "1", "sales_before": f"if({rules.VALID_BILL}, money, NULL)"}, "in_history"),
-    Posting("0", {"bills_after": "1"}, "in_history"),
-    Posting("clock", {"bills_after": "-1"}, "in_history"),
-    Posting("least(greatest(clock + 1, shift_from), shift_until)", {"shift_bills_before": "1"}, "in_history AND in_shift"),
-    Posting("shift_until", {"shift_bills_before": "-1"}, "in_history AND in_shift"),
-    Posting("shift_from", {"shift_bills_after": "1"}, "in_history AND in_shift"),
-    Posting("least(greatest(clock, shift_from), shift_until)", {"shift_bills_after": "-1"}, "in_history AND in_shift"),
+BILL_POSTINGS = tuple(
+    Posting(at, amounts, condition, for_baselines=True)
+    for at, amounts, condition in (
+        ("clock + 1", {"bills_before": "1", "sales_before": f"if({rules.VALID_BILL}, money, NULL)"}, "true"),
+        ("0", {"bills_after": "1"}, "true"),
+        ("clock", {"bills_after": "-1"}, "true"),
+        # A bill's shift is the current one from `shift_from` until just before `shift_until`.
+        ("least(greatest(clock + 1, shift_from), shift_until)", {"shift_bills_before": "1"}, "in_shift"),
+        ("shift_until", {"shift_bills_before": "-1"}, "in_shift"),
+        ("shift_from", {"shift_bills_after": "1"}, "in_shift"),
+        ("least(greatest(clock, shift_from), shift_until)", {"shift_bills_after": "-1"}, "in_shift"),
+    )
 )
 SALE_AMOUNTS = {"sales_paid": "1", "people_paid": "party_size"}
 SALE_POSTINGS = (Posting("seen_at", SALE_AMOUNTS),)
@@ -109,25 +124,31 @@ def amounts_of(entries: DataFrame) -> list[str]:
     return [column for column in entries.columns if column not in ENTRY_KEY]
 
 
-def ledger(tables: Tables, amounts: Collection[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """The entries for the named amounts. It scans each table they come from once, and no other."""
+def ledger(
+    tables: Tables, amounts: Collection[str], settings: Settings = DEFAULTS, dates: DateRange | None = None
+) -> DataFrame:
+    """The entries for the named amounts. It scans each table they come from once, and no other.
+
+    Given the `dates` that will be reported, it skips the rows on which their figures can't depend.
+    """
     books = (
-        (ITEM_POSTINGS, lambda: _item_rows(tables["pos_items"], settings)),
-        (DISCOUNT_POSTINGS, lambda: _discount_rows(tables["pos_discounts"], settings)),
-        (BILL_POSTINGS, lambda: _bill_rows(tables["pos_headers"], settings)),
-        (SALE_POSTINGS, lambda: _timed(paid_sales(tables), "business_date", "closed_at", settings)),
-        (TAB_POSTINGS, lambda: _timed(tab_changes(tables["pos_tabs"]), "to_date(ts)", "ts", settings)),
-    )
-    return union_all(
-        _post(rows(), postings, amounts)
-        for postings, rows in books
-        if any(name in amounts for posting in postings for name in posting.amounts)
+        (ITEM_POSTINGS, _item_rows),
+        (DISCOUNT_POSTINGS, _discount_rows),
+        (BILL_POSTINGS, _bill_rows),
+        (SALE_POSTINGS, _sale_rows),
+        (TAB_POSTINGS, _tab_rows),
     )
+    entries = []
+    for postings, read_rows in books:
+        if chosen := _limited_to(amounts, postings):
+            needed = dates and DateRange(_oldest_needed(chosen, dates.first, settings), dates.last)
+            entries.append(_post(read_rows(tables, needed, settings), chosen, settings))
+    return union_all(entries)
 
 
 def sale_entries(paid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries of sales that are already matched: `store_id, business_date, closed_at, party_size`."""
-    return _post(_timed(paid, "business_date", "closed_at", settings), SALE_POSTINGS, SALE_AMOUNTS)
+    return _post(_timed(paid, "business_date", "closed_at"), SALE_POSTINGS, settings)
 
 
 def tab_changes(tabs: DataFrame) -> DataFrame:
@@ -139,9 +160,27 @@ def tab_changes(tabs: DataFrame) -> DataFrame:
     )
 
 
-def _item_rows(items: DataFrame, settings: Settings) -> DataFrame:
-    groups = settings.item_groups
-    return _timed(items.where(rules.VALID_ITEM), "business_date", "sold_at", settings).selectExpr(
+def _limited_to(wanted: Collection[str], postings: Sequence[Posting]) -> list[Posting]:
+    limited = (
+        posting._replace(amounts={name: sql for name, sql in posting.amounts.items() if name in wanted})
+        for posting in postings
+    )
+    return [posting for posting in limited if posting.amounts]
+
+
+def _oldest_needed(postings: Sequence[Posting], first: date, settings: Settings) -> date:
+    if any("month_net" in posting.amounts for posting in postings):
+        first = first.replace(day=1)
+    return min(first, settings.base_date) if any(posting.for_baselines for posting in postings) else first
+
+
+def _read(tables: Tables, table: str, dates: DateRange | None) -> DataFrame:
+    return tables.between(table, dates) if dates else tables[table]
+
+
+def _item_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
+    items, groups = _read(tables, "pos_items", dates).where(rules.VALID_ITEM), settings.item_groups
+    return _timed(items, "business_date", "sold_at").selectExpr(
         "*",
         f"{MONEY.to_whole('line_total')} AS money",
         f"{QUANTITY.to_whole('quantity')} AS units",
@@ -152,8 +191,9 @@ def _item_rows(items: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _discount_rows(discounts: DataFrame, settings: Settings) -> DataFrame:
-    return _timed(discounts.where(rules.VALID_DISCOUNT), "business_date", "received_at", settings).withColumns(
+def _discount_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
+    discounts = _read(tables, "pos_discounts", dates).where(rules.VALID_DISCOUNT)
+    return _timed(discounts, "business_date", "received_at").withColumns(
         {
             "money": F.expr(MONEY.to_whole("amount")),
             "is_partner": rules.is_partner_discount(settings),
@@ -162,43 +202,56 @@ def _discount_rows(discounts: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _bill_rows(headers: DataFrame, settings: Settings) -> DataFrame:
-    clock, switch = F.col("clock"), micros(settings.dinner_after) + 1
-    at_lunch, at_dinner = rules.in_shift(clock, settings.lunch), rules.in_shift(clock, settings.dinner)
-    return _timed(headers, "to_date(opened_at)", "opened_at", settings).withColumns(
-        {
-            "money": F.expr(MONEY.to_whole("subtotal")),
-            "in_shift": at_lunch | at_dinner,
-            "shift_from": F.when(at_lunch, 0).otherwise(switch),
-            "shift_until": F.when(at_dinner, DAY).otherwise(switch),
-        }
+def _bill_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
+    at_lunch, at_dinner = rules.in_shift("clock", settings.lunch), rules.in_shift("clock", settings.dinner)
+    switch = micros(settings.dinner_after) + 1
+    return _timed(_read(tables, "pos_headers", dates), "to_date(opened_at)", "opened_at").selectExpr(
+        "*",
+        f"{MONEY.to_whole('subtotal')} AS money",
+        f"{at_lunch} OR {at_dinner} AS in_shift",
+        f"if({at_lunch}, 0, {switch}) AS shift_from",
+        f"if({at_dinner}, {DAY}, {switch}) AS shift_until",
     )
 
 
-def _timed(rows: DataFrame, day: str, timestamp: str, settings: Settings) -> DataFrame:
-    """Keep the rows that have a day, and add `day`, `clock`, `seen_at` and `in_history`."""
+def _sale_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
+    needed = tables.replace(**{table: _read(tables, table, dates) for table in OPERATION_TABLES})
+    return _timed(paid_sales(needed), "business_date", "closed_at")
+
+
+def _tab_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
+    tabs = tables["pos_tabs"]
+    if dates:
+        # A tab of any earlier date may still be open.
+        not_over = f"closed_at IS NULL OR to_date(closed_at) >= DATE '{dates.first}'"
+        tabs = tabs.where(f"to_date(opened_at) <= DATE '{dates.last}' AND ({not_over})")
+    return _timed(tab_changes(tabs), "to_date(ts)", "ts")
+
+
+def _timed(rows: DataFrame, day: str, timestamp: str) -> DataFrame:
+    """Keep the rows that have a day, and add `day`, `clock` and `seen_at`."""
+    seen_at = f"CASE WHEN stamp_day = day THEN clock WHEN stamp_day < day THEN 0 ELSE {DAY} END"
     return (
         rows.withColumns({"day": F.expr(day), "stamp_day": F.to_date(timestamp), "clock": time_of_day(timestamp)})
         .where("day IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"CASE WHEN stamp_day = day THEN clock WHEN stamp_day < day THEN 0 ELSE {DAY} END AS seen_at",
-            f"day > DATE '{settings.base_date}' AS in_history",
-        )
+        .withColumn("seen_at", F.expr(seen_at))
     )
 
 
-def _post(rows: DataFrame, postings: Sequence[Posting], wanted: Collection[str]) -> DataFrame:
-    """The entries that the rows make for the wanted amounts."""
-    postings = [posting for posting in postings if any(name in wanted for name in posting.amounts)]
-    names = list(dict.fromkeys(name for posting in postings for name in posting.amounts if name in wanted))
-    rows = rows.where(" OR ".join(f"({posting.condition})" for posting in postings))
+def _post(rows: DataFrame, postings: Sequence[Posting], settings: Settings) -> DataFrame:
+    """The entries that the rows make."""
+    names = list(dict.fromkeys(name for posting in postings for name in posting.amounts))
+
+    def applies(posting: Posting) -> str:
+        in_history = f"day > DATE '{settings.base_date}'" if posting.for_baselines else "true"
+        return f"({in_history} AND {posting.condition})"
 
     def fields(posting: Posting, at: str) -> list[str]:
         return [f"bigint({at}) AS at", *(f"bigint({posting.amounts.get(name, 'NULL')}) AS {name}" for name in names)]
 
+    rows = rows.where(" OR ".join(map(applies, postings)))
     if len(postings) == 1:
         return rows.selectExpr("store_id", "day", *fields(postings[0], postings[0].at))
-    entries = (", ".join(fields(posting, f"if({posting.condition}, {posting.at}, NULL)")) for posting in postings)
+    entries = (", ".join(fields(posting, f"if({applies(posting)}, {posting.at}, NULL)")) for posting in postings)
     spread = f"inline(array({', '.join(f'struct({entry})' for entry in entries)}))"
     return rows.selectExpr("store_id", "day", spread).where("at IS NOT NULL")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,9 @@ from tillcast.functions.clock import at_time
 from tillcast.functions.numbers import COUNT, MONEY, QUANTITY, Unit, divide_down, divide_nearest
 from tillcast.operators.baselines import amounts_behind, daily_series, with_baselines
 from tillcast.operators.ledger import ledger
-from tillcast.operators.readings import read_at_requests, read_history_at_requests, read_on_schedule
+from tillcast.operators.readings import Requests, read_at_requests, read_history_at_requests, read_on_schedule
 from tillcast.settings import DEFAULTS, Schedule, Settings
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import DateRange, Tables
 
 
 class Measure(NamedTuple):
@@ -111,21 +112,30 @@ class Measures:
 
     def at_requests(self, tables: Tables, requests: DataFrame) -> DataFrame:
         """`store_id, as_of` and the measures, for each distinct request, exact to the microsecond."""
-        key = ["store_id", "day", "cutoff"]
-        parts = []
+        asked = Requests(requests)
+        post = partial(ledger, tables, settings=self._settings, dates=asked.dates)
+        key, parts = ["store_id", "day", "cutoff"], []
         if self._so_far:
-            parts.append(read_at_requests(ledger(tables, self._so_far, self._settings), requests))
+            parts.append(read_at_requests(post(self._so_far), asked))
         if self._series:
-            readings = read_history_at_requests(ledger(tables, amounts_behind(self._series), self._settings), requests)
+            readings = read_history_at_requests(post(amounts_behind(self._series)), asked)
             parts.append(self._with_baselines(readings, tables).select(*key, *self._series))
-        return self._evaluate(parts[0].join(parts[1], key) if len(parts) == 2 else parts[0]).drop("day", "cutoff")
+        return self._evaluate(reduce(lambda left, right: left.join(right, key), parts)).drop("day", "cutoff")
 
-    def on_schedule(self, tables: Tables, days: DataFrame, schedule: Schedule, day_end: bool = False) -> DataFrame:
-        """`store_id, day, cutoff, as_of` and the measures, at every tick of the given `store_id` and `day`.
-
-        With `day_end` each day gets one more row, at cutoff 24:00, in which all of its rows count.
+    def on_schedule(
+        self, tables: Tables, days: DataFrame, schedule: Schedule, dates: DateRange | None = None, day_end: bool = False
+    ) -> DataFrame:
+        """`store_id, day, cutoff, as_of` and the measures, at every tick of some store-days.
+
+        Args:
+            tables: The till tables and the holidays.
+            days: The `store_id` and `day` to report; repeats count once.
+            schedule: The times of day to report.
+            dates: Report only these dates, and skip the rows that they don't depend on.
+            day_end: Give each day one more row, at cutoff 24:00, in which all of its rows count.
         """
-        return self.from_entries(ledger(tables, self.amounts, self._settings), tables, days, schedule, day_end)
+        days = days.where(F.col("day").between(*dates)) if dates else days
+        return self.from_entries(ledger(tables, self.amounts, self._settings, dates), tables, days, schedule, day_end)
 
     def from_entries(
         self, entries: DataFrame, tables: Tables, days: DataFrame, schedule: Schedule, day_end: bool = False
@@ -140,5 +150,7 @@ class Measures:
     def _evaluate(self, readings: DataFrame) -> DataFrame:
         chosen = {name: MEASURES[name] for name in self._names}
         values = (f"{unit.from_whole(formula.replace('$', ''))} AS {name}" for name, (unit, formula) in chosen.items())
-        timed = readings.withColumn("as_of", at_time("day", F.col("cutoff")))
-        return timed.selectExpr("store_id", "day", "cutoff", "as_of", *values)
+        # Whole-stage code generation would put all formulas into one method, too long for the JVM to compile
+        # and several times slower. A lambda takes the projection out of it, and Spark then splits the code.
+        as_of = F.transform(F.array(at_time("day", F.col("cutoff"))), lambda same: same)[0]
+        return readings.select("store_id", "day", "cutoff", as_of.alias("as_of"), *map(F.expr, values))

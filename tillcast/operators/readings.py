@@ -19,13 +19,35 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, MINUTE, micros, time_of_day
 from tillcast.operators.ledger import LONGER_PERIODS, amounts_of
+from tillcast.session import shuffle_partitions
 from tillcast.settings import Schedule
-from tillcast.sources.tables import union_all
+from tillcast.sources.tables import DateRange, union_all
 
 BLOCK = 30 * MINUTE
+
+# A lookup with one narrow row for each of this many requests takes about 25 MB.
+MAX_BROADCAST_REQUESTS = 500_000
+
 _ALONG_THE_DAY = "PARTITION BY store_id, day ORDER BY day, slot"
 
 
+class Requests:
+    """The `store_id` and `as_of` to read at. Making it runs one small job over them.
+
+    Attributes:
+        cutoffs: The requests as `store_id, day, cutoff, block`.
+        dates: The range of their dates; None if there are none.
+        are_few: Whether a lookup with a row per request may be broadcast.
+    """
+
+    def __init__(self, requests: DataFrame) -> None:
+        first, last, count = requests.selectExpr("to_date(min(as_of))", "to_date(max(as_of))", "count(*)").first()
+        timed = requests.select("store_id", F.to_date("as_of").alias("day"), time_of_day("as_of").alias("cutoff"))
+        self.cutoffs = timed.selectExpr("*", f"int(cutoff DIV {BLOCK}) AS block")
+        self.dates = first and DateRange(first, last)
+        self.are_few = count <= MAX_BROADCAST_REQUESTS
+
+
 def roll_up(entries: DataFrame, schedule: Schedule) -> DataFrame:
     """Merge entries that read the same at every tick: at most one per tick of a store-day, and one later."""
     at = _tick_time(_first_tick("at", schedule), schedule)
@@ -47,7 +69,7 @@ def read_on_schedule(
     amounts = amounts_of(entries)
     slots = entries.selectExpr("store_id", "day", f"{_first_tick('at', schedule)} AS slot", *amounts)
     if days is None:
-        slots = _with_day_starts(slots, amounts, asked=True)
+        slots = _also_occupying("0", slots, amounts).selectExpr("*", "true AS asked")
     else:
         slots = union_all([slots, days.selectExpr("store_id", "day", "0 AS slot", "true AS asked")])
     filled = _fill(_running_totals(slots, amounts), schedule.size + day_end)
@@ -55,34 +77,32 @@ def read_on_schedule(
     return filled.selectExpr("store_id", "day", f"{cutoff} AS cutoff", "day_asked AS asked", *amounts)
 
 
-def read_at_requests(entries: DataFrame, requests: DataFrame) -> DataFrame:
-    """One reading per distinct `store_id` and `as_of` of the requests."""
-    amounts, cutoffs = amounts_of(entries), _cutoffs(requests)
-    block_key = ["store_id", "day", "block"]
-    steps = _merge_within_blocks(entries, cutoffs, block_key)
-    wanted = cutoffs.selectExpr("store_id", "day", "block AS slot", "true AS asked")
-    openings = _running_totals(union_all([_counted_from_next_block(steps, amounts), wanted]), amounts)
-    probes = cutoffs.distinct().join(openings.where("asked").withColumnRenamed("slot", "block"), block_key)
-    return _sweep_blocks(steps, probes, amounts)
+def read_at_requests(entries: DataFrame, requests: Requests) -> DataFrame:
+    """One reading per distinct request."""
+    amounts, cutoffs = amounts_of(entries), requests.cutoffs
+    steps = _steps(_snap_to_cutoffs(entries, requests, ["store_id", "day"], BLOCK))
+    openings = _running_totals(union_all([_counted_from_next_block(steps, amounts), _asked_blocks(cutoffs)]), amounts)
+    asked = openings.where("asked").withColumnRenamed("slot", "block")
+    return _sweep_blocks(steps, cutoffs.distinct().join(asked, ["store_id", "day", "block"]), amounts)
 
 
-def read_history_at_requests(entries: DataFrame, requests: DataFrame) -> DataFrame:
+def read_history_at_requests(entries: DataFrame, requests: Requests) -> DataFrame:
     """The readings of `read_at_requests`, and those at the same times on the store's earlier days.
 
     Requests that share a time of day share their history, so a store that is asked at the same times
     every day costs one reading per request, not one per request and past day.
     """
-    amounts, cutoffs = amounts_of(entries), _cutoffs(requests)
-    block_key = ["store_id", "block"]
-    steps = _merge_within_blocks(entries, cutoffs, block_key)
-    slots = _with_day_starts(_counted_from_next_block(steps, amounts), amounts, asked=False)
-    wanted = cutoffs.selectExpr("store_id", "day", "0 AS slot")
-    openings = _fill(_running_totals(union_all([slots, wanted]), amounts), DAY // BLOCK)
+    amounts, cutoffs, block_key = amounts_of(entries), requests.cutoffs, ["store_id", "block"]
+    # Snapping only pays here if it needs no shuffle, as a store's cutoffs of all days lie close together.
+    steps = _steps(_snap_to_cutoffs(entries, requests, ["store_id"], MINUTE) if requests.are_few else entries)
+    slots = _also_occupying("slot - 1", _counted_from_next_block(steps, amounts), amounts)
+    openings = _fill(_running_totals(union_all([slots, _asked_blocks(cutoffs)]), amounts), DAY // BLOCK)
     times = cutoffs.groupBy(*block_key, "cutoff").agg(
-        F.collect_set("day").alias("asked_days"), F.max("day").alias("last_asked")
+        F.expr("collect_set(day) AS asked_days"), F.expr("max(day) AS last_asked")
     )
     probes = (
         openings.withColumnRenamed("slot", "block")
+        .repartition(shuffle_partitions(entries.sparkSession), *block_key)
         .join(times, block_key)
         .where("day <= last_asked")
         .withColumn("asked", F.expr("array_contains(asked_days, day)"))
@@ -105,13 +125,12 @@ def _tick_time(tick: str, schedule: Schedule) -> str:
     return f"if({tick} < {schedule.size}, {micros(schedule.first)}L + {tick} * {micros(schedule.step)}L, {DAY})"
 
 
-def _with_day_starts(slots: DataFrame, amounts: list[str], asked: bool) -> DataFrame:
-    """Add an empty row in slot 0 beside each row, so that every day is read from its start."""
+def _also_occupying(other_slot: str, slots: DataFrame, amounts: list[str]) -> DataFrame:
+    """Add beside each row an empty one in another slot of its day, so that this slot is read too."""
     return slots.selectExpr("*", "explode(array(true, false)) AS counts").selectExpr(
         "store_id",
         "day",
-        "if(counts, slot, 0) AS slot",
-        f"{asked} AS asked",
+        f"if(counts, slot, {other_slot}) AS slot",
         *(f"if(counts, {name}, NULL) AS {name}" for name in amounts),
     )
 
@@ -130,7 +149,7 @@ def _running_totals(slots: DataFrame, amounts: list[str]) -> DataFrame:
     return (
         slots.groupBy("store_id", "day", "slot")
         .agg(F.expr("coalesce(bool_or(asked), false) AS asked"), *_sums(amounts))
-        .repartition("store_id")
+        .repartition(shuffle_partitions(slots.sparkSession), "store_id")
         .selectExpr(
             "store_id",
             "day",
@@ -149,24 +168,38 @@ def _fill(totals: DataFrame, slots_per_day: int) -> DataFrame:
     return totals.where(f"slot < {slots_per_day}").withColumn("slot", F.expr(f"explode(sequence(slot, {last_slot}))"))
 
 
-def _cutoffs(requests: DataFrame) -> DataFrame:
-    timed = requests.select("store_id", F.to_date("as_of").alias("day"), time_of_day("as_of").alias("cutoff"))
-    return timed.selectExpr("*", f"int(cutoff DIV {BLOCK}) AS block")
-
+def _snap_to_cutoffs(entries: DataFrame, requests: Requests, key: list[str], width: int) -> DataFrame:
+    """Move entries to common times where no cutoff of the same `key` can tell, so that they add up early.
 
-def _merge_within_blocks(entries: DataFrame, cutoffs: DataFrame, block_key: list[str]) -> DataFrame:
-    """Add up the entries that no cutoff tells apart: those up to a block's first, and those after its last."""
-    bounds = cutoffs.groupBy(block_key).agg(F.min("cutoff").alias("earliest"), F.max("cutoff").alias("latest"))
-    at = f"CASE WHEN at <= earliest THEN earliest WHEN at <= latest THEN at ELSE {DAY} END"
+    The blocks are divided into spans of the given width. Within a span, the entries up to its earliest
+    cutoff move to that cutoff, and those after its latest move to the span's end.
+    """
+    bounds = requests.cutoffs.groupBy(*key, F.expr(f"int(cutoff DIV {width}) AS span")).agg(
+        F.expr("min(cutoff) AS earliest"), F.expr("max(cutoff) AS latest")
+    )
+    at = f"CASE WHEN at <= earliest THEN earliest WHEN at <= latest THEN at ELSE (span + 1L) * {width} - 1 END"
     return (
-        entries.where("store_id IS NOT NULL")
-        .selectExpr("*", f"int(at DIV {BLOCK}) AS block")
-        .join(bounds, block_key, "left")
-        .groupBy("store_id", "day", "block", F.expr(at).alias("cutoff"))
-        .agg(*_sums(amounts_of(entries)))
+        entries.selectExpr("*", f"int(at DIV {width}) AS span")
+        .join(F.broadcast(bounds) if requests.are_few else bounds, [*key, "span"], "left")
+        .selectExpr("store_id", "day", f"{at} AS at", *amounts_of(entries))
     )
 
 
+def _steps(entries: DataFrame) -> DataFrame:
+    """The entries added up by the first `cutoff` at which they count.
+
+    Steps are used twice, and the uses share one scan and shuffle only if their plans are equal. The keys
+    are never null; saying so with `coalesce` keeps Spark from adding null tests to just one of them.
+    """
+    keys = ("coalesce(store_id, 0) AS store_id", "coalesce(day, DATE '1970-01-01') AS day", "coalesce(at, 0) AS cutoff")
+    steps = entries.groupBy(*map(F.expr, keys)).agg(*_sums(amounts_of(entries)))
+    return steps.selectExpr("*", f"int(cutoff DIV {BLOCK}) AS block")
+
+
+def _asked_blocks(cutoffs: DataFrame) -> DataFrame:
+    return cutoffs.selectExpr("store_id", "day", "block AS slot", "true AS asked")
+
+
 def _counted_from_next_block(steps: DataFrame, amounts: list[str]) -> DataFrame:
     return steps.selectExpr("store_id", "day", "block + 1 AS slot", *amounts)
 

@@ -16,15 +16,18 @@ def paid_sales(tables: Tables) -> DataFrame:
     """One row per closed, uncancelled sale of a known mode that has a valid payment.
 
     Payments are added up before the join, so a split bill counts its party once. A sale that is both
-    live and archived gives two rows. All joins share one fine-grained key, which spreads a large store.
+    live and archived gives two rows. The three tables meet in one shuffle on a fine-grained key, which
+    spreads a large store. They compress so well that Spark would otherwise broadcast millions of rows.
     """
     operations = tables["pos_operations"].where(SALE_OPERATION)
     sales = tables["pos_sales"].where("closed")
-    paid = tables["pos_payments"].where(VALID_PAYMENT).groupBy(OPERATION_KEY).agg(MONEY.total("amount").alias("total"))
+    payments = tables["pos_payments"].where(VALID_PAYMENT)
     modes = tables["sale_modes"].selectExpr("sale_mode_id", "upper(name) AS mode")
     return (
-        paid.join(operations, OPERATION_KEY)
-        .join(sales, OPERATION_KEY)
+        payments.groupBy(OPERATION_KEY)
+        .agg(MONEY.total("amount").alias("total"))
+        .join(operations.hint("merge"), OPERATION_KEY)
+        .join(sales.hint("merge"), OPERATION_KEY)
         .join(modes, "sale_mode_id")
         .selectExpr(*OPERATION_KEY, "business_date", "closed_at", "sale_mode_id", "mode", "party_size", "total")
     )

@@ -3,86 +3,76 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import scratch_folder
-from tillcast.sources.schemas import OPERATION_TABLES, STORE_TABLES
 from tillcast.sources.tables import Tables
 from tillcast.streaming.alerts import PaceAlertStream
 from tillcast.streaming.corrections import CorrectionsStream
 from tillcast.streaming.inbox import replay
+from tillcast.streaming.job import StreamJob
 from tillcast.streaming.kitchen import ItemRatesStream
 from tillcast.streaming.occupancy import OccupancyStream, OpenTabsStream, UntilCloseStream
 from tillcast.streaming.sales import PaidSalesStream
 from tillcast.streaming.snapshot import SnapshotStream
 from tillcast.streaming.trend import TrendStream
 
+LAST_REFRESH = datetime(2017, 3, 8, 18, 58, 59)
 
-def stream_snapshot(spark: SparkSession, data_dir: str, *, now: datetime = datetime(2017, 3, 8, 18, 58, 59)) -> DataFrame:
-    """Every store's snapshot at the service clock `now`, kept current while the till rows stream in."""
+Job = TypeVar("Job", bound=StreamJob)
+
+
+def _replayed(kind: type[Job], spark: SparkSession, data_dir: str, **options: object) -> Job:
     tables = Tables(spark, data_dir)
-    job = SnapshotStream(tables, scratch_folder(spark, "snapshot-stream"), clock=lambda: now)
-    replay(job, tables, STORE_TABLES)
-    return job.read()
+    job = kind(tables, scratch_folder(spark, "stream"), **options)
+    replay(job, tables)
+    return job
+
+
+def stream_snapshot(spark: SparkSession, data_dir: str, *, now: datetime = LAST_REFRESH) -> DataFrame:
+    """Every store's snapshot at the service clock `now`, kept current while the till rows stream in."""
+    return _replayed(SnapshotStream, spark, data_dir, clock=lambda: now).read()
 
 
 def stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute occupancy log, kept current from samples in any order."""
-    job = OccupancyStream(spark, scratch_folder(spark, "occupancy-stream"))
-    replay(job, Tables(spark, data_dir), ["occupancy_samples"])
-    return job.read()
+    return _replayed(OccupancyStream, spark, data_dir).read()
 
 
 def stream_until_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed samples that were passed on before their store closed for the day."""
-    job = UntilCloseStream(spark, scratch_folder(spark, "until-close-stream"))
-    replay(job, Tables(spark, data_dir), ["occupancy_samples"], ordered_by="ts")
-    return job.read()
+    return _replayed(UntilCloseStream, spark, data_dir).read()
 
 
 def stream_open_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings, closings and open tabs minute by minute, followed from a stream of tabs."""
-    job = OpenTabsStream(spark, scratch_folder(spark, "open-tabs-stream"))
-    replay(job, Tables(spark, data_dir), ["pos_tabs"], ordered_by="opened_at")
-    return job.read()
+    return _replayed(OpenTabsStream, spark, data_dir).read()
 
 
 def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rises and falls of the headline measures along a stream of requests."""
-    tables = Tables(spark, data_dir)
-    job = TrendStream(tables, scratch_folder(spark, "trend-stream"))
-    replay(job, tables, ["refresh_requests"], ordered_by="as_of")
-    return job.read()
+    return _replayed(TrendStream, spark, data_dir).read()
 
 
 def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily figures after late rows, cancellations and deletions have streamed in."""
-    tables = Tables(spark, data_dir)
-    job = CorrectionsStream(tables, scratch_folder(spark, "corrections-stream"))
-    replay(job, tables, ["pos_changes"])
-    return job.read()
+    return _replayed(CorrectionsStream, spark, data_dir).read()
 
 
 def stream_paid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid sales, assembled from operations, sales and payments that arrive in any order."""
-    tables = Tables(spark, data_dir)
-    job = PaidSalesStream(tables, scratch_folder(spark, "paid-sales-stream"))
-    replay(job, tables, OPERATION_TABLES)
-    return job.read()
+    return _replayed(PaidSalesStream, spark, data_dir).read()
 
 
 def stream_pace_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full hours at which a store's bills so far left the range of its comparable days."""
-    tables = Tables(spark, data_dir)
-    job = PaceAlertStream(tables, scratch_folder(spark, "pace-alert-stream"))
-    replay(job, tables, ["pos_headers"], ordered_by="opened_at")
+    job = _replayed(PaceAlertStream, spark, data_dir)
     job.close_day()
     return job.read()
 
 
 def stream_item_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each item group sold per sliding half hour, from a stream that may resend lines."""
-    job = ItemRatesStream(spark, scratch_folder(spark, "item-rates-stream"))
-    replay(job, Tables(spark, data_dir), ["pos_items"])
-    return job.read()
+    return _replayed(ItemRatesStream, spark, data_dir).read()

@@ -14,6 +14,8 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Readings multiply after their shuffle and partitioned writes pay per file, so small shuffles stay spread.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A refresh runs the same few dozen stages every minute; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small query.
@@ -54,6 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

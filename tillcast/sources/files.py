@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names directly inside a folder that start with `prefix`; none if the folder doesn't exist."""
-    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
-    return [status.getPath().getName() for status in file_system.globStatus(pattern)]
+    return [status.getPath().getName() for status in _matches(spark, folder, prefix)]
+
+
+def has_names(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether `list_names` would give any, without fetching them."""
+    return len(_matches(spark, folder, prefix)) > 0
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -29,6 +33,11 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def _matches(spark: SparkSession, folder: str, prefix: str):
+    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return file_system.globStatus(pattern)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -18,9 +18,9 @@ def writer_by(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
-def replacing_writer_by(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """Like `writer_by`, but it replaces the folders for which there are rows and leaves the others."""
-    return writer_by(rows, *columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a partitioned writer replace the folders for which it has rows, and leave the others."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -33,6 +33,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
 
 
+def read_text_by(spark: SparkSession, folder: str, partitions: str, wholetext: bool = False) -> DataFrame:
+    """The text files of a folder as `value`, with the partition columns of a DDL schema; there may be none."""
+    schema = f"value string, {partitions}"
+    if not files.has_names(spark, folder, f"{partitions.split()[0]}="):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(folder, wholetext=wholetext)
+
+
 class DayTable:
     """A table with one folder per day, so that a change rewrites only the days it touches.
 
@@ -46,31 +54,35 @@ class DayTable:
         self._day = day
         self._staged = f"{path}/_upsert/staged"
 
+    def days(self) -> set[date | None]:
+        """The days that have a folder."""
+        values = (name.partition("=")[2] for name in files.list_names(self._spark, self._path, f"{self._day}="))
+        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The stored rows of the given days, or of all days."""
-        folders = self._folders(days)
-        empty = no_rows(self._spark, self._schema)
-        if not folders:
-            return empty
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*([self._path] if days is None else folders)).selectExpr(*empty.columns)
+        """The stored rows of the given days, or of all days. Other days' files aren't even listed."""
+        if days is not None:
+            return self._read_stored(self.days().intersection(days))
+        return self._read_paths([self._path] if files.has_names(self._spark, self._path, f"{self._day}=") else [])
 
     def replace_days(self, rows: DataFrame) -> None:
         """Store `rows` in place of whatever their days hold."""
-        replacing_writer_by(rows, self._day).parquet(self._path)
+        replacing(writer_by(rows, self._day)).parquet(self._path)
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Merge `rows`, which hold each key once, into the table.
 
-        `resolve` gets the stored and the new rows of the touched days and keeps one row per key.
-        Merged days are written aside in full before any stored file is replaced, so an interruption
-        loses nothing: `recover`, which every upsert starts with, finishes the replacement.
+        `resolve` gets the stored and the new rows of the touched days, the latter with `incoming` true, and
+        makes one row per key of them. Merged days are written aside in full before any stored file is
+        replaced, so an interruption loses nothing: `recover`, with which every upsert starts, finishes it.
         """
         self.recover()
         rows = materialize(rows)
-        days = [day for (day,) in rows.select(self._day).distinct().collect()]
-        if self._folders(days):
-            resolve(self.read(days).unionByName(rows)).write.mode("overwrite").parquet(self._staged)
+        days = {day for (day,) in rows.select(self._day).distinct().collect()}
+        if overlap := days & self.days():
+            stored = self._read_stored(overlap).selectExpr("*", "false AS incoming")
+            merged = resolve(stored.unionByName(rows.selectExpr("*", "true AS incoming")))
+            merged.write.mode("overwrite").parquet(self._staged)
             files.touch(self._spark, f"{self._staged}/_COMPLETE")
             self.recover()
         elif days:
@@ -83,11 +95,13 @@ class DayTable:
             self.replace_days(self._spark.read.schema(self._schema).parquet(self._staged))
             files.touch(self._spark, f"{self._staged}/_APPLIED")
 
-    def _folders(self, days: Iterable[date | None] | None) -> list[str]:
-        names = set(files.list_names(self._spark, self._path, f"{self._day}="))
-        if days is not None:
-            names &= {f"{self._day}={day or _NULL_PARTITION}" for day in days}
-        return [f"{self._path}/{name}" for name in sorted(names)]
+    def _read_stored(self, days: set[date | None]) -> DataFrame:
+        return self._read_paths(sorted(f"{self._path}/{self._day}={day or _NULL_PARTITION}" for day in days))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        empty = no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*paths).selectExpr(*empty.columns) if paths else empty
 
 
 class StateTable:

@@ -5,13 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.session import run_together
 from tillcast.sources.schemas import COLUMNS, STORE_TABLES, check_schema, ddl
 
+# The columns that can tell a row's day, and SQL for that day.
+_DAY_COLUMNS = {"day": "day", "business_date": "business_date", "opened_at": "to_date(opened_at)"}
+
+
+class DateRange(NamedTuple):
+    """The dates from `first` through `last`."""
+
+    first: date
+    last: date
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in a folder; it may be one file or a folder of files."""
@@ -43,12 +53,15 @@ class Tables:
         """These tables with some of them exchanged."""
         return Tables(self.spark, self._folder, {**self._frames, **frames})
 
-    def filed_between(self, table: str, first: date, last: date) -> DataFrame:
-        """A table without its partitions for other days, or all of it if it isn't divided by day."""
+    def between(self, table: str, dates: DateRange) -> DataFrame:
+        """A table without the rows that its files or its own columns show to be of other days.
+
+        The filters reach the Parquet scan, and skip whole folders of a table that is divided by day.
+        """
         rows = self._stored(table)
-        if "day" in rows.columns:
-            rows = rows.where(F.col("day").between(first, last))
-        return rows.selectExpr(*COLUMNS[table])
+        days = [day for column, day in _DAY_COLUMNS.items() if column in rows.columns]
+        tests = [f"{day} >= DATE '{dates.first}' AND {day} <= DATE '{dates.last}'" for day in days]
+        return rows.where(" AND ".join(tests) or "true").selectExpr(*COLUMNS[table])
 
     def stores(self) -> DataFrame:
         """Every `store_id` that has a row in any till table."""

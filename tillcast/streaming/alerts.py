@@ -29,9 +29,12 @@ class PaceAlertStream(StreamJob):
     with a summary of all earlier ones, so it doesn't grow with history.
     """
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
-        super().__init__(tables.spark, folder, settings)
-        self._holidays = tables["holidays"]
+    inputs = ("pos_headers",)
+    ordered_by = "opened_at"
+
+    def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(static, folder, settings)
+        self._holidays = static["holidays"]
         self._checks = StateTable(self.spark, f"{folder}/checks", _CHECKS)
         self._alerts = f"{folder}/alerts"
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import COUNT, MONEY
 from tillcast.operators.corrections import CORRECTABLE, IDENTITY, ROW_KEY, changed_values, stored_values
-from tillcast.sources.storage import BatchLog, StateTable
+from tillcast.settings import DEFAULTS, Settings
+from tillcast.sources.storage import BatchLog, DayTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -19,7 +20,9 @@ _FIGURES = {
     "header_sales": (MONEY, "if(table_name = 'pos_headers', value, NULL)"),
     "standing_rows": (COUNT, "1"),
 }
-_FIGURES_SCHEMA = ", ".join(["store_id bigint, day date", *(f"{name} {unit.type}" for name, (unit, _) in _FIGURES.items())])
+_FIGURES_SCHEMA = ", ".join(
+    ["store_id bigint, day date, batch_id bigint", *(f"{name} {unit.type}" for name, (unit, _) in _FIGURES.items())]
+)
 
 # A version of a row. Its fields are in this order so that the greatest struct is the winning version.
 _VERSION = f"struct<version: bigint, change_id: bigint, day: date, value: {MONEY.type}>"
@@ -33,26 +36,34 @@ class CorrectionsStream(StreamJob):
     versions it replaces, and moves the figures by the difference, so a redated row leaves its old day.
     """
 
-    def __init__(self, tables: Tables, folder: str) -> None:
-        super().__init__(tables.spark, folder)
-        self._tables = tables
+    inputs = ("pos_changes",)
+
+    def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(static, folder, settings)
         self._replacements = BatchLog(self.spark, f"{folder}/replacements", _REPLACEMENTS_SCHEMA)
-        self._figures = StateTable(self.spark, f"{folder}/figures", _FIGURES_SCHEMA)
+        self._figures = DayTable(self.spark, f"{folder}/figures", _FIGURES_SCHEMA)
+
+    def transform(self, streams: Tables) -> DataFrame:
+        return changed_values(streams["pos_changes"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        replaced = self._replacements.append(batch_id, self._replaced_by(changed_values(batch), batch_id))
-        moves = replaced.selectExpr("table_name", "store_id", "stack(2, -1, old.day, old.value, 1, new.day, new.value) AS (sign, day, value)")
-        before = self._figures.read_before(batch_id) if batch_id else self._stored_figures()
-        self._figures.save(batch_id, _add_up(before.unionByName(_contributions(moves))))
+        replaced = self._replacements.append(batch_id, self._replaced_by(batch, batch_id))
+        both_versions = "stack(2, -1, old.day, old.value, 1, new.day, new.value) AS (sign, day, value)"
+        moves = replaced.selectExpr("table_name", "store_id", both_versions)
+        if batch_id == 0:
+            moves = union_all([moves, self._stored_rows()])
+        self._figures.upsert(_net_effect(moves).withColumn("batch_id", F.lit(batch_id).cast("bigint")), _add_once)
 
     def read(self) -> DataFrame:
-        figures = _add_up(self._stored_figures()) if self._figures.last_step() is None else self._figures.read()
-        net_revenue = f"CAST(gross_sales - discount_total AS {MONEY.type}) AS net_revenue"
-        return figures.selectExpr("store_id", "day", "gross_sales", "discount_total", net_revenue, "headers", "header_sales")
+        figures = self._figures.read() if self._figures.days() else _net_effect(self._stored_rows())
+        return (
+            figures.where("standing_rows > 0")
+            .withColumn("net_revenue", F.expr("gross_sales - discount_total").cast(MONEY.type))
+            .select("store_id", "day", "gross_sales", "discount_total", "net_revenue", "headers", "header_sales")
+        )
 
-    def _stored_figures(self) -> DataFrame:
-        rows = union_all(stored_values(self._tables, table) for table in CORRECTABLE)
-        return _contributions(rows.withColumn("sign", F.lit(1)))
+    def _stored_rows(self) -> DataFrame:
+        return union_all(stored_values(self.static, table) for table in CORRECTABLE).withColumn("sign", F.lit(1))
 
     def _replaced_by(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The rows for which the batch holds a better version: the one that stood (`old`) and the `new` one."""
@@ -63,7 +74,7 @@ class CorrectionsStream(StreamJob):
         def only_named(rows: DataFrame) -> DataFrame:
             return rows.where(F.col("row_id").between(lowest, highest)).join(named, ROW_KEY, "left_semi")
 
-        touched = self._tables.replace(**{table: only_named(self._tables[table]) for table in CORRECTABLE})
+        touched = self.static.replace(**{table: only_named(self.static[table]) for table in CORRECTABLE})
         stored = union_all(stored_values(touched, table) for table in CORRECTABLE)
         versions = [
             stored.selectExpr(*IDENTITY, "struct(bigint(NULL) AS version, bigint(NULL) AS change_id, day, value) AS old"),
@@ -74,12 +85,15 @@ class CorrectionsStream(StreamJob):
         return best.where("new IS NOT NULL AND (old IS NULL OR new > old)")
 
 
-def _contributions(rows: DataFrame) -> DataFrame:
-    """What rows that start to stand (`sign` 1) or stop (`sign` -1) add to their day's figures."""
-    added = (f"CAST(sign * {value} AS {unit.type}) AS {name}" for name, (unit, value) in _FIGURES.items())
-    return rows.where("day IS NOT NULL").selectExpr("store_id", "day", *added)
+def _net_effect(moves: DataFrame) -> DataFrame:
+    """What rows that start to stand (`sign` 1) or stop (`sign` -1) add to the figures of each store-day."""
+    totals = (unit.total(F.expr(f"sign * {value}")).alias(name) for name, (unit, value) in _FIGURES.items())
+    return moves.where("day IS NOT NULL").groupBy("store_id", "day").agg(*totals)
 
 
-def _add_up(figures: DataFrame) -> DataFrame:
+def _add_once(figures: DataFrame) -> DataFrame:
+    """Add a batch's effect to the stored figures, unless their `batch_id` shows that they already have it."""
+    is_repeat = "incoming AND count(*) OVER (PARTITION BY store_id, day, batch_id) > 1"
     totals = (unit.total(name).alias(name) for name, (unit, _) in _FIGURES.items())
-    return figures.groupBy("store_id", "day").agg(*totals).where("standing_rows > 0")
+    counted = figures.repartition("store_id", "day").withColumn("is_repeat", F.expr(is_repeat)).where("NOT is_repeat")
+    return counted.groupBy("store_id", "day").agg(*totals, F.max("batch_id").alias("batch_id"))

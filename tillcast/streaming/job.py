@@ -5,11 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.settings import DEFAULTS, Settings
+from tillcast.sources.tables import Tables
 
 # Rows may come any time late, so keyed state can't expire. RocksDB keeps it off the executors' heaps.
 _STATE_STORE_DEFAULTS = {
@@ -25,19 +27,31 @@ class StreamJob(ABC):
 
     After a failure Spark hands the last batch to `write_batch` again, so every job writes in a way that
     a repeat leaves unchanged. A new object on the same folder resumes where the last one stopped.
+
+    Args:
+        static: The tables that the job looks up but doesn't stream, such as `holidays`.
+        folder: The job's own folder.
+        settings: The business parameters.
     """
 
-    output_mode = "append"
+    inputs: ClassVar[tuple[str, ...]]
+    """The tables that the job reads as streams."""
+
+    ordered_by: ClassVar[str | None] = None
+    """The timestamp that the batches must follow, if any. Within a batch the order never matters."""
+
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.spark = spark
+    def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
+        self.spark = static.spark
+        self.static = static
         self.folder = folder
         self.settings = settings
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start on a stream. `trigger` is as in `DataStreamWriter.trigger`; the default is once a minute."""
+    def start(self, streams: Tables, **trigger: str | bool) -> StreamingQuery:
+        """Start on streams of the `inputs`. `trigger` is as in `DataStreamWriter`; by default once a minute."""
         writer = (
-            self.transform(stream)
+            self.transform(streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -46,9 +60,9 @@ class StreamJob(ABC):
         with _unless_configured(self.spark, _STATE_STORE_DEFAULTS):
             return writer.start()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself."""
-        return stream
+    def transform(self, streams: Tables) -> DataFrame:
+        """The part of the job that runs on the streams themselves."""
+        return streams[self.inputs[0]]
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

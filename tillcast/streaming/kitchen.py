@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import MONEY, QUANTITY
 from tillcast.functions.rules import VALID_ITEM
 from tillcast.sources.storage import DayTable
+from tillcast.sources.tables import Tables
 from tillcast.streaming.job import StreamJob
 
 _KEY = ["store_id", "group_id", "period_start", "day"]
@@ -25,11 +26,13 @@ class ItemRatesStream(StreamJob):
     A line that is sent again counts once, however much later it comes, and no line is too late.
     """
 
+    inputs = ("pos_items",)
     output_mode = "update"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, streams: Tables) -> DataFrame:
         return (
-            stream.where(f"{VALID_ITEM} AND sold_at IS NOT NULL")
+            streams["pos_items"]
+            .where(f"{VALID_ITEM} AND sold_at IS NOT NULL")
             .where(F.col("group_id").isin(*astuple(self.settings.item_groups)))
             .select("row_id", "store_id", "group_id", "sold_at", "quantity", "line_total")
             .dropDuplicates(["row_id"])

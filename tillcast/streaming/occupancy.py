@@ -21,6 +21,8 @@ class OccupancyStream(StreamJob):
     The log is the only state, so there is no watermark and no sample is too late.
     """
 
+    inputs = ("occupancy_samples",)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._log().upsert(batch)
 
@@ -32,12 +34,15 @@ class OccupancyStream(StreamJob):
 
 
 class UntilCloseStream(StreamJob):
-    """Passes `occupancy_samples` on until their store closes for the day. Batches must follow `ts` order.
+    """Passes `occupancy_samples` on until their store closes for the day.
 
     The state is each store's latest closing time. It is joined to the samples, so a store's samples are
     never gathered in one task.
     """
 
+    inputs = ("occupancy_samples",)
+    ordered_by = "ts"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         state = StateTable(self.spark, f"{self.folder}/closings", "store_id bigint, day date, closed_at timestamp_ntz")
         known = state.read_before(batch_id).unionByName(closing_times(batch, self.settings))
@@ -53,13 +58,16 @@ class UntilCloseStream(StreamJob):
 
 
 class OpenTabsStream(StreamJob):
-    """Counts openings, closings and open tabs per minute from `pos_tabs` in `opened_at` order.
+    """Counts openings, closings and open tabs per minute from `pos_tabs`.
 
     A minute is settled once a later one has an opening, as no later tab can touch it. Settled minutes
     are appended to the output. The rest, a store's latest opening and the closings still ahead, are the
     state. A tab that arrives after its minute was settled is booked on the first unsettled minute.
     """
 
+    inputs = ("pos_tabs",)
+    ordered_by = "opened_at"
+
     _MINUTES = "store_id bigint, minute_start timestamp_ntz, opened bigint, closed bigint, open_tabs bigint"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import MONEY
 from tillcast.functions.rules import SALE_OPERATION, VALID_PAYMENT
-from tillcast.sources.schemas import OPERATION_KEY
+from tillcast.sources.schemas import OPERATION_KEY, OPERATION_TABLES
 from tillcast.sources.storage import DayTable
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
 # What is known of an operation so far: each fact's type, and the aggregate that combines two reports of it.
@@ -23,24 +25,27 @@ _FACTS = {
     "payments": ("bigint", "sum"),
     "total": (MONEY.type, "sum"),
 }
-PIECES_SCHEMA = ", ".join(
-    ["store_id bigint, source string, operation_id bigint", *(f"{name} {type_}" for name, (type_, _) in _FACTS.items())]
-)
-
-
-def sale_pieces(rows: DataFrame) -> DataFrame:
-    """What each operation, sale or payment row of a mixed stream tells about its operation."""
-    is_payment = f"origin = 'pos_payments' AND ({VALID_PAYMENT})"
-    return rows.where(f"origin IN ('pos_operations', 'pos_sales') OR ({is_payment})").selectExpr(
-        *OPERATION_KEY,
-        f"if(origin = 'pos_operations', coalesce({SALE_OPERATION}, false), NULL) AS is_sale",
-        "business_date",
-        "closed",
-        "closed_at",
-        "sale_mode_id",
-        "party_size",
-        f"if({is_payment}, 1L, 0L) AS payments",
-        "coalesce(amount, 0) AS total",
+_KEPT_FACTS = ("business_date", "party_size", "payments", "total")
+
+
+def _schema(facts: Iterable[str]) -> str:
+    columns = ", ".join(f"{name} {_FACTS[name][0]}" for name in facts)
+    return f"store_id bigint, source string, operation_id bigint, {columns}"
+
+
+PIECES_SCHEMA = _schema(_FACTS)
+
+
+def sale_pieces(tables: Tables) -> DataFrame:
+    """What each row of operations, sales and payments tells about its operation."""
+    is_sale = f"coalesce({SALE_OPERATION}, false) AS is_sale"
+    payments = tables["pos_payments"].where(VALID_PAYMENT)
+    return union_all(
+        [
+            tables["pos_operations"].selectExpr(*OPERATION_KEY, is_sale, "business_date"),
+            tables["pos_sales"],
+            payments.selectExpr(*OPERATION_KEY, "1L AS payments", "coalesce(amount, 0) AS total"),
+        ]
     )
 
 
@@ -56,32 +61,29 @@ def complete_sales(assembled: DataFrame, sale_modes: DataFrame) -> DataFrame:
 
 
 class PaidSalesStream(StreamJob):
-    """Keeps a table of paid sales current from a stream of the three operation tables, in any order.
+    """Keeps a table of paid sales current from streams of the three operation tables, in any order.
 
     A streaming aggregation holds one small row per operation, where a three-way stream join would hold
     every input row. Each batch upserts the sales it changed, rewriting only their business dates.
     """
 
+    inputs = OPERATION_TABLES
     output_mode = "update"
-    _VALUES = ("business_date", "party_size", "payments", "total")
-
-    def __init__(self, tables: Tables, folder: str) -> None:
-        super().__init__(tables.spark, folder)
-        values = ", ".join(f"{name} {_FACTS[name][0]}" for name in self._VALUES)
-        schema = f"store_id bigint, source string, operation_id bigint, {values}"
-        self._paid = DayTable(self.spark, f"{folder}/paid_sales", schema, day="business_date")
-        self._tables = tables
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return assemble(sale_pieces(stream))
+    def transform(self, streams: Tables) -> DataFrame:
+        return assemble(sale_pieces(streams))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = complete_sales(batch, self._tables["sale_modes"]).select(*OPERATION_KEY, *self._VALUES)
-        self._paid.upsert(changed, self._most_paid)
+        changed = complete_sales(batch, self.static["sale_modes"]).select(*OPERATION_KEY, *_KEPT_FACTS)
+        self._paid().upsert(changed, _most_paid)
 
     def read(self) -> DataFrame:
-        return self._paid.read()
+        return self._paid().read()
+
+    def _paid(self) -> DayTable:
+        return DayTable(self.spark, f"{self.folder}/paid_sales", _schema(_KEPT_FACTS), day="business_date")
+
 
-    def _most_paid(self, versions: DataFrame) -> DataFrame:
-        """A paid sale changes only by gaining payments, so the version with the most is the newest."""
-        return versions.groupBy(OPERATION_KEY).agg(*(F.max_by(name, "payments").alias(name) for name in self._VALUES))
+def _most_paid(versions: DataFrame) -> DataFrame:
+    """A paid sale changes only by gaining payments, so the version with the most is the newest."""
+    return versions.groupBy(OPERATION_KEY).agg(*(F.max_by(name, "payments").alias(name) for name in _KEPT_FACTS))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.ledger import SALE_AMOUNTS, ledger, sale_entries
+from tillcast.jobs.refresh import Refresher
+from tillcast.operators.ledger import ENTRY_KEY, SALE_AMOUNTS, ledger, sale_entries
 from tillcast.operators.readings import roll_up
 from tillcast.operators.snapshot import SNAPSHOT_SCHEMA, snapshot_inputs, to_snapshots
 from tillcast.session import run_together
@@ -16,7 +17,6 @@ from tillcast.settings import DEFAULTS, Schedule, Settings
 from tillcast.sources.schemas import STORE_TABLES
 from tillcast.sources.storage import BatchLog, StateTable
 from tillcast.sources.tables import Tables, union_all
-from tillcast.streaming.inbox import split_by_origin
 from tillcast.streaming.job import StreamJob
 from tillcast.streaming.sales import PIECES_SCHEMA, assemble, complete_sales, sale_pieces
 
@@ -30,51 +30,64 @@ class SnapshotStream(StreamJob):
     replaced by those at the refresh that the clock has last passed.
 
     Args:
-        tables: Supplies the static tables, `sale_modes` and `holidays`.
+        static: Supplies `sale_modes` and `holidays`.
         folder: Holds the checkpoint, the state and the snapshots.
-        clock: Gives the stores' wall-clock time. It must not go back to an earlier date.
         settings: The business parameters.
+        clock: Gives the stores' wall-clock time. It must not go back to an earlier date.
+        refresher: If given, it also logs and publishes each refresh.
     """
 
+    inputs = STORE_TABLES
+
     def __init__(
-        self, tables: Tables, folder: str, clock: Callable[[], datetime] = datetime.now, settings: Settings = DEFAULTS
+        self,
+        static: Tables,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        clock: Callable[[], datetime] = datetime.now,
+        refresher: Refresher | None = None,
     ) -> None:
-        super().__init__(tables.spark, folder, settings)
-        self._tables = tables
+        super().__init__(static, folder, settings)
         self._clock = clock
+        self._refresher = refresher
         self._measures = snapshot_inputs(settings)
         self._additive = sorted(self._measures.amounts - set(SALE_AMOUNTS))
         totals = ", ".join(["store_id bigint, day date, at bigint", *(f"{name} bigint" for name in self._additive)])
         self._totals = BatchLog(self.spark, f"{folder}/totals", totals)
         self._operations = StateTable(self.spark, f"{folder}/operations", PIECES_SCHEMA)
-        self._stores = StateTable(self.spark, f"{folder}/stores", "store_id bigint")
         self._snapshots = StateTable(self.spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA)
 
+    def transform(self, streams: Tables) -> DataFrame:
+        """Ledger entries, pieces of sales, and an entry without a day for every row, to make its store known."""
+        stores = (streams[table].select("store_id") for table in self.inputs)
+        return union_all([ledger(streams, self._additive, self.settings), sale_pieces(streams), *stores])
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = self._clock()
-        self._take_in(batch, batch_id, now)
+        self._take_in(batch, batch_id, now.date())
         if as_of := self.settings.refreshes.due_at(now):
-            self._snapshots.save(batch_id, self._snapshots_at(as_of))
+            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of))
+            if self._refresher:
+                self._refresher.attempt(as_of, lambda: snapshots)
 
     def read(self) -> DataFrame:
         return self._snapshots.read()
 
-    def _take_in(self, batch: DataFrame, batch_id: int, now: datetime) -> None:
-        entries = ledger(split_by_origin(batch, STORE_TABLES), self._additive, self.settings)
-        operations = assemble(self._operations.read_before(batch_id).unionByName(sale_pieces(batch)))
-        may_count = operations.where(f"is_sale IS NULL OR (is_sale AND business_date >= DATE '{now.date()}')")
-        stores = self._stores.read_before(batch_id).unionByName(batch.select("store_id")).distinct()
+    def _take_in(self, batch: DataFrame, batch_id: int, today: date) -> None:
+        entries = batch.where("operation_id IS NULL").selectExpr(*ENTRY_KEY, *self._additive)
+        pieces = union_all([self._operations.read_before(batch_id), batch.where("operation_id IS NOT NULL")])
+        may_count = assemble(pieces).where(f"is_sale IS NULL OR (is_sale AND business_date >= DATE '{today}')")
         run_together(
             self.spark,
             [
                 lambda: self._totals.append(batch_id, roll_up(entries, self.settings.refreshes)),
                 lambda: self._operations.save(batch_id, may_count),
-                lambda: self._stores.save(batch_id, stores),
             ],
         )
 
     def _snapshots_at(self, as_of: datetime) -> DataFrame:
-        paid = complete_sales(self._operations.read(), self._tables["sale_modes"])
-        entries = union_all([self._totals.read(), sale_entries(paid, self.settings)])
-        today = self._stores.read().withColumn("day", F.lit(as_of.date()))
-        return to_snapshots(self._measures.from_entries(entries, self._tables, today, Schedule.once(as_of.time())))
+        totals = self._totals.read()
+        paid = complete_sales(self._operations.read(), self.static["sale_modes"])
+        entries = union_all([totals.where("day IS NOT NULL"), sale_entries(paid, self.settings)])
+        today = totals.where("day IS NULL").select("store_id", F.lit(as_of.date()).alias("day"))
+        return to_snapshots(self._measures.from_entries(entries, self.static, today, Schedule.once(as_of.time())))

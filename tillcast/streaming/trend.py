@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from tillcast.functions.numbers import MONEY
 from tillcast.operators.trend import MEMORY_SCHEMA, headlines, remember, trend_rows, with_previous
 from tillcast.session import materialize
-from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.storage import BatchLog, StateTable
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import union_all
 from tillcast.streaming.job import StreamJob
 
 _TRENDS = (
@@ -25,20 +24,21 @@ class TrendStream(StreamJob):
     that instant is a repeat and is ignored.
     """
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
-        super().__init__(tables.spark, folder, settings)
-        self._tables = tables
-        self._memory = StateTable(self.spark, f"{folder}/memory", MEMORY_SCHEMA)
-        self._trends = BatchLog(self.spark, f"{folder}/trends", _TRENDS)
+    inputs = ("refresh_requests",)
+    ordered_by = "as_of"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        memory = self._memory.read_before(batch_id)
-        requests = batch.join(memory.selectExpr("store_id", "as_of AS answered"), "store_id", "left")
-        fresh = materialize(requests.where("answered IS NULL OR as_of > answered").select("store_id", "as_of"))
-        measured = headlines(self._tables, fresh, self.settings)
-        compared = with_previous(measured.selectExpr("*", "true AS is_new").unionByName(memory, allowMissingColumns=True))
-        self._trends.append(batch_id, trend_rows(compared.where("is_new")))
-        self._memory.save(batch_id, remember(memory, compared))
+        state = StateTable(self.spark, f"{self.folder}/memory", MEMORY_SCHEMA)
+        memory = state.read_before(batch_id)
+        asked = batch.join(memory.selectExpr("store_id", "as_of AS answered"), "store_id", "left")
+        fresh = materialize(asked.where("answered IS NULL OR as_of > answered").select("store_id", "as_of"))
+        measured = headlines(self.static, fresh, self.settings).selectExpr("*", "true AS is_new")
+        compared = with_previous(union_all([measured, memory]))
+        self._trends().append(batch_id, trend_rows(compared.where("is_new")))
+        state.save(batch_id, remember(memory, compared))
 
     def read(self) -> DataFrame:
-        return self._trends.read()
+        return self._trends().read()
+
+    def _trends(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/trends", _TRENDS)
