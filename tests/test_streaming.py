@@ -1,6 +1,6 @@
 """Streaming jobs under crashes, restarts and awkward batch cuts."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from unittest.mock import patch
@@ -41,7 +41,8 @@ def send(job, text, table=None):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_batch_that_is_written_but_not_committed_is_not_doubled(dirty, dirty_dir, out, name):
+def test_a_batch_that_is_written_but_not_committed_is_not_doubled(dirty, dirty_dir, out, monkeypatch, name):
+    monkeypatch.setattr(SnapshotStream, "batches_per_merge", 2)
     job = JOBS[name](dirty, out)
     write_batch = job.write_batch
 
@@ -128,6 +129,14 @@ def test_a_line_resent_in_a_later_batch_counts_once(store, out):
     ]
 
 
+def test_with_a_limit_on_lateness_old_lines_are_dropped(store, out):
+    job, food = ItemRatesStream(store, out, max_lateness=timedelta(days=2)), store["pos_items"].where("group_id = 12")
+    feed(job, {"pos_items": food.where("business_date = '2017-03-08'")})
+    feed(job, {"pos_items": food})
+    lines = job.read().groupBy(F.to_date("period_start").alias("day")).agg((F.sum("line_count") / 2).alias("lines"))
+    assert rows_of(lines) == [(date(2017, 3, 7), 2), (date(2017, 3, 8), 2)]
+
+
 def test_a_redated_row_leaves_its_day_and_an_older_change_cannot_bring_it_back(store, out):
     job, header = CorrectionsStream(store, out), "change_id,table_name,row_id,version,deleted,opened_at\n"
     sunday, monday = date(2017, 3, 5), date(2017, 3, 6)

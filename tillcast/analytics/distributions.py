@@ -16,6 +16,7 @@ from tillcast.functions.rules import VALID_BILL
 from tillcast.operators.calendar import with_day_class
 from tillcast.operators.ledger import ledger
 from tillcast.operators.readings import read_on_schedule
+from tillcast.session import spread
 from tillcast.settings import DEFAULTS, Schedule, Settings
 from tillcast.sources.tables import Tables
 
@@ -82,7 +83,7 @@ def rolling_spend(headers: DataFrame, window_days: int = 28) -> DataFrame:
         headers.where(f"{VALID_BILL} AND opened_at IS NOT NULL AND subtotal IS NOT NULL")
         .groupBy("store_id", F.to_date("opened_at").alias("opened_on"))
         .agg(F.expr(f"kll_sketch_agg_bigint({MONEY.to_whole('subtotal')}, {_KLL_SIZE}) AS sketch"))
-        .repartition("store_id")
+        .transform(spread, "store_id")
         .withColumn("day", F.expr(f"explode(sequence(opened_on, opened_on + {window_days - 1}))"))
         .groupBy("store_id", "day")
         .agg(F.expr(f"kll_merge_agg_bigint(sketch, {_KLL_SIZE}) AS sketch"), F.max("opened_on").alias("latest"))

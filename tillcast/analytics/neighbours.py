@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import MINUTE, micros, time_of_day
 from tillcast.operators.calendar import bills_in_history
+from tillcast.session import spread
 from tillcast.settings import DEFAULTS, MID_LUNCH, Settings
 
 _QUARTER_HOUR = 15 * MINUTE
@@ -55,4 +56,4 @@ def similar_days(headers: DataFrame, neighbours: int = 5, until: time = MID_LUNC
     clock = time_of_day("opened_at")
     quarter = F.when(clock < micros(until), F.floor(clock / _QUARTER_HOUR) + 1).otherwise(0)
     counts = bills_in_history(headers, settings).groupBy("store_id", "day", quarter.alias("quarter")).count()
-    return counts.groupBy("store_id").applyInArrow(search, _NEIGHBOURS)
+    return spread(counts, "store_id").groupBy("store_id").applyInArrow(search, _NEIGHBOURS)

@@ -17,6 +17,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def micros(value: time | timedelta) -> int:
     """A time of day or a duration in microseconds."""
@@ -50,6 +52,16 @@ def minute_start(timestamp: str) -> Column:
     return at_time(timestamp, minute_of_day(timestamp).cast("bigint") * MINUTE)
 
 
+def to_event_time(timestamp: str) -> Column:
+    """The named wall-clock column read as UTC and cut to the second. Watermarks take only zoned timestamps."""
+    return F.expr(f"timestamp_seconds(floor(CAST({timestamp} - {_EPOCH} AS DECIMAL(18, 6))))")
+
+
+def from_event_time(timestamp: str) -> Column:
+    """What a wall clock in UTC shows, to the second, at the named zoned timestamp."""
+    return F.expr(f"{_EPOCH} + INTERVAL 1 SECOND * unix_seconds({timestamp})")
+
+
 def date_label(timestamp: str) -> Column:
     """The date as `dd/MM/yyyy`."""
     return F.date_format(F.to_date(timestamp), "dd/MM/yyyy")

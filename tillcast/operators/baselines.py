@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import time_of_day
@@ -16,6 +16,8 @@ from tillcast.operators.readings import Requests, read_history_at_requests
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
+SUMMARY_TYPE = "struct<days: bigint, sum: bigint, min: bigint, max: bigint>"
+
 
 class Series(NamedTuple):
     """A figure with one value per day and time of day, in SQL over a reading. Null leaves the day out.
@@ -104,6 +106,12 @@ def with_baselines(
     return members.selectExpr(*readings.columns, "compared", *summaries).where("compared").drop("compared")
 
 
+def merged_summary(name: str) -> Column:
+    """An aggregate that merges a series' summaries over different days."""
+    parts = f"sum({name}.days) AS days, sum({name}.sum) AS sum, min({name}.min) AS min, max({name}.max) AS max"
+    return F.expr(f"struct({parts}) AS {name}")
+
+
 def daily_values(tables: Tables, requests: DataFrame, names: list[str], settings: Settings = DEFAULTS) -> DataFrame:
     """`store_id, as_of, day` and the named series: the values behind each request's baselines.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import at_time, micros
 from tillcast.functions.rules import current_shift
+from tillcast.session import spread
 from tillcast.settings import DEFAULTS, CohortRule, Schedule, Settings
 
 # Spark's `dayofweek` numbers.
@@ -104,7 +105,8 @@ def refresh_instants(days: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     start = F.when(is_lunch, micros(lunch.start)).otherwise(micros(dinner.start))
     end = F.when(is_lunch, micros(lunch.end)).otherwise(micros(dinner.end))
     return (
-        days.withColumn("tick", ticks(settings.refreshes))
+        spread(days)
+        .withColumn("tick", ticks(settings.refreshes))
         .withColumn("as_of", at_time("day", F.col("tick")))
         .withColumn("shift", current_shift("as_of", settings))
         .withColumns({"shift_start": at_time("day", start), "shift_end": at_time("day", end)})

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import at_time
 from tillcast.functions.numbers import COUNT, MONEY, QUANTITY, Unit, divide_down, divide_nearest
-from tillcast.operators.baselines import amounts_behind, daily_series, with_baselines
+from tillcast.operators.baselines import SUMMARY_TYPE, amounts_behind, daily_series, merged_summary, with_baselines
 from tillcast.operators.ledger import ledger
 from tillcast.operators.readings import Requests, read_at_requests, read_history_at_requests, read_on_schedule
 from tillcast.settings import DEFAULTS, Schedule, Settings
-from tillcast.sources.tables import DateRange, Tables
+from tillcast.sources.tables import DateRange, Tables, union_all
+
+_READING_KEY = ["store_id", "day", "cutoff"]
 
 
 class Measure(NamedTuple):
@@ -114,13 +116,14 @@ class Measures:
         """`store_id, as_of` and the measures, for each distinct request, exact to the microsecond."""
         asked = Requests(requests)
         post = partial(ledger, tables, settings=self._settings, dates=asked.dates)
-        key, parts = ["store_id", "day", "cutoff"], []
+        parts = []
         if self._so_far:
             parts.append(read_at_requests(post(self._so_far), asked))
         if self._series:
             readings = read_history_at_requests(post(amounts_behind(self._series)), asked)
-            parts.append(self._with_baselines(readings, tables).select(*key, *self._series))
-        return self._evaluate(reduce(lambda left, right: left.join(right, key), parts)).drop("day", "cutoff")
+            baselines = with_baselines(readings, self._series, tables["holidays"], self._settings)
+            parts.append(baselines.selectExpr(*_READING_KEY, *self._series))
+        return self.evaluate(reduce(lambda left, right: left.join(right, _READING_KEY), parts)).drop("day", "cutoff")
 
     def on_schedule(
         self, tables: Tables, days: DataFrame, schedule: Schedule, dates: DateRange | None = None, day_end: bool = False
@@ -135,22 +138,35 @@ class Measures:
             day_end: Give each day one more row, at cutoff 24:00, in which all of its rows count.
         """
         days = days.where(F.col("day").between(*dates)) if dates else days
-        return self.from_entries(ledger(tables, self.amounts, self._settings, dates), tables, days, schedule, day_end)
+        entries = ledger(tables, self.amounts, self._settings, dates)
+        return self.evaluate(self.summarise(entries, tables["holidays"], days, schedule, day_end))
 
-    def from_entries(
-        self, entries: DataFrame, tables: Tables, days: DataFrame, schedule: Schedule, day_end: bool = False
+    @property
+    def summary_schema(self) -> str:
+        """The DDL schema of what `summarise` returns."""
+        amounts = (f"{name} bigint" for name in sorted(self._so_far))
+        baselines = (f"{name} {SUMMARY_TYPE}" for name in self._series)
+        return ", ".join(["store_id bigint, day date, cutoff bigint", *amounts, *baselines])
+
+    def summarise(
+        self, entries: DataFrame, holidays: DataFrame, days: DataFrame, schedule: Schedule, day_end: bool = False
     ) -> DataFrame:
-        """Like `on_schedule`, from entries that are already posted; of the tables it reads only the holidays."""
+        """The first half of `on_schedule`: the formulas' inputs, from entries that are already posted."""
         readings = read_on_schedule(entries, schedule, days, day_end)
-        return self._evaluate(self._with_baselines(readings, tables) if self._series else readings.where("asked"))
+        asked = with_baselines(readings, self._series, holidays, self._settings) if self._series else readings
+        amounts = sorted(self._so_far.intersection(entries.columns))
+        return asked.where("asked").selectExpr(*_READING_KEY, *amounts, *self._series)
 
-    def _with_baselines(self, readings: DataFrame, tables: Tables) -> DataFrame:
-        return with_baselines(readings, self._series, tables["holidays"], self._settings)
+    def combine(self, *summaries: DataFrame) -> DataFrame:
+        """Merge summaries of the same instants that were made from the entries of different days."""
+        totals = (F.expr(f"sum({name}) AS {name}") for name in sorted(self._so_far))
+        return union_all(summaries).groupBy(_READING_KEY).agg(*totals, *map(merged_summary, self._series))
 
-    def _evaluate(self, readings: DataFrame) -> DataFrame:
+    def evaluate(self, summaries: DataFrame) -> DataFrame:
+        """The second half of `on_schedule`: apply the formulas."""
         chosen = {name: MEASURES[name] for name in self._names}
         values = (f"{unit.from_whole(formula.replace('$', ''))} AS {name}" for name, (unit, formula) in chosen.items())
         # Whole-stage code generation would put all formulas into one method, too long for the JVM to compile
         # and several times slower. A lambda takes the projection out of it, and Spark then splits the code.
         as_of = F.transform(F.array(at_time("day", F.col("cutoff"))), lambda same: same)[0]
-        return readings.select("store_id", "day", "cutoff", as_of.alias("as_of"), *map(F.expr, values))
+        return summaries.select(*_READING_KEY, as_of.alias("as_of"), *map(F.expr, values))

@@ -6,36 +6,48 @@ count are ignored everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import MINUTE, at_time, micros, minute_label, minute_of_day, time_of_day
 from tillcast.functions.rules import EVER_OPEN_TAB
-from tillcast.operators.calendar import store_days, with_day_class
-from tillcast.operators.measures import Measures
-from tillcast.operators.readings import BLOCK
+from tillcast.operators.calendar import with_day_class
+from tillcast.operators.ledger import ledger
+from tillcast.operators.readings import BLOCK, read_on_schedule
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
 STORE_DAY = ["store_id", "day"]
-
-
-def samples_from_tabs(tabs: DataFrame, days: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """A sample at every refresh of the given store-days, by default of those on which a tab was opened."""
-    tables = Tables(tabs.sparkSession, frames={"pos_tabs": tabs})
-    days = store_days(tabs) if days is None else days
-    counted = Measures(["open_tabs"], settings).on_schedule(tables, days, settings.refreshes)
-    return counted.selectExpr("store_id", "as_of AS ts", "open_tabs")
+_NOT_AFTER_CLOSING = "closed_at IS NULL OR ts <= closed_at"
 
 
 def _dated(samples: DataFrame) -> DataFrame:
     return samples.where("open_tabs IS NOT NULL").selectExpr("store_id", "to_date(ts) AS day", "ts", "open_tabs")
 
 
+def _is_evening_zero(settings: Settings) -> Column:
+    return (F.col("open_tabs") == 0) & (time_of_day("ts") >= micros(settings.closing_from))
+
+
+def samples_from_tabs(
+    tabs: DataFrame, days: DataFrame, settings: Settings = DEFAULTS, stop_at_closing: bool = False
+) -> DataFrame:
+    """A sample at every refresh of the given store-days, or only up to each one's first evening zero."""
+    entries = ledger(Tables(tabs.sparkSession, frames={"pos_tabs": tabs}), ["tab_balance"], settings)
+    samples = (
+        read_on_schedule(entries, settings.refreshes, days)
+        .where("asked")
+        .withColumns({"ts": at_time("day", F.col("cutoff")), "open_tabs": F.expr("coalesce(tab_balance, 0)")})
+    )
+    if stop_at_closing:
+        closed_at = F.min(F.when(_is_evening_zero(settings), F.col("ts"))).over(Window.partitionBy(STORE_DAY))
+        samples = samples.withColumn("closed_at", closed_at).where(_NOT_AFTER_CLOSING)
+    return samples.select("store_id", "ts", "open_tabs")
+
+
 def closing_times(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`closed_at`, the first evening sample without open tabs, of each store-day that has one."""
-    empty = _dated(samples).where("open_tabs = 0").where(time_of_day("ts") >= micros(settings.closing_from))
-    return empty.groupBy(STORE_DAY).agg(F.min("ts").alias("closed_at"))
+    return _dated(samples).where(_is_evening_zero(settings)).groupBy(STORE_DAY).agg(F.min("ts").alias("closed_at"))
 
 
 def cut_at_closing(samples: DataFrame, closings: DataFrame) -> DataFrame:
@@ -43,7 +55,7 @@ def cut_at_closing(samples: DataFrame, closings: DataFrame) -> DataFrame:
     return (
         _dated(samples)
         .join(closings, STORE_DAY, "left")
-        .where("closed_at IS NULL OR ts <= closed_at")
+        .where(_NOT_AFTER_CLOSING)
         .select("store_id", "ts", "open_tabs")
     )
 

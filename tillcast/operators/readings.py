@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, MINUTE, micros, time_of_day
 from tillcast.operators.ledger import LONGER_PERIODS, amounts_of
-from tillcast.session import shuffle_partitions
+from tillcast.session import spread
 from tillcast.settings import Schedule
 from tillcast.sources.tables import DateRange, union_all
 
@@ -102,7 +102,7 @@ def read_history_at_requests(entries: DataFrame, requests: Requests) -> DataFram
     )
     probes = (
         openings.withColumnRenamed("slot", "block")
-        .repartition(shuffle_partitions(entries.sparkSession), *block_key)
+        .transform(spread, *block_key)
         .join(times, block_key)
         .where("day <= last_asked")
         .withColumn("asked", F.expr("array_contains(asked_days, day)"))
@@ -149,7 +149,7 @@ def _running_totals(slots: DataFrame, amounts: list[str]) -> DataFrame:
     return (
         slots.groupBy("store_id", "day", "slot")
         .agg(F.expr("coalesce(bool_or(asked), false) AS asked"), *_sums(amounts))
-        .repartition(shuffle_partitions(slots.sparkSession), "store_id")
+        .transform(spread, "store_id")
         .selectExpr(
             "store_id",
             "day",

@@ -24,7 +24,8 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of open tabs at every refresh of every day, rebuilt from the tabs' own times."""
-    return occupancy.samples_from_tabs(Tables(spark, data_dir)["pos_tabs"]).withColumnRenamed("ts", "as_of")
+    tabs = Tables(spark, data_dir)["pos_tabs"]
+    return occupancy.samples_from_tabs(tabs, store_days(tabs)).withColumnRenamed("ts", "as_of")
 
 
 def occupancy_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:

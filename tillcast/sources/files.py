@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, so that two spellings of it compare equal."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     file_system, path = _locate(spark, folder)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillcast.session import materialize
+from tillcast.session import cached
 from tillcast.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -23,6 +23,19 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def claim_folder(spark: SparkSession, folder: str, job: str, reading: str | None = None) -> None:
+    """Make sure that a job which replaces whole tables in `folder` can only replace its own earlier output.
+
+    The folder must be new, empty or marked by that job, and must not be the one that the job is `reading`.
+    """
+    marker = f"{folder}/_WRITTEN_BY_{job}"
+    if reading and files.qualified(spark, reading) == files.qualified(spark, folder):
+        raise ValueError(f"{job} can't write to the folder that it reads: {folder}")
+    if files.has_names(spark, folder, "") and not files.exists(spark, marker):
+        raise FileExistsError(f"{folder} holds files that {job} didn't write")
+    files.touch(spark, marker)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame of a DDL schema, known as empty to the optimizer."""
     return spark.sql("SELECT from_json(NULL, :schema) AS row LIMIT 0", args={"schema": schema}).select("row.*")
@@ -77,16 +90,16 @@ class DayTable:
         replaced, so an interruption loses nothing: `recover`, with which every upsert starts, finishes it.
         """
         self.recover()
-        rows = materialize(rows)
-        days = {day for (day,) in rows.select(self._day).distinct().collect()}
-        if overlap := days & self.days():
-            stored = self._read_stored(overlap).selectExpr("*", "false AS incoming")
-            merged = resolve(stored.unionByName(rows.selectExpr("*", "true AS incoming")))
-            merged.write.mode("overwrite").parquet(self._staged)
-            files.touch(self._spark, f"{self._staged}/_COMPLETE")
-            self.recover()
-        elif days:
-            self.replace_days(rows)
+        with cached(rows):
+            days = {day for (day,) in rows.select(self._day).distinct().collect()}
+            if overlap := days & self.days():
+                stored = self._read_stored(overlap).selectExpr("*", "false AS incoming")
+                merged = resolve(stored.unionByName(rows.selectExpr("*", "true AS incoming")))
+                merged.write.mode("overwrite").parquet(self._staged)
+                files.touch(self._spark, f"{self._staged}/_COMPLETE")
+            elif days:
+                self.replace_days(rows)
+        self.recover()
 
     def recover(self) -> None:
         """Finish an upsert that was interrupted while it replaced stored days."""
@@ -168,9 +181,13 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch in place of any earlier attempt, and return them as stored."""
-        folder = f"{self._path}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
+        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
+        return self.read_batches([batch_id])
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches. The others' folders aren't even listed."""
+        folders = [f"{self._path}/batch={batch_id}" for batch_id in batch_ids]
+        return self._spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(self._spark, self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

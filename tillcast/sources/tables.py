@@ -43,7 +43,7 @@ class Tables:
         self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None
     ) -> None:
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         self._frames = dict(frames or {})
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -51,17 +51,22 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some of them exchanged."""
-        return Tables(self.spark, self._folder, {**self._frames, **frames})
+        return Tables(self.spark, self.folder, {**self._frames, **frames})
+
+    def with_day(self, table: str) -> DataFrame:
+        """A table and, if it is divided by day, the `day` of each row's folder."""
+        rows = self._stored(table)
+        return rows.selectExpr(*COLUMNS[table], *{"day"}.intersection(rows.columns))
 
     def between(self, table: str, dates: DateRange) -> DataFrame:
-        """A table without the rows that its files or its own columns show to be of other days.
+        """`with_day`, without the rows that their folder or their own columns show to be of other days.
 
         The filters reach the Parquet scan, and skip whole folders of a table that is divided by day.
         """
-        rows = self._stored(table)
+        rows = self.with_day(table)
         days = [day for column, day in _DAY_COLUMNS.items() if column in rows.columns]
         tests = [f"{day} >= DATE '{dates.first}' AND {day} <= DATE '{dates.last}'" for day in days]
-        return rows.where(" AND ".join(tests) or "true").selectExpr(*COLUMNS[table])
+        return rows.where(" AND ".join(tests) or "true")
 
     def stores(self) -> DataFrame:
         """Every `store_id` that has a row in any till table."""
@@ -79,9 +84,9 @@ class Tables:
         run_together(self.spark, [partial(check_one, table) for table in tables])
 
     def _path(self, table: str) -> str:
-        if self._folder is None:
+        if self.folder is None:
             raise KeyError(f"{table} was not given and there is no folder to read it from")
-        return table_path(self._folder, table)
+        return table_path(self.folder, table)
 
     def _stored(self, table: str) -> DataFrame:
         if table not in self._frames:

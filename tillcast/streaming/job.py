@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
-# Rows may come any time late, so keyed state can't expire. RocksDB keeps it off the executors' heaps.
+# Keyed state grows large when rows may come any time late. RocksDB keeps it off the executors' heaps.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

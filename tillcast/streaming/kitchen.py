@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import astuple
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.clock import from_event_time, to_event_time
 from tillcast.functions.numbers import MONEY, QUANTITY
 from tillcast.functions.rules import VALID_ITEM
+from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.storage import DayTable
 from tillcast.sources.tables import Tables
 from tillcast.streaming.job import StreamJob
@@ -23,39 +26,51 @@ _RATES = (
 class ItemRatesStream(StreamJob):
     """Totals `pos_items` per store and product category over half hours that start every quarter hour.
 
-    A line that is sent again counts once, however much later it comes, and no line is too late.
+    A line that is sent again counts once. By default no line is too late, so the job remembers every line
+    id and period. With `max_lateness` it drops lines that are further behind the newest one, and forgets
+    all that is older, which bounds its state.
     """
 
     inputs = ("pos_items",)
     output_mode = "update"
 
+    def __init__(
+        self, static: Tables, folder: str, settings: Settings = DEFAULTS, max_lateness: timedelta | None = None
+    ) -> None:
+        super().__init__(static, folder, settings)
+        self._max_lateness = max_lateness
+        self._rates = DayTable(self.spark, f"{folder}/rates", _RATES)
+
     def transform(self, streams: Tables) -> DataFrame:
-        return (
+        lines = (
             streams["pos_items"]
             .where(f"{VALID_ITEM} AND sold_at IS NOT NULL")
             .where(F.col("group_id").isin(*astuple(self.settings.item_groups)))
-            .select("row_id", "store_id", "group_id", "sold_at", "quantity", "line_total")
-            .dropDuplicates(["row_id"])
-            .groupBy("store_id", "group_id", F.window("sold_at", "30 minutes", "15 minutes"))
+            .select("row_id", "store_id", "group_id", to_event_time("sold_at").alias("sold"), "quantity", "line_total")
+        )
+        if self._max_lateness is not None:
+            lines = lines.withWatermark("sold", f"{self._max_lateness.total_seconds():.0f} seconds")
+        period_start = from_event_time("window.start")
+        return (
+            lines.dropDuplicates(["row_id", "sold"])
+            .groupBy("store_id", "group_id", F.window("sold", "30 minutes", "15 minutes"))
             .agg(
                 F.count("*").alias("line_count"),
                 QUANTITY.total("quantity").alias("quantity"),
                 MONEY.total("line_total").alias("revenue"),
             )
-            .withColumns({"period_start": F.col("window.start"), "day": F.to_date("window.start")})
+            .withColumns({"period_start": period_start, "day": F.to_date(period_start)})
             .drop("window")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates().upsert(batch, _most_lines)
+        self._rates.upsert(batch, _most_lines)
 
     def read(self) -> DataFrame:
-        return self._rates().read().drop("day")
-
-    def _rates(self) -> DayTable:
-        return DayTable(self.spark, f"{self.folder}/rates", _RATES)
+        return self._rates.read().drop("day")
 
 
 def _most_lines(versions: DataFrame) -> DataFrame:
     """A period changes only by gaining lines, so the version with the most is the newest."""
-    return versions.groupBy(_KEY).agg(*(F.max_by(name, "line_count").alias(name) for name in ("line_count", "quantity", "revenue")))
+    newest = (F.max_by(name, "line_count").alias(name) for name in ("line_count", "quantity", "revenue"))
+    return versions.groupBy(_KEY).agg(*newest)

@@ -22,7 +22,7 @@ from tillcast.streaming.sales import PIECES_SCHEMA, assemble, complete_sales, sa
 
 
 class SnapshotStream(StreamJob):
-    """Keeps every store's snapshot current from a stream of the seven till tables, in any order.
+    """Keeps every store's snapshot current from streams of the seven till tables, in any order.
 
     Till rows are read once. Items, discounts, bills and tabs only ever add up, so each batch is kept as
     its totals per refresh time. Operations wait for their missing pieces, and are forgotten once they are
@@ -38,6 +38,7 @@ class SnapshotStream(StreamJob):
     """
 
     inputs = STORE_TABLES
+    batches_per_merge = 60
 
     def __init__(
         self,
@@ -54,6 +55,7 @@ class SnapshotStream(StreamJob):
         self._additive = sorted(self._measures.amounts - set(SALE_AMOUNTS))
         totals = ", ".join(["store_id bigint, day date, at bigint", *(f"{name} bigint" for name in self._additive)])
         self._totals = BatchLog(self.spark, f"{folder}/totals", totals)
+        self._merged = StateTable(self.spark, f"{folder}/merged_totals", totals)
         self._operations = StateTable(self.spark, f"{folder}/operations", PIECES_SCHEMA)
         self._snapshots = StateTable(self.spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA)
 
@@ -65,8 +67,9 @@ class SnapshotStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = self._clock()
         self._take_in(batch, batch_id, now.date())
+        totals = self._totals_through(batch_id)
         if as_of := self.settings.refreshes.due_at(now):
-            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of))
+            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of, totals))
             if self._refresher:
                 self._refresher.attempt(as_of, lambda: snapshots)
 
@@ -85,9 +88,18 @@ class SnapshotStream(StreamJob):
             ],
         )
 
-    def _snapshots_at(self, as_of: datetime) -> DataFrame:
-        totals = self._totals.read()
+    def _totals_through(self, batch_id: int) -> DataFrame:
+        """The totals of all batches. Every so often they are merged, so a refresh never opens many folders."""
+        merged_through = self._merged.last_step()
+        recent = range(0 if merged_through is None else merged_through + 1, batch_id + 1)
+        totals = self._merged.read().unionByName(self._totals.read_batches(recent))
+        if len(recent) < self.batches_per_merge:
+            return totals
+        return self._merged.save(batch_id, roll_up(totals, self.settings.refreshes))
+
+    def _snapshots_at(self, as_of: datetime, totals: DataFrame) -> DataFrame:
         paid = complete_sales(self._operations.read(), self.static["sale_modes"])
         entries = union_all([totals.where("day IS NOT NULL"), sale_entries(paid, self.settings)])
         today = totals.where("day IS NULL").select("store_id", F.lit(as_of.date()).alias("day"))
-        return to_snapshots(self._measures.from_entries(entries, self.static, today, Schedule.once(as_of.time())))
+        summaries = self._measures.summarise(entries, self.static["holidays"], today, Schedule.once(as_of.time()))
+        return to_snapshots(self._measures.evaluate(summaries))
