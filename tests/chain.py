@@ -40,8 +40,10 @@ DAYS = [
 
 # The times at which some rule changes. Rows and requests fall on them and a microsecond to either side.
 _EDGES = "00:00 02:30 11:00 11:30:59 12:00 12:30:59 13:00 14:00 17:00 17:30 17:30:59 18:00 18:58:59 19:00 23:59".split()
-_NAMES = ["ACME TV", "acme tv  ", "ACME TV\t", " ACME TV", "ÁCME TV", "Acme guest", "STAFF", "staff ", "", 'a "note"\n' * 300 + "acme"]
-_HOLIDAYS = ["02-03-17", "02-03-17", "03-03-17", "21-02-17", "25-02-17", "31-02-17", "1-3-17", " 01-03-17", "01-03-17\n", "", None]
+_PARTNER_NAMES = ["ACME TV", "acme tv  ", "ACME TV\t", " ACME TV", "ÁCME TV", "Acme guest"]
+_NAMES = [*_PARTNER_NAMES, "STAFF", "staff ", "", 'a "note"\n' * 300 + "acme"]
+UNREADABLE_HOLIDAYS = ["31-02-17", "1-3-17", " 01-03-17", "01-03-17\n", "", None]
+_HOLIDAYS = ["02-03-17", "02-03-17", "03-03-17", "21-02-17", "25-02-17", *UNREADABLE_HOLIDAYS]
 
 
 def write_tables(folder: Path, rows: Rows) -> str:
@@ -86,7 +88,8 @@ class DirtyChain:
             [{"store_id": self._pick(1, 1, 1, 2, 3, 99), "as_of": self._instant(self._day())} for _ in range(300)]
         )
         rows["occupancy_samples"] = self._with_copies([self._sample() for _ in range(900)])
-        rows["sale_modes"] = [{"sale_mode_id": n, "name": name} for n, name in enumerate(["café", None, "tab", "Tab "], 1)]
+        modes = enumerate(["café", None, "tab", "Tab "], start=1)
+        rows["sale_modes"] = [{"sale_mode_id": mode, "name": name} for mode, name in modes]
         rows["holidays"] = [{"day_text": text} for text in _HOLIDAYS]
         return rows | self._operations()
 
@@ -137,7 +140,11 @@ class DirtyChain:
     def _discount(self) -> dict:
         day = self._day()
         return self._spoil(
-            business_date=day, received_at=self._stamp(day), name=self._pick(*_NAMES), amount=self._money(), cancelled=self._flag()
+            business_date=day,
+            received_at=self._stamp(day),
+            name=self._pick(*_NAMES),
+            amount=self._money(),
+            cancelled=self._flag(),
         )
 
     def _header(self) -> dict:
@@ -181,7 +188,8 @@ class DirtyChain:
                 operations.append(key | self._spoil(business_date=day, op_type=kind, cancelled=self._flag()))
             if not self._flag():
                 mode, party = self._pick(1, 2, 3, 3, 3, 4, 4, 99), self._pick(0, 1, 1, 2, 7, -1)
-                sales.append(key | self._spoil(sale_mode_id=mode, party_size=party, closed=not self._flag(), closed_at=self._stamp(day)))
+                closed, closed_at = not self._flag(), self._stamp(day)
+                sales.append(key | self._spoil(sale_mode_id=mode, party_size=party, closed=closed, closed_at=closed_at))
             for _ in range(self._pick(0, 1, 1, 1, 2, 3)):
                 payments += [key | self._spoil(amount=self._money(), cancelled=self._flag())] * self._pick(1, 1, 2)
         return {"pos_operations": operations, "pos_sales": sales, "pos_payments": payments}

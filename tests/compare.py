@@ -37,13 +37,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+            found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         elif not actual[name].equals(expected[name]):
             for found, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
                 assert found == wanted

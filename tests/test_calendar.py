@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.chain import frame
+from tests.chain import UNREADABLE_HOLIDAYS, frame
 from tests.compare import rows_of
 from tillcast.operators.calendar import refresh_instants, unreadable_holidays, year_calendar
 from tillcast.plans.calendar import day_calendar
@@ -29,7 +29,7 @@ def test_only_thursday_and_tuesday_holidays_make_a_bridge(spark, holiday, weekda
 
 def test_unreadable_holidays_are_reported(spark, dirty, dirty_dir, caplog):
     texts = {text for (text,) in rows_of(unreadable_holidays(dirty["holidays"]), "day_text")}
-    assert texts == {"31-02-17", "1-3-17", " 01-03-17", "01-03-17\n", "", None}
+    assert texts == set(UNREADABLE_HOLIDAYS)
     with caplog.at_level(logging.WARNING):
         day_calendar(spark, dirty_dir)
     assert "31-02-17" in caplog.text

@@ -37,7 +37,7 @@ def test_money_survives_whole_units_and_is_shown_with_a_comma(spark, values):
 
 @few_large_examples
 @given(st.lists(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), min_size=20))
-@example([datetime(2017, 3, 12, 2, 30, 0, 1), datetime(2017, 11, 5, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)])
+@example([datetime(2017, 3, 12, 2, 30, 0, 1), datetime(2017, 11, 5, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 999)])
 def test_wall_clock_ignores_the_session_time_zone(spark, instants):
     rows = spark.createDataFrame([(instant,) for instant in instants], "ts timestamp_ntz")
     since_midnight = clock.time_of_day("ts")

@@ -125,7 +125,8 @@ def test_factors_equal_the_exact_fit(spark, request, tables):
 def test_factors_settle_when_stores_barely_overlap_or_not_at_all(spark):
     counts = np.random.default_rng(0).integers(1, 300, size=(12, 3))
     chain = [
-        (store, date(2017, 2, 1) + timedelta(days=store + day), int(count)) for (store, day), count in np.ndenumerate(counts)
+        (store, date(2017, 2, 1) + timedelta(days=store + day), int(count))
+        for (store, day), count in np.ndenumerate(counts)
     ]
     daily = spark.createDataFrame([*chain, (99, date(2018, 1, 1), 5)], "store_id bigint, day date, headers bigint")
     rows = store_day_factors(daily).toPandas()

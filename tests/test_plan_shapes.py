@@ -73,7 +73,9 @@ def test_a_replay_reads_each_fact_table_once(dirty, executed_plan):
     assert set(Counter(table for table, _ in scans(plan)).values()) == {1}
 
 
-@pytest.mark.parametrize("names", [["avg_ticket", "month_total", "drinks"], ["after_avg", "revenue_avg", "food_kg_avg"]])
+@pytest.mark.parametrize(
+    "names", [["avg_ticket", "month_total", "drinks"], ["after_avg", "revenue_avg", "food_kg_avg"]]
+)
 def test_requests_read_each_fact_table_once_for_today_and_once_for_history(dirty, executed_plan, names):
     plan = executed_plan(Measures(names).at_requests(dirty, dirty["refresh_requests"]))
     assert set(Counter(table for table, _ in scans(plan) if table.startswith("pos_")).values()) == {1}
@@ -98,7 +100,7 @@ def test_a_refresh_skips_the_folders_of_other_days(spark, store, out, executed_p
 
 def test_a_busy_store_day_shrinks_to_one_entry_per_refresh(spark):
     opened_at = F.expr("TIMESTAMP_NTZ '2017-03-08' + INTERVAL 431 MILLISECONDS * id")
-    bills = spark.range(200_000).selectExpr("*", "id AS row_id", "1L AS store_id", "1.0 AS subtotal", "false AS cancelled")
+    bills = spark.range(200_000).selectExpr("*", "id AS row_id", "1L AS store_id", "1 AS subtotal", "true AS cancelled")
     entries = ledger(Tables(spark, frames={"pos_headers": bills.withColumn("opened_at", opened_at)}), ["bills_before"])
     rolled = roll_up(entries, DEFAULTS.refreshes)
     assert tuple(rolled.agg(F.count("*"), F.sum("bills_before")).first()) == (450, 200_000)

@@ -56,7 +56,8 @@ def test_a_schedule_equals_requests_at_its_ticks_under_other_rules(dirty):
     )
     dates, days = DateRange(date(2017, 2, 27), date(2017, 3, 5)), store_days(dirty["pos_headers"])
     requests = refresh_instants(days.where(F.col("day").between(*dates)), settings)
-    assert_same_rows(snapshots_for_days(dirty, days, dates, settings), snapshots_for_requests(dirty, requests, settings))
+    scheduled = snapshots_for_days(dirty, days, dates, settings)
+    assert_same_rows(scheduled, snapshots_for_requests(dirty, requests, settings))
 
 
 def test_splitting_payments_or_changing_the_mode_changes_nothing(store):

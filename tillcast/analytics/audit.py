@@ -29,7 +29,8 @@ def integrity_faults(tables: Tables) -> DataFrame:
 
 def _tally(rows: DataFrame, **faults: str) -> DataFrame:
     """Add up, per store, each fault's SQL: a test or a number of cases."""
-    totals = rows.groupBy("store_id").agg(*(F.expr(f"sum(bigint({cases})) AS {fault}") for fault, cases in faults.items()))
+    sums = (F.expr(f"sum(bigint({cases})) AS {fault}") for fault, cases in faults.items())
+    totals = rows.groupBy("store_id").agg(*sums)
     return totals.unpivot("store_id", list(faults), "fault", "cases")
 
 
@@ -41,7 +42,7 @@ def _operation_faults(tables: Tables) -> DataFrame:
         [
             tables["pos_operations"].selectExpr(*OPERATION_KEY, "1 AS operations"),
             sales.selectExpr(*OPERATION_KEY, "1 AS sales", "int(closed) AS closed_sales", "known_modes"),
-            tables["pos_payments"].selectExpr(*OPERATION_KEY, "1 AS payments", f"int({VALID_PAYMENT}) AS valid_payments"),
+            tables["pos_payments"].selectExpr(*OPERATION_KEY, "1 AS payments", f"int({VALID_PAYMENT}) AS paid"),
         ]
     )
     counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns if name not in OPERATION_KEY)
@@ -49,7 +50,7 @@ def _operation_faults(tables: Tables) -> DataFrame:
         parts.groupBy(OPERATION_KEY).agg(*counts),
         sale_without_operation="if(operations = 0, sales, 0)",
         payment_without_operation="if(operations = 0, payments, 0)",
-        closed_without_payment="if(valid_payments = 0, closed_sales, 0)",
+        closed_without_payment="if(paid = 0, closed_sales, 0)",
         unknown_mode="sales - known_modes",
     )
     copies = tables["pos_operations"].where("source IN ('live', 'archive')").groupBy("store_id", "operation_id").count()

@@ -22,17 +22,23 @@ BALANCE_TOLERANCE = "0.01"
 
 def _items(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     items = tables["pos_items"].where(VALID_ITEM).withColumn("food", food_quantity(settings))
-    return items.selectExpr("store_id", "business_date AS day", "sold_at AS ts", "line_total AS sold", "line_total AS net", "food")
+    return items.selectExpr(
+        "store_id", "business_date AS day", "sold_at AS ts", "line_total AS sold", "line_total AS net", "food"
+    )
 
 
 def _discounts(tables: Tables) -> DataFrame:
     discounts = tables["pos_discounts"].where(VALID_DISCOUNT)
-    return discounts.selectExpr("store_id", "business_date AS day", "received_at AS ts", "amount AS discount", "-amount AS net")
+    return discounts.selectExpr(
+        "store_id", "business_date AS day", "received_at AS ts", "amount AS discount", "-amount AS net"
+    )
 
 
 def _bills(tables: Tables) -> DataFrame:
     headers = tables["pos_headers"]
-    return headers.selectExpr("store_id", "to_date(opened_at) AS day", "opened_at AS ts", "1 AS bill", "subtotal", "cancelled")
+    return headers.selectExpr(
+        "store_id", "to_date(opened_at) AS day", "opened_at AS ts", "1 AS bill", "subtotal", "cancelled"
+    )
 
 
 def _sales(tables: Tables) -> DataFrame:
@@ -66,7 +72,10 @@ def closing_figures(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
             QUANTITY.total("food").alias("food_kg"),
         )
         .withColumns(
-            {"avg_ticket": MONEY.quotient("net_revenue", "tickets"), "food_per_person": QUANTITY.quotient("food_kg", "tickets")}
+            {
+                "avg_ticket": MONEY.quotient("net_revenue", "tickets"),
+                "food_per_person": QUANTITY.quotient("food_kg", "tickets"),
+            }
         )
     )
 

@@ -57,11 +57,12 @@ def distinct_names(discounts: DataFrame) -> DataFrame:
     The stores' sketches are merged for the chain, so the long tail of coupon codes is never shuffled.
     """
     # Names are hashed first because the sketch ignores the empty string.
+    sketch = F.hll_sketch_agg(F.xxhash64(discount_name()), _HLL_PRECISION)
     sketches = (
         _by_month(discounts)
         .where("name IS NOT NULL")
         .groupBy("month", "store_id")
-        .agg(F.count("*").alias("discounts"), F.hll_sketch_agg(F.xxhash64(discount_name()), _HLL_PRECISION).alias("names"))
+        .agg(F.count("*").alias("discounts"), sketch.alias("names"))
     )
     return sketches.groupingSets([["month", "store_id"], ["month"]], "month", "store_id").agg(
         F.sum("discounts").alias("discounts"), F.hll_sketch_estimate(F.hll_union_agg("names")).alias("distinct_names")

@@ -18,7 +18,9 @@ _QUARTER_HOUR = 15 * MINUTE
 _NEIGHBOURS = "store_id bigint, day date, place int, similar_day date, distance bigint, later_headers bigint"
 
 
-def similar_days(headers: DataFrame, neighbours: int = 5, until: time = MID_LUNCH, settings: Settings = DEFAULTS) -> DataFrame:
+def similar_days(
+    headers: DataFrame, neighbours: int = 5, until: time = MID_LUNCH, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each store-day, the earlier days whose bills per quarter hour before `until` were most alike.
 
     The distance is the sum of squared differences, and ties go to the later day. Spark reduces a store to

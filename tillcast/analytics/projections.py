@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, HOUR
@@ -51,6 +51,7 @@ def revenue_lines(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """Per store and hour, the least-squares line from item sales so far to the day's final item sales."""
     entries = ledger(tables, ["item_sales"], settings).where(F.col("day") > settings.base_date)
     x_varies, y_varies = "min(x) < max(x)", "min(y) < max(y)"
+    r2 = "pow(regr_sxy(y, x), 2) / (regr_sxx(y, x) * regr_syy(y, x))"
     return (
         read_on_schedule(entries, HOURLY_CHECKS, day_end=True)
         .withColumn("sold", F.col("item_sales") / 10**MONEY.places)
@@ -61,7 +62,7 @@ def revenue_lines(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
             F.count("*").alias("days"),
             F.expr(f"if({x_varies}, regr_slope(y, x), NULL) AS slope"),
             F.expr(f"if({x_varies}, regr_intercept(y, x), NULL) AS intercept"),
-            F.expr(f"if({x_varies} AND {y_varies}, pow(regr_sxy(y, x), 2) / (regr_sxx(y, x) * regr_syy(y, x)), NULL) AS r2"),
+            F.expr(f"if({x_varies} AND {y_varies}, {r2}, NULL) AS r2"),
         )
     )
 
@@ -87,4 +88,5 @@ def pace_ranking(tables: Tables, at: time = MID_LUNCH, settings: Settings = DEFA
             "sum(tied) OVER (PARTITION BY day) AS stores",
         )
     )
-    return paces.join(places, ["day", "pace"]).select("day", "store_id", "tickets", "before_avg", "pace", "place", "stores")
+    ranked = paces.join(places, ["day", "pace"])
+    return ranked.select("day", "store_id", "tickets", "before_avg", "pace", "place", "stores")

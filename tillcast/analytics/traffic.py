@@ -25,7 +25,8 @@ def off_day_effect(daily: DataFrame, holidays: DataFrame) -> DataFrame:
     usual, same_weekday = F.expr("if(is_workday, nullif(headers, 0), NULL)"), Window.partitionBy("store_id", "weekday")
     return (
         with_day_class(span, holidays)
-        .withColumns({"usual_days": F.count(usual).over(same_weekday), "usual_headers": F.avg(usual).over(same_weekday)})
+        .withColumn("usual_days", F.count(usual).over(same_weekday))
+        .withColumn("usual_headers", F.avg(usual).over(same_weekday))
         .where("NOT is_workday")
         .selectExpr(
             "store_id",
@@ -91,7 +92,9 @@ def clipped_baseline(daily: DataFrame, holidays: DataFrame, deviations: int = 2)
     )
 
 
-def smoothed_baseline(daily: DataFrame, holidays: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1) -> DataFrame:
+def smoothed_baseline(
+    daily: DataFrame, holidays: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1
+) -> DataFrame:
     """Holt's linear smoothing along each store's working days and along its off days.
 
     `expected` is what the earlier days predicted for a day, and `level` the estimate after seeing it.

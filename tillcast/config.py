@@ -24,7 +24,8 @@ _CONVERSIONS = {
 def read_settings(file: str | Path) -> Settings:
     """Settings from a file whose keys are the fields of `Settings`; those it leaves out keep their defaults."""
     values = _read(file)
-    return Settings(**{key: _CONVERSIONS[key](value) if key in _CONVERSIONS else value for key, value in values.items()})
+    converted = {key: convert(values[key]) for key, convert in _CONVERSIONS.items() if key in values}
+    return Settings(**(values | converted))
 
 
 def read_databases(file: str | Path) -> list[TillDatabase]:

@@ -60,7 +60,8 @@ def _distances(centres: list[np.ndarray]) -> str:
 
 def _draw_seed(curves: DataFrame, centres: list[np.ndarray]) -> np.ndarray | None:
     """A curve drawn as in k-means++, or None if every curve already is a centre."""
-    weighted = curves.withColumn("weight", F.expr(f"coalesce(array_min({_distances(centres)}), 1D)")).where("weight > 0")
+    weight = F.expr(f"coalesce(array_min({_distances(centres)}), 1D)")
+    weighted = curves.withColumn("weight", weight).where("weight > 0")
     drawn = weighted.orderBy(F.expr(f"weight / {_RACE}").desc(), "store_id").first()
     return np.array(drawn.curve) if drawn else None
 

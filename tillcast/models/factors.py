@@ -38,8 +38,9 @@ def store_day_factors(daily: DataFrame) -> DataFrame:
     )
 
     def refit(log_factors: np.ndarray) -> np.ndarray:
-        open_days = f"aggregate(positions, 0D, (total, position) -> total + {double_array(np.exp(log_factors))}[position])"
-        sizes = patterns.selectExpr("positions", f"total / {open_days} AS size").selectExpr("explode(positions) AS position", "size")
+        factors = double_array(np.exp(log_factors))
+        size = f"total / aggregate(positions, 0D, (so_far, position) -> so_far + {factors}[position])"
+        sizes = patterns.withColumn("size", F.expr(size)).select(F.explode("positions").alias("position"), "size")
         open_sizes = [size for _, size in sorted(sizes.groupBy("position").sum("size").collect())]
         return np.log(date_totals / open_sizes)
 

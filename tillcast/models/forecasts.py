@@ -38,7 +38,9 @@ _DAY_TYPE = f"""CASE
     ELSE 'bridge' END"""
 
 
-def forecast_bills(tables: Tables, train_before: date, at: time = MID_LUNCH, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_bills(
+    tables: Tables, train_before: date, at: time = MID_LUNCH, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Project each store-day's number of bills at time `at`, beside the baseline of adding the usual rest.
 
     The rest of the day is a learned blend of two estimates: this morning scaled by the store's usual ratio
@@ -63,7 +65,9 @@ def forecast_bills(tables: Tables, train_before: date, at: time = MID_LUNCH, set
         }
     )
     predicted = F.col("so_far") + _blend(features, ["from_morning", "usual"], "rest")
-    return features.where("NOT is_training").select("store_id", "day", "so_far", "actual", "baseline", predicted.alias("predicted"))
+    return features.where("NOT is_training").select(
+        "store_id", "day", "so_far", "actual", "baseline", predicted.alias("predicted")
+    )
 
 
 def forecast_food(tables: Tables, train_before: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,7 +90,8 @@ def forecast_food(tables: Tables, train_before: date, settings: Settings = DEFAU
 
     def at_level_since(first_row: int) -> Column:
         earlier = Window.partitionBy("store_id").orderBy("day").rowsBetween(first_row, -1)
-        return F.col("factor") * F.coalesce(F.sum("actual_kg").over(earlier) / F.sum("factor").over(earlier), chain_mean)
+        level = F.sum("actual_kg").over(earlier) / F.sum("factor").over(earlier)
+        return F.col("factor") * F.coalesce(level, chain_mean)
 
     features = _with_day_factor(days, "actual_kg").withColumns(
         {
@@ -114,7 +119,7 @@ def score_off_days(tables: Tables, train_before: date, settings: Settings = DEFA
     )
     slope, intercept = 1.0, 0.0
     if days.where("is_training").agg(F.count_distinct("is_workday")).first()[0] == 2:
-        examples = features.where("is_training").select(_vector(["shortfall"]), F.col("is_off").cast("double").alias("label"))
+        examples = features.where("is_training").select(_vector(["shortfall"]), F.expr("double(is_off) AS label"))
         model = LogisticRegression(regParam=0.01).fit(examples)
         slope, intercept = round(float(model.coefficients[0]), 3), round(model.intercept, 3)
     score = 1 / (1 + F.exp(-(intercept + slope * F.col("shortfall"))))
@@ -129,7 +134,8 @@ def _labelled_days(daily: DataFrame, tables: Tables, train_before: date) -> Data
 
 def _of_training(aggregate, column: str) -> Column:
     """An aggregate of a column over the training days of the row's store."""
-    store = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_date_order = Window.partitionBy("store_id").orderBy("day")
+    store = in_date_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return aggregate(F.expr(f"if(is_training, {column}, NULL)")).over(store)
 
 
@@ -158,7 +164,8 @@ def _blend(features: DataFrame, estimates: list[str], target: str) -> Column:
     """
     size = sum(F.abs(name) for name in estimates) / len(estimates)
     training = features.where("is_training")
-    examples = materialize(training.select(_vector(estimates), F.col(target).alias("label"), (1 / (1 + size)).alias("weight")))
+    label, day_weight = F.col(target).alias("label"), (1 / (1 + size)).alias("weight")
+    examples = materialize(training.select(_vector(estimates), label, day_weight))
     weights = [1 / len(estimates)] * len(estimates)
     if examples.count() > 10 * len(estimates):
         model = LinearRegression(fitIntercept=False, solver="normal", weightCol="weight").fit(examples)

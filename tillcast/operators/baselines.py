@@ -17,6 +17,7 @@ from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
 SUMMARY_TYPE = "struct<days: bigint, sum: bigint, min: bigint, max: bigint>"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class Series(NamedTuple):
@@ -39,7 +40,8 @@ def _cents(money: str) -> str:
 
 def daily_series(settings: Settings = DEFAULTS) -> dict[str, Series]:
     """The series that baselines are taken of, by name. Money is in whole cents, food in grams."""
-    before, after = ("shift_bills_before", "shift_bills_after") if settings.within_shift else ("bills_before", "bills_after")
+    before = "shift_bills_before" if settings.within_shift else "bills_before"
+    after = "shift_bills_after" if settings.within_shift else "bills_after"
     sales = Series(("sales_before",), _cents("sales_before"), _cents("sales_before"))
     if settings.aligned_discounts:
         parts = ("discounts_before", "discounts_before_seen")
@@ -59,6 +61,7 @@ def daily_series(settings: Settings = DEFAULTS) -> dict[str, Series]:
         ),
         "partner": Series(mentions, *mentions),
         "food": Series(food, *food),
+        "later_food": Series(("food_after", "food_lines_after"), "if(food_lines_after > 0, food_after, NULL)", "NULL"),
         # Food and bills of the days that have both.
         "paired_food": Series((*food, "bills_before"), *(f"nvl2(bills_before, {part}, NULL)" for part in food)),
         "paired_bills": Series((*food, "bills_before"), *(f"nvl2({part}, bills_before, NULL)" for part in food)),
@@ -93,7 +96,7 @@ def with_baselines(
             ),
         )
     )
-    earlier = "OVER (PARTITION BY store_id, cutoff, cohort ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"OVER (PARTITION BY store_id, cutoff, cohort ORDER BY day {EARLIER_ROWS})"
     summaries = (
         f"""struct(
             count(finished_{name}) {earlier} + nvl2(current_{name}, 1, 0) AS days,
@@ -123,7 +126,11 @@ def daily_values(tables: Tables, requests: DataFrame, names: list[str], settings
     history = with_day_class(readings, tables["holidays"]).withColumn("serves", F.expr(history_class(settings)))
     instants = requests.select("store_id", "as_of").distinct().withColumn("day", F.to_date("as_of"))
     asked = with_day_class(instants, tables["holidays"]).select(
-        "store_id", "as_of", time_of_day("as_of").alias("cutoff"), F.expr("day AS today"), F.expr("is_workday AS cohort")
+        "store_id",
+        "as_of",
+        time_of_day("as_of").alias("cutoff"),
+        F.col("day").alias("today"),
+        F.col("is_workday").alias("cohort"),
     )
     values = (
         f"bigint(CASE WHEN day < today THEN {one.finished}"

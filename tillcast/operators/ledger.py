@@ -51,6 +51,8 @@ class Posting(NamedTuple):
     for_baselines: bool = False
 
 
+_WEIGHED_FOOD = "is_food AND sold_at IS NOT NULL AND quantity IS NOT NULL"
+
 # Besides the columns that each table's function below adds, the postings use:
 #   clock    the time of day of the row's timestamp, whatever its date
 #   seen_at  the time of `day` from which the row is visible, 24:00 if it never is
@@ -70,9 +72,11 @@ ITEM_POSTINGS = (
     Posting(
         "clock + 1",
         {"food_before": "units", "food_before_seen": f"if(seen_at < {DAY}, units, NULL)"},
-        "is_food AND sold_at IS NOT NULL",
+        _WEIGHED_FOOD,
         for_baselines=True,
     ),
+    Posting("0", {"food_after": "units", "food_lines_after": "1"}, _WEIGHED_FOOD, for_baselines=True),
+    Posting("clock", {"food_after": "-units", "food_lines_after": "-1"}, _WEIGHED_FOOD, for_baselines=True),
 )
 DISCOUNT_POSTINGS = (
     Posting(
@@ -116,7 +120,9 @@ BILL_POSTINGS = tuple(
 )
 SALE_AMOUNTS = {"sales_paid": "1", "people_paid": "party_size"}
 SALE_POSTINGS = (Posting("seen_at", SALE_AMOUNTS),)
-TAB_POSTINGS = (Posting("clock", {"tab_balance": "change"}),)
+TAB_POSTINGS = (
+    Posting("clock", {"tab_balance": "change", "todays_tabs": "if(to_date(opened_at) = day, change, NULL)"}),
+)
 
 
 def amounts_of(entries: DataFrame) -> list[str]:
@@ -152,10 +158,10 @@ def sale_entries(paid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def tab_changes(tabs: DataFrame) -> DataFrame:
-    """`store_id, ts, change`: +1 when a tab opens and -1 when it closes."""
+    """`store_id, opened_at, ts, change`: +1 when a tab opens and -1 when it closes."""
     return (
         tabs.where(rules.EVER_OPEN_TAB)
-        .selectExpr("store_id", "stack(2, opened_at, 1, closed_at, -1) AS (ts, change)")
+        .selectExpr("store_id", "opened_at", "stack(2, opened_at, 1, closed_at, -1) AS (ts, change)")
         .where("ts IS NOT NULL")
     )
 

@@ -44,6 +44,7 @@ _FOOD = "coalesce($food_weight, 0)"
 _AVG_TICKET = divide_nearest(_NET_REVENUE, _TICKETS)
 _BEFORE_AVG = divide_down("$before.sum", "$before.days")
 _AFTER_AVG = divide_down("$after.sum", "$after.days")
+_LATER_FOOD_AVG = divide_nearest("$later_food.sum", "$later_food.days")
 _PROJECTED_TICKETS = f"({_TICKETS} + {_AFTER_AVG})"
 
 MEASURES = {
@@ -51,6 +52,7 @@ MEASURES = {
     "paid_count": Measure(COUNT, "coalesce($sales_paid, 0)"),
     "paid_people": Measure(COUNT, "$people_paid"),
     "open_tabs": Measure(COUNT, _OPEN_TABS),
+    "stale_tabs": Measure(COUNT, f"{_OPEN_TABS} - coalesce($todays_tabs, 0)"),
     "tickets": Measure(COUNT, _TICKETS),
     # Revenue
     "gross_sales": Measure(MONEY, "$item_sales"),
@@ -87,11 +89,13 @@ MEASURES = {
     "partner_avg": Measure(COUNT, divide_down("$partner.sum", "$partner.days")),
     "food_kg_avg": Measure(QUANTITY, divide_nearest("$food.sum", "$food.days")),
     "food_per_person_avg": Measure(QUANTITY, divide_nearest("$paired_food.sum", "$paired_bills.sum")),
+    "later_food_avg": Measure(QUANTITY, _LATER_FOOD_AVG),
     # Pace and projections
     "diff_vs_avg": Measure(COUNT, f"{_TICKETS} - {_BEFORE_AVG}"),
     "diff_vs_max": Measure(COUNT, f"{_TICKETS} - $before.max"),
     "projected_tickets": Measure(COUNT, _PROJECTED_TICKETS),
     "projected_revenue": Measure(MONEY, f"{_AVG_TICKET} * {_PROJECTED_TICKETS}"),
+    "projected_food_kg": Measure(QUANTITY, f"{_FOOD} + {_LATER_FOOD_AVG}"),
 }
 
 

@@ -87,13 +87,16 @@ def sheet_lines(log: DataFrame) -> DataFrame:
     """
     dates = log.groupBy("store_id").agg(F.expr("sort_array(collect_set(day)) AS days"))
     header = dates.selectExpr(
-        "store_id", "'minute' AS row_label", "array_join(transform(days, day -> date_format(day, 'yyMMdd')), ',') AS cells"
+        "store_id",
+        "'minute' AS row_label",
+        "array_join(transform(days, day -> date_format(day, 'yyMMdd')), ',') AS cells",
     )
     minutes = (
         log.groupBy("store_id", "minute")
         .agg(F.expr("map_from_entries(collect_list(struct(day, string(open_tabs)))) AS counts"))
         .join(dates, "store_id")
-        .selectExpr("store_id", "minute AS row_label", "array_join(transform(days, day -> counts[day]), ',', '') AS cells")
+        .withColumn("cells", F.expr("array_join(transform(days, day -> counts[day]), ',', '')"))
+        .selectExpr("store_id", "minute AS row_label", "cells")
     )
     return header.unionByName(minutes)
 
@@ -115,18 +118,19 @@ def typical_occupancy(log: DataFrame, holidays: DataFrame) -> DataFrame:
 def log_gaps(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The runs of service minutes, up to closing, in which a store that logged that day has no sample."""
     first, last = micros(settings.refreshes.first) // MINUTE, micros(settings.refreshes.last) // MINUTE
-    closes = (F.col("open_tabs") == 0) & (time_of_day("ts") >= micros(settings.closing_from))
+    closing_minute = F.min(F.when(_is_evening_zero(settings), F.col("minute")))
     days = (
         _dated(samples)
         .withColumn("minute", minute_of_day("ts").cast("bigint"))
         .groupBy(STORE_DAY)
-        .agg(F.collect_set("minute").alias("logged"), F.least(F.min(F.when(closes, F.col("minute"))), F.lit(last)).alias("until"))
+        .agg(F.collect_set("minute").alias("logged"), F.least(closing_minute, F.lit(last)).alias("until"))
     )
-    # The logged minutes of the expected span, between one minute before it and one after it.
-    fenced = f"concat(array({first - 1}), sort_array(filter(logged, m -> m BETWEEN {first} AND until)), array(until + 1))"
+    # A gap lies between two logged minutes; the minutes just outside the expected span count as logged.
+    logged = f"sort_array(filter(logged, m -> m BETWEEN {first} AND until))"
+    between_posts = "transform(posts, (m, i) -> struct(m + 1 AS start, get(posts, i + 1) - 1 AS stop))"
     return (
-        days.selectExpr(*STORE_DAY, f"{fenced} AS posts")
-        .selectExpr(*STORE_DAY, "inline(transform(posts, (m, i) -> struct(m + 1 AS start, get(posts, i + 1) - 1 AS stop)))")
+        days.selectExpr(*STORE_DAY, f"concat(array({first - 1}), {logged}, array(until + 1)) AS posts")
+        .selectExpr(*STORE_DAY, f"inline({between_posts})")
         .where("start <= stop")
         .select(
             "store_id",
@@ -141,7 +145,8 @@ def daily_peaks(tabs: DataFrame) -> DataFrame:
     """Per store and day: the tabs opened, the most that were open at once, and the first opening at that level.
 
     Each block of the day finds its own peak relative to its start. Only those peaks and the blocks' net
-    changes then pass through the window along the store's history.
+    changes then pass through the window along the store's history. A peak is kept as `(-level, ts)`, so that
+    the least is the highest level at its earliest.
     """
     counts = f"if({EVER_OPEN_TAB}, 1, 0)"
     instants = (
@@ -167,6 +172,9 @@ def daily_peaks(tabs: DataFrame) -> DataFrame:
         blocks.withColumn("carried", F.expr(at_start))
         .where("opened > 0")
         .groupBy(STORE_DAY)
-        .agg(F.sum("opened").alias("tabs_opened"), F.expr("min(struct(peak.depth - carried AS depth, peak.ts)) AS peak"))
+        .agg(
+            F.sum("opened").alias("tabs_opened"),
+            F.expr("min(struct(peak.depth - carried AS depth, peak.ts)) AS peak"),
+        )
         .selectExpr(*STORE_DAY, "tabs_opened", "-peak.depth AS peak_tabs", "peak.ts AS peak_at")
     )

@@ -15,7 +15,7 @@ _ENTRIES_PER_WARNING = 50
 
 
 def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class every date of the years in use as a working day or an off day, and warn of unreadable holidays."""
+    """Holidays, bridge days and working days of the years in use. Unreadable holiday entries are logged."""
     tables = Tables(spark, data_dir)
     if skipped := calendar.unreadable_holidays(tables["holidays"]).take(_ENTRIES_PER_WARNING):
         logger.warning("skipped holiday entries (`unreadable_holidays` lists all): %s", [tuple(row) for row in skipped])
@@ -23,11 +23,11 @@ def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparable_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past days with which each store's requested day is compared."""
+    """Which days make up the history of each requested store-day, with their numbers of bills."""
     tables = Tables(spark, data_dir)
     return calendar.comparable_days(tables["refresh_requests"], tables["pos_headers"], tables["holidays"])
 
 
 def refresh_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting instants of every store-day with a bill, and the shift that each belongs to."""
+    """When reports are due on each store-day that has a bill, and which shift is then current."""
     return calendar.refresh_instants(calendar.store_days(Tables(spark, data_dir)["pos_headers"]))

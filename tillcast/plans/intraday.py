@@ -24,61 +24,66 @@ def _measure(spark: SparkSession, data_dir: str, *names: str, settings: Settings
 
 
 def open_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tabs, of any date, that are open at the instant."""
+    """How many guests hold a tab at the instant, whichever day it was opened on."""
     return _measure(spark, data_dir, "open_tabs")
 
 
+def stale_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the open tabs are left over from earlier days, and so inflate today's head count."""
+    return _measure(spark, data_dir, "open_tabs", "stale_tabs")
+
+
 def tickets_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guests so far: people who have paid today plus open tabs; null before the first paid sale."""
+    """Today's head count: the parties of paid sales and one per open tab. Null until someone has paid."""
     return _measure(spark, data_dir, "paid_count", "paid_people", "open_tabs", "tickets")
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue so far: today's valid item sales less its valid discounts."""
+    """What today's sold lines have brought in, what was given away in discounts, and the difference."""
     return _measure(spark, data_dir, "gross_sales", "discount_total", "net_revenue")
 
 
 def discount_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's discounts split into the partner company's and all others, and the partner's customers."""
+    """Who got today's discounts: the partner under its exact name, anyone naming the partner, and the rest."""
     partner = ("partner_amount", "partner_count", "partner_customers")
     return _measure(spark, data_dir, "discount_total", *partner, "other_amount", "other_count")
 
 
 def category_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drinks, kilograms of food, desserts and candy sold so far today."""
+    """Today's volume per product category: food in kilograms, the others in whole pieces."""
     return _measure(spark, data_dir, "drinks", "food_kg", "desserts", "candy")
 
 
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean spend per guest so far today."""
+    """Today's net revenue over its head count."""
     return _measure(spark, data_dir, "tickets", "net_revenue", "avg_ticket")
 
 
 def baseline_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual, lowest and highest number of bills opened before this time on comparable days."""
+    """Mean and range of the bills that comparable days had by the same time of day."""
     return _measure(spark, data_dir, "before_days", *_BEFORE).withColumnRenamed("before_days", "days")
 
 
 def baseline_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual, lowest and highest number of bills opened after this time on comparable days."""
+    """Mean and range of the bills that comparable days went on to open after the same time of day."""
     return _measure(spark, data_dir, "after_days", *_AFTER).withColumnRenamed("after_days", "days")
 
 
 def baseline_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typical range of bills by this time that, unlike the extremes, one freak day can't stretch."""
+    """Percentiles of the bills that comparable days had by the same time, which shrug off a single outlier."""
     tables = Tables(spark, data_dir)
     return baselines.baseline_bands(tables, tables["refresh_requests"])
 
 
 def shift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The before and after baselines within the current shift, so that lunch and dinner aren't mixed."""
+    """Both bill baselines, counting only the bills of the shift that the instant belongs to."""
     settings = Settings(within_shift=True)
     measured = _measure(spark, data_dir, *_BEFORE, *_AFTER, settings=settings)
     return measured.select("store_id", "as_of", current_shift("as_of", settings).alias("shift"), *_BEFORE, *_AFTER)
 
 
 def calendar_cohort_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The before and after baselines from earlier days of the same calendar class, leaving today out."""
+    """Both bill baselines over finished days only, with past holidays and Sundays classed as off days."""
     settings = Settings(cohort_rule=CohortRule.CALENDAR, include_today=False)
     measured = _measure(spark, data_dir, *_BEFORE, *_AFTER, settings=settings).withColumn("day", F.to_date("as_of"))
     classed = with_day_class(measured, Tables(spark, data_dir)["holidays"])
@@ -86,34 +91,34 @@ def calendar_cohort_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days behind the revenue baseline: sales before this time less the whole day's discounts."""
+    """One row per request and comparable day, showing what the revenue baseline is averaged from."""
     tables = Tables(spark, data_dir)
     return baselines.daily_net_revenue(tables, tables["refresh_requests"])
 
 
 def revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual, lowest and highest net revenue reached by this time on comparable days."""
+    """Mean and range of comparable days' sales by the same time, net of those days' whole discounts."""
     return _measure(spark, data_dir, "revenue_days", *_REVENUE).withColumnRenamed("revenue_days", "days")
 
 
 def aligned_revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue baseline with discounts cut at the same time as sales, keeping days without any."""
+    """A like-for-like revenue baseline: only discounts given by the same time are taken off, even if none."""
     measured = _measure(spark, data_dir, "revenue_days", *_REVENUE, settings=Settings(aligned_discounts=True))
     return measured.withColumnRenamed("revenue_days", "days")
 
 
 def partner_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual number of the partner company's customers by this time on comparable days."""
+    """How many discounts naming the partner a comparable day had, on average, by the same time."""
     return _measure(spark, data_dir, "partner_days", "partner_avg").withColumnRenamed("partner_days", "days")
 
 
 def food_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual kilograms of food, in all and per bill, sold by this time on comparable days."""
+    """How much food a comparable day had sold, on average, by the same time, and how much per bill."""
     return _measure(spark, data_dir, "food_kg_avg", "food_per_person_avg")
 
 
 def food_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether food sold, in all and per guest, is above or below its usual level for this time."""
+    """Today's food, and food per guest, each beside its baseline: up, flat or down."""
     names = ("food_kg", "food_kg_avg", "food_per_person", "food_per_person_avg")
     known = _measure(spark, data_dir, *names).withColumns({name: F.expr(f"coalesce({name}, 0)") for name in names})
     return known.select(
@@ -129,15 +134,20 @@ def food_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pace_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a store is ahead of or behind its usual day and its best day at this time."""
+    """Today's head count minus the mean, and minus the maximum, of comparable days by the same time."""
     return _measure(spark, data_dir, "tickets", "before_avg", "before_max", "diff_vs_avg", "diff_vs_max")
 
 
 def ticket_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guests by the end of the day: those so far plus the usual number of later bills."""
+    """The expected head count at closing: today's so far plus the mean of later bills."""
     return _measure(spark, data_dir, "tickets", "after_avg", "projected_tickets")
 
 
 def revenue_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the end of the day: the mean spend so far times the projected guests."""
+    """The expected revenue at closing, if the guests still to come spend like those so far."""
     return _measure(spark, data_dir, "avg_ticket", "projected_tickets", "projected_revenue")
+
+
+def food_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more food the kitchen can expect to sell today, and the total that would make."""
+    return _measure(spark, data_dir, "food_kg", "later_food_avg", "projected_food_kg")

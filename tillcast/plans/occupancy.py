@@ -23,13 +23,13 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of open tabs at every refresh of every day, rebuilt from the tabs' own times."""
+    """Open tabs at each refresh time of each day on which a store opened one, derived from `pos_tabs`."""
     tabs = Tables(spark, data_dir)["pos_tabs"]
     return occupancy.samples_from_tabs(tabs, store_days(tabs)).withColumnRenamed("ts", "as_of")
 
 
 def occupancy_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's highest number of tabs open at once on each day, and when it was reached."""
+    """How full each store got on each day, and at what moment."""
     return occupancy.daily_peaks(Tables(spark, data_dir)["pos_tabs"])
 
 
@@ -43,7 +43,7 @@ def occupancy_log(spark: SparkSession, data_dir: str, *, second_run_from: date =
 
 
 def occupancy_until_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store-day's samples up to its closing, the first zero of the evening."""
+    """The polled samples without those taken after the store had emptied for the evening."""
     return occupancy.until_close(_samples(spark, data_dir))
 
 
@@ -73,11 +73,11 @@ def occupancy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's typical number of open tabs for every minute of a working day and of an off day."""
+    """The usual occupancy curve of each store, separately for working days and off days."""
     tables = Tables(spark, data_dir)
     return occupancy.typical_occupancy(occupancy.latest_per_minute(tables["occupancy_samples"]), tables["holidays"])
 
 
 def occupancy_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of service time in which a store logged nothing."""
+    """Outages of the polling: runs of service minutes that have no sample."""
     return occupancy.log_gaps(_samples(spark, data_dir))

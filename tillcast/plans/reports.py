@@ -23,26 +23,26 @@ CYCLE_INSTANTS = (datetime(2017, 3, 8, 12, 30, 59), datetime(2017, 3, 8, 17, 30,
 
 
 def snapshot(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The full intraday picture at each requested store and instant: figures, baselines and projections."""
+    """All 32 reported measures for each requested store and instant, with 0 for what is still unknown."""
     tables = Tables(spark, data_dir)
     return snapshots_for_requests(tables, tables["refresh_requests"], settings)
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the snapshot of every refresh of every store-day with a bill, and read the table back."""
+    """Write the snapshots of all past refreshes to a table divided by day, and read it back."""
     path = scratch_folder(spark, "snapshots")
     backfill_snapshots(Tables(spark, data_dir), path)
     return read_snapshots(spark, path)
 
 
 def snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the five headline measures rose or fell since the store's previous request."""
+    """Each headline measure beside its value at the store's preceding request: up, flat or down."""
     tables = Tables(spark, data_dir)
     return trend_rows(with_previous(headlines(tables, tables["refresh_requests"])))
 
 
 def report_render(spark: SparkSession, data_dir: str, *, template: str | None = None) -> DataFrame:
-    """Each request's report, with decimal commas and trend marks; by default a listing of all measures."""
+    """The HTML report of each request; unless a template is given, a plain listing of all measures."""
     template = read_template(LISTING_TEMPLATE) if template is None else template
     return render_reports(with_previous(snapshot(spark, data_dir)), template)
 
@@ -66,4 +66,5 @@ def refresh_cycle(spark: SparkSession, data_dir: str, *, instants: Sequence[date
             raise RuntimeError(f"the refresh at {as_of} failed: {output.failures().first().error}")
         published.append(materialize(output.pages().withColumn("as_of", instant(as_of))))
     logged = output.log.read().selectExpr("store_id", "ts AS as_of", "open_tabs AS logged_tabs")
-    return union_all(published).join(logged, ["store_id", "as_of"], "left").select("store_id", "as_of", "logged_tabs", "report")
+    refreshes = union_all(published).join(logged, ["store_id", "as_of"], "left")
+    return refreshes.select("store_id", "as_of", "logged_tabs", "report")

@@ -10,47 +10,47 @@ from tillcast.sources.tables import Tables
 
 
 def paid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per paid sale, live or archived, so that a split bill counts its party once."""
+    """Every sale that was closed and paid, with its mode, its party and the sum of its payments."""
     return sales.paid_sales(Tables(spark, data_dir))
 
 
 def sale_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's day by sale mode: people, takings and mean ticket."""
+    """How each way of selling (table, counter and so on) did per store and business date."""
     return sales.sale_mode_summary(paid_sales(spark, data_dir))
 
 
 def chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid sales of the whole chain by every combination of month, store and sale mode."""
+    """A cube of paid sales over month, store and sale mode, with subtotals and the grand total."""
     return sales.chain_rollup(paid_sales(spark, data_dir))
 
 
 def month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily net revenue and its running total within the month."""
+    """Net revenue per store and business date, accumulated from the first of the month."""
     return daily.month_to_date(Tables(spark, data_dir))
 
 
 def day_close_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final figures of every store's business day: guests, revenue, mean spend and food per guest."""
+    """The end-of-day report: paying guests, revenue and food per store and business date."""
     return daily.closing_figures(Tables(spark, data_dir))
 
 
 def shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lunch, dinner and the hours outside both, for every store and day."""
+    """Each store-day's bills, sales, food and discounts by the shift in which they were rung up."""
     return daily.shift_figures(Tables(spark, data_dir))
 
 
 def discounts_since_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All discounts that each store has granted since the base date."""
+    """The number and cost of each store's discounts over all of history."""
     return discounts.discounts_since_base(Tables(spark, data_dir)["pos_discounts"])
 
 
 def partner_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the partner company's discount cost per store and month, and how often it was named otherwise."""
+    """A monthly statement per store for the partner, with the receipts that only resemble its discount."""
     return discounts.partner_statement(Tables(spark, data_dir)["pos_discounts"])
 
 
 def discount_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different discount names and coupon codes each store and the chain use per month."""
+    """The estimated variety of discount names per month, by store and overall."""
     return discounts.distinct_names(Tables(spark, data_dir)["pos_discounts"])
 
 

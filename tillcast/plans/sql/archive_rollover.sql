@@ -4,7 +4,8 @@ WITH due AS (
 ), operations AS (
     SELECT o.*,
            EXISTS (FROM due d WHERE d.store_id = o.store_id AND d.operation_id = o.operation_id) AS is_due,
-           EXISTS (FROM pos_operations a WHERE a.store_id = o.store_id AND a.operation_id = o.operation_id AND a.source = 'archive')
+           EXISTS (FROM pos_operations a
+                   WHERE a.store_id = o.store_id AND a.operation_id = o.operation_id AND a.source = 'archive')
                AS is_archived
     FROM pos_operations o
 )
@@ -17,6 +18,7 @@ SELECT store_id, if(is_due, 'archive', source) AS source, operation_id,
 FROM operations
 LEFT JOIN (SELECT store_id, source, operation_id, count(*) AS sales FROM pos_sales GROUP BY ALL)
     USING (store_id, source, operation_id)
-LEFT JOIN (SELECT store_id, source, operation_id, count(*) AS payments, sum(amount) AS paid FROM pos_payments GROUP BY ALL)
-    USING (store_id, source, operation_id)
+LEFT JOIN (
+    SELECT store_id, source, operation_id, count(*) AS payments, sum(amount) AS paid FROM pos_payments GROUP BY ALL
+) USING (store_id, source, operation_id)
 WHERE NOT (is_due AND is_archived AND operations.source = 'live')

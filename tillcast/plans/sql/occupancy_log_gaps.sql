@@ -6,7 +6,8 @@ WITH logged AS (
     FROM logged
     GROUP BY ALL
 ), missing AS (
-    SELECT store_id, unnest(generate_series(day + TIME '11:30', least(day + TIME '18:58', closing), INTERVAL 1 MINUTE)) AS minute
+    SELECT store_id,
+           unnest(generate_series(day + TIME '11:30', least(day + TIME '18:58', closing), INTERVAL 1 MINUTE)) AS minute
     FROM days
     EXCEPT
     SELECT store_id, minute FROM logged

@@ -10,5 +10,6 @@ FROM (SELECT store_id, min(day) AS first_day, max(day) AS last_day FROM daily_bi
 JOIN days_off o ON o.day BETWEEN first_day AND last_day AND isodow(o.day) <= 5
 LEFT JOIN daily_bills b ON b.store_id = s.store_id AND b.day = o.day
 LEFT JOIN (
-    SELECT store_id, isodow(day) AS weekday, count(*) AS days, avg(headers) AS mean FROM daily_bills WHERE is_workday GROUP BY ALL
+    SELECT store_id, isodow(day) AS weekday, count(*) AS days, avg(headers) AS mean
+    FROM daily_bills WHERE is_workday GROUP BY ALL
 ) u ON u.store_id = s.store_id AND u.weekday = isodow(o.day)

@@ -8,6 +8,9 @@ SELECT store_id, date_trunc('month', business_date)::DATE AS month,
        coalesce(sum(amount) FILTER (is_variant), 0)::DECIMAL(19, 4) AS variant_amount,
        sum(amount)::DECIMAL(19, 4) AS discount_total,
        partner_amount::DOUBLE / discount_total::DOUBLE AS partner_share
-FROM (SELECT *, plain_name = 'ACME TV' AS is_partner, plain_name LIKE '%ACME%' AND NOT is_partner AS is_variant FROM valid_discounts)
+FROM (
+    SELECT *, plain_name = 'ACME TV' AS is_partner, plain_name LIKE '%ACME%' AND NOT is_partner AS is_variant
+    FROM valid_discounts
+)
 WHERE business_date IS NOT NULL
 GROUP BY store_id, month

@@ -4,7 +4,8 @@ WITH numbered AS (
            business_date IS NULL OR sold_at IS NULL AS undated, cancelled IS NULL OR transferred IS NULL AS unflagged
     FROM pos_items
     UNION ALL
-    SELECT store_id, row_number() OVER (PARTITION BY row_id), business_date IS NULL OR received_at IS NULL, cancelled IS NULL
+    SELECT store_id, row_number() OVER (PARTITION BY row_id),
+           business_date IS NULL OR received_at IS NULL, cancelled IS NULL
     FROM pos_discounts
     UNION ALL
     SELECT store_id, row_number() OVER (PARTITION BY row_id), opened_at IS NULL, cancelled IS NULL FROM pos_headers
@@ -15,9 +16,11 @@ FROM (
     FROM pos_operations a JOIN pos_operations b USING (store_id, operation_id)
     WHERE a.source = 'live' AND b.source = 'archive'
     UNION ALL
-    SELECT store_id, 'sale_without_operation' FROM pos_sales ANTI JOIN pos_operations USING (store_id, source, operation_id)
+    SELECT store_id, 'sale_without_operation'
+    FROM pos_sales ANTI JOIN pos_operations USING (store_id, source, operation_id)
     UNION ALL
-    SELECT store_id, 'payment_without_operation' FROM pos_payments ANTI JOIN pos_operations USING (store_id, source, operation_id)
+    SELECT store_id, 'payment_without_operation'
+    FROM pos_payments ANTI JOIN pos_operations USING (store_id, source, operation_id)
     UNION ALL
     SELECT store_id, 'closed_without_payment'
     FROM pos_sales ANTI JOIN (FROM pos_payments WHERE cancelled IS NOT TRUE) USING (store_id, source, operation_id)

@@ -18,7 +18,8 @@ WITH shown AS (
 )
 SELECT store_id, as_of,
        strftime(as_of, '<h1>%d/%m/%Y %H:%M:%S</h1>') || replace(
-           string_agg('<p>' || measure || '=' || value || coalesce(mark || '(' || other || ')', '') || '</p>', '' ORDER BY measure),
+           string_agg('<p>' || measure || '=' || value || coalesce(mark || '(' || other || ')', '') || '</p>',
+                      '' ORDER BY measure),
            '.', ',') AS report
 FROM compared
 GROUP BY store_id, as_of

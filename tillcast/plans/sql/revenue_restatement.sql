@@ -16,7 +16,8 @@ WITH versions AS (
     FROM viewpoints JOIN versions USING (table_name, store_id, row_id)
     WHERE is_final OR changed_at IS NULL OR changed_at < day + 1
     QUALIFY business_date = day AND row_number() OVER (
-        PARTITION BY table_name, store_id, row_id, day, is_final ORDER BY change_id IS NULL, version DESC, change_id DESC
+        PARTITION BY table_name, store_id, row_id, day, is_final
+        ORDER BY change_id IS NULL, version DESC, change_id DESC
     ) = 1
 )
 SELECT store_id, business_date,

@@ -13,7 +13,8 @@ FROM pos_headers
 UNION ALL BY NAME
 SELECT DISTINCT table_name, store_id, row_id, version, deleted, change_id, changed_at, cancelled, transferred,
        if(table_name = 'pos_headers', NULL, business_date) AS business_date,
-       CASE table_name WHEN 'pos_items' THEN sold_at WHEN 'pos_discounts' THEN received_at ELSE opened_at END AS stamped_at,
+       CASE table_name WHEN 'pos_items' THEN sold_at WHEN 'pos_discounts' THEN received_at ELSE opened_at END
+           AS stamped_at,
        CASE table_name WHEN 'pos_items' THEN line_total WHEN 'pos_discounts' THEN amount ELSE subtotal END AS amount
 FROM pos_changes
 WHERE table_name IN ('pos_items', 'pos_discounts', 'pos_headers')

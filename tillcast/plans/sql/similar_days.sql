@@ -15,7 +15,8 @@ WITH quarters AS (
            b.later_headers
     FROM curves a JOIN curves b ON a.store_id = b.store_id AND b.day < a.day
 )
-SELECT store_id, day, (row_number() OVER (PARTITION BY store_id, day ORDER BY distance, similar_day DESC))::INT AS place,
+SELECT store_id, day,
+       (row_number() OVER (PARTITION BY store_id, day ORDER BY distance, similar_day DESC))::INT AS place,
        similar_day, distance, later_headers
 FROM pairs
 QUALIFY place <= 5

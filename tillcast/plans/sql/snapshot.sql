@@ -38,6 +38,7 @@ LEFT JOIN (
     SELECT i.store_id, i.as_of, sum(day_net) AS earlier_net
     FROM instants i
     JOIN month_to_date m
-        ON m.store_id = i.store_id AND m.business_date >= date_trunc('month', i.as_of) AND m.business_date < i.as_of::DATE
+        ON m.store_id = i.store_id
+        AND m.business_date >= date_trunc('month', i.as_of) AND m.business_date < i.as_of::DATE
     GROUP BY ALL
 ) USING (store_id, as_of)

@@ -3,4 +3,5 @@
 SELECT *
 FROM row_versions
 QUALIFY NOT deleted
-    AND row_number() OVER (PARTITION BY table_name, store_id, row_id ORDER BY change_id IS NULL, version DESC, change_id DESC) = 1
+    AND row_number() OVER (PARTITION BY table_name, store_id, row_id
+                           ORDER BY change_id IS NULL, version DESC, change_id DESC) = 1

@@ -32,47 +32,47 @@ def _replayed(kind: type[Job], spark: SparkSession, data_dir: str, **options: ob
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str, *, now: datetime = LAST_REFRESH) -> DataFrame:
-    """Every store's snapshot at the service clock `now`, kept current while the till rows stream in."""
+    """The snapshots that the stream of till rows has arrived at when the service clock shows `now`."""
     return _replayed(SnapshotStream, spark, data_dir, clock=lambda: now).read()
 
 
 def stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute occupancy log, kept current from samples in any order."""
+    """The occupancy log that the stream of samples has built."""
     return _replayed(OccupancyStream, spark, data_dir).read()
 
 
 def stream_until_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed samples that were passed on before their store closed for the day."""
+    """The samples that the stream let through before their store's closing."""
     return _replayed(UntilCloseStream, spark, data_dir).read()
 
 
 def stream_open_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Openings, closings and open tabs minute by minute, followed from a stream of tabs."""
+    """The openings, closings and running count per minute that the stream of tabs has produced."""
     return _replayed(OpenTabsStream, spark, data_dir).read()
 
 
 def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rises and falls of the headline measures along a stream of requests."""
+    """The trend rows that the stream of requests has appended."""
     return _replayed(TrendStream, spark, data_dir).read()
 
 
 def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily figures after late rows, cancellations and deletions have streamed in."""
+    """The daily figures that the stream of changes has left."""
     return _replayed(CorrectionsStream, spark, data_dir).read()
 
 
 def stream_paid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid sales, assembled from operations, sales and payments that arrive in any order."""
+    """The table of paid sales that the three operation streams have pieced together."""
     return _replayed(PaidSalesStream, spark, data_dir).read()
 
 
 def stream_pace_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full hours at which a store's bills so far left the range of its comparable days."""
+    """The alerts, for hours busier or quieter than any comparable day, that the stream of bills has raised."""
     job = _replayed(PaceAlertStream, spark, data_dir)
     job.close_day()
     return job.read()
 
 
 def stream_item_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each item group sold per sliding half hour, from a stream that may resend lines."""
+    """The half-hourly sales per product category that the stream of sold lines has totalled."""
     return _replayed(ItemRatesStream, spark, data_dir).read()

@@ -21,80 +21,80 @@ def _bills_and_holidays(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the projections of guests and revenue were from the outcome, by store and hour."""
+    """The bias and the error that the hourly projections would have had on past days."""
     return projections.projection_errors(Tables(spark, data_dir))
 
 
 def revenue_projection_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store and hour, the straight line from revenue so far to the day's final revenue."""
+    """A regression per store and hour that predicts a day's final sales from its sales by then."""
     return projections.revenue_lines(Tables(spark, data_dir))
 
 
 def store_pace_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain's stores ranked each day by how far they are ahead of their own usual lunch."""
+    """A daily league table of the stores at 13:00, each measured against its own baseline."""
     return projections.pace_ranking(Tables(spark, data_dir))
 
 
 def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five past days whose morning looked most like each day's, and how many bills followed on them."""
+    """Each store-day's five closest precedents by morning traffic, and how their afternoons went."""
     return neighbours.similar_days(Tables(spark, data_dir)["pos_headers"])
 
 
 def off_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much business each store loses on weekday holidays and bridge days."""
+    """Each store's bills on weekday holidays and bridge days, as a share of that weekday's normal."""
     return traffic.off_day_effect(*_bills_and_holidays(spark, data_dir))
 
 
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The freak days that distort a store's lowest and highest baselines."""
+    """Every store-day, flagged if its number of bills is an outlier for the store and class of day."""
     return traffic.unusual_days(*_bills_and_holidays(spark, data_dir))
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's usual daily number of bills after repeatedly setting outlying days aside."""
+    """A robust mean of each store's daily bills, by iterated two-sigma clipping."""
     return traffic.clipped_baseline(*_bills_and_holidays(spark, data_dir))
 
 
 def smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily baseline that follows a store's growth or decline."""
+    """Each store's daily bills with an exponentially smoothed level that tracks its trend."""
     return traffic.smoothed_baseline(*_bills_and_holidays(spark, data_dir))
 
 
 def day_completion_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What share of a day's bills is usually in by each quarter hour, over the whole chain."""
+    """How far along a day typically is at each quarter hour, as quantiles over all stores."""
     return distributions.completion_bands(Tables(spark, data_dir))
 
 
 def tab_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long guests keep a tab open, by hour of arrival, per store and for the chain."""
+    """Quantiles of the length of a visit by its starting hour, per store and overall."""
     return distributions.stay_quantiles(Tables(spark, data_dir)["pos_tabs"])
 
 
 def rolling_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of bill sizes over each store's last four weeks, for every day."""
+    """Quantiles of each store's bill size in a 28-day window that moves day by day."""
     return distributions.rolling_spend(Tables(spark, data_dir)["pos_headers"])
 
 
 def store_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which store-days beat what the store's size and the chain's day explain."""
+    """Each store-day's bills against what a store of its size would have had on that date."""
     return factors.store_day_factors(daily_bills(Tables(spark, data_dir)["pos_headers"]))
 
 
 def store_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of stores by the shape of their day, so that a new store can borrow baselines."""
+    """The stores in four groups of similar hourly traffic, whatever their size."""
     return clusters.cluster_stores(Tables(spark, data_dir)["pos_headers"])
 
 
 def ticket_forecast_model(spark: SparkSession, data_dir: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """A learned projection, made at 13:00, of the day's number of bills."""
+    """A trained 13:00 forecast of each held-out day's bills, beside the rule-of-thumb one."""
     return forecasts.forecast_bills(Tables(spark, data_dir), train_before)
 
 
 def food_demand_forecast(spark: SparkSession, data_dir: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """A learned forecast, made the evening before, of the kilograms of food that each store will sell."""
+    """A trained day-ahead forecast of each held-out day's food, beside the store's mean."""
     return forecasts.forecast_food(Tables(spark, data_dir), train_before)
 
 
 def off_day_classifier(spark: SparkSession, data_dir: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """A learned score of how much a weekday looks like an off day, to find holidays that the list lacks."""
+    """A trained score per held-out weekday; a high one on a working day suggests a missing holiday."""
     return forecasts.score_off_days(Tables(spark, data_dir), train_before)

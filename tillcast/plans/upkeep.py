@@ -18,21 +18,21 @@ from tillcast.sources.tables import Tables
 
 
 def pos_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the till tables into tables divided by day, and return control totals of what was stored."""
+    """Store the till tables by day, and count and total what arrived, per table and store."""
     folder = scratch_folder(spark, "loaded")
     load_tables(Tables(spark, data_dir), folder)
     return control_totals(spark, folder)
 
 
 def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into items, discounts and headers, and read the surviving rows back."""
+    """Write items, discounts and bills with `pos_changes` applied, and read the surviving rows back."""
     folder = scratch_folder(spark, "merged")
     merge_corrections(Tables(spark, data_dir), folder)
     return read_merged_rows(spark, folder)
 
 
 def archive_rollover(spark: SparkSession, data_dir: str, *, today: date = date(2017, 3, 8)) -> DataFrame:
-    """Fold the days before `today` into the archive, and tell what became of each operation."""
+    """Archive the live operations from before `today`, and tell what became of each operation."""
     folder = scratch_folder(spark, "archived")
     roll_over(Tables(spark, data_dir), folder, today)
     return rollover_summary(spark, folder)
@@ -50,15 +50,15 @@ def baseline_profile_update(
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each day's net revenue changed through corrections made after the day had ended."""
+    """The store-days whose revenue was corrected after their closing midnight, and by how much."""
     return revenue_restatements(Tables(spark, data_dir))
 
 
 def pos_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store, the faults that make a snapshot silently drop or double figures."""
+    """A data-quality report per store: orphans, duplicates, impossible tabs, missing dates and flags."""
     return integrity_faults(Tables(spark, data_dir))
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether sold lines, bills and payments add up to the same money, per store and day."""
+    """Each store-day's takings as three different tables tell them, and the gaps between the three."""
     return reconciliation(Tables(spark, data_dir))

@@ -187,7 +187,8 @@ class BatchLog:
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some batches. The others' folders aren't even listed."""
         folders = [f"{self._path}/batch={batch_id}" for batch_id in batch_ids]
-        return self._spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*folders) if folders else no_rows(self._spark, self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import at_time, micros, time_of_day
+from tillcast.operators.baselines import EARLIER_ROWS
 from tillcast.operators.calendar import history_class, ticks, with_day_class
 from tillcast.settings import DEFAULTS, HOURLY_CHECKS, Settings
 from tillcast.sources.storage import StateTable, read_or_empty
@@ -17,7 +18,10 @@ MIN_COMPARABLE_DAYS = 5
 # One row per store, day and check. `reached` tells that the day has a bill at or after the check.
 # `working` and `off` summarise the store's earlier days that serve as history for either class of day.
 _RANGE = "struct<days: bigint, low: bigint, high: bigint>"
-_CHECKS = f"store_id bigint, day date, cutoff bigint, so_far bigint, reached boolean, is_latest boolean, working {_RANGE}, off {_RANGE}"
+_CHECKS = (
+    "store_id bigint, day date, cutoff bigint, so_far bigint, reached boolean, is_latest boolean,"
+    f" working {_RANGE}, off {_RANGE}"
+)
 _ALERTS = "store_id bigint, as_of timestamp_ntz, so_far bigint, usual_min bigint, usual_max bigint, alert string"
 
 
@@ -58,7 +62,7 @@ class PaceAlertStream(StreamJob):
     def _with_history(self, counted: DataFrame) -> DataFrame:
         """Carry the summaries of the remembered day forward over the days that follow it."""
         along = "PARTITION BY store_id, cutoff ORDER BY day"
-        through, earlier = f"OVER ({along})", f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        through, earlier = f"OVER ({along})", f"OVER ({along} {EARLIER_ROWS})"
 
         def summary(name: str, is_workday: bool) -> str:
             count = f"if({history_class(self.settings)} = {is_workday}, nullif(so_far, 0), NULL)"
@@ -109,7 +113,8 @@ def _count_before_checks(headers: DataFrame) -> DataFrame:
     return (
         headers.where("opened_at IS NOT NULL")
         .withColumn("clock", time_of_day("opened_at"))
-        .groupBy("store_id", F.to_date("opened_at").alias("day"), F.expr(f"clock - pmod(clock - {first}, {step}) AS since"))
+        .withColumn("since", F.expr(f"clock - pmod(clock - {first}, {step})"))
+        .groupBy("store_id", F.to_date("opened_at").alias("day"), "since")
         .count()
         .withColumn("cutoff", ticks(HOURLY_CHECKS))
         .selectExpr("store_id", "day", "cutoff", "if(since < cutoff, count, 0) AS so_far", "since >= cutoff AS reached")

@@ -24,7 +24,7 @@ _FIGURES_SCHEMA = ", ".join(
     ["store_id bigint, day date, batch_id bigint", *(f"{name} {unit.type}" for name, (unit, _) in _FIGURES.items())]
 )
 
-# A version of a row. Its fields are in this order so that the greatest struct is the winning version.
+# A version of a row. The greatest struct wins; a stored row's numbers are null, so every change beats it.
 _VERSION = f"struct<version: bigint, change_id: bigint, day: date, value: {MONEY.type}>"
 _REPLACEMENTS_SCHEMA = f"table_name string, store_id bigint, row_id bigint, old {_VERSION}, new {_VERSION}"
 
@@ -77,7 +77,7 @@ class CorrectionsStream(StreamJob):
         touched = self.static.replace(**{table: only_named(self.static[table]) for table in CORRECTABLE})
         stored = union_all(stored_values(touched, table) for table in CORRECTABLE)
         versions = [
-            stored.selectExpr(*IDENTITY, "struct(bigint(NULL) AS version, bigint(NULL) AS change_id, day, value) AS old"),
+            stored.selectExpr(*IDENTITY, f"CAST(struct(NULL, NULL, day, value) AS {_VERSION}) AS old"),
             only_named(self._replacements.read(before=batch_id)).selectExpr(*IDENTITY, "new AS old"),
             changes.selectExpr(*IDENTITY, "struct(version, change_id, day, value) AS new"),
         ]

@@ -48,7 +48,8 @@ class UntilCloseStream(StreamJob):
         known = state.read_before(batch_id).unionByName(closing_times(batch, self.settings))
         closings = known.groupBy("store_id", "day").agg(F.min("closed_at").alias("closed_at"))
         self._passed().append(batch_id, cut_at_closing(batch, closings))
-        state.save(batch_id, closings.groupBy("store_id").agg(F.max("day").alias("day"), F.max("closed_at").alias("closed_at")))
+        latest = closings.groupBy("store_id").agg(F.max("day").alias("day"), F.max("closed_at").alias("closed_at"))
+        state.save(batch_id, latest)
 
     def read(self) -> DataFrame:
         return self._passed().read()
@@ -73,7 +74,8 @@ class OpenTabsStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         pending = self._state().read_before(batch_id).where("NOT settled")
         frontier = pending.groupBy("store_id").agg(
-            F.min("minute_start").alias("earliest"), F.expr("min_by(open_tabs - opened + closed, minute_start) AS carried")
+            F.min("minute_start").alias("earliest"),
+            F.expr("min_by(open_tabs - opened + closed, minute_start) AS carried"),
         )
         arrived = (
             tab_changes(batch)
