@@ -12,6 +12,7 @@ from tillcast import Measures, Tables, snapshots_at, snapshots_for_days, snapsho
 from tillcast.jobs.load import load_tables
 from tillcast.operators.calendar import store_days
 from tillcast.operators.ledger import ledger
+from tillcast.operators.occupancy import until_close
 from tillcast.operators.readings import roll_up
 from tillcast.plans.catalogue import QUERIES
 from tillcast.settings import DEFAULTS
@@ -32,8 +33,13 @@ BROAD_QUERIES = [
 @pytest.fixture(autouse=True)
 def as_on_a_cluster(spark, monkeypatch):
     """Plan as if no table were small enough to broadcast, and print plans in full."""
-    monkeypatch.setattr("tillcast.operators.readings.MAX_BROADCAST_REQUESTS", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    monkeypatch.setattr("tillcast.session.MAX_BROADCAST_ROWS", 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
@@ -68,6 +74,13 @@ def test_with_many_requests_only_the_holidays_are_broadcast(dirty, dirty_dir, ex
     assert_same_rows(snapshots, defined(dirty_dir, "snapshot"))
 
 
+def test_a_store_day_with_most_of_the_samples_is_split_over_tasks(spark, executed_plan):
+    store = "if(id % 9 = 0, id, 1) AS store_id"
+    ts = "TIMESTAMP_NTZ '2017-03-08 17:00:00' + INTERVAL 1 MILLISECOND * id AS ts"
+    samples = spark.range(30_000, numPartitions=8).selectExpr(store, ts, "id AS open_tabs")
+    assert "SortMergeJoin(skew=true)" in executed_plan(until_close(samples))
+
+
 def test_a_replay_reads_each_fact_table_once(dirty, executed_plan):
     plan = executed_plan(snapshots_for_days(dirty, store_days(dirty["refresh_requests"], "as_of")))
     assert set(Counter(table for table, _ in scans(plan)).values()) == {1}

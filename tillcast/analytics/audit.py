@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.rules import VALID_PAYMENT
+from tillcast.session import as_lookup
 from tillcast.sources.schemas import OPERATION_KEY
 from tillcast.sources.tables import Tables, union_all
 
@@ -37,7 +38,7 @@ def _tally(rows: DataFrame, **faults: str) -> DataFrame:
 def _operation_faults(tables: Tables) -> DataFrame:
     """The three tables meet in one aggregation on their key, in place of an anti-join per fault."""
     modes = tables["sale_modes"].selectExpr("sale_mode_id", "1 AS known_modes")
-    sales = tables["pos_sales"].join(modes, "sale_mode_id", "left")
+    sales = tables["pos_sales"].join(as_lookup(modes), "sale_mode_id", "left")
     parts = union_all(
         [
             tables["pos_operations"].selectExpr(*OPERATION_KEY, "1 AS operations"),

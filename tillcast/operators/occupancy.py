@@ -14,6 +14,7 @@ from tillcast.functions.rules import EVER_OPEN_TAB
 from tillcast.operators.calendar import with_day_class
 from tillcast.operators.ledger import ledger
 from tillcast.operators.readings import BLOCK, read_on_schedule
+from tillcast.session import as_lookup, materialize
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
@@ -62,7 +63,7 @@ def cut_at_closing(samples: DataFrame, closings: DataFrame) -> DataFrame:
 
 def until_close(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The samples of each store-day up to and including its first evening zero."""
-    return cut_at_closing(samples, closing_times(samples, settings))
+    return cut_at_closing(samples, as_lookup(materialize(closing_times(samples, settings))))
 
 
 def latest_per_minute(samples: DataFrame) -> DataFrame:

@@ -19,15 +19,11 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, MINUTE, micros, time_of_day
 from tillcast.operators.ledger import LONGER_PERIODS, amounts_of
-from tillcast.session import spread
+from tillcast.session import as_lookup, fits_broadcast, spread
 from tillcast.settings import Schedule
 from tillcast.sources.tables import DateRange, union_all
 
 BLOCK = 30 * MINUTE
-
-# A lookup with one narrow row for each of this many requests takes about 25 MB.
-MAX_BROADCAST_REQUESTS = 500_000
-
 _ALONG_THE_DAY = "PARTITION BY store_id, day ORDER BY day, slot"
 
 
@@ -37,15 +33,14 @@ class Requests:
     Attributes:
         cutoffs: The requests as `store_id, day, cutoff, block`.
         dates: The range of their dates; None if there are none.
-        are_few: Whether a lookup with a row per request may be broadcast.
+        count: Their number, which bounds every lookup that is made of them.
     """
 
     def __init__(self, requests: DataFrame) -> None:
-        first, last, count = requests.selectExpr("to_date(min(as_of))", "to_date(max(as_of))", "count(*)").first()
         timed = requests.select("store_id", F.to_date("as_of").alias("day"), time_of_day("as_of").alias("cutoff"))
         self.cutoffs = timed.selectExpr("*", f"int(cutoff DIV {BLOCK}) AS block")
-        self.dates = first and DateRange(first, last)
-        self.are_few = count <= MAX_BROADCAST_REQUESTS
+        first, last, self.count = self.cutoffs.selectExpr("min(day)", "max(day)", "count(*)").first()
+        self.dates = DateRange(first, last) if first else None
 
 
 def roll_up(entries: DataFrame, schedule: Schedule) -> DataFrame:
@@ -94,7 +89,9 @@ def read_history_at_requests(entries: DataFrame, requests: Requests) -> DataFram
     """
     amounts, cutoffs, block_key = amounts_of(entries), requests.cutoffs, ["store_id", "block"]
     # Snapping only pays here if it needs no shuffle, as a store's cutoffs of all days lie close together.
-    steps = _steps(_snap_to_cutoffs(entries, requests, ["store_id"], MINUTE) if requests.are_few else entries)
+    if fits_broadcast(requests.count):
+        entries = _snap_to_cutoffs(entries, requests, ["store_id"], MINUTE)
+    steps = _steps(entries)
     slots = _also_occupying("slot - 1", _counted_from_next_block(steps, amounts), amounts)
     openings = _fill(_running_totals(union_all([slots, _asked_blocks(cutoffs)]), amounts), DAY // BLOCK)
     times = cutoffs.groupBy(*block_key, "cutoff").agg(
@@ -180,7 +177,7 @@ def _snap_to_cutoffs(entries: DataFrame, requests: Requests, key: list[str], wid
     at = f"CASE WHEN at <= earliest THEN earliest WHEN at <= latest THEN at ELSE (span + 1L) * {width} - 1 END"
     return (
         entries.selectExpr("*", f"int(at DIV {width}) AS span")
-        .join(F.broadcast(bounds) if requests.are_few else bounds, [*key, "span"], "left")
+        .join(as_lookup(bounds, requests.count), [*key, "span"], "left")
         .selectExpr("store_id", "day", f"{at} AS at", *amounts_of(entries))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import CENTS, COUNT, MONEY, divide_down
 from tillcast.functions.rules import SALE_OPERATION, VALID_PAYMENT
+from tillcast.session import as_lookup
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.schemas import OPERATION_KEY
 from tillcast.sources.tables import Tables
@@ -28,7 +29,7 @@ def paid_sales(tables: Tables) -> DataFrame:
         .agg(MONEY.total("amount").alias("total"))
         .join(operations.hint("merge"), OPERATION_KEY)
         .join(sales.hint("merge"), OPERATION_KEY)
-        .join(modes, "sale_mode_id")
+        .join(as_lookup(modes), "sale_mode_id")
         .selectExpr(*OPERATION_KEY, "business_date", "closed_at", "sale_mode_id", "mode", "party_size", "total")
     )
 

@@ -1,4 +1,4 @@
-"""Spark sessions, and the shared folder in which jobs keep their working files."""
+"""Spark sessions, the shared folder for working files, and control over how work is distributed."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A lookup of this many narrow rows takes about 25 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
@@ -67,8 +71,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session sets for a shuffle or, if it sets none, its number of cores."""
+    keys = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
+    configured = (spark.conf.get(key, None) for key in keys)
+    return int(next(filter(None, configured), spark.sparkContext.defaultParallelism))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -80,6 +86,21 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def as_lookup(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Prepare the narrow, one-row-per-key side of a join whose other side may have a hot key.
+
+    It is broadcast if it is small: by `max_rows`, a bound that the caller knows, or else by a count.
+    A large one gets a shuffle of its own, without which Spark would not split the skewed partitions.
+    """
+    is_small = rows.offset(MAX_BROADCAST_ROWS).isEmpty() if max_rows is None else fits_broadcast(max_rows)
+    return F.broadcast(rows) if is_small else spread(rows)
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

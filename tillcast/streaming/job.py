@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.session import shuffle_partitions
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
@@ -58,7 +59,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
         )
-        with _unless_configured(self.spark, _STATE_STORE_DEFAULTS):
+        # Each shuffle partition has a state store of its own that every batch must open and commit.
+        defaults = {**_STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        with _unless_configured(self.spark, defaults):
             return writer.start()
 
     def transform(self, streams: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ from tillcast.functions.clock import minute_start
 from tillcast.jobs.occupancy import OccupancyLog
 from tillcast.operators.ledger import tab_changes
 from tillcast.operators.occupancy import closing_times, cut_at_closing
+from tillcast.session import as_lookup
 from tillcast.sources.schemas import ddl
 from tillcast.sources.storage import BatchLog, StateTable
 from tillcast.sources.tables import union_all
@@ -45,11 +46,10 @@ class UntilCloseStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         state = StateTable(self.spark, f"{self.folder}/closings", "store_id bigint, day date, closed_at timestamp_ntz")
-        known = state.read_before(batch_id).unionByName(closing_times(batch, self.settings))
-        closings = known.groupBy("store_id", "day").agg(F.min("closed_at").alias("closed_at"))
-        self._passed().append(batch_id, cut_at_closing(batch, closings))
-        latest = closings.groupBy("store_id").agg(F.max("day").alias("day"), F.max("closed_at").alias("closed_at"))
-        state.save(batch_id, latest)
+        latest = state.read_before(batch_id).groupBy("store_id").agg(F.max("closed_at").alias("closed_at"))
+        known = latest.withColumn("day", F.to_date("closed_at")).unionByName(closing_times(batch, self.settings))
+        closings = state.save(batch_id, known.groupBy("store_id", "day").agg(F.min("closed_at").alias("closed_at")))
+        self._passed().append(batch_id, cut_at_closing(batch, as_lookup(closings)))
 
     def read(self) -> DataFrame:
         return self._passed().read()

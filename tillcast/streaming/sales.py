@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import MONEY
 from tillcast.functions.rules import SALE_OPERATION, VALID_PAYMENT
+from tillcast.session import as_lookup
 from tillcast.sources.schemas import OPERATION_KEY, OPERATION_TABLES
 from tillcast.sources.storage import DayTable
 from tillcast.sources.tables import Tables, union_all
@@ -57,7 +58,8 @@ def assemble(pieces: DataFrame) -> DataFrame:
 
 def complete_sales(assembled: DataFrame, sale_modes: DataFrame) -> DataFrame:
     """The assembled operations that are paid sales."""
-    return assembled.where("is_sale AND closed AND payments > 0").join(sale_modes, "sale_mode_id", "left_semi")
+    known_modes = as_lookup(sale_modes.select("sale_mode_id"))
+    return assembled.where("is_sale AND closed AND payments > 0").join(known_modes, "sale_mode_id", "left_semi")
 
 
 class PaidSalesStream(StreamJob):
