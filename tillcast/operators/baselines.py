@@ -12,7 +12,7 @@ from tillcast.functions.clock import time_of_day
 from tillcast.functions.numbers import CENTS, divide_nearest
 from tillcast.operators.calendar import history_class, with_day_class
 from tillcast.operators.ledger import ledger
-from tillcast.operators.readings import Requests, read_history_at_requests
+from tillcast.operators.requests import Requests
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
@@ -121,8 +121,8 @@ def daily_values(tables: Tables, requests: DataFrame, names: list[str], settings
     Each request has a row for its own day, with nulls unless that day is one of its comparable days.
     """
     series = {name: daily_series(settings)[name] for name in names}
-    wanted = Requests(requests)
-    readings = read_history_at_requests(ledger(tables, amounts_behind(series), settings, wanted.dates), wanted)
+    wanted = Requests.of(requests)
+    readings = wanted.read_with_history(ledger(tables, amounts_behind(series), settings, wanted.dates))
     history = with_day_class(readings, tables["holidays"]).withColumn("serves", F.expr(history_class(settings)))
     instants = requests.select("store_id", "as_of").distinct().withColumn("day", F.to_date("as_of"))
     asked = with_day_class(instants, tables["holidays"]).select(

@@ -18,7 +18,8 @@ from tillcast.functions.clock import at_time
 from tillcast.functions.numbers import COUNT, MONEY, QUANTITY, Unit, divide_down, divide_nearest
 from tillcast.operators.baselines import SUMMARY_TYPE, amounts_behind, daily_series, merged_summary, with_baselines
 from tillcast.operators.ledger import ledger
-from tillcast.operators.readings import Requests, read_at_requests, read_history_at_requests, read_on_schedule
+from tillcast.operators.readings import read_on_schedule, sums
+from tillcast.operators.requests import Requests
 from tillcast.settings import DEFAULTS, Schedule, Settings
 from tillcast.sources.tables import DateRange, Tables, union_all
 
@@ -118,13 +119,13 @@ class Measures:
 
     def at_requests(self, tables: Tables, requests: DataFrame) -> DataFrame:
         """`store_id, as_of` and the measures, for each distinct request, exact to the microsecond."""
-        asked = Requests(requests)
+        asked = Requests.of(requests)
         post = partial(ledger, tables, settings=self._settings, dates=asked.dates)
         parts = []
         if self._so_far:
-            parts.append(read_at_requests(post(self._so_far), asked))
+            parts.append(asked.read(post(self._so_far)))
         if self._series:
-            readings = read_history_at_requests(post(amounts_behind(self._series)), asked)
+            readings = asked.read_with_history(post(amounts_behind(self._series)))
             baselines = with_baselines(readings, self._series, tables["holidays"], self._settings)
             parts.append(baselines.selectExpr(*_READING_KEY, *self._series))
         return self.evaluate(reduce(lambda left, right: left.join(right, _READING_KEY), parts)).drop("day", "cutoff")
@@ -163,7 +164,7 @@ class Measures:
 
     def combine(self, *summaries: DataFrame) -> DataFrame:
         """Merge summaries of the same instants that were made from the entries of different days."""
-        totals = (F.expr(f"sum({name}) AS {name}") for name in sorted(self._so_far))
+        totals = sums(sorted(self._so_far))
         return union_all(summaries).groupBy(_READING_KEY).agg(*totals, *map(merged_summary, self._series))
 
     def evaluate(self, summaries: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from tillcast.functions.clock import MINUTE, at_time, micros, minute_label, minu
 from tillcast.functions.rules import EVER_OPEN_TAB
 from tillcast.operators.calendar import with_day_class
 from tillcast.operators.ledger import ledger
-from tillcast.operators.readings import BLOCK, read_on_schedule
+from tillcast.operators.readings import read_on_schedule
+from tillcast.operators.requests import BLOCK
 from tillcast.session import as_lookup, materialize
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables

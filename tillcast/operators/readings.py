@@ -3,56 +3,34 @@
 A reading is `(store_id, day, cutoff, asked, <amounts>)`. `asked` is false for a reading that is only
 taken so that another day can be compared with it.
 
-Joining entries to instants would multiply the two. Here entries are added up before any shuffle and
-then swept once, so the work is the number of entries *plus* the number of readings:
+Joining entries to cutoffs would multiply the two. Instead the cutoffs of a day are numbered, and each
+entry goes to the *slot* of the first cutoff at which it counts. A store-day then shrinks, before the
+shuffle, to at most one row per slot however much the store sells, and one window gives all its readings.
 
-- On a `Schedule`, arithmetic tells which tick an entry first counts at. A store-day shrinks to at most
-  one row per tick, however much the store sells.
-- For arbitrary requests the day is cut into blocks. Totals at the start of each block are found as on a
-  schedule, and each block is then swept by itself, which spreads a busy store's day over many tasks.
+This module reads on a `Schedule`, where the slot is a matter of arithmetic. `requests` reads at any instants.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.clock import DAY, MINUTE, micros, time_of_day
+from tillcast.functions.clock import DAY, micros
 from tillcast.operators.ledger import LONGER_PERIODS, amounts_of
-from tillcast.session import as_lookup, fits_broadcast, spread
+from tillcast.session import spread
 from tillcast.settings import Schedule
-from tillcast.sources.tables import DateRange, union_all
-
-BLOCK = 30 * MINUTE
-_ALONG_THE_DAY = "PARTITION BY store_id, day ORDER BY day, slot"
-
-
-class Requests:
-    """The `store_id` and `as_of` to read at. Making it runs one small job over them.
-
-    Attributes:
-        cutoffs: The requests as `store_id, day, cutoff, block`.
-        dates: The range of their dates; None if there are none.
-        count: Their number, which bounds every lookup that is made of them.
-    """
-
-    def __init__(self, requests: DataFrame) -> None:
-        timed = requests.select("store_id", F.to_date("as_of").alias("day"), time_of_day("as_of").alias("cutoff"))
-        self.cutoffs = timed.selectExpr("*", f"int(cutoff DIV {BLOCK}) AS block")
-        first, last, self.count = self.cutoffs.selectExpr("min(day)", "max(day)", "count(*)").first()
-        self.dates = DateRange(first, last) if first else None
-
-
-def roll_up(entries: DataFrame, schedule: Schedule) -> DataFrame:
-    """Merge entries that read the same at every tick: at most one per tick of a store-day, and one later."""
-    at = _tick_time(_first_tick("at", schedule), schedule)
-    return entries.groupBy("store_id", "day", F.expr(at).alias("at")).agg(*_sums(amounts_of(entries)))
+from tillcast.sources.tables import union_all
 
 
 def read_on_schedule(
     entries: DataFrame, schedule: Schedule, days: DataFrame | None = None, day_end: bool = False
 ) -> DataFrame:
-    """Readings at every tick.
+    """Readings at every tick, partitioned by store.
+
+    A store has one row per day and tick, so the busiest store weighs no more than the quietest, and the
+    windows along the days that follow need no further shuffle.
 
     Args:
         entries: Ledger entries.
@@ -64,65 +42,26 @@ def read_on_schedule(
     amounts = amounts_of(entries)
     slots = entries.selectExpr("store_id", "day", f"{_first_tick('at', schedule)} AS slot", *amounts)
     if days is None:
-        slots = _also_occupying("0", slots, amounts).selectExpr("*", "true AS asked")
+        slots = also_occupying("0", slots, amounts).selectExpr("*", "true AS asked")
     else:
         slots = union_all([slots, days.selectExpr("store_id", "day", "0 AS slot", "true AS asked")])
-    filled = _fill(_running_totals(slots, amounts), schedule.size + day_end)
+    filled = fill_slots(running_totals(slots, amounts, spread_by=["store_id"]), schedule.size + day_end)
     cutoff = _tick_time("slot", schedule)
     return filled.selectExpr("store_id", "day", f"{cutoff} AS cutoff", "day_asked AS asked", *amounts)
 
 
-def read_at_requests(entries: DataFrame, requests: Requests) -> DataFrame:
-    """One reading per distinct request."""
-    amounts, cutoffs = amounts_of(entries), requests.cutoffs
-    steps = _steps(_snap_to_cutoffs(entries, requests, ["store_id", "day"], BLOCK))
-    openings = _running_totals(union_all([_counted_from_next_block(steps, amounts), _asked_blocks(cutoffs)]), amounts)
-    asked = openings.where("asked").withColumnRenamed("slot", "block")
-    return _sweep_blocks(steps, cutoffs.distinct().join(asked, ["store_id", "day", "block"]), amounts)
-
-
-def read_history_at_requests(entries: DataFrame, requests: Requests) -> DataFrame:
-    """The readings of `read_at_requests`, and those at the same times on the store's earlier days.
-
-    Requests that share a time of day share their history, so a store that is asked at the same times
-    every day costs one reading per request, not one per request and past day.
-    """
-    amounts, cutoffs, block_key = amounts_of(entries), requests.cutoffs, ["store_id", "block"]
-    # Snapping only pays here if it needs no shuffle, as a store's cutoffs of all days lie close together.
-    if fits_broadcast(requests.count):
-        entries = _snap_to_cutoffs(entries, requests, ["store_id"], MINUTE)
-    steps = _steps(entries)
-    slots = _also_occupying("slot - 1", _counted_from_next_block(steps, amounts), amounts)
-    openings = _fill(_running_totals(union_all([slots, _asked_blocks(cutoffs)]), amounts), DAY // BLOCK)
-    times = cutoffs.groupBy(*block_key, "cutoff").agg(
-        F.expr("collect_set(day) AS asked_days"), F.expr("max(day) AS last_asked")
-    )
-    probes = (
-        openings.withColumnRenamed("slot", "block")
-        .transform(spread, *block_key)
-        .join(times, block_key)
-        .where("day <= last_asked")
-        .withColumn("asked", F.expr("array_contains(asked_days, day)"))
-    )
-    return _sweep_blocks(steps, probes, amounts)
+def roll_up(entries: DataFrame, schedule: Schedule) -> DataFrame:
+    """Merge entries that read the same at every tick: at most one per tick of a store-day, and one later."""
+    at = _tick_time(_first_tick("at", schedule), schedule)
+    return entries.groupBy("store_id", "day", F.expr(at).alias("at")).agg(*sums(amounts_of(entries)))
 
 
-def _sums(amounts: list[str]) -> list[Column]:
+def sums(amounts: Sequence[str]) -> list[Column]:
+    """Aggregates that add up the amounts under their own names."""
     return [F.expr(f"sum({name}) AS {name}") for name in amounts]
 
 
-def _first_tick(at: str, schedule: Schedule) -> str:
-    """SQL for the number of the first tick at or after a time of day; `schedule.size` if there is none."""
-    first, step = micros(schedule.first), micros(schedule.step)
-    return f"int(least(greatest(({at} - {first} + {step - 1}) DIV {step}, 0), {schedule.size}))"
-
-
-def _tick_time(tick: str, schedule: Schedule) -> str:
-    """SQL for the time of day of a tick's number; 24:00 past the last tick."""
-    return f"if({tick} < {schedule.size}, {micros(schedule.first)}L + {tick} * {micros(schedule.step)}L, {DAY})"
-
-
-def _also_occupying(other_slot: str, slots: DataFrame, amounts: list[str]) -> DataFrame:
+def also_occupying(other_slot: str, slots: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Add beside each row an empty one in another slot of its day, so that this slot is read too."""
     return slots.selectExpr("*", "explode(array(true, false)) AS counts").selectExpr(
         "store_id",
@@ -132,12 +71,12 @@ def _also_occupying(other_slot: str, slots: DataFrame, amounts: list[str]) -> Da
     )
 
 
-def _running_totals(slots: DataFrame, amounts: list[str]) -> DataFrame:
-    """The running totals at each occupied slot of each store-day.
+def running_totals(slots: DataFrame, amounts: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """From rows of `store_id, day, slot, asked` and amounts, the running totals at each occupied slot.
 
-    After the aggregation a store has at most one row per day and slot, so the windows by store are
-    bounded by the calendar, and a large store is no heavier than a small one.
+    A result row also has the day's `next_slot` that is occupied, and `day_asked`, its first slot's flag.
     """
+    along_the_day = "PARTITION BY store_id, day ORDER BY day, slot"
 
     def running(name: str) -> str:
         period = LONGER_PERIODS.get(name, "store_id, day")
@@ -145,69 +84,37 @@ def _running_totals(slots: DataFrame, amounts: list[str]) -> DataFrame:
 
     return (
         slots.groupBy("store_id", "day", "slot")
-        .agg(F.expr("coalesce(bool_or(asked), false) AS asked"), *_sums(amounts))
-        .transform(spread, "store_id")
+        .agg(F.expr("coalesce(bool_or(asked), false) AS asked"), *sums(amounts))
+        .transform(spread, *spread_by)
         .selectExpr(
             "store_id",
             "day",
             "slot",
             "asked",
-            f"first(asked) OVER ({_ALONG_THE_DAY} ROWS UNBOUNDED PRECEDING) AS day_asked",
-            f"lead(slot) OVER ({_ALONG_THE_DAY}) AS next_slot",
+            f"first(asked) OVER ({along_the_day} ROWS UNBOUNDED PRECEDING) AS day_asked",
+            f"lead(slot) OVER ({along_the_day}) AS next_slot",
             *map(running, amounts),
         )
     )
 
 
-def _fill(totals: DataFrame, slots_per_day: int) -> DataFrame:
-    """Repeat each running total in the empty slots that follow it."""
-    last_slot = f"coalesce(next_slot, {slots_per_day}) - 1"
-    return totals.where(f"slot < {slots_per_day}").withColumn("slot", F.expr(f"explode(sequence(slot, {last_slot}))"))
-
-
-def _snap_to_cutoffs(entries: DataFrame, requests: Requests, key: list[str], width: int) -> DataFrame:
-    """Move entries to common times where no cutoff of the same `key` can tell, so that they add up early.
-
-    The blocks are divided into spans of the given width. Within a span, the entries up to its earliest
-    cutoff move to that cutoff, and those after its latest move to the span's end.
-    """
-    bounds = requests.cutoffs.groupBy(*key, F.expr(f"int(cutoff DIV {width}) AS span")).agg(
-        F.expr("min(cutoff) AS earliest"), F.expr("max(cutoff) AS latest")
-    )
-    at = f"CASE WHEN at <= earliest THEN earliest WHEN at <= latest THEN at ELSE (span + 1L) * {width} - 1 END"
+def fill_slots(totals: DataFrame, slots_per_day: int | str) -> DataFrame:
+    """Repeat each running total, unasked, in the empty slots that follow it. `slots_per_day` may be SQL."""
+    slots = f"explode(sequence(occupied, coalesce(next_slot, {slots_per_day}) - 1)) AS slot"
     return (
-        entries.selectExpr("*", f"int(at DIV {width}) AS span")
-        .join(as_lookup(bounds, requests.count), [*key, "span"], "left")
-        .selectExpr("store_id", "day", f"{at} AS at", *amounts_of(entries))
+        totals.where(f"slot < {slots_per_day}")
+        .withColumnRenamed("slot", "occupied")
+        .selectExpr("*", slots)
+        .withColumn("asked", F.expr("asked AND slot = occupied"))
     )
 
 
-def _steps(entries: DataFrame) -> DataFrame:
-    """The entries added up by the first `cutoff` at which they count.
-
-    Steps are used twice, and the uses share one scan and shuffle only if their plans are equal. The keys
-    are never null; saying so with `coalesce` keeps Spark from adding null tests to just one of them.
-    """
-    keys = ("coalesce(store_id, 0) AS store_id", "coalesce(day, DATE '1970-01-01') AS day", "coalesce(at, 0) AS cutoff")
-    steps = entries.groupBy(*map(F.expr, keys)).agg(*_sums(amounts_of(entries)))
-    return steps.selectExpr("*", f"int(cutoff DIV {BLOCK}) AS block")
-
-
-def _asked_blocks(cutoffs: DataFrame) -> DataFrame:
-    return cutoffs.selectExpr("store_id", "day", "block AS slot", "true AS asked")
-
-
-def _counted_from_next_block(steps: DataFrame, amounts: list[str]) -> DataFrame:
-    return steps.selectExpr("store_id", "day", "block + 1 AS slot", *amounts)
+def _first_tick(at: str, schedule: Schedule) -> str:
+    """SQL for the number of the first tick at or after a time of day; `schedule.size` if there is none."""
+    first, step = micros(schedule.first), micros(schedule.step)
+    return f"int(least(greatest(({at} - {first} + {step - 1}) DIV {step}, 0), {schedule.size}))"
 
 
-def _sweep_blocks(steps: DataFrame, probes: DataFrame, amounts: list[str]) -> DataFrame:
-    """Add to each probe, which holds its block's opening totals, the block's steps up to its cutoff."""
-    key = ["store_id", "day", "cutoff", "asked"]
-    so_far = "PARTITION BY store_id, day, block ORDER BY cutoff, asked NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    return (
-        union_all([steps, probes.selectExpr(*key, "block", *amounts)])
-        .selectExpr("*", *(f"sum(if(asked IS NULL, {name}, NULL)) OVER ({so_far}) AS added_{name}" for name in amounts))
-        .where("asked IS NOT NULL")
-        .selectExpr(*key, *(f"coalesce({name} + added_{name}, {name}, added_{name}) AS {name}" for name in amounts))
-    )
+def _tick_time(tick: str, schedule: Schedule) -> str:
+    """SQL for the time of day of a tick's number; 24:00 past the last tick."""
+    return f"if({tick} < {schedule.size}, {micros(schedule.first)}L + {tick} * {micros(schedule.step)}L, {DAY})"

@@ -86,14 +86,13 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
-def as_lookup(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare the narrow, one-row-per-key side of a join whose other side may have a hot key.
 
-    It is broadcast if it is small: by `max_rows`, a bound that the caller knows, or else by a count.
-    A large one gets a shuffle of its own, without which Spark would not split the skewed partitions.
+    It is counted, and broadcast if it is small. A large one gets a shuffle of its own, without which Spark
+    would not split the join's skewed partitions.
     """
-    is_small = rows.offset(MAX_BROADCAST_ROWS).isEmpty() if max_rows is None else fits_broadcast(max_rows)
-    return F.broadcast(rows) if is_small else spread(rows)
+    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else spread(rows)
 
 
 def fits_broadcast(row_count: int) -> bool:
