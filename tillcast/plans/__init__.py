@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
 Queries that write do so in a new folder under `spark.checkpoint.dir` and return what they read back.
-The `sql` folder states in plain SQL what the queries compute; see `definitions`.
+Each topic has a folder, whose `.sql` files state what its queries compute; see `definitions`.
 """

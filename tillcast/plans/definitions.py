@@ -1,6 +1,6 @@
 """What the queries compute, stated in plain SQL for DuckDB over the input tables.
 
-Each file in `sql` is the slow, obvious form of the query of the same name, and the tests hold the query
+The `.sql` file beside a query and named like it is its slow, obvious form, and the tests hold the query
 to it. A file may read others as tables; its `-- uses:` line names them, and `a AS b` there puts file `a`
 in the place of `b`.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent / "sql"
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def sql_definition(name: str) -> str:
@@ -19,7 +19,7 @@ def sql_definition(name: str) -> str:
 
     def include(file: str, alias: str = "") -> None:
         if (alias or file) not in parts:
-            text = (_FOLDER / f"{file}.sql").read_text(encoding="utf-8")
+            text = _FILES[file].read_text(encoding="utf-8")
             for line in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
                 for used in line.split(", "):
                     include(*used.split(" AS "))
@@ -31,4 +31,4 @@ def sql_definition(name: str) -> str:
 
 def has_sql_definition(name: str) -> bool:
     """Whether there is a file of that name. Approximate and learned results have none."""
-    return (_FOLDER / f"{name}.sql").exists()
+    return name in _FILES

@@ -39,6 +39,20 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
+    """Raise or lower a flag, which is a file of one byte or of none."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path)
+    stream.writeBytes("1" if raised else "")
+    stream.close()
+
+
+def is_raised(spark: SparkSession, location: str) -> bool:
+    """Whether a flag exists and is raised."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
+
+
 def _matches(spark: SparkSession, folder: str, prefix: str):
     file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
     return file_system.globStatus(pattern)

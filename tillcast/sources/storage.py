@@ -66,6 +66,7 @@ class DayTable:
         self._schema = schema
         self._day = day
         self._staged = f"{path}/_upsert/staged"
+        self._pending = f"{path}/_upsert/pending"
 
     def days(self) -> set[date | None]:
         """The days that have a folder."""
@@ -96,17 +97,16 @@ class DayTable:
                 stored = self._read_stored(overlap).selectExpr("*", "false AS incoming")
                 merged = resolve(stored.unionByName(rows.selectExpr("*", "true AS incoming")))
                 merged.write.mode("overwrite").parquet(self._staged)
-                files.touch(self._spark, f"{self._staged}/_COMPLETE")
+                files.set_flag(self._spark, self._pending, True)
             elif days:
                 self.replace_days(rows)
         self.recover()
 
     def recover(self) -> None:
         """Finish an upsert that was interrupted while it replaced stored days."""
-        markers = files.list_names(self._spark, self._staged, "_")
-        if "_COMPLETE" in markers and "_APPLIED" not in markers:
+        if files.is_raised(self._spark, self._pending):
             self.replace_days(self._spark.read.schema(self._schema).parquet(self._staged))
-            files.touch(self._spark, f"{self._staged}/_APPLIED")
+            files.set_flag(self._spark, self._pending, False)
 
     def _read_stored(self, days: set[date | None]) -> DataFrame:
         return self._read_paths(sorted(f"{self._path}/{self._day}={day or _NULL_PARTITION}" for day in days))
