@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns exactly what its definition gives."""
+"""Every query that SQL can state returns exactly what its definition gives, and none needs any rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,19 +8,35 @@ from tests.compare import assert_same_rows, defined
 from tillcast.plans.catalogue import QUERIES
 from tillcast.plans.definitions import has_sql_definition
 
+ON_DIRTY_TABLES = [("dirty_dir", name) for name in QUERIES if has_sql_definition(name)]
+ON_REALISTIC_TABLES = [
+    ("sample_dir", name) for name in ("snapshot", "occupancy_series", "stream_pace_alerts", "daily_reconciliation")
+]
 
-@pytest.mark.parametrize("name", list(filter(has_sql_definition, QUERIES)))
-def test_query_matches_its_definition_on_dirty_tables(spark, dirty_dir, name):
-    expected = defined(dirty_dir, name)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, dirty_dir), expected)
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming results of the selected cases. They run side by side, as a small query leaves most cores idle."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", ["snapshot", "occupancy_series", "stream_pace_alerts", "daily_reconciliation"])
-def test_query_matches_its_definition_on_realistic_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), defined(sample_dir, name))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), ON_DIRTY_TABLES + ON_REALISTIC_TABLES)
+def test_query_matches_its_definition(results, request, tables, name):
+    expected = defined(request.getfixturevalue(tables), name)
+    assert expected.num_rows > 0
+    assert_same_rows(results[tables, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("tables", "name"), [("empty_dir", name) for name in QUERIES])
+def test_empty_tables_give_no_rows(results, tables, name):
+    assert results[tables, name].result().num_rows == 0
