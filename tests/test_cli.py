@@ -1,11 +1,12 @@
 """The command line and its configuration files."""
 
+import shutil
 from datetime import date, time, timedelta
 from pathlib import Path
 
 from tests.chain import frame
 from tests.compare import rows_of
-from tillcast import CohortRule, ItemGroups, Schedule, Settings, Shift
+from tillcast import CohortRule, ItemGroups, Refresher, Schedule, Settings, Shift
 from tillcast.cli import main
 from tillcast.config import read_databases, read_settings
 from tillcast.plans.catalogue import QUERIES
@@ -59,6 +60,14 @@ def test_refresh_publishes_and_its_log_can_be_exported(spark, store_dir, out):
     assert exported == ["minute,170308\n12:30,3\n", "08/03/2017\t12:30:59\t3\n"]
 
 
+def test_loaded_and_archived_tables_feed_a_refresh_even_if_one_is_empty(spark, store_dir, empty_dir, out):
+    shutil.copy(f"{empty_dir}/pos_discounts.parquet", store_dir)
+    assert main(["load", store_dir, f"{out}/loaded"]) == 0
+    assert main(["roll-over", f"{out}/loaded", f"{out}/archived", "2017-03-09"]) == 0
+    assert main(["refresh", f"{out}/archived,{out}/loaded,{store_dir}", f"{out}/reports", "2017-03-08T12:30"]) == 0
+    assert "<dt>So far</dt><dd>100,0000</dd>" in Refresher(spark, f"{out}/reports").pages().first().report
+
+
 def test_a_stream_job_catches_up_on_its_inbox(spark, store, store_dir, out, tmp_path):
     inbox, samples = str(tmp_path / "inbox"), frame(spark, "occupancy_samples", "ts,open_tabs\n2017-03-08 12:44:59,56")
     Inbox(spark, inbox).deliver({"occupancy_samples": samples})

@@ -76,7 +76,7 @@ def _snapshot(options: Namespace) -> None:
 
 
 def _refresh(options: Namespace) -> int:
-    """One refresh: log open tabs, mark trends and publish a page per store."""
+    """One refresh: log open tabs, mark trends and publish a page for each store of refresh_requests."""
     done = run_refresh(build_session(), options.at, options.input, options.output, options.template, options.settings)
     return 0 if done else 1
 
@@ -105,9 +105,15 @@ def _backfill(options: Namespace) -> None:
     backfill_snapshots(_tables(options), options.output, dates, options.settings)
 
 
+def _log_tabs(options: Namespace) -> None:
+    """Rebuild past days of an occupancy log from the tabs' opening and closing times."""
+    tables, dates = _tables(options), options.dates and DateRange(*options.dates)
+    OccupancyLog(tables.spark, options.output).log_tabs(tables, dates, options.settings)
+
+
 def _extract(options: Namespace) -> None:
     """Copy the till databases that a TOML file lists into a folder of tables."""
-    extract_tables(build_session(), read_databases(options.input), options.output)
+    extract_tables(build_session(), options.databases, options.output)
 
 
 def _load(options: Namespace) -> None:
@@ -135,12 +141,12 @@ def _update_profile(options: Namespace) -> None:
 
 def _export_sheets(options: Namespace) -> None:
     """Write an occupancy log as one sheet of minutes by days per store."""
-    write_sheets(OccupancyLog(build_session(), options.input).read(), options.output)
+    write_sheets(OccupancyLog(build_session(), options.log).read(), options.output)
 
 
 def _export_text(options: Namespace) -> None:
     """Append one day of an occupancy log to tab-separated text logs."""
-    append_text_logs(OccupancyLog(build_session(), options.input).read([options.day]), options.output)
+    append_text_logs(OccupancyLog(build_session(), options.log).read([options.day]), options.output)
 
 
 def _query(options: Namespace) -> None:
@@ -157,7 +163,9 @@ def _list(options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     known = {
-        "input": {"help": "the folder of tables, or whatever else the command reads"},
+        "input": {"type": lambda text: text.split(","), "help": "a folder of tables, or several joined by commas"},
+        "databases": {"type": read_databases, "help": "a TOML file that lists the till databases"},
+        "log": {"help": "the folder of an occupancy log"},
         "output": {"help": "the folder to write to"},
         "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
         "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'list'"},
@@ -179,13 +187,14 @@ def _parser() -> ArgumentParser:
         _serve: "input output --time-zone --template --settings",
         _stream: "job input inbox output --once --time-zone --template --settings",
         _backfill: "input output --dates --settings",
-        _extract: "input output",
+        _log_tabs: "input output --dates --settings",
+        _extract: "databases output",
         _load: "input output",
         _merge_corrections: "input output",
         _roll_over: "input output today",
         _update_profile: "input output today --settings",
-        _export_sheets: "input output",
-        _export_text: "input output day",
+        _export_sheets: "log output",
+        _export_text: "log output day",
         _query: "name input --output",
         _list: "",
     }

@@ -1 +1,5 @@
-"""Column expressions shared by all jobs: wall-clock time, exact arithmetic and the business rules."""
+"""Expressions shared by all jobs: wall-clock time, exact arithmetic and the business rules.
+
+Those that wide plans use many times are SQL text rather than `Column`s. Every `Column` operator is a call
+into the JVM, and a snapshot built that way would spend seconds of each refresh before Spark starts.
+"""

@@ -180,12 +180,8 @@ def _oldest_needed(postings: Sequence[Posting], first: date, settings: Settings)
     return min(first, settings.base_date) if any(posting.for_baselines for posting in postings) else first
 
 
-def _read(tables: Tables, table: str, dates: DateRange | None) -> DataFrame:
-    return tables.between(table, dates) if dates else tables[table]
-
-
 def _item_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
-    items, groups = _read(tables, "pos_items", dates).where(rules.VALID_ITEM), settings.item_groups
+    items, groups = tables.between("pos_items", dates).where(rules.VALID_ITEM), settings.item_groups
     return _timed(items, "business_date", "sold_at").selectExpr(
         "*",
         f"{MONEY.to_whole('line_total')} AS money",
@@ -198,7 +194,7 @@ def _item_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> D
 
 
 def _discount_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
-    discounts = _read(tables, "pos_discounts", dates).where(rules.VALID_DISCOUNT)
+    discounts = tables.between("pos_discounts", dates).where(rules.VALID_DISCOUNT)
     return _timed(discounts, "business_date", "received_at").withColumns(
         {
             "money": F.expr(MONEY.to_whole("amount")),
@@ -211,7 +207,7 @@ def _discount_rows(tables: Tables, dates: DateRange | None, settings: Settings)
 def _bill_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
     at_lunch, at_dinner = rules.in_shift("clock", settings.lunch), rules.in_shift("clock", settings.dinner)
     switch = micros(settings.dinner_after) + 1
-    return _timed(_read(tables, "pos_headers", dates), "to_date(opened_at)", "opened_at").selectExpr(
+    return _timed(tables.between("pos_headers", dates), "to_date(opened_at)", "opened_at").selectExpr(
         "*",
         f"{MONEY.to_whole('subtotal')} AS money",
         f"{at_lunch} OR {at_dinner} AS in_shift",
@@ -221,7 +217,7 @@ def _bill_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> D
 
 
 def _sale_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
-    needed = tables.replace(**{table: _read(tables, table, dates) for table in OPERATION_TABLES})
+    needed = tables.replace(**{table: tables.between(table, dates) for table in OPERATION_TABLES})
     return _timed(paid_sales(needed), "business_date", "closed_at")
 
 

@@ -142,7 +142,7 @@ class Measures:
             dates: Report only these dates, and skip the rows that they don't depend on.
             day_end: Give each day one more row, at cutoff 24:00, in which all of its rows count.
         """
-        days = days.where(F.col("day").between(*dates)) if dates else days
+        days = days.where(dates.holds("day")) if dates else days
         entries = ledger(tables, self.amounts, self._settings, dates)
         return self.evaluate(self.summarise(entries, tables["holidays"], days, schedule, day_end))
 

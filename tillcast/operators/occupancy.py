@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import MINUTE, at_time, micros, minute_label, minute_of_day, time_of_day
 from tillcast.functions.rules import EVER_OPEN_TAB
-from tillcast.operators.calendar import with_day_class
+from tillcast.operators.calendar import store_days, with_day_class
 from tillcast.operators.ledger import ledger
 from tillcast.operators.readings import read_on_schedule
 from tillcast.operators.requests import BLOCK
 from tillcast.session import as_lookup, materialize
 from tillcast.settings import DEFAULTS, Settings
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import DateRange, Tables
 
 STORE_DAY = ["store_id", "day"]
 _NOT_AFTER_CLOSING = "closed_at IS NULL OR ts <= closed_at"
@@ -32,10 +32,18 @@ def _is_evening_zero(settings: Settings) -> Column:
 
 
 def samples_from_tabs(
-    tabs: DataFrame, days: DataFrame, settings: Settings = DEFAULTS, stop_at_closing: bool = False
+    tables: Tables, dates: DateRange | None = None, settings: Settings = DEFAULTS, stop_at_closing: bool = False
 ) -> DataFrame:
-    """A sample at every refresh of the given store-days, or only up to each one's first evening zero."""
-    entries = ledger(Tables(tabs.sparkSession, frames={"pos_tabs": tabs}), ["tab_balance"], settings)
+    """A sample at every refresh of each day on which a store opened a tab.
+
+    Args:
+        tables: Supplies `pos_tabs`.
+        dates: Only these days; tabs left open from earlier ones still count.
+        settings: The business parameters.
+        stop_at_closing: End each store's day with its first evening zero.
+    """
+    days = store_days(tables.between("pos_tabs", dates))
+    entries = ledger(tables, ["tab_balance"], settings, dates)
     samples = (
         read_on_schedule(entries, settings.refreshes, days)
         .where("asked")

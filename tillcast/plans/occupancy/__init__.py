@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, time
+from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import micros, time_of_day
 from tillcast.jobs.occupancy import OccupancyLog, append_text_logs, read_sheets, read_text_logs, write_sheets
 from tillcast.operators import occupancy
-from tillcast.operators.calendar import store_days
 from tillcast.session import scratch_folder
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import DateRange, Tables
 
 # The seconds of the minute in each load of samples. The last load is older than the one before it.
 _LOADS = ((0, 19), (40, 59), (20, 39))
@@ -24,8 +23,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open tabs at each refresh time of each day on which a store opened one, derived from `pos_tabs`."""
-    tabs = Tables(spark, data_dir)["pos_tabs"]
-    return occupancy.samples_from_tabs(tabs, store_days(tabs)).withColumnRenamed("ts", "as_of")
+    return occupancy.samples_from_tabs(Tables(spark, data_dir)).withColumnRenamed("ts", "as_of")
 
 
 def occupancy_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +33,10 @@ def occupancy_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_log(spark: SparkSession, data_dir: str, *, second_run_from: date = date(2017, 2, 1)) -> DataFrame:
     """Build the log from the tabs in two runs, each day up to its closing, and read it back."""
-    tabs = Tables(spark, data_dir)["pos_tabs"]
+    tables = Tables(spark, data_dir)
     log = OccupancyLog(spark, scratch_folder(spark, "occupancy"))
-    log.log_tabs(tabs, store_days(tabs).where(F.col("day") < second_run_from))
-    log.log_tabs(tabs, store_days(tabs).where(F.col("day") >= second_run_from))
+    log.log_tabs(tables, DateRange(last=second_run_from - timedelta(days=1)))
+    log.log_tabs(tables, DateRange(first=second_run_from))
     return log.read().drop("ts")
 
 

@@ -11,7 +11,7 @@ from tillcast.models import clusters, factors, forecasts
 from tillcast.operators.calendar import daily_bills
 from tillcast.sources.tables import Tables
 
-# The models learn from the days before this one and are judged on the rest.
+# The models learn from the days before this one and predict the rest.
 TRAIN_BEFORE = date(2017, 2, 22)
 
 

@@ -42,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillcast-")
     if context.getCheckpointDir() is None:
@@ -71,10 +71,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session sets for a shuffle or, if it sets none, its number of cores."""
+    """The number of partitions that the session sets for a shuffle.
+
+    If it sets none: one per core, but on a cluster, which may still be growing, at least Spark's default.
+    """
     keys = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
-    configured = (spark.conf.get(key, None) for key in keys)
-    return int(next(filter(None, configured), spark.sparkContext.defaultParallelism))
+    for key in keys:
+        if configured := spark.conf.get(key, None):
+            return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(keys[-1])))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -105,3 +111,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor() as pool:
         for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
             running.result()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

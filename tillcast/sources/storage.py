@@ -23,13 +23,13 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def claim_folder(spark: SparkSession, folder: str, job: str, reading: str | None = None) -> None:
+def claim_folder(spark: SparkSession, folder: str, job: str, reading: Iterable[str] = ()) -> None:
     """Make sure that a job which replaces whole tables in `folder` can only replace its own earlier output.
 
-    The folder must be new, empty or marked by that job, and must not be the one that the job is `reading`.
+    The folder must be new, empty or marked by that job, and must not be one that the job is `reading`.
     """
     marker = f"{folder}/_WRITTEN_BY_{job}"
-    if reading and files.qualified(spark, reading) == files.qualified(spark, folder):
+    if files.qualified(spark, folder) in {files.qualified(spark, source) for source in reading}:
         raise ValueError(f"{job} can't write to the folder that it reads: {folder}")
     if files.has_names(spark, folder, "") and not files.exists(spark, marker):
         raise FileExistsError(f"{folder} holds files that {job} didn't write")

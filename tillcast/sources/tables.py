@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
+from os import PathLike
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import run_together
+from tillcast.sources import files
 from tillcast.sources.schemas import COLUMNS, STORE_TABLES, check_schema, ddl
 
+Folders = str | PathLike | Sequence[str]
+
 # The columns that can tell a row's day, and SQL for that day.
 _DAY_COLUMNS = {"day": "day", "business_date": "business_date", "opened_at": "to_date(opened_at)"}
 
@@ -19,8 +24,12 @@ _DAY_COLUMNS = {"day": "day", "business_date": "business_date", "opened_at": "to
 class DateRange(NamedTuple):
     """The dates from `first` through `last`."""
 
-    first: date
-    last: date
+    first: date = date.min
+    last: date = date.max
+
+    def holds(self, day: str) -> str:
+        """SQL for whether a date is in the range, in a form that Spark can push into a scan."""
+        return f"{day} >= DATE '{self.first}' AND {day} <= DATE '{self.last}'"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -36,14 +45,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 class Tables:
     """The input tables by name, as in `tables["pos_items"]`, read on first use with declared schemas.
 
-    `frames` supplies tables that come from elsewhere, such as a catalog; they take the folder's place.
+    Args:
+        spark: The session.
+        folders: A folder of tables, or several: each table then comes from the first one that has it.
+        frames: Tables that come from elsewhere, such as a catalog. They take precedence.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None
+        self, spark: SparkSession, folders: Folders = (), frames: Mapping[str, DataFrame] | None = None
     ) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folders = [str(folders)] if isinstance(folders, str | PathLike) else list(folders)
         self._frames = dict(frames or {})
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -51,22 +63,21 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some of them exchanged."""
-        return Tables(self.spark, self.folder, {**self._frames, **frames})
+        return Tables(self.spark, self.folders, {**self._frames, **frames})
 
     def with_day(self, table: str) -> DataFrame:
         """A table and, if it is divided by day, the `day` of each row's folder."""
         rows = self._stored(table)
         return rows.selectExpr(*COLUMNS[table], *{"day"}.intersection(rows.columns))
 
-    def between(self, table: str, dates: DateRange) -> DataFrame:
+    def between(self, table: str, dates: DateRange | None) -> DataFrame:
         """`with_day`, without the rows that their folder or their own columns show to be of other days.
 
         The filters reach the Parquet scan, and skip whole folders of a table that is divided by day.
         """
         rows = self.with_day(table)
         days = [day for column, day in _DAY_COLUMNS.items() if column in rows.columns]
-        tests = [f"{day} >= DATE '{dates.first}' AND {day} <= DATE '{dates.last}'" for day in days]
-        return rows.where(" AND ".join(tests) or "true")
+        return rows.where(" AND ".join(map(dates.holds, days))) if dates and days else rows
 
     def stores(self) -> DataFrame:
         """Every `store_id` that has a row in any till table."""
@@ -79,14 +90,20 @@ class Tables:
         """
 
         def check_one(table: str) -> None:
-            check_schema(table, self.spark.read.parquet(self._path(table)).schema)
+            try:
+                check_schema(table, self.spark.read.parquet(self._path(table)).schema)
+            except AnalysisException as error:
+                # A table that is divided by day has no file, and so no schema, until it has a row.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
 
-        run_together(self.spark, [partial(check_one, table) for table in tables])
+        run_together(self.spark, [partial(check_one, table) for table in tables if self.folders])
 
     def _path(self, table: str) -> str:
-        if self.folder is None:
+        if not self.folders:
             raise KeyError(f"{table} was not given and there is no folder to read it from")
-        return table_path(self.folder, table)
+        *preferred, last = (table_path(folder, table) for folder in self.folders)
+        return next((path for path in preferred if files.exists(self.spark, path)), last)
 
     def _stored(self, table: str) -> DataFrame:
         if table not in self._frames:

@@ -67,7 +67,7 @@ class CorrectionsStream(StreamJob):
 
     def _replaced_by(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The rows for which the batch holds a better version: the one that stood (`old`) and the `new` one."""
-        # Rows are stored in order of arrival, so the range of ids lets the scans skip all older files.
+        # Where rows are stored in order of arrival, the range of ids lets the scans skip all older files.
         lowest, highest = changes.agg(F.min("row_id"), F.max("row_id")).first()
         named = changes.select(ROW_KEY).distinct()
 

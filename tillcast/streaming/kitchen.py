@@ -52,7 +52,7 @@ class ItemRatesStream(StreamJob):
             lines = lines.withWatermark("sold", f"{self._max_lateness.total_seconds():.0f} seconds")
         period_start = from_event_time("window.start")
         return (
-            lines.dropDuplicates(["row_id", "sold"])
+            lines.dropDuplicates(["store_id", "row_id", "sold"])
             .groupBy("store_id", "group_id", F.window("sold", "30 minutes", "15 minutes"))
             .agg(
                 F.count("*").alias("line_count"),
