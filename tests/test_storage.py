@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillcast.sources.storage import BatchLog, DayTable, StateTable
+from tillcast.sources.storage import BatchLog, CompactingLog, DayTable, StateTable
 
 SCHEMA = "day date, key bigint, value bigint"
 MONDAY, TUESDAY = date(2017, 3, 6), date(2017, 3, 7)
@@ -61,6 +61,13 @@ def test_an_upsert_that_dies_while_merging_changes_nothing(spark, rows, out):
     assert rows_of(table.read()) == [(MONDAY, 1, 5)]
 
 
+def test_appending_new_rows_leaves_stored_ones_as_they_are(spark, rows, out):
+    table = DayTable(spark, out, SCHEMA)
+    table.append_new(rows((MONDAY, 1, 5)), ["day", "key"])
+    table.append_new(rows((MONDAY, 1, 9), (MONDAY, 2, 6), (TUESDAY, 1, 7)), ["day", "key"])
+    assert rows_of(table.read()) == [(MONDAY, 1, 5), (MONDAY, 2, 6), (TUESDAY, 1, 7)]
+
+
 def test_a_repeated_or_failed_step_starts_from_the_same_state(spark, out):
     state = StateTable(spark, out, "id bigint")
 
@@ -84,3 +91,12 @@ def test_a_repeated_batch_is_not_doubled(spark, out):
     for batch_id in (0, 1, 1):
         log.append(batch_id, spark.range(batch_id, batch_id + 1))
     assert (rows_of(log.read()), rows_of(log.read(before=1))) == ([(0,), (1,)], [(0,)])
+
+
+def test_a_compacting_log_keeps_its_meaning_in_few_rows(spark, out):
+    log = CompactingLog(spark, out, "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
+    log.batches_per_merge = 2
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        log.append(batch_id, spark.range(10**batch_id, 10**batch_id + 1))
+        found = rows_of(log.read_through(batch_id))
+    assert found == [(1111,), (10000,)]

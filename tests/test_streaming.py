@@ -13,6 +13,7 @@ from tests.chain import frame
 from tests.compare import assert_same_rows, defined, rows_of
 from tillcast import Refresher
 from tillcast.plans.streams import LAST_REFRESH
+from tillcast.sources.storage import CompactingLog
 from tillcast.streaming.alerts import PaceAlertStream
 from tillcast.streaming.corrections import CorrectionsStream
 from tillcast.streaming.inbox import feed
@@ -42,7 +43,7 @@ def send(job, text, table=None):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_is_written_but_not_committed_is_not_doubled(dirty, dirty_dir, out, monkeypatch, name):
-    monkeypatch.setattr(SnapshotStream, "batches_per_merge", 2)
+    monkeypatch.setattr(CompactingLog, "batches_per_merge", 1)
     job = JOBS[name](dirty, out)
     write_batch = job.write_batch
 

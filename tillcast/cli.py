@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -84,7 +84,8 @@ def _refresh(options: Namespace) -> int:
 def _serve(options: Namespace) -> None:
     """Refresh every minute of the service hours until stopped."""
     spark = build_session()
-    service = LiveService(spark, options.input, options.output, options.template, options.settings)
+    lifetime = timedelta(minutes=options.history_minutes)
+    service = LiveService(spark, options.input, options.output, options.template, options.settings, lifetime)
     service.start(wall_clock(spark, options.time_zone.key)).awaitTermination()
 
 
@@ -94,6 +95,8 @@ def _stream(options: Namespace) -> None:
     if options.job == "snapshot":
         extras["clock"] = lambda: datetime.now(options.time_zone).replace(tzinfo=None)
         extras["refresher"] = Refresher(static.spark, options.output, options.template, options.settings)
+    if options.job == "item-rates" and options.max_late_hours is not None:
+        extras["max_lateness"] = timedelta(hours=options.max_late_hours)
     job = STREAM_JOBS[options.job](static, options.output, options.settings, **extras)
     trigger = {"availableNow": True} if options.once else {}
     job.start(Inbox(static.spark, options.inbox).streams(job.inputs), **trigger).awaitTermination()
@@ -178,14 +181,16 @@ def _parser() -> ArgumentParser:
         "--settings": {"type": read_settings, "default": DEFAULTS, "help": "a TOML file of business parameters"},
         "--template": {"default": PAGE_TEMPLATE, "help": "an HTML file with @measure tokens"},
         "--time-zone": {"type": ZoneInfo, "default": "UTC", "help": "the zone of the stores' clocks (default: UTC)"},
+        "--history-minutes": {"type": int, "default": 15, "help": "how often finished days are reread (default: 15)"},
+        "--max-late-hours": {"type": float, "help": "item-rates: drop later lines, to bound the state"},
         "--once": {"action": "store_true", "help": "stop after the files that are there now"},
     }
     known["--at"] = known["at"]
     commands: dict[Callable[[Namespace], int | None], str] = {
         _snapshot: "input --at --output --settings",
         _refresh: "input output at --template --settings",
-        _serve: "input output --time-zone --template --settings",
-        _stream: "job input inbox output --once --time-zone --template --settings",
+        _serve: "input output --history-minutes --time-zone --template --settings",
+        _stream: "job input inbox output --once --max-late-hours --time-zone --template --settings",
         _backfill: "input output --dates --settings",
         _log_tabs: "input output --dates --settings",
         _extract: "databases output",

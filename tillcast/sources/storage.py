@@ -92,7 +92,7 @@ class DayTable:
         """
         self.recover()
         with cached(rows):
-            days = {day for (day,) in rows.select(self._day).distinct().collect()}
+            days = self._days_of(rows)
             if overlap := days & self.days():
                 stored = self._read_stored(overlap).selectExpr("*", "false AS incoming")
                 merged = resolve(stored.unionByName(rows.selectExpr("*", "true AS incoming")))
@@ -102,12 +102,22 @@ class DayTable:
                 self.replace_days(rows)
         self.recover()
 
+    def append_new(self, rows: DataFrame, key: list[str]) -> None:
+        """Append those of the rows whose key isn't stored yet. Stored files are never touched."""
+        with cached(rows):
+            new = rows.join(self.read(self._days_of(rows)), key, "left_anti")
+            writer_by(new, self._day).mode("append").parquet(self._path)
+
     def recover(self) -> None:
         """Finish an upsert that was interrupted while it replaced stored days."""
         if files.is_raised(self._spark, self._pending):
             self.replace_days(self._spark.read.schema(self._schema).parquet(self._staged))
             files.set_flag(self._spark, self._pending, False)
 
+    def _days_of(self, rows: DataFrame) -> set[date | None]:
+        """The distinct days of some rows, of which there can be no more than the calendar has."""
+        return {day for (day,) in rows.select(self._day).distinct().collect()}
+
     def _read_stored(self, days: set[date | None]) -> DataFrame:
         return self._read_paths(sorted(f"{self._path}/{self._day}={day or _NULL_PARTITION}" for day in days))
 
@@ -194,3 +204,32 @@ class BatchLog:
         """The rows of all batches, or of those before the given one."""
         rows = read_or_empty(self._spark, self._path, f"{self._schema}, batch bigint")
         return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+
+
+class CompactingLog:
+    """A `BatchLog` that a job reads back at every batch, and so merges from time to time.
+
+    Args:
+        spark: The session.
+        path: The log's folder.
+        schema: The DDL schema of its rows.
+        merge: Makes fewer rows with the same meaning out of the rows of many batches.
+    """
+
+    batches_per_merge = 60
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        self._batches = BatchLog(spark, f"{path}/batches", schema)
+        self._merged = StateTable(spark, f"{path}/merged", schema)
+        self._merge = merge
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch in place of any earlier attempt, and return them as stored."""
+        return self._batches.append(batch_id, rows)
+
+    def read_through(self, batch_id: int) -> DataFrame:
+        """The rows of all batches up to and including one, from a bounded number of folders."""
+        merged_through = self._merged.last_step()
+        recent = range(0 if merged_through is None else merged_through + 1, batch_id + 1)
+        rows = self._merged.read().unionByName(self._batches.read_batches(recent))
+        return rows if len(recent) < self.batches_per_merge else self._merged.save(batch_id, self._merge(rows))

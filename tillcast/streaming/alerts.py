@@ -9,7 +9,7 @@ from tillcast.functions.clock import at_time, micros, time_of_day
 from tillcast.operators.baselines import EARLIER_ROWS
 from tillcast.operators.calendar import history_class, ticks, with_day_class
 from tillcast.settings import DEFAULTS, HOURLY_CHECKS, Settings
-from tillcast.sources.storage import StateTable, read_or_empty
+from tillcast.sources.storage import DayTable, StateTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -40,7 +40,7 @@ class PaceAlertStream(StreamJob):
         super().__init__(static, folder, settings)
         self._holidays = static["holidays"]
         self._checks = StateTable(self.spark, f"{folder}/checks", _CHECKS)
-        self._alerts = f"{folder}/alerts"
+        self._alerts = DayTable(self.spark, f"{folder}/alerts", f"{_ALERTS}, day date")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         latest = self._checks.read_before(batch_id).where("is_latest")
@@ -57,7 +57,7 @@ class PaceAlertStream(StreamJob):
         self._raise_alerts(self._checks.read().where("is_latest AND NOT reached"))
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self._alerts, _ALERTS)
+        return self._alerts.read().drop("day")
 
     def _with_history(self, counted: DataFrame) -> DataFrame:
         """Carry the summaries of the remembered day forward over the days that follow it."""
@@ -102,9 +102,10 @@ class PaceAlertStream(StreamJob):
                 "usual.low AS usual_min",
                 "usual.high AS usual_max",
                 "if(so_far > usual.high, 'above', 'below') AS alert",
+                "day",
             )
         )
-        alerts.join(self.read(), ["store_id", "as_of"], "left_anti").write.mode("append").parquet(self._alerts)
+        self._alerts.append_new(alerts, ["store_id", "as_of"])
 
 
 def _count_before_checks(headers: DataFrame) -> DataFrame:

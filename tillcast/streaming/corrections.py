@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import COUNT, MONEY
 from tillcast.operators.corrections import CORRECTABLE, IDENTITY, ROW_KEY, changed_values, stored_values
 from tillcast.settings import DEFAULTS, Settings
-from tillcast.sources.storage import BatchLog, DayTable
+from tillcast.sources.storage import CompactingLog, DayTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -40,7 +40,7 @@ class CorrectionsStream(StreamJob):
 
     def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(static, folder, settings)
-        self._replacements = BatchLog(self.spark, f"{folder}/replacements", _REPLACEMENTS_SCHEMA)
+        self._replacements = CompactingLog(self.spark, f"{folder}/replacements", _REPLACEMENTS_SCHEMA, _best_versions)
         self._figures = DayTable(self.spark, f"{folder}/figures", _FIGURES_SCHEMA)
 
     def transform(self, streams: Tables) -> DataFrame:
@@ -78,11 +78,14 @@ class CorrectionsStream(StreamJob):
         stored = union_all(stored_values(touched, table) for table in CORRECTABLE)
         versions = [
             stored.selectExpr(*IDENTITY, f"CAST(struct(NULL, NULL, day, value) AS {_VERSION}) AS old"),
-            only_named(self._replacements.read(before=batch_id)).selectExpr(*IDENTITY, "new AS old"),
+            only_named(self._replacements.read_through(batch_id - 1)).selectExpr(*IDENTITY, "new AS old"),
             changes.selectExpr(*IDENTITY, "struct(version, change_id, day, value) AS new"),
         ]
-        best = union_all(versions).groupBy(IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        return best.where("new IS NOT NULL AND (old IS NULL OR new > old)")
+        return _best_versions(union_all(versions)).where("new IS NOT NULL AND (old IS NULL OR new > old)")
+
+
+def _best_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
 
 
 def _net_effect(moves: DataFrame) -> DataFrame:

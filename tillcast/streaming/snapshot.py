@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillcast.operators.snapshot import SNAPSHOT_SCHEMA, snapshot_inputs, to_sna
 from tillcast.session import run_together
 from tillcast.settings import DEFAULTS, Schedule, Settings
 from tillcast.sources.schemas import STORE_TABLES
-from tillcast.sources.storage import BatchLog, StateTable
+from tillcast.sources.storage import CompactingLog, StateTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 from tillcast.streaming.sales import PIECES_SCHEMA, assemble, complete_sales, sale_pieces
@@ -54,8 +55,8 @@ class SnapshotStream(StreamJob):
         self._measures = snapshot_inputs(settings)
         self._additive = sorted(self._measures.amounts - set(SALE_AMOUNTS))
         totals = ", ".join(["store_id bigint, day date, at bigint", *(f"{name} bigint" for name in self._additive)])
-        self._totals = BatchLog(self.spark, f"{folder}/totals", totals)
-        self._merged = StateTable(self.spark, f"{folder}/merged_totals", totals)
+        self._roll_up = partial(roll_up, schedule=settings.refreshes)
+        self._totals = CompactingLog(self.spark, f"{folder}/totals", totals, self._roll_up)
         self._operations = StateTable(self.spark, f"{folder}/operations", PIECES_SCHEMA)
         self._snapshots = StateTable(self.spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA)
 
@@ -67,9 +68,8 @@ class SnapshotStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = self._clock()
         self._take_in(batch, batch_id, now.date())
-        totals = self._totals_through(batch_id)
         if as_of := self.settings.refreshes.due_at(now):
-            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of, totals))
+            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of, self._totals.read_through(batch_id)))
             if self._refresher:
                 self._refresher.attempt(as_of, lambda: snapshots)
 
@@ -83,20 +83,11 @@ class SnapshotStream(StreamJob):
         run_together(
             self.spark,
             [
-                lambda: self._totals.append(batch_id, roll_up(entries, self.settings.refreshes)),
+                lambda: self._totals.append(batch_id, self._roll_up(entries)),
                 lambda: self._operations.save(batch_id, may_count),
             ],
         )
 
-    def _totals_through(self, batch_id: int) -> DataFrame:
-        """The totals of all batches. Every so often they are merged, so a refresh never opens many folders."""
-        merged_through = self._merged.last_step()
-        recent = range(0 if merged_through is None else merged_through + 1, batch_id + 1)
-        totals = self._merged.read().unionByName(self._totals.read_batches(recent))
-        if len(recent) < self.batches_per_merge:
-            return totals
-        return self._merged.save(batch_id, roll_up(totals, self.settings.refreshes))
-
     def _snapshots_at(self, as_of: datetime, totals: DataFrame) -> DataFrame:
         paid = complete_sales(self._operations.read(), self.static["sale_modes"])
         entries = union_all([totals.where("day IS NOT NULL"), sale_entries(paid, self.settings)])
