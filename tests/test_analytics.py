@@ -7,10 +7,12 @@ from statistics import mean, pvariance
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.chain import frame
-from tests.compare import assert_same_rows, defined, run_sql
+from tests.compare import assert_same_rows, defined, rows_of, run_sql
 from tillcast.analytics import traffic
+from tillcast.analytics.discounts import distinct_names
 from tillcast.plans import sales, studies
 from tillcast.plans.definitions import sql_definition
 
@@ -89,6 +91,15 @@ def test_distinct_name_estimates(spark, data_dir):
         assert [discounts, estimate] == [exact[month, store][0], pytest.approx(exact[month, store][1], rel=0.03)]
 
 
+def test_a_long_tail_of_names_gets_one_estimate_whatever_the_order_and_repeats(spark):
+    valid = "DATE '2017-03-08' AS business_date", "1 AS amount", "false AS cancelled"
+    coupons = spark.range(60_000, numPartitions=1).selectExpr("id % 2 AS store_id", "'coupon ' || id AS name", *valid)
+    arrangements = coupons, coupons.sortWithinPartitions(F.desc("name")), coupons.union(coupons).repartition(7)
+    first, *others = (rows_of(distinct_names(rows), "store_id", "distinct_names") for rows in arrangements)
+    assert [estimate for _, estimate in first] == pytest.approx([60_000, 30_000, 30_000], rel=0.03)
+    assert others == [first, first]
+
+
 def daily_series(data_dir):
     series = defaultdict(list)
     for row in defined(data_dir, "daily_bills").sort_by("day").to_pylist():

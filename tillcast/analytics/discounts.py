@@ -64,9 +64,12 @@ def distinct_names(discounts: DataFrame) -> DataFrame:
         .groupBy("month", "store_id")
         .agg(F.count("*").alias("discounts"), sketch.alias("names"))
     )
-    return sketches.groupingSets([["month", "store_id"], ["month"]], "month", "store_id").agg(
-        F.sum("discounts").alias("discounts"), F.hll_sketch_estimate(F.hll_union_agg("names")).alias("distinct_names")
+    merged = sketches.groupingSets([["month", "store_id"], ["month"]], "month", "store_id").agg(
+        F.sum("discounts").alias("discounts"), F.hll_union_agg("names").alias("names")
     )
+    # Until a full sketch has been merged with another, its estimate depends on the order of the rows.
+    estimate = F.hll_sketch_estimate(F.hll_union("names", "names"))
+    return merged.select("month", "store_id", "discounts", estimate.alias("distinct_names"))
 
 
 def frequent_names(discounts: DataFrame, min_percent: int = 1, settings: Settings = DEFAULTS) -> DataFrame:
