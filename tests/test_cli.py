@@ -9,6 +9,7 @@ from tests.compare import rows_of
 from tillcast import CohortRule, ItemGroups, Refresher, Schedule, Settings, Shift
 from tillcast.cli import main
 from tillcast.config import read_databases, read_settings
+from tillcast.jobs.profile import BaselineProfile
 from tillcast.plans.catalogue import QUERIES
 from tillcast.streaming.inbox import Inbox
 from tillcast.streaming.occupancy import OccupancyStream
@@ -52,22 +53,33 @@ def test_snapshot_takes_an_instant_and_settings(spark, store_dir, out, tmp_path)
 
 
 def test_refresh_publishes_and_its_log_can_be_exported(spark, store_dir, out):
-    assert main(["refresh", store_dir, out, "2017-03-08T12:30:59"]) == 0
-    assert main(["refresh", f"{store_dir}/missing", out, "2017-03-08T12:31:59"]) == 1
+    assert main(["refresh", store_dir, out, "--at", "2017-03-08T12:30:59"]) == 0
+    assert main(["refresh", f"{store_dir}/missing", out]) == 1
     assert main(["export-sheets", f"{out}/occupancy", f"{out}/sheets"]) == 0
     assert main(["export-text", f"{out}/occupancy", f"{out}/text", "2017-03-08"]) == 0
     exported = [file.read_text() for kind in ("sheets", "text") for file in Path(out, kind).rglob("part-*")]
     assert exported == ["minute,170308\n12:30,3\n", "08/03/2017\t12:30:59\t3\n"]
 
 
-def test_loaded_and_archived_tables_feed_a_refresh_even_if_one_is_empty(spark, store_dir, empty_dir, out):
+def test_loaded_archived_and_merged_tables_feed_a_refresh_even_if_one_is_empty(spark, store_dir, empty_dir, out):
     shutil.copy(f"{empty_dir}/pos_discounts.parquet", store_dir)
     assert main(["load", store_dir, f"{out}/loaded"]) == 0
     assert main(["roll-over", f"{out}/loaded", f"{out}/archived", "2017-03-09"]) == 0
-    assert main(["refresh", f"{out}/archived,{out}/loaded,{store_dir}", f"{out}/reports", "2017-03-08T12:30"]) == 0
+    assert main(["merge-corrections", f"{out}/loaded,{store_dir}", f"{out}/merged"]) == 0
+    folders = f"{out}/merged,{out}/archived,{out}/loaded,{store_dir}"
+    assert main(["refresh", folders, f"{out}/reports", "--at", "2017-03-08T12:30"]) == 0
     assert "<dt>So far</dt><dd>100,0000</dd>" in Refresher(spark, f"{out}/reports").pages().first().report
 
 
+def test_history_is_built_for_the_given_dates_only(spark, store_dir, out):
+    assert main(["backfill", store_dir, f"{out}/snapshots", "--dates", "2017-03-07", "2017-03-07"]) == 0
+    assert main(["log-tabs", store_dir, f"{out}/log", "--dates", "2017-03-08", "2017-03-09"]) == 0
+    assert main(["update-profile", store_dir, f"{out}/profile", "2017-03-08"]) == 0
+    assert rows_of(spark.read.parquet(f"{out}/snapshots").groupBy("day").count()) == [(date(2017, 3, 7), 449)]
+    assert rows_of(spark.read.parquet(f"{out}/log").groupBy("day").count()) == [(date(2017, 3, 8), 449)]
+    assert BaselineProfile(spark, f"{out}/profile").next_date() == date(2017, 3, 8)
+
+
 def test_a_stream_job_catches_up_on_its_inbox(spark, store, store_dir, out, tmp_path):
     inbox, samples = str(tmp_path / "inbox"), frame(spark, "occupancy_samples", "ts,open_tabs\n2017-03-08 12:44:59,56")
     Inbox(spark, inbox).deliver({"occupancy_samples": samples})

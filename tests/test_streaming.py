@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -130,6 +131,11 @@ def test_a_line_resent_in_a_later_batch_counts_once(store, out):
     ]
 
 
+def test_a_stateful_job_writes_one_file_for_a_small_day(dirty, out):
+    feed(ItemRatesStream(dirty, out), {"pos_items": dirty["pos_items"]})
+    assert len(list(Path(out, "rates", "day=2017-03-08").glob("part-*"))) == 1
+
+
 def test_with_a_limit_on_lateness_old_lines_are_dropped(store, out):
     job, food = ItemRatesStream(store, out, max_lateness=timedelta(days=2)), store["pos_items"].where("group_id = 12")
     feed(job, {"pos_items": food.where("business_date = '2017-03-08'")})

@@ -59,6 +59,10 @@ def _tables(options: Namespace) -> Tables:
     return Tables(build_session(), options.input)
 
 
+def _now(options: Namespace) -> datetime:
+    return datetime.now(options.time_zone).replace(tzinfo=None, microsecond=0)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -76,8 +80,9 @@ def _snapshot(options: Namespace) -> None:
 
 
 def _refresh(options: Namespace) -> int:
-    """One refresh: log open tabs, mark trends and publish a page for each store of refresh_requests."""
-    done = run_refresh(build_session(), options.at, options.input, options.output, options.template, options.settings)
+    """Log open tabs, mark trends and publish a page for each store of refresh_requests, by default as of now."""
+    as_of = options.at or _now(options)
+    done = run_refresh(build_session(), as_of, options.input, options.output, options.template, options.settings)
     return 0 if done else 1
 
 
@@ -93,7 +98,7 @@ def _stream(options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox folder."""
     static, extras = _tables(options), {}
     if options.job == "snapshot":
-        extras["clock"] = lambda: datetime.now(options.time_zone).replace(tzinfo=None)
+        extras["clock"] = lambda: _now(options)
         extras["refresher"] = Refresher(static.spark, options.output, options.template, options.settings)
     if options.job == "item-rates" and options.max_late_hours is not None:
         extras["max_lateness"] = timedelta(hours=options.max_late_hours)
@@ -174,7 +179,7 @@ def _parser() -> ArgumentParser:
         "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'list'"},
         "job": {"choices": STREAM_JOBS},
         "inbox": {"help": "the folder in which the streamed tables gain files"},
-        "at": {"type": datetime.fromisoformat, "help": "the stores' wall-clock time, as YYYY-MM-DDTHH:MM:SS"},
+        "--at": {"type": datetime.fromisoformat, "help": "the stores' wall-clock time, as YYYY-MM-DDTHH:MM:SS"},
         "today": {**day, "help": "the first day that isn't finished"},
         "day": day,
         "--dates": {**day, "nargs": 2, "help": "only the dates from the first through the second"},
@@ -185,10 +190,9 @@ def _parser() -> ArgumentParser:
         "--max-late-hours": {"type": float, "help": "item-rates: drop later lines, to bound the state"},
         "--once": {"action": "store_true", "help": "stop after the files that are there now"},
     }
-    known["--at"] = known["at"]
     commands: dict[Callable[[Namespace], int | None], str] = {
         _snapshot: "input --at --output --settings",
-        _refresh: "input output at --template --settings",
+        _refresh: "input output --at --time-zone --template --settings",
         _serve: "input output --history-minutes --time-zone --template --settings",
         _stream: "job input inbox output --once --max-late-hours --time-zone --template --settings",
         _backfill: "input output --dates --settings",

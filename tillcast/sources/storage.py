@@ -81,6 +81,9 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Store `rows` in place of whatever their days hold."""
+        # The union moves the rows to this table's session. That of a stateful micro-batch has adaptive
+        # execution off, and there every task would write a file for every day.
+        rows = no_rows(self._spark, self._schema).unionByName(rows)
         replacing(writer_by(rows, self._day)).parquet(self._path)
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
