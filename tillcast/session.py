@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.sources import files
+
 # A lookup of this many narrow rows takes about 25 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+_ARCHIVE = "tillcast-code.zip"
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +62,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillcast/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder inside the shared folder, which is removed with its content at the end of the block."""
+    folder = scratch_folder(spark, label)
+    file_system, path = files.locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once per application, for jobs that run Python there."""
+    context = spark.sparkContext
+    if any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        # The application itself imported the package from an archive, as `--py-files` arranges on every machine.
+        return
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+    files.write_bytes(spark, location, content.getvalue())
+    context.addPyFile(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that reuse is cheap and survives lost executors."""
     shared_folder(rows.sparkSession)

@@ -17,47 +17,55 @@ def has_names(spark: SparkSession, folder: str, prefix: str) -> bool:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as a full URI, so that two spellings of it compare equal."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears at once or not at all, so it can mark work as finished."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     file_system.create(path).close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    file_system, path = locate(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
     """Raise or lower a flag, which is a file of one byte or of none."""
-    file_system, path = _locate(spark, location)
-    stream = file_system.create(path)
-    stream.writeBytes("1" if raised else "")
-    stream.close()
+    write_bytes(spark, location, b"1" if raised else b"")
 
 
 def is_raised(spark: SparkSession, location: str) -> bool:
     """Whether a flag exists and is raised."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
 
 def _matches(spark: SparkSession, folder: str, prefix: str):
-    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    file_system, pattern = locate(spark, f"{folder}/{prefix}*")
     return file_system.globStatus(pattern)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
