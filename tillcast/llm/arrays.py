@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike, DTypeLike
 
 
@@ -27,6 +28,15 @@ class Lists(NamedTuple):
         values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def from_arrays(cls, column: pa.Array | pa.ChunkedArray) -> Lists:
+        """The lists of an array column without nulls."""
+        return cls(pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy()))
+
+    def to_arrays(self) -> pa.Array:
+        """One array value per list."""
+        return pa.ListArray.from_arrays(self.offsets, self.values)
+
     def to_binary(self) -> pa.Array:
         """One binary value per list."""
         bounds = self.offsets.astype(np.int64) * self.values.itemsize

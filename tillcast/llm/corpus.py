@@ -37,10 +37,15 @@ def texts(documents: DataFrame) -> DataFrame:
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` and `text_hash` are not among the rejected."""
-    keys = as_lookup(materialize(rejected.select("doc_id", "text_hash")).toDF("rejected_id", "rejected_hash"))
-    same_id = documents["doc_id"].eqNullSafe(keys["rejected_id"])
-    return documents.join(keys, same_id & (F.xxhash64(whole_text(documents)) == keys["rejected_hash"]), "anti")
+    """The documents, with all their columns, whose `doc_id` and `text_hash` are not among the stored `rejected`."""
+    return _matched(documents, rejected, "anti")
+
+
+def one_of_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document, with all its columns, for each `doc_id` and `text_hash` of the stored `wanted`."""
+    rows = _matched(documents, wanted, "semi")
+    groups = rows.groupBy(rows["doc_id"], F.xxhash64(whole_text(rows)))
+    return groups.agg(F.any_value(F.struct("*")).alias("document")).select("document.*")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -116,6 +121,12 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def _matched(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = as_lookup(keys.select("doc_id", "text_hash").toDF("listed_id", "listed_hash"))
+    same_id = documents["doc_id"].eqNullSafe(keys["listed_id"])
+    return documents.join(keys, same_id & (F.xxhash64(whole_text(documents)) == keys["listed_hash"]), how)
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     ship_package(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

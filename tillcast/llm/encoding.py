@@ -23,7 +23,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 4 << 20
 
 _MAX_REMEMBERED_BYTES = 16 << 20
-_BYTES_PER_LIBRARY_CALL = 64 << 10
+_BYTES_PER_LIBRARY_CALL = 8 << 10
 
 # Steps of a tokenizer that treat a text and its pieces alike. The last two end a word wherever a piece ends.
 _NEUTRAL_STEPS = [

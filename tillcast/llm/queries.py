@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import contamination
 from tillcast.llm.encoding import Encoder
+from tillcast.llm.near_duplicates import near_duplicate_classes
 from tillcast.llm.packing import pack_pieces, split_into_pieces
+from tillcast.llm.personal_data import KINDS, sanitise
+from tillcast.llm.quality import assess_quality, fit_line_model, weak_line_labels
 from tillcast.llm.secret_scan import BASE_RULES, find_secrets
 from tillcast.llm.sharding import assign_shards, even_layout, shard_of
 from tillcast.llm.token_counts import length_histogram
@@ -36,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """The model learned from the folder's labels, except for the quarter of the ids that is held out for testing."""
-    return fit_toxicity(documents, read_table(documents.sparkSession, data_dir, "labels").where(~_held_out()))
+    return fit_toxicity(documents, _training_labels(documents.sparkSession, data_dir))
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:
@@ -57,6 +60,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the id and size of its class of near duplicates, and whether it is the one that is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir)).drop("text_hash")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as a token store, and report each one's place, length and checksum as read back from it."""
     encoder = Encoder.from_file(STORAGE_TOKENIZER, end_id=END_ID)
@@ -82,6 +90,11 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_histogram(read_table(spark, data_dir), Encoder.from_file(STORAGE_TOKENIZER))
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many entities of each kind it has, a digest of those, and their spans and their terms'."""
+    return _span_report(sanitise(read_table(spark, data_dir)), [kind.name for kind in KINDS])
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: its length and checksum, and its place among the training sequences."""
     return pack_pieces(training_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
@@ -97,11 +110,23 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), even_layout(SHARDS + 1)))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its basic counts, and the verdict of a line model that is trained on the folder's labels."""
+    documents = read_table(spark, data_dir)
+    model = fit_line_model(weak_line_labels(documents, _training_labels(spark, data_dir)))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return assess_quality(documents, model).select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets of each basic kind it has, a digest of those, and the spans of all kinds."""
     return _span_report(find_secrets(read_table(spark, data_dir)), [rule.kind for rule in BASE_RULES])
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
