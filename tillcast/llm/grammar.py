@@ -87,12 +87,21 @@ def compress(ids: np.ndarray) -> Grammar:
 
 
 def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
-    """Up to `limit` pairs that are worth a rule, the most frequent last."""
+    """Up to `limit` pairs that are worth a rule, the most frequent last.
+
+    Ties go by a hash. In the order of their ids, all pairs of an ascending passage would lose to their neighbour.
+    """
     ordered = np.sort(pairs)
     offsets = runs(ordered)
     counts = np.diff(offsets)
     frequent = np.flatnonzero(counts >= _MIN_PAIR_COUNT)
-    return ordered[offsets[frequent[np.argsort(counts[frequent], kind="stable")[-limit:]]]]
+    worthwhile = ordered[offsets[frequent]]
+    return worthwhile[np.argsort(counts[frequent] << _TABLE_BITS | _cells(worthwhile), kind="stable")[-limit:]]
+
+
+def _cells(pairs: np.ndarray) -> np.ndarray:
+    bits = 8 * pairs.itemsize
+    return (pairs * pairs.dtype.type(_GOLDEN >> (64 - bits)) >> (bits - _TABLE_BITS)).astype(np.intp)
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,14 +109,9 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
 
     Pairs are looked up in a table with one pair per cell. One that loses its cell waits for the next round.
     """
-    bits = 8 * pairs.itemsize
-
-    def cells(keys: np.ndarray) -> np.ndarray:
-        return (keys * keys.dtype.type(_GOLDEN >> (64 - bits)) >> (bits - _TABLE_BITS)).astype(np.intp)
-
     owners, ranks = np.zeros(1 << _TABLE_BITS, pairs.dtype), np.zeros(1 << _TABLE_BITS, np.uint16)
-    owners[cells(chosen)], ranks[cells(chosen)] = chosen, np.arange(1, len(chosen) + 1)
-    asked = cells(pairs)
+    owners[_cells(chosen)], ranks[_cells(chosen)] = chosen, np.arange(1, len(chosen) + 1)
+    asked = _cells(pairs)
     found = ranks.take(asked) * (owners.take(asked) == pairs)
     # In a run of one symbol all pairs are equal; the lowest bit lets every other one win.
     priority = np.pad(found << 1, 1)
