@@ -33,7 +33,7 @@ MAX_CHAINS, CHAIN_LINES = 5_000, 16
 _UNTRAINED_WEIGHTS = {
     "constant": -1.0,
     "log of words": -0.3,
-    "symbols per word": 6.0,
+    "symbols per word": 10.0,
     "exclamation marks per word": 3.0,
     "share of capitals": 3.0,
     "share of digits": 3.0,
