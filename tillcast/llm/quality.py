@@ -29,7 +29,7 @@ MAX_LABELLED_ROWS = 5_000
 # The model is fitted on at most this many chains, into which the labelled documents are cut every so many lines.
 MAX_CHAINS, CHAIN_LINES = 5_000, 16
 
-# The features of a line, in the order of `_line_features`, and how much each speaks for boilerplate before training.
+# The features of a line, in the order of `_features`, and how much each speaks for boilerplate before training.
 _UNTRAINED_WEIGHTS = {
     "constant": -1.0,
     "log of words": -0.3,
@@ -45,7 +45,7 @@ _UNTRAINED_WEIGHTS = {
     "equals an earlier line": 2.0,
     "first line": 0.0,
     "last line": 0.0,
-    "only line": 0.0,
+    "length against the longest line": 0.0,
 }
 UNTRAINED_MODEL = ChainCrf(tuple(_UNTRAINED_WEIGHTS.values()), (0.5, -0.5, -0.5, 0.5))
 
@@ -153,9 +153,11 @@ def _features(lines: list[bytes]) -> tuple[list[int], np.ndarray]:
     """The numbers of the lines that have a word, and a row of features for each."""
     numbers = [number for number, line in enumerate(lines) if line.strip()]
     seen, features = set(), np.zeros((len(numbers), len(_UNTRAINED_WEIGHTS)))
+    longest = max(map(len, lines))
     for row, number in enumerate(numbers):
         line = lines[number]
-        features[row] = *_line_features(line.strip()), line in seen, row == 0, number == numbers[-1], len(numbers) == 1
+        in_text = line in seen, row == 0, number == numbers[-1], len(line) / longest
+        features[row] = _line_features(line.strip()) + in_text
         seen.add(line)
     return numbers, features
 
