@@ -80,7 +80,8 @@ def test_a_model_learns_from_document_labels_what_it_did_not_know(spark):
         lines = "\n".join(prose(100 * seed + line, 27) for line in range(3))
         return f"Welcome back.\n{lines}" if seed % 3 else lines.lower().replace(".", "")
 
-    rated = spark.createDataFrame([*((n, min(n % 3, 1)) for n in range(90)), (-7, 1), (5, None)], "doc_id long, quality int")
+    ratings = [*((n, min(n % 3, 1)) for n in range(90)), (-7, 1), (5, None)]
+    rated = spark.createDataFrame(ratings, "doc_id long, quality int")
     examples = weak_line_labels(documents(spark, [*ODD_ROWS, *((n, text(n)) for n in range(90))]), rated)
     assert Counter(tuple(row.boilerplate) for row in examples.collect()) == {
         (True, False, False, False): 60,

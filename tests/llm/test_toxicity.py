@@ -13,6 +13,7 @@ from tillcast.llm.levenshtein import FuzzyLexicon
 from tillcast.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 LISTED = ToxicityModel.from_words(["idiot", "loser", "worthless"], ordinary=["closer", "idiom"])
+TERMS = st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2))
 LABELS = "doc_id long, toxic int"
 
 
@@ -23,7 +24,7 @@ def distance(a, b):
     return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abcé", max_size=7)))
+@given(TERMS, st.lists(st.text("abcé", max_size=7)))
 @settings(max_examples=200, deadline=None, database=None)
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
     lexicon = FuzzyLexicon(terms)

@@ -30,7 +30,8 @@ class ChainCrf:
         first, *others = (features @ self.weights).tolist()
         if_false, if_true, came_from = 0.0, first, []
         for score in others:
-            into_false, into_true = (if_false + stay_false, if_true + to_false), (if_false + to_true, if_true + stay_true)
+            into_false = if_false + stay_false, if_true + to_false
+            into_true = if_false + to_true, if_true + stay_true
             came_from.append((into_false[1] > into_false[0], into_true[1] > into_true[0]))
             if_false, if_true = max(into_false), max(into_true) + score
         labels = [if_true > if_false]

@@ -103,7 +103,8 @@ def sanitise(
     found = holders.join(spread(replacements), "text_id", "left").withColumn("entities", F.col("spans"))
     found = found.withColumn("replaced", uncovered(_by_position(F.concat("entities", _term_spans()))))
     spans = F.concat("entities", F.filter("replaced", lambda span: span["kind"] == TERM))
-    changed = found.select("doc_id", spans.alias("spans"), replace_spans(F.col("text"), F.col("replaced")).alias("text"))
+    sanitised = replace_spans(F.col("text"), F.col("replaced"))
+    changed = found.select("doc_id", spans.alias("spans"), sanitised.alias("text"))
     return changed.unionByName(rows.where(F.size("spans") == 0).select("doc_id", "spans", "text"))
 
 

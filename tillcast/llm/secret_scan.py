@@ -50,7 +50,7 @@ BASE_RULES = (
 # Those, and the published formats of some common credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),

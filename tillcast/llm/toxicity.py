@@ -155,7 +155,7 @@ def _independent_uses(sample: DataFrame, suspects: DataFrame) -> DataFrame:
     uses with the same two neighbours count once, and those that share one neighbour share one count.
     """
     words = sample.where("label").select("fold", F.split(F.concat(F.lit(" "), "words", F.lit(" ")), " ").alias("all"))
-    neighbours = F.expr("transform(slice(all, 2, size(all) - 2), (word, i) -> (word, all[i] AS left, all[i + 2] AS right))")
+    neighbours = F.expr("transform(slice(all, 2, size(all) - 2), (word, i) -> (word, all[i], all[i + 2]))")
     uses = words.select("fold", F.inline(neighbours)).toDF("fold", "word", "left", "right")
     places = uses.join(suspects, "word").where("fold != left_out").drop("fold", "clean").distinct()
     sharing = [F.count("*").over(Window.partitionBy("word", "left_out", side)) for side in ("left", "right")]
@@ -164,7 +164,7 @@ def _independent_uses(sample: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def _fit_reliability(labels: list[bool], evidence: list[list[dict]]) -> tuple[tuple[float, ...], float]:
-    """The most probable reliabilities and base rate, by expectation maximisation. The base rate is a class of its own."""
+    """The most probable reliabilities, by expectation maximisation, and the base rate as a class of its own."""
     prior = np.array([*_PRIOR_RELIABILITY, _PRIOR_BASE_RATE])
     causes = [(case, hit["kind"], hit["context"]) for case, hits in enumerate(evidence) for hit in hits]
     causes += [(case, len(prior) - 1, 1.0) for case in range(len(labels))]
