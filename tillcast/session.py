@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -21,6 +22,7 @@ from tillcast.sources import files
 MAX_BROADCAST_ROWS = 500_000
 
 _ARCHIVE = "tillcast-code.zip"
+_SHIPPING = threading.Lock()
 
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
@@ -63,9 +65,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder inside the shared folder, which is removed with its content at the end of the block."""
-    folder = scratch_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, inside: str | None = None) -> Iterator[str]:
+    """A new folder inside the shared folder, or another, which is removed with its content at the end of the block."""
+    folder = f"{inside}/{label}-{uuid.uuid4().hex}" if inside else scratch_folder(spark, label)
     file_system, path = files.locate(spark, folder)
     file_system.mkdirs(path)
     try:
@@ -75,20 +77,20 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package's code to the executors, once per application, for jobs that run Python there."""
-    context = spark.sparkContext
-    if any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        # The application itself imported the package from an archive, as `--py-files` arranges on every machine.
-        return
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for file in sorted(package.rglob("*.py")):
-            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    files.write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
+    """Send this package's code to the executors, once per application, for jobs that run Python there.
+
+    A package that was itself imported from an archive came with `--py-files` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+            for file in sorted(package.rglob("*.py")):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        files.write_bytes(spark, location, content.getvalue())
+        context.addPyFile(files.qualified(spark, location))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
