@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.chain import UNREADABLE_HOLIDAYS, frame
+from tests.chain import UNREADABLE_HOLIDAYS, frame, write_tables
 from tests.compare import rows_of
 from tillcast.operators.calendar import refresh_instants, unreadable_holidays, year_calendar
 from tillcast.plans.calendar import day_calendar
@@ -32,7 +32,8 @@ def test_unreadable_holidays_are_reported(spark, dirty, dirty_dir, caplog):
     assert texts == set(UNREADABLE_HOLIDAYS)
     with caplog.at_level(logging.WARNING):
         day_calendar(spark, dirty_dir)
-    assert "31-02-17" in caplog.text
+    rejects = spark.read.parquet(caplog.text.split("listed in ")[1].split()[0])
+    assert {text for (text,) in rows_of(rejects, "day_text")} == texts
 
 
 def test_a_day_has_449_refreshes_of_which_59_are_dinner(spark):
@@ -40,3 +41,10 @@ def test_a_day_has_449_refreshes_of_which_59_are_dinner(spark):
     instants, shifts = zip(*rows_of(refresh_instants(days), "as_of", "shift"), strict=True)
     assert (instants[0], instants[-1]) == (datetime(2017, 3, 12, 11, 30, 59), datetime(2017, 3, 12, 18, 58, 59))
     assert shifts == ("lunch",) * 390 + ("dinner",) * 59
+
+
+def test_all_of_many_unreadable_holidays_are_kept(spark, tmp_path, out, caplog):
+    entries = [{"day_text": f"day {number}"} for number in range(60)]
+    day_calendar(spark, write_tables(tmp_path / "tables", {"holidays": entries}), rejects=out)
+    assert spark.read.parquet(out).distinct().count() == 60
+    assert f"skipped 60 unreadable holiday entries, listed in {out}" in caplog.text

@@ -7,18 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import calendar
+from tillcast.session import scratch_folder
 from tillcast.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-_ENTRIES_PER_WARNING = 50
 
-
-def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holidays, bridge days and working days of the years in use. Unreadable holiday entries are logged."""
+def day_calendar(spark: SparkSession, data_dir: str, *, rejects: str | None = None) -> DataFrame:
+    """Holidays, bridge days and working days of the years in use. Unreadable entries go to a new table `rejects`."""
     tables = Tables(spark, data_dir)
-    if skipped := calendar.unreadable_holidays(tables["holidays"]).take(_ENTRIES_PER_WARNING):
-        logger.warning("skipped holiday entries (`unreadable_holidays` lists all): %s", [tuple(row) for row in skipped])
+    skipped = calendar.unreadable_holidays(tables["holidays"])
+    if count := skipped.count():
+        rejects = rejects or scratch_folder(spark, "unreadable-holidays")
+        skipped.write.parquet(rejects)
+        logger.warning("skipped %d unreadable holiday entries, listed in %s", count, rejects)
     return calendar.year_calendar(tables["holidays"], tables["refresh_requests"])
 
 
