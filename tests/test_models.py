@@ -155,3 +155,16 @@ def test_stores_of_one_shape_share_a_cluster_whatever_their_size_or_row_order(sp
     for partitions in (1, 5):
         found = rows_of(cluster_stores(headers.repartition(partitions)), "store_id", "cluster", "distance")
         assert found == [(1, 0, 0), (2, 1, 0), (3, 0, 0), (4, 1, 0), (5, 0, 0), (6, 2, 0)]
+
+
+def test_blends_move_smoothly_from_equal_weights_to_the_fitted_ones(spark):
+    days = spark.range(300).selectExpr("id", "double(10 + id % 5 * 4) AS telling", "double(20 - id % 3 * 5) AS idle")
+
+    def weight_of_telling(training_days):
+        features = days.withColumn("is_training", days.id < training_days)
+        blend = forecasts._blend(features, ["telling", "idle"], "telling")
+        return spark.sql("SELECT 1D AS telling, 0D AS idle").select(blend).first()[0]
+
+    untrained, at_20, at_21, at_300 = map(weight_of_telling, (0, 20, 21, 300))
+    assert untrained == 0.5 < 0.8 < at_20 < at_21 < at_20 + 0.02
+    assert at_300 == pytest.approx(1, abs=0.03)

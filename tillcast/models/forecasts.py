@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from datetime import date, time
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,15 +159,15 @@ def _vector(columns: list[str]) -> Column:
 def _blend(features: DataFrame, estimates: list[str], target: str) -> Column:
     """The weighted sum of the estimates that best fits the target on training days, never below 0.
 
-    Days are weighted against their size, as a count's variance grows with it. With too few training days
-    to fit, the estimates are averaged.
+    Days are weighted against their size, as a count's variance grows with it. The fit is a ridge regression
+    toward equal weights, which count as much as one average day, so it holds from no days to any number.
     """
-    size = sum(F.abs(name) for name in estimates) / len(estimates)
-    training = features.where("is_training")
-    label, day_weight = F.col(target).alias("label"), (1 / (1 + size)).alias("weight")
-    examples = materialize(training.select(_vector(estimates), label, day_weight))
-    weights = [1 / len(estimates)] * len(estimates)
-    if examples.count() > 10 * len(estimates):
-        model = LinearRegression(fitIntercept=False, solver="normal", weightCol="weight").fit(examples)
-        weights = [round(float(weight), _PLACES) for weight in model.coefficients]
+    day_weight = 1 / (1 + sum(F.abs(name) for name in estimates) / len(estimates))
+    products = [F.sum(day_weight * F.col(one) * F.col(other)) for one in estimates for other in (*estimates, target)]
+    days, *sums = features.where("is_training").agg(F.count("*"), *products).first()
+    moments = np.array([total or 0.0 for total in sums]).reshape(len(estimates), -1)
+    gram, equal = moments[:, :-1], np.full(len(estimates), 1 / len(estimates))
+    ridge = (1 + np.trace(gram) / len(estimates)) / (1 + days)
+    fitted = np.linalg.solve(gram + ridge * np.eye(len(estimates)), moments[:, -1] + ridge * equal)
+    weights = fitted.round(_PLACES).tolist()
     return F.greatest(sum(weight * F.col(name) for weight, name in zip(weights, estimates, strict=True)), F.lit(0.0))
