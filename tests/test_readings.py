@@ -1,9 +1,11 @@
 """Every way of taking readings against summing the entries by brute force."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, time, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, micros
 from tillcast.operators.readings import read_on_schedule, roll_up
@@ -74,3 +76,12 @@ def test_readings_on_a_schedule_with_and_without_a_roll_up(entries, entry_rows):
     expected = {(*row[:2], cutoff): totals(entry_rows, *row[:2], cutoff) for row in entry_rows for cutoff in cutoffs}
     for source in (entries, roll_up(entries, schedule)):
         assert by_key(read_on_schedule(source, schedule, day_end=True)) == expected
+
+
+def test_no_task_takes_most_readings_of_a_much_asked_store(spark, entries, request):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    as_of = "TIMESTAMP_NTZ '2017-01-30' + INTERVAL 1 SECOND * id AS as_of"
+    readings = Requests.of(spark.range(60_000).selectExpr("1L AS store_id", as_of)).read(entries)
+    per_task = Counter(readings.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    assert per_task.total() == 60_000 > 2 * max(per_task.values())

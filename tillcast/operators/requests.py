@@ -21,6 +21,9 @@ from tillcast.sources.tables import DateRange, union_all
 
 BLOCK = 30 * MINUTE
 
+# `FewRequests` takes a store's readings in one task, so a store that is asked more often calls for `ManyRequests`.
+MAX_REQUESTS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Requests(ABC):
@@ -40,8 +43,12 @@ class Requests(ABC):
     def of(requests: DataFrame) -> Requests:
         """The requests of a frame of `store_id` and `as_of`. This runs one small job over them."""
         cutoffs = requests.select("store_id", F.to_date("as_of").alias("day"), time_of_day("as_of").alias("cutoff"))
-        first, last, count = cutoffs.selectExpr("min(day)", "max(day)", "count(*)").first()
-        kind = FewRequests if fits_broadcast(count) else ManyRequests
+        stores = cutoffs.groupBy("store_id").agg(
+            F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("asks")
+        )
+        totals = stores.selectExpr("min(first)", "max(last)", "coalesce(sum(asks), 0)", "coalesce(max(asks), 0)")
+        first, last, count, busiest = totals.first()
+        kind = FewRequests if fits_broadcast(count) and busiest <= MAX_REQUESTS_PER_TASK else ManyRequests
         return kind(cutoffs, DateRange(first, last) if first else None, count)
 
     @abstractmethod
