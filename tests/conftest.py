@@ -14,6 +14,12 @@ from tillcast.session import build_session
 from tillcast.sources.tables import Tables
 
 
+def _realistic_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a zone with daylight saving, on which no wall-clock result may depend."""
@@ -31,13 +37,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _realistic_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def busy_dir() -> str:
     """Realistic tables with enough rows for sketches to compress and for models to learn."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _realistic_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
