@@ -4,13 +4,16 @@ import shutil
 from datetime import date, time, timedelta
 from pathlib import Path
 
+import pytest
+
 from tests.chain import frame
 from tests.compare import rows_of
 from tillcast import CohortRule, ItemGroups, Refresher, Schedule, Settings, Shift
 from tillcast.cli import main
-from tillcast.config import read_databases, read_settings
+from tillcast.config import read_settings, read_sources
 from tillcast.jobs.profile import BaselineProfile
 from tillcast.plans.catalogue import QUERIES
+from tillcast.streaming.alerts import PaceAlertStream
 from tillcast.streaming.inbox import Inbox
 from tillcast.streaming.occupancy import OccupancyStream
 
@@ -40,7 +43,7 @@ def test_database_passwords_come_from_the_environment_and_are_not_shown(tmp_path
     monkeypatch.setenv("TILL_PASSWORD", "made-up")
     file = tmp_path / "tills.toml"
     file.write_text('[harbour]\nurl = "jdbc:example://till"\nstore_id = 7\noptions = {password = "$TILL_PASSWORD"}')
-    (database,) = read_databases(file)
+    (database,) = read_sources(file)
     assert (database.name, database.store_id, database.options) == ("harbour", 7, {"password": "made-up"})
     assert "made-up" not in repr(database)
 
@@ -57,7 +60,7 @@ def test_refresh_publishes_and_its_log_can_be_exported(spark, store_dir, out):
     assert main(["refresh", f"{store_dir}/missing", out]) == 1
     assert main(["export-sheets", f"{out}/occupancy", f"{out}/sheets"]) == 0
     assert main(["export-text", f"{out}/occupancy", f"{out}/text", "2017-03-08"]) == 0
-    exported = [file.read_text() for kind in ("sheets", "text") for file in Path(out, kind).rglob("part-*")]
+    exported = [file.read_text() for kind in ("sheets", "text") for file in Path(out, kind).rglob("[!.]*.csv")]
     assert exported == ["minute,170308\n12:30,3\n", "08/03/2017\t12:30:59\t3\n"]
 
 
@@ -87,6 +90,19 @@ def test_a_stream_job_catches_up_on_its_inbox(spark, store, store_dir, out, tmp_
     assert rows_of(OccupancyStream(store, out).read(), "minute", "open_tabs") == [("12:44", 56)]
 
 
+def test_a_single_run_of_the_pace_alerts_decides_the_checks_that_the_clock_has_passed(spark, store, store_dir, out):
+    bills = "opened_at\n" + "".join(f"2017-02-{day} 11:00:00\n" for day in (13, 14, 15, 16, 17, 20, 20))
+    Inbox(spark, f"{out}/inbox").deliver({"pos_headers": frame(spark, "pos_headers", bills)})
+    assert main(["stream", "pace-alerts", store_dir, f"{out}/inbox", out, "--once"]) == 0
+    assert rows_of(PaceAlertStream(store, out).read(), "alert") == [("above",)] * 7
+
+
+def test_a_refresh_in_the_future_is_refused(store_dir, out):
+    with pytest.raises(SystemExit, match="in the future"):
+        main(["refresh", store_dir, out, "--at", "2917-03-08T12:30:59"])
+    assert not Path(out).exists()
+
+
 def test_queries_can_be_listed_and_run(spark, store_dir, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

@@ -4,11 +4,12 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillcast.sources.storage import BatchLog, CompactingLog, DayTable, StateTable
+from tillcast.sources.storage import BatchLog, CompactingLog, DayTable, MergingTable, StateTable, TotalsTable
 
 SCHEMA = "day date, key bigint, value bigint"
 MONDAY, TUESDAY = date(2017, 3, 6), date(2017, 3, 7)
@@ -28,39 +29,64 @@ def rows(spark):
 
 
 def test_upsert_creates_the_table_and_leaves_other_days_alone(spark, rows, out):
-    table = DayTable(spark, out, SCHEMA)
+    table = MergingTable(spark, out, SCHEMA, greatest)
     assert table.read().isEmpty()
-    table.upsert(rows((MONDAY, 1, 5), (TUESDAY, 1, 5), (None, 1, 5)), greatest)
+    table.upsert(rows((MONDAY, 1, 5), (TUESDAY, 1, 5), (None, 1, 5)))
     untouched = files_in(f"{out}/day={MONDAY}")
-    table.upsert(rows((TUESDAY, 1, 4), (TUESDAY, 2, 6), (None, 1, 9)), greatest)
+    table.upsert(rows((TUESDAY, 1, 4), (TUESDAY, 2, 6), (None, 1, 9)))
     assert rows_of(table.read()) == [(None, 1, 9), (MONDAY, 1, 5), (TUESDAY, 1, 5), (TUESDAY, 2, 6)]
     assert rows_of(table.read([MONDAY, date(2000, 1, 1)])) == [(MONDAY, 1, 5)]
     assert files_in(f"{out}/day={MONDAY}") == untouched
 
 
-def test_an_upsert_that_dies_while_replacing_a_day_loses_nothing(spark, rows, out):
-    table = DayTable(spark, out, SCHEMA)
-    table.upsert(rows((MONDAY, 1, 5)), greatest)
+def test_an_upsert_writes_only_its_own_rows_and_a_day_is_merged_once_it_is_over(spark, rows, out):
+    def rows_per_file():
+        return [pq.read_metadata(file).num_rows for file in Path(out, f"day={MONDAY}").glob("part-*")]
+
+    table = MergingTable(spark, out, SCHEMA, greatest)
+    table.appends_per_merge = 3
+    for minute in range(4):
+        table.upsert(rows((MONDAY, minute // 2, minute)))
+    assert rows_per_file() == [1, 1, 1, 1]
+    table.upsert(rows((TUESDAY, 0, 0)))
+    assert rows_per_file() == [2]
+    table.upsert(rows((MONDAY, 0, 9)))
+    assert sorted(rows_per_file()) == [1, 2]
+    assert rows_of(table.read()) == [(MONDAY, 0, 9), (MONDAY, 1, 3), (TUESDAY, 0, 0)]
+
+
+def test_a_merge_that_dies_while_replacing_a_day_hides_and_loses_nothing(spark, rows, out):
+    table, stored = MergingTable(spark, out, SCHEMA, greatest), [(MONDAY, 1, 5), (MONDAY, 2, 6), (TUESDAY, 1, 7)]
+    table.upsert(rows(*stored))
 
     def die_halfway(merged):
         DayTable(spark, out, SCHEMA).replace_days(merged.where("key = 2"))
         raise OSError("lost the cluster")
 
     with patch.object(table, "replace_days", die_halfway), pytest.raises(OSError, match="lost"):
-        table.upsert(rows((MONDAY, 2, 6)), greatest)
-    DayTable(spark, out, SCHEMA).upsert(rows((TUESDAY, 1, 7)), greatest)
-    assert rows_of(table.read()) == [(MONDAY, 1, 5), (MONDAY, 2, 6), (TUESDAY, 1, 7)]
+        table.merge({MONDAY})
+    assert rows_of(table.read()) == stored
+    table.upsert(rows((MONDAY, 0, 4)))
+    assert rows_of(table.read()) == [(MONDAY, 0, 4), *stored]
 
 
-def test_an_upsert_that_dies_while_merging_changes_nothing(spark, rows, out):
-    table = DayTable(spark, out, SCHEMA)
-    table.upsert(rows((MONDAY, 1, 5)), greatest)
+def test_a_merge_that_dies_while_resolving_changes_nothing(spark, rows, out):
+    table = MergingTable(spark, out, SCHEMA, greatest)
+    table.upsert(rows((MONDAY, 1, 5)))
     with pytest.raises(Exception, match="lost"):
-        table.upsert(rows((MONDAY, 1, 6)), lambda both: both.where("assert_true(key < 0, 'lost') IS NULL"))
-    table.recover()
+        MergingTable(spark, out, SCHEMA, lambda all: all.where("assert_true(key < 0, 'lost') IS NULL")).merge({MONDAY})
     assert rows_of(table.read()) == [(MONDAY, 1, 5)]
 
 
+def test_a_batch_adds_to_totals_once_even_if_it_is_repeated_after_a_merge(spark, rows, out):
+    table = TotalsTable(spark, out, {"day": "date", "store_id": "bigint"}, {"value": "bigint"})
+    for batch_id in (0, 1, 1, 2, 2):
+        table.add(batch_id, rows((MONDAY, 1, 10**batch_id)).withColumnRenamed("key", "store_id"))
+        if batch_id == 1:
+            table.merge({MONDAY})
+    assert rows_of(table.totals()) == [(MONDAY, 1, 111)]
+
+
 def test_appending_new_rows_leaves_stored_ones_as_they_are(spark, rows, out):
     table = DayTable(spark, out, SCHEMA)
     table.append_new(rows((MONDAY, 1, 5)), ["day", "key"])

@@ -14,7 +14,7 @@ from tests.chain import frame
 from tests.compare import assert_same_rows, defined, rows_of
 from tillcast import Refresher
 from tillcast.plans.streams import LAST_REFRESH
-from tillcast.sources.storage import CompactingLog
+from tillcast.sources.storage import CompactingLog, MergingTable
 from tillcast.streaming.alerts import PaceAlertStream
 from tillcast.streaming.corrections import CorrectionsStream
 from tillcast.streaming.inbox import feed
@@ -45,6 +45,7 @@ def send(job, text, table=None):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_is_written_but_not_committed_is_not_doubled(dirty, dirty_dir, out, monkeypatch, name):
     monkeypatch.setattr(CompactingLog, "batches_per_merge", 1)
+    monkeypatch.setattr(MergingTable, "appends_per_merge", 1)
     job = JOBS[name](dirty, out)
     write_batch = job.write_batch
 
@@ -99,6 +100,14 @@ def test_a_request_repeated_in_a_later_batch_is_ignored(store, out):
     assert rows_of(projected, "previous_value", "current_value") == [(0, 7), (7, 10)]
 
 
+def test_requests_read_filed_history_and_one_out_of_order_is_reported(spark, store, out):
+    send(TrendStream(store, out), "as_of\n2017-03-07 12:30:00")
+    job = TrendStream(store.replace(pos_headers=store["pos_headers"].limit(0)), out)
+    send(job, "as_of\n2017-03-08 12:30:00\n2017-03-06 12:30:00")
+    assert rows_of(job.read().where("measure = 'projected_tickets'"), "current_value") == [(7,), (10,)]
+    assert rows_of(spark.read.parquet(f"{out}/out_of_order"), "as_of") == [(datetime(2017, 3, 6, 12, 30),)]
+
+
 def test_a_minute_split_over_batches_has_one_row_and_a_late_tab_still_counts(store, out):
     job, header = OpenTabsStream(store, out), "status,opened_at,closed_at\n"
     send(job, header + "closed,2017-03-07 11:00:00,2017-03-08 12:10:00\nopen,2017-03-07 12:00:10,")
@@ -168,6 +177,26 @@ def test_an_alert_is_raised_as_soon_as_a_later_bill_decides_it(store, out):
     assert [so_far for _, so_far in rows_of(job.read(), "as_of", "so_far")] == [2, 3, 3, 3, 3, 3, 3]
 
 
+def test_a_store_whose_tills_go_dead_is_noticed_by_the_bills_of_another(spark, store, out):
+    job = PaceAlertStream(store, out)
+    usual = "".join(f"2017-02-{day} {hour}:30:00\n" for day in range(13, 18) for hour in (11, 12))
+    send(job, f"opened_at\n{usual}2017-02-20 11:30:00")
+    send(job, "store_id,opened_at\n2,2017-02-20 13:05:00\n1,2017-02-17 15:00:00")
+    assert rows_of(job.read()) == [(1, datetime(2017, 2, 20, 13), 1, 2, 2, "below")]
+    assert rows_of(spark.read.parquet(f"{out}/out_of_order"), "opened_at") == [(datetime(2017, 2, 17, 15),)]
+
+
+def test_an_old_and_a_new_change_read_only_the_files_of_their_own_rows(spark, store, out):
+    job = CorrectionsStream(store, out)
+    job.rows_per_file = 3
+    changes = "change_id,table_name,row_id,version,deleted\n1,pos_headers,3,1,true\n2,pos_items,11,1,true"
+    send(job, changes)
+    assert len(list(Path(out, "values").glob("part-*"))) >= 14
+    assert len(job.stored_rows_near(frame(spark, "pos_changes", changes)).inputFiles()) == 2
+    touched = job.read().where("day IN ('2017-02-28', '2017-03-08')")
+    assert rows_of(touched, "gross_sales", "headers") == [(40, 0), (97, 1)]
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, store, out):
     before = spark.conf.getAll
     feed(ItemRatesStream(store, out), {})

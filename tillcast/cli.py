@@ -11,19 +11,20 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from tillcast.config import read_databases, read_settings
+from tillcast.config import read_settings, read_sources
 from tillcast.jobs.backfill import backfill_snapshots
 from tillcast.jobs.load import control_totals, load_tables
 from tillcast.jobs.maintenance import merge_corrections, roll_over
 from tillcast.jobs.occupancy import OccupancyLog, append_text_logs, write_sheets
 from tillcast.jobs.profile import BaselineProfile
+from tillcast.jobs.pull import pull_tables
 from tillcast.jobs.refresh import Refresher, run_refresh
 from tillcast.operators.report import PAGE_TEMPLATE
-from tillcast.operators.snapshot import snapshots_at, snapshots_for_requests
+from tillcast.operators.snapshot import current_state_snapshots, snapshots_at, snapshots_for_requests
 from tillcast.plans.catalogue import QUERIES
 from tillcast.session import build_session
 from tillcast.settings import DEFAULTS
-from tillcast.sources.database import extract_tables
+from tillcast.sources.schemas import IDS_AND_TIMES
 from tillcast.sources.tables import DateRange, Tables
 from tillcast.streaming.alerts import PaceAlertStream
 from tillcast.streaming.corrections import CorrectionsStream
@@ -56,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _tables(options: Namespace) -> Tables:
-    return Tables(build_session(), options.input)
+    optional = IDS_AND_TIMES if getattr(options, "current_state", False) else None
+    return Tables(build_session(), options.input, optional=optional)
 
 
 def _now(options: Namespace) -> datetime:
@@ -73,24 +75,33 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 def _snapshot(options: Namespace) -> None:
     """Snapshots of all stores at one instant, or at the instants of the table refresh_requests."""
     tables = _tables(options)
-    if options.at:
+    if options.current_state:
+        _deliver(current_state_snapshots(tables, options.at or _now(options), options.settings), options)
+    elif options.at:
         _deliver(snapshots_at(tables, tables.stores(), options.at, options.settings), options)
     else:
         _deliver(snapshots_for_requests(tables, tables["refresh_requests"], options.settings), options)
 
 
 def _refresh(options: Namespace) -> int:
-    """Log open tabs, mark trends and publish a page for each store of refresh_requests, by default as of now."""
-    as_of = options.at or _now(options)
+    """Log open tabs, mark trends and publish a page for each store of refresh_requests, by default as last due."""
+    now = _now(options)
+    as_of = options.at or options.settings.refreshes.due_at(now) or now
+    if as_of > now:
+        raise SystemExit(f"{as_of} is in the future: the clocks of --time-zone {options.time_zone} show {now}")
     done = run_refresh(build_session(), as_of, options.input, options.output, options.template, options.settings)
     return 0 if done else 1
 
 
+def _rewind(options: Namespace) -> None:
+    """Forget the refreshes after an instant, by default now, so that earlier ones can run again."""
+    Refresher(build_session(), options.output).rewind(options.at or _now(options))
+
+
 def _serve(options: Namespace) -> None:
     """Refresh every minute of the service hours until stopped."""
     spark = build_session()
-    lifetime = timedelta(minutes=options.history_minutes)
-    service = LiveService(spark, options.input, options.output, options.template, options.settings, lifetime)
+    service = LiveService(spark, options.input, options.output, options.template, options.settings)
     service.start(wall_clock(spark, options.time_zone.key)).awaitTermination()
 
 
@@ -105,6 +116,8 @@ def _stream(options: Namespace) -> None:
     job = STREAM_JOBS[options.job](static, options.output, options.settings, **extras)
     trigger = {"availableNow": True} if options.once else {}
     job.start(Inbox(static.spark, options.inbox).streams(job.inputs), **trigger).awaitTermination()
+    if isinstance(job, PaceAlertStream):
+        job.close_day(_now(options))
 
 
 def _backfill(options: Namespace) -> None:
@@ -119,9 +132,10 @@ def _log_tabs(options: Namespace) -> None:
     OccupancyLog(tables.spark, options.output).log_tabs(tables, dates, options.settings)
 
 
-def _extract(options: Namespace) -> None:
-    """Copy the till databases that a TOML file lists into a folder of tables."""
-    extract_tables(build_session(), options.databases, options.output)
+def _pull(options: Namespace) -> int:
+    """Bring a folder of tables up to date with the till databases or exports that a TOML file lists."""
+    settle_after = timedelta(hours=options.settle_hours)
+    return 1 if pull_tables(build_session(), options.sources, options.output, _now(options), settle_after) else 0
 
 
 def _load(options: Namespace) -> None:
@@ -144,7 +158,7 @@ def _roll_over(options: Namespace) -> None:
 def _update_profile(options: Namespace) -> None:
     """Add finished days to the stored table of per-minute baselines."""
     tables = _tables(options)
-    BaselineProfile(tables.spark, options.output, options.settings).update(tables["pos_headers"], options.today)
+    BaselineProfile(tables.spark, options.output, options.settings).add_days(tables, options.today)
 
 
 def _export_sheets(options: Namespace) -> None:
@@ -172,7 +186,7 @@ def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     known = {
         "input": {"type": lambda text: text.split(","), "help": "a folder of tables, or several joined by commas"},
-        "databases": {"type": read_databases, "help": "a TOML file that lists the till databases"},
+        "sources": {"type": read_sources, "help": "a TOML file that lists till databases or exports"},
         "log": {"help": "the folder of an occupancy log"},
         "output": {"help": "the folder to write to"},
         "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
@@ -186,19 +200,21 @@ def _parser() -> ArgumentParser:
         "--settings": {"type": read_settings, "default": DEFAULTS, "help": "a TOML file of business parameters"},
         "--template": {"default": PAGE_TEMPLATE, "help": "an HTML file with @measure tokens"},
         "--time-zone": {"type": ZoneInfo, "default": "UTC", "help": "the zone of the stores' clocks (default: UTC)"},
-        "--history-minutes": {"type": int, "default": 15, "help": "how often finished days are reread (default: 15)"},
+        "--settle-hours": {"type": float, "default": 6, "help": "how long a past day is still fetched (default: 6)"},
+        "--current-state": {"action": "store_true", "help": "the tills have no row ids and no item, sale or tab times"},
         "--max-late-hours": {"type": float, "help": "item-rates: drop later lines, to bound the state"},
         "--once": {"action": "store_true", "help": "stop after the files that are there now"},
     }
     commands: dict[Callable[[Namespace], int | None], str] = {
-        _snapshot: "input --at --output --settings",
+        _snapshot: "input --at --current-state --time-zone --output --settings",
         _refresh: "input output --at --time-zone --template --settings",
-        _serve: "input output --history-minutes --time-zone --template --settings",
+        _rewind: "output --at --time-zone",
+        _serve: "input output --time-zone --template --settings",
         _stream: "job input inbox output --once --max-late-hours --time-zone --template --settings",
         _backfill: "input output --dates --settings",
         _log_tabs: "input output --dates --settings",
-        _extract: "databases output",
-        _load: "input output",
+        _pull: "sources output --settle-hours --time-zone",
+        _load: "input output --current-state",
         _merge_corrections: "input output",
         _roll_over: "input output today",
         _update_profile: "input output today --settings",

@@ -1,4 +1,4 @@
-"""Reading settings and lists of till databases from TOML files."""
+"""Reading settings and lists of till sources from TOML files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import tomllib
 from datetime import timedelta
 from pathlib import Path
 
+from tillcast.jobs.pull import TillExport, TillSource
 from tillcast.settings import CohortRule, ItemGroups, Schedule, Settings, Shift
 from tillcast.sources.database import TillDatabase
 
@@ -28,16 +29,16 @@ def read_settings(file: str | Path) -> Settings:
     return Settings(**(values | converted))
 
 
-def read_databases(file: str | Path) -> list[TillDatabase]:
-    """Till databases from a file with one table per database, holding the fields of `TillDatabase`.
+def read_sources(file: str | Path) -> list[TillSource]:
+    """Sources from a file with one table each, holding the fields of a `TillDatabase` or of a `TillExport`.
 
     `$NAME` in an option stands for that environment variable, so that the file needs no password.
     """
-    databases = []
+    sources = []
     for name, fields in _read(file).items():
         options = {key: os.path.expandvars(str(value)) for key, value in fields.pop("options", {}).items()}
-        databases.append(TillDatabase(name, options=options, **fields))
-    return databases
+        sources.append(TillDatabase(name, options=options, **fields) if "url" in fields else TillExport(name, **fields))
+    return sources
 
 
 def _read(file: str | Path) -> dict:

@@ -109,6 +109,13 @@ def with_baselines(
     return members.selectExpr(*readings.columns, "compared", *summaries).where("compared").drop("compared")
 
 
+def summary_of(value: str, name: str) -> Column:
+    """An aggregate that summarises a series, given as SQL, over rows of one day each."""
+    days = f"bigint({value})"
+    parts = f"count({days}) AS days, coalesce(sum({days}), 0) AS sum, min({days}) AS min, max({days}) AS max"
+    return F.expr(f"struct({parts}) AS {name}")
+
+
 def merged_summary(name: str) -> Column:
     """An aggregate that merges a series' summaries over different days."""
     parts = f"sum({name}.days) AS days, sum({name}.sum) AS sum, min({name}.min) AS min, max({name}.max) AS max"

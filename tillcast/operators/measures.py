@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import at_time
 from tillcast.functions.numbers import COUNT, MONEY, QUANTITY, Unit, divide_down, divide_nearest
-from tillcast.operators.baselines import SUMMARY_TYPE, amounts_behind, daily_series, merged_summary, with_baselines
+from tillcast.operators.baselines import amounts_behind, daily_series, merged_summary, with_baselines
 from tillcast.operators.ledger import ledger
 from tillcast.operators.readings import read_on_schedule, sums
 from tillcast.operators.requests import Requests
@@ -101,7 +101,12 @@ MEASURES = {
 
 
 class Measures:
-    """A choice of measures. Evaluating it reads only the tables and columns that they depend on."""
+    """A choice of measures. Evaluating it reads only the tables and columns that they depend on.
+
+    Attributes:
+        so_far: The ledger amounts that the formulas read on the day itself.
+        series: The daily series that they summarise over comparable days.
+    """
 
     def __init__(self, names: Sequence[str], settings: Settings = DEFAULTS) -> None:
         if unknown := [name for name in names if name not in MEASURES]:
@@ -109,25 +114,28 @@ class Measures:
         inputs = {found for name in names for found in re.findall(r"\$(\w+)", MEASURES[name].formula)}
         self._names = names
         self._settings = settings
-        self._series = {name: series for name, series in daily_series(settings).items() if name in inputs}
-        self._so_far = inputs - self._series.keys()
+        self.series = {name: series for name, series in daily_series(settings).items() if name in inputs}
+        self.so_far = inputs - self.series.keys()
 
     @property
     def amounts(self) -> set[str]:
         """The ledger amounts that the measures depend on."""
-        return self._so_far | amounts_behind(self._series)
+        return self.so_far | amounts_behind(self.series)
+
+    def at_requests(self, tables: Tables, requests: DataFrame, history: DataFrame | None = None) -> DataFrame:
+        """`store_id, as_of` and the measures, for each distinct request, exact to the microsecond.
 
-    def at_requests(self, tables: Tables, requests: DataFrame) -> DataFrame:
-        """`store_id, as_of` and the measures, for each distinct request, exact to the microsecond."""
+        `history` are entries for the baselines, if they are at hand and needn't be posted from the tables.
+        """
         asked = Requests.of(requests)
         post = partial(ledger, tables, settings=self._settings, dates=asked.dates)
         parts = []
-        if self._so_far:
-            parts.append(asked.read(post(self._so_far)))
-        if self._series:
-            readings = asked.read_with_history(post(amounts_behind(self._series)))
-            baselines = with_baselines(readings, self._series, tables["holidays"], self._settings)
-            parts.append(baselines.selectExpr(*_READING_KEY, *self._series))
+        if self.so_far:
+            parts.append(asked.read(post(self.so_far)))
+        if self.series:
+            readings = asked.read_with_history(post(amounts_behind(self.series)) if history is None else history)
+            baselines = with_baselines(readings, self.series, tables["holidays"], self._settings)
+            parts.append(baselines.selectExpr(*_READING_KEY, *self.series))
         return self.evaluate(reduce(lambda left, right: left.join(right, _READING_KEY), parts)).drop("day", "cutoff")
 
     def on_schedule(
@@ -146,26 +154,19 @@ class Measures:
         entries = ledger(tables, self.amounts, self._settings, dates)
         return self.evaluate(self.summarise(entries, tables["holidays"], days, schedule, day_end))
 
-    @property
-    def summary_schema(self) -> str:
-        """The DDL schema of what `summarise` returns."""
-        amounts = (f"{name} bigint" for name in sorted(self._so_far))
-        baselines = (f"{name} {SUMMARY_TYPE}" for name in self._series)
-        return ", ".join(["store_id bigint, day date, cutoff bigint", *amounts, *baselines])
-
     def summarise(
         self, entries: DataFrame, holidays: DataFrame, days: DataFrame, schedule: Schedule, day_end: bool = False
     ) -> DataFrame:
         """The first half of `on_schedule`: the formulas' inputs, from entries that are already posted."""
         readings = read_on_schedule(entries, schedule, days, day_end)
-        asked = with_baselines(readings, self._series, holidays, self._settings) if self._series else readings
-        amounts = sorted(self._so_far.intersection(entries.columns))
-        return asked.where("asked").selectExpr(*_READING_KEY, *amounts, *self._series)
+        asked = with_baselines(readings, self.series, holidays, self._settings) if self.series else readings
+        amounts = sorted(self.so_far.intersection(entries.columns))
+        return asked.where("asked").selectExpr(*_READING_KEY, *amounts, *self.series)
 
     def combine(self, *summaries: DataFrame) -> DataFrame:
         """Merge summaries of the same instants that were made from the entries of different days."""
-        totals = sums(sorted(self._so_far))
-        return union_all(summaries).groupBy(_READING_KEY).agg(*totals, *map(merged_summary, self._series))
+        totals = sums(sorted(self.so_far))
+        return union_all(summaries).groupBy(_READING_KEY).agg(*totals, *map(merged_summary, self.series))
 
     def evaluate(self, summaries: DataFrame) -> DataFrame:
         """The second half of `on_schedule`: apply the formulas."""

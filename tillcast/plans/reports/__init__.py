@@ -12,13 +12,16 @@ from tillcast.functions.clock import instant
 from tillcast.jobs.backfill import backfill_snapshots, read_snapshots
 from tillcast.jobs.publish import publish_reports, read_pages
 from tillcast.jobs.refresh import Refresher, run_refresh
+from tillcast.operators.as_known import snapshots_as_known
 from tillcast.operators.report import LISTING_TEMPLATE, read_template, render_reports
-from tillcast.operators.snapshot import snapshots_for_requests
+from tillcast.operators.snapshot import current_state_snapshots, snapshots_for_requests
 from tillcast.operators.trend import headlines, trend_rows, with_previous
 from tillcast.session import materialize, scratch_folder
 from tillcast.settings import DEFAULTS, Settings
+from tillcast.sources.schemas import IDS_AND_TIMES
 from tillcast.sources.tables import Tables, union_all
 
+AFTER_SERVICE = datetime(2017, 3, 8, 19)
 CYCLE_INSTANTS = (datetime(2017, 3, 8, 12, 30, 59), datetime(2017, 3, 8, 17, 30, 59), datetime(2017, 3, 8, 18, 30, 59))
 
 
@@ -28,6 +31,17 @@ def snapshot(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT
     return snapshots_for_requests(tables, tables["refresh_requests"], settings)
 
 
+def snapshot_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's snapshot as the report really showed it, with only the corrections made by then."""
+    tables = Tables(spark, data_dir)
+    return snapshots_as_known(tables, tables["refresh_requests"])
+
+
+def current_state_snapshot(spark: SparkSession, data_dir: str, *, now: datetime = AFTER_SERVICE) -> DataFrame:
+    """Every store's present figures from tills that need have no row ids and no item, sale or tab times."""
+    return current_state_snapshots(Tables(spark, data_dir, optional=IDS_AND_TIMES), now)
+
+
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the snapshots of all past refreshes to a table divided by day, and read it back."""
     path = scratch_folder(spark, "snapshots")

@@ -42,11 +42,11 @@ def baseline_profile_update(
     spark: SparkSession, data_dir: str, *, loads_before: Sequence[date] = (date(2017, 3, 4), date(2017, 3, 8))
 ) -> DataFrame:
     """Build the table of per-minute baselines up to each of `loads_before`, then to the end, and read it."""
-    headers = Tables(spark, data_dir)["pos_headers"]
+    tables = Tables(spark, data_dir)
     profile = BaselineProfile(spark, scratch_folder(spark, "profile"))
-    for before in (*loads_before, None):
-        profile.update(headers, before)
-    return profile.read()
+    for before in (*loads_before, date.max):
+        profile.add_days(tables, before)
+    return profile.bill_counts()
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

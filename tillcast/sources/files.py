@@ -10,6 +10,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, folder, prefix)]
 
 
+def list_in_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
+    """The subfolder's name and the full location of every file, one level down, that starts with `prefix`."""
+    paths = (status.getPath() for status in _matches(spark, f"{folder}/*", prefix))
+    return [(path.getParent().getName(), path.toString()) for path in paths]
+
+
 def has_names(spark: SparkSession, folder: str, prefix: str) -> bool:
     """Whether `list_names` would give any, without fetching them."""
     return len(_matches(spark, folder, prefix)) > 0
@@ -33,6 +39,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, in place of any file of that name."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        # Most file systems replace an existing file only when told to, which takes Hadoop's other interface.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(old, new, options)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears at once or not at all, so it can mark work as finished."""
     file_system, path = locate(spark, location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql.types import StructType
 
 from tillcast.functions.numbers import MONEY, QUANTITY
@@ -70,6 +72,15 @@ OPERATION_KEY = ["store_id", "source", "operation_id"]
 # The tables whose rows belong to a store.
 STORE_TABLES = (*OPERATION_TABLES, "pos_tabs", "pos_items", "pos_discounts", "pos_headers")
 
+# The ids and times that a till may lack if it keeps only its current state.
+IDS_AND_TIMES = {
+    "pos_sales": ("closed_at",),
+    "pos_tabs": ("tab_id", "opened_at", "closed_at"),
+    "pos_items": ("row_id", "sold_at"),
+    "pos_discounts": ("row_id",),
+    "pos_headers": ("row_id",),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -80,13 +91,13 @@ def ddl(table: str) -> str:
     return ", ".join(f"{column} {type_}" for column, type_ in COLUMNS[table].items())
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise `SchemaMismatch`, naming each column at fault. Further columns are allowed."""
+def check_schema(table: str, found: StructType, optional: Collection[str] = ()) -> None:
+    """Raise `SchemaMismatch`, naming each column at fault. Optional ones may be missing, and further ones present."""
     types = {field.name: field.dataType.simpleString() for field in found}
     faults = [
         f"{column} is {types[column]}, not {declared}" if column in types else f"{column} is missing"
         for column, declared in COLUMNS[table].items()
-        if types.get(column) != declared
+        if types.get(column, declared if column in optional else None) != declared
     ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")

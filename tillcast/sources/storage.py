@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.session import cached
+from tillcast.session import cached, temporary_folder
 from tillcast.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -23,6 +24,18 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def write_text_files(lines: DataFrame, folder: str, name: str) -> None:
+    """Write each store's lines, which must lie in one partition, as the file `store_id=<id>/<name>`.
+
+    Executors write the files aside, and only when all are complete are they renamed over their predecessors.
+    """
+    spark = lines.sparkSession
+    with temporary_folder(spark, "_new", inside=folder) as staging:
+        lines.write.partitionBy("store_id").option("maxRecordsPerFile", 0).text(f"{staging}/files")
+        for store, file in files.list_in_subfolders(spark, f"{staging}/files", "part-"):
+            files.move(spark, file, f"{folder}/{store}/{name}")
+
+
 def claim_folder(spark: SparkSession, folder: str, job: str, reading: Iterable[str] = ()) -> None:
     """Make sure that a job which replaces whole tables in `folder` can only replace its own earlier output.
 
@@ -55,7 +68,7 @@ def read_text_by(spark: SparkSession, folder: str, partitions: str, wholetext: b
 
 
 class DayTable:
-    """A table with one folder per day, so that a change rewrites only the days it touches.
+    """A table with one folder per day, so that a change concerns only the days it touches.
 
     Rows without a day have a folder of their own. The table is created by the first write.
     """
@@ -65,8 +78,6 @@ class DayTable:
         self._path = path
         self._schema = schema
         self._day = day
-        self._staged = f"{path}/_upsert/staged"
-        self._pending = f"{path}/_upsert/pending"
 
     def days(self) -> set[date | None]:
         """The days that have a folder."""
@@ -76,53 +87,33 @@ class DayTable:
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The stored rows of the given days, or of all days. Other days' files aren't even listed."""
         if days is not None:
-            return self._read_stored(self.days().intersection(days))
+            return self._read_paths(sorted(map(self._folder, self.days().intersection(days))))
         return self._read_paths([self._path] if files.has_names(self._spark, self._path, f"{self._day}=") else [])
 
     def replace_days(self, rows: DataFrame) -> None:
         """Store `rows` in place of whatever their days hold."""
-        # The union moves the rows to this table's session. That of a stateful micro-batch has adaptive
-        # execution off, and there every task would write a file for every day.
-        rows = no_rows(self._spark, self._schema).unionByName(rows)
-        replacing(writer_by(rows, self._day)).parquet(self._path)
-
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge `rows`, which hold each key once, into the table.
+        replacing(self._writer(rows)).parquet(self._path)
 
-        `resolve` gets the stored and the new rows of the touched days, the latter with `incoming` true, and
-        makes one row per key of them. Merged days are written aside in full before any stored file is
-        replaced, so an interruption loses nothing: `recover`, with which every upsert starts, finishes it.
-        """
-        self.recover()
-        with cached(rows):
-            days = self._days_of(rows)
-            if overlap := days & self.days():
-                stored = self._read_stored(overlap).selectExpr("*", "false AS incoming")
-                merged = resolve(stored.unionByName(rows.selectExpr("*", "true AS incoming")))
-                merged.write.mode("overwrite").parquet(self._staged)
-                files.set_flag(self._spark, self._pending, True)
-            elif days:
-                self.replace_days(rows)
-        self.recover()
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files."""
+        self._writer(rows).mode("append").parquet(self._path)
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
-        """Append those of the rows whose key isn't stored yet. Stored files are never touched."""
+        """Append those of the rows whose key isn't stored yet."""
         with cached(rows):
-            new = rows.join(self.read(self._days_of(rows)), key, "left_anti")
-            writer_by(new, self._day).mode("append").parquet(self._path)
-
-    def recover(self) -> None:
-        """Finish an upsert that was interrupted while it replaced stored days."""
-        if files.is_raised(self._spark, self._pending):
-            self.replace_days(self._spark.read.schema(self._schema).parquet(self._staged))
-            files.set_flag(self._spark, self._pending, False)
+            self.append(rows.join(self.read(self.days_of(rows)), key, "left_anti"))
 
-    def _days_of(self, rows: DataFrame) -> set[date | None]:
+    def days_of(self, rows: DataFrame) -> set[date | None]:
         """The distinct days of some rows, of which there can be no more than the calendar has."""
         return {day for (day,) in rows.select(self._day).distinct().collect()}
 
-    def _read_stored(self, days: set[date | None]) -> DataFrame:
-        return self._read_paths(sorted(f"{self._path}/{self._day}={day or _NULL_PARTITION}" for day in days))
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # The union moves the rows to this table's session. That of a stateful micro-batch has adaptive
+        # execution off, and there every task would write a file for every day.
+        return writer_by(no_rows(self._spark, self._schema).unionByName(rows), self._day)
+
+    def _folder(self, day: date | None) -> str:
+        return f"{self._path}/{self._day}={day or _NULL_PARTITION}"
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         empty = no_rows(self._spark, self._schema)
@@ -130,6 +121,93 @@ class DayTable:
         return reader.parquet(*paths).selectExpr(*empty.columns) if paths else empty
 
 
+class MergingTable(DayTable):
+    """A table that takes upserts by appending them, so that a write costs as much as its own rows.
+
+    Readers see the rows resolved. When a new day begins, earlier days that have had many appends are merged.
+
+    Args:
+        resolve: Makes one row per key, in the table's columns, out of rows and of earlier results of itself.
+            An append may be repeated after a failure, so repeats must change nothing.
+    """
+
+    appends_per_merge = 8
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame], day: str = "day"
+    ) -> None:
+        super().__init__(spark, path, schema, day)
+        self._resolve = resolve
+        self._staging = f"{path}/_merge/staged"
+        self._staged = DayTable(spark, self._staging, schema, day)
+        self._pending = f"{path}/_merge/pending"
+
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The resolved rows of the given days, or of all. They are complete even after an interrupted merge."""
+        if not files.is_raised(self._spark, self._pending):
+            return self._resolve(super().read(days))
+        merged = self._staged.days()
+        wanted = self.days() | merged if days is None else set(days)
+        return self._resolve(super().read(wanted - merged).unionByName(self._staged.read(wanted)))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, which may be of any day however old."""
+        self._finish_merge()
+        earlier = self.days()
+        self.append(rows)
+        if self.days() != earlier:
+            self.merge({day for day in earlier if self._appends(day) >= self.appends_per_merge})
+
+    def merge(self, days: set[date | None]) -> None:
+        """Rewrite some days resolved. They are written aside in full before any stored file is replaced."""
+        self._finish_merge()
+        if days:
+            writer = self._writer(self.read(days)).mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(self._staging)
+            files.set_flag(self._spark, self._pending, True)
+            self._finish_merge()
+
+    def _finish_merge(self) -> None:
+        if files.is_raised(self._spark, self._pending):
+            self.replace_days(self._staged.read())
+            files.set_flag(self._spark, self._pending, False)
+
+    def _appends(self, day: date | None) -> int:
+        """Spark names a file part-<task>-<the 36 characters of its write's id>."""
+        return len({name.split("-", 2)[2][:36] for name in files.list_names(self._spark, self._folder(day), "part-")})
+
+
+class TotalsTable(MergingTable):
+    """Sums per store, day and further keys, to which each numbered batch adds once, even if it is repeated.
+
+    Args:
+        keys: The type of each key column, `store_id` and `day` among them. A store-day must have few keys.
+        amounts: The type of each column that is summed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str], amounts: Mapping[str, str]) -> None:
+        columns = {**keys, **amounts, "first_batch": "bigint", "last_batch": "bigint"}
+        super().__init__(spark, path, ", ".join(f"{name} {type_}" for name, type_ in columns.items()), self._add_up)
+        self._keys = list(keys)
+        self._amounts = amounts
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows, which hold each key once."""
+        self.upsert(rows.withColumns(dict.fromkeys(["first_batch", "last_batch"], F.lit(batch_id))))
+
+    def totals(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The keys and sums of the given days, or of all."""
+        return self.read(days).drop("first_batch", "last_batch")
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        """Of the rows that end with the same batch, the one that starts earliest includes the others."""
+        widest = (F.min_by(name, "first_batch").alias(name) for name in (*self._amounts, "first_batch"))
+        sums = (F.sum(name).cast(type_).alias(name) for name, type_ in self._amounts.items())
+        span = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
+        once = rows.repartition("store_id", "day").groupBy(*self._keys, "last_batch").agg(*widest)
+        return once.groupBy(self._keys).agg(*sums, *span)
+
+
 class StateTable:
     """What a job remembers from one numbered step (a batch, a refresh, a load) to the next.
 
@@ -149,36 +227,53 @@ class StateTable:
         """The newest step that was saved in full."""
         return max(self._saved(), default=None)
 
+    def note(self) -> str:
+        """What `advance` noted with the newest state, if anything."""
+        saved = self._saved()
+        return saved[max(saved)][1] if saved else ""
+
     def read(self) -> DataFrame:
         """The newest state; empty before the first step."""
         saved = self._saved()
-        return self._rows(saved[max(saved)] if saved else None)
+        return self._rows(saved[max(saved)][0] if saved else None)
 
     def read_before(self, step: int) -> DataFrame:
         """The state that `step` starts from."""
         return self._rows(self._slot_before(step))
 
-    def save(self, step: int, rows: DataFrame) -> DataFrame:
+    def save(self, step: int, rows: DataFrame, note: str = "") -> DataFrame:
         """Store the state that `step` ends with, and return it as stored."""
         source = self._slot_before(step)
         target = next(slot for slot in self._slots if slot != source)
         rows.write.mode("overwrite").parquet(target)
-        files.touch(self._spark, f"{target}/{self._MARKER}{step}")
+        files.touch(self._spark, f"{target}/{self._MARKER}{step}_{note}")
         return self._rows(target)
 
+    def advance(self, rows: DataFrame, note: str = "") -> DataFrame:
+        """Save a state as the next step, together with a note of a few letters and digits."""
+        return self.save((self.last_step() or 0) + 1, rows, note)
+
+    def forget_after(self, step: int) -> None:
+        """Drop the states of later steps, so that work can resume from `step`."""
+        for number, (slot, _) in self._saved().items():
+            if number > step:
+                no_rows(self._spark, self._schema).write.mode("overwrite").parquet(slot)
+
     def _slot_before(self, step: int) -> str | None:
         saved = self._saved()
         if saved and step < max(saved):
             raise ValueError(f"step {step} is older than the stored step {max(saved)}")
         earlier = [number for number in saved if number < step]
-        return saved[max(earlier)] if earlier else None
+        return saved[max(earlier)][0] if earlier else None
 
-    def _saved(self) -> dict[int, str]:
-        return {
-            int(name.removeprefix(self._MARKER)): slot
+    def _saved(self) -> dict[int, tuple[str, str]]:
+        """The folder and the note of each saved step."""
+        markers = (
+            (slot, name.removeprefix(self._MARKER).partition("_"))
             for slot in self._slots
             for name in files.list_names(self._spark, slot, self._MARKER)
-        }
+        )
+        return {int(step): (slot, note) for slot, (step, _, note) in markers}
 
     def _rows(self, slot: str | None) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(slot) if slot else no_rows(self._spark, self._schema)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from copy import copy
 from datetime import date
 from functools import partial, reduce
 from os import PathLike
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import run_together
 from tillcast.sources import files
+from tillcast.sources.pulled import PulledFolder
 from tillcast.sources.schemas import COLUMNS, STORE_TABLES, check_schema, ddl
 
 Folders = str | PathLike | Sequence[str]
@@ -43,27 +45,36 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 class Tables:
-    """The input tables by name, as in `tables["pos_items"]`, read on first use with declared schemas.
+    """The input tables by name, as in `tables["pos_items"]`, checked against their declared schemas on first use.
 
     Args:
         spark: The session.
         folders: A folder of tables, or several: each table then comes from the first one that has it.
         frames: Tables that come from elsewhere, such as a catalog. They take precedence.
+        optional: The columns, by table, that the files may lack. They are then null.
     """
 
     def __init__(
-        self, spark: SparkSession, folders: Folders = (), frames: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        folders: Folders = (),
+        frames: Mapping[str, DataFrame] | None = None,
+        optional: Mapping[str, Collection[str]] | None = None,
     ) -> None:
         self.spark = spark
         self.folders = [str(folders)] if isinstance(folders, str | PathLike) else list(folders)
         self._frames = dict(frames or {})
+        self._optional = optional or {}
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._stored(table).selectExpr(*COLUMNS[table])
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some of them exchanged."""
-        return Tables(self.spark, self.folders, {**self._frames, **frames})
+        exchanged = copy(self)
+        exchanged._frames = {**self._frames, **frames}
+        return exchanged
 
     def with_day(self, table: str) -> DataFrame:
         """A table and, if it is divided by day, the `day` of each row's folder."""
@@ -84,28 +95,31 @@ class Tables:
         return union_all(self._stored(table).select("store_id") for table in STORE_TABLES).distinct()
 
     def check(self, tables: Iterable[str]) -> None:
-        """Raise `SchemaMismatch` unless the files match the declared schemas.
+        """Open some tables now, side by side, to raise `SchemaMismatch` before any work is done."""
+        run_together(self.spark, [partial(self._stored, table) for table in tables])
 
-        Reading alone would not notice a missing column: Spark fills it with nulls.
-        """
-
-        def check_one(table: str) -> None:
-            try:
-                check_schema(table, self.spark.read.parquet(self._path(table)).schema)
-            except AnalysisException as error:
-                # A table that is divided by day has no file, and so no schema, until it has a row.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-
-        run_together(self.spark, [partial(check_one, table) for table in tables if self.folders])
-
-    def _path(self, table: str) -> str:
+    def paths(self, table: str) -> list[str]:
+        """The files or folders that hold a table."""
         if not self.folders:
             raise KeyError(f"{table} was not given and there is no folder to read it from")
-        *preferred, last = (table_path(folder, table) for folder in self.folders)
-        return next((path for path in preferred if files.exists(self.spark, path)), last)
+        *preferred, last = self.folders
+        folder = next((folder for folder in preferred if files.exists(self.spark, table_path(folder, table))), last)
+        return PulledFolder(self.spark, folder).parts(table_path(folder, table))
 
     def _stored(self, table: str) -> DataFrame:
-        if table not in self._frames:
-            self._frames[table] = self.spark.read.schema(ddl(table)).parquet(self._path(table))
-        return self._frames[table]
+        if table in self._frames:
+            return self._frames[table]
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
+
+    def _open(self, table: str) -> DataFrame:
+        """Reading alone would not notice a missing column: Spark fills it with nulls."""
+        paths = self.paths(table)
+        try:
+            check_schema(table, self.spark.read.parquet(*paths).schema, self._optional.get(table, ()))
+        except AnalysisException as error:
+            # A table that is divided by day has no file, and so no schema, until it has a row.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return self.spark.read.schema(ddl(table)).parquet(*paths)

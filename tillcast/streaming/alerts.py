@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.clock import at_time, micros, time_of_day
+from tillcast.functions.clock import at_time, instant, micros, time_of_day
 from tillcast.operators.baselines import EARLIER_ROWS
 from tillcast.operators.calendar import history_class, ticks, with_day_class
 from tillcast.settings import DEFAULTS, HOURLY_CHECKS, Settings
@@ -15,7 +17,7 @@ from tillcast.streaming.job import StreamJob
 
 MIN_COMPARABLE_DAYS = 5
 
-# One row per store, day and check. `reached` tells that the day has a bill at or after the check.
+# One row per store, day and check. `reached` tells that the stream has a bill at or after the check.
 # `working` and `off` summarise the store's earlier days that serve as history for either class of day.
 _RANGE = "struct<days: bigint, low: bigint, high: bigint>"
 _CHECKS = (
@@ -29,8 +31,8 @@ class PaceAlertStream(StreamJob):
     """Checks every full hour whether a store's bills so far are outside the range of comparable days.
 
     `pos_headers` must arrive in `opened_at` order; bills of a day that a store has left behind are
-    ignored. A check is decided as soon as the store has a later bill. The state is the store's latest day
-    with a summary of all earlier ones, so it doesn't grow with history.
+    reported and ignored. A check is decided as soon as any store has a later bill, so a store whose tills go
+    dead is noticed. The state is each store's latest day with a summary of all earlier ones.
     """
 
     inputs = ("pos_headers",)
@@ -44,17 +46,21 @@ class PaceAlertStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         latest = self._checks.read_before(batch_id).where("is_latest")
+        left = latest.groupBy("store_id").agg(F.max("day").alias("latest"))
+        self.report_out_of_order(batch.join(left, "store_id").where("opened_at < latest").drop("latest"), batch_id)
+        (newest,) = batch.agg(F.max("opened_at")).first()
         counted = (
             union_all([latest, _count_before_checks(batch)])
             .groupBy("store_id", "day", "cutoff")
             .agg(F.sum("so_far").alias("so_far"), *(F.max(name).alias(name) for name in ("reached", "working", "off")))
+            .withColumn("reached", F.col("reached").eqNullSafe(True) | _is_due(newest or datetime.min))
         )
         checks = self._checks.save(batch_id, self._with_history(counted))
         self._raise_alerts(checks.where("reached OR NOT is_latest"))
 
-    def close_day(self) -> None:
-        """Decide the checks that no later bill has decided. Call it, with the query stopped, once business is over."""
-        self._raise_alerts(self._checks.read().where("is_latest AND NOT reached"))
+    def close_day(self, now: datetime = datetime.max) -> None:
+        """With the query stopped, decide the checks up to `now`, or all, that no later bill has decided."""
+        self._raise_alerts(self._checks.read().where("is_latest AND NOT reached").where(_is_due(now)))
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("day")
@@ -108,6 +114,10 @@ class PaceAlertStream(StreamJob):
         self._alerts.append_new(alerts, ["store_id", "as_of"])
 
 
+def _is_due(now: datetime) -> Column:
+    return at_time("day", F.col("cutoff")) <= instant(now)
+
+
 def _count_before_checks(headers: DataFrame) -> DataFrame:
     """Bills are counted per hour first, so only those counts meet the day's checks."""
     first, step = micros(HOURLY_CHECKS.first), micros(HOURLY_CHECKS.step)
@@ -118,5 +128,5 @@ def _count_before_checks(headers: DataFrame) -> DataFrame:
         .groupBy("store_id", F.to_date("opened_at").alias("day"), "since")
         .count()
         .withColumn("cutoff", ticks(HOURLY_CHECKS))
-        .selectExpr("store_id", "day", "cutoff", "if(since < cutoff, count, 0) AS so_far", "since >= cutoff AS reached")
+        .selectExpr("store_id", "day", "cutoff", "if(since < cutoff, count, 0) AS so_far")
     )

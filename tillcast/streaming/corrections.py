@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import COUNT, MONEY
-from tillcast.operators.corrections import CORRECTABLE, IDENTITY, ROW_KEY, changed_values, stored_values
+from tillcast.operators.corrections import CORRECTABLE, IDENTITY, changed_values, stored_values
+from tillcast.session import as_lookup
 from tillcast.settings import DEFAULTS, Settings
-from tillcast.sources.storage import CompactingLog, DayTable
+from tillcast.sources.id_ranges import ID_RANGE, ranges_holding, read_files
+from tillcast.sources.storage import CompactingLog, StateTable, TotalsTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -20,9 +22,7 @@ _FIGURES = {
     "header_sales": (MONEY, "if(table_name = 'pos_headers', value, NULL)"),
     "standing_rows": (COUNT, "1"),
 }
-_FIGURES_SCHEMA = ", ".join(
-    ["store_id bigint, day date, batch_id bigint", *(f"{name} {unit.type}" for name, (unit, _) in _FIGURES.items())]
-)
+_VALUES_SCHEMA = f"table_name string, store_id bigint, row_id bigint, day date, value {MONEY.type}, sign int"
 
 # A version of a row. The greatest struct wins; a stored row's numbers are null, so every change beats it.
 _VERSION = f"struct<version: bigint, change_id: bigint, day: date, value: {MONEY.type}>"
@@ -32,53 +32,65 @@ _REPLACEMENTS_SCHEMA = f"table_name string, store_id bigint, row_id bigint, old
 class CorrectionsStream(StreamJob):
     """Keeps each store's daily figures right under `pos_changes` in any order; nothing is too late.
 
-    The figures start from the stored tables. A batch looks up only the rows that it names, records which
-    versions it replaces, and moves the figures by the difference, so a redated row leaves its old day.
+    The figures start from the stored tables, whose values are kept in files of consecutive ids. A batch reads
+    only the files with the ids that it names, records which versions it replaces, and moves the figures by the
+    difference, so a redated row leaves its old day.
     """
 
     inputs = ("pos_changes",)
+    rows_per_file = 250_000
 
     def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(static, folder, settings)
+        self._values = f"{folder}/values"
+        self._id_ranges = StateTable(self.spark, f"{folder}/id_ranges", f"file string, {ID_RANGE}")
         self._replacements = CompactingLog(self.spark, f"{folder}/replacements", _REPLACEMENTS_SCHEMA, _best_versions)
-        self._figures = DayTable(self.spark, f"{folder}/figures", _FIGURES_SCHEMA)
+        amounts = {name: unit.type for name, (unit, _) in _FIGURES.items()}
+        self._figures = TotalsTable(self.spark, f"{folder}/figures", {"store_id": "bigint", "day": "date"}, amounts)
 
     def transform(self, streams: Tables) -> DataFrame:
         return changed_values(streams["pos_changes"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        at_first = [self._file_stored_values()] if batch_id == 0 else []
         replaced = self._replacements.append(batch_id, self._replaced_by(batch, batch_id))
         both_versions = "stack(2, -1, old.day, old.value, 1, new.day, new.value) AS (sign, day, value)"
-        moves = replaced.selectExpr("table_name", "store_id", both_versions)
-        if batch_id == 0:
-            moves = union_all([moves, self._stored_rows()])
-        self._figures.upsert(_net_effect(moves).withColumn("batch_id", F.lit(batch_id).cast("bigint")), _add_once)
+        moves = union_all([replaced.selectExpr("table_name", "store_id", both_versions), *at_first])
+        self._figures.add(batch_id, _net_effect(moves))
 
     def read(self) -> DataFrame:
-        figures = self._figures.read() if self._figures.days() else _net_effect(self._stored_rows())
+        figures = self._figures.totals() if self._figures.days() else _net_effect(self._stored_rows())
         return (
             figures.where("standing_rows > 0")
             .withColumn("net_revenue", F.expr("gross_sales - discount_total").cast(MONEY.type))
             .select("store_id", "day", "gross_sales", "discount_total", "net_revenue", "headers", "header_sales")
         )
 
+    def stored_rows_near(self, changes: DataFrame) -> DataFrame:
+        """The stored values in the files that may hold a row which the changes name."""
+        holding = ranges_holding(self._id_ranges.read(), changes).select("file").distinct()
+        return read_files(self.spark, [row.file for row in holding.collect()], _VALUES_SCHEMA)
+
     def _stored_rows(self) -> DataFrame:
         return union_all(stored_values(self.static, table) for table in CORRECTABLE).withColumn("sign", F.lit(1))
 
+    def _file_stored_values(self) -> DataFrame:
+        order = "table_name", "row_id"
+        writer = self._stored_rows().repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(self._values, "overwrite")
+        values = self.spark.read.schema(_VALUES_SCHEMA).parquet(self._values)
+        per_file = values.groupBy(F.col("_metadata.file_path").alias("file"), "table_name")
+        self._id_ranges.save(0, per_file.agg(F.min("row_id").alias("low"), F.max("row_id").alias("high")))
+        return values
+
     def _replaced_by(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The rows for which the batch holds a better version: the one that stood (`old`) and the `new` one."""
-        # Where rows are stored in order of arrival, the range of ids lets the scans skip all older files.
-        lowest, highest = changes.agg(F.min("row_id"), F.max("row_id")).first()
-        named = changes.select(ROW_KEY).distinct()
-
-        def only_named(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("row_id").between(lowest, highest)).join(named, ROW_KEY, "left_semi")
-
-        touched = self.static.replace(**{table: only_named(self.static[table]) for table in CORRECTABLE})
-        stored = union_all(stored_values(touched, table) for table in CORRECTABLE)
+        named = as_lookup(changes.select(IDENTITY).distinct())
+        stored = self.stored_rows_near(changes).join(named, IDENTITY, "left_semi")
+        replaced = self._replacements.read_through(batch_id - 1).join(named, IDENTITY, "left_semi")
         versions = [
             stored.selectExpr(*IDENTITY, f"CAST(struct(NULL, NULL, day, value) AS {_VERSION}) AS old"),
-            only_named(self._replacements.read_through(batch_id - 1)).selectExpr(*IDENTITY, "new AS old"),
+            replaced.selectExpr(*IDENTITY, "new AS old"),
             changes.selectExpr(*IDENTITY, "struct(version, change_id, day, value) AS new"),
         ]
         return _best_versions(union_all(versions)).where("new IS NOT NULL AND (old IS NULL OR new > old)")
@@ -92,11 +104,3 @@ def _net_effect(moves: DataFrame) -> DataFrame:
     """What rows that start to stand (`sign` 1) or stop (`sign` -1) add to the figures of each store-day."""
     totals = (unit.total(F.expr(f"sign * {value}")).alias(name) for name, (unit, value) in _FIGURES.items())
     return moves.where("day IS NOT NULL").groupBy("store_id", "day").agg(*totals)
-
-
-def _add_once(figures: DataFrame) -> DataFrame:
-    """Add a batch's effect to the stored figures, unless their `batch_id` shows that they already have it."""
-    is_repeat = "incoming AND count(*) OVER (PARTITION BY store_id, day, batch_id) > 1"
-    totals = (unit.total(name).alias(name) for name, (unit, _) in _FIGURES.items())
-    counted = figures.repartition("store_id", "day").withColumn("is_repeat", F.expr(is_repeat)).where("NOT is_repeat")
-    return counted.groupBy("store_id", "day").agg(*totals, F.max("batch_id").alias("batch_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from tillcast.session import shuffle_partitions
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 # Keyed state grows large when rows may come any time late. RocksDB keeps it off the executors' heaps.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,6 +71,13 @@ class StreamJob(ABC):
         """The part of the job that runs on the streams themselves."""
         return streams[self.inputs[0]]
 
+    def report_out_of_order(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep the rows that a job ignores because they break its order in `out_of_order`, and log their number."""
+        if count := rows.count():
+            path = f"{self.folder}/out_of_order/batch={batch_id}"
+            rows.write.parquet(path, "overwrite")
+            logger.warning("ignored %d rows that came out of order, kept in %s", count, path)
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the output up to date with one batch of the transformed stream."""

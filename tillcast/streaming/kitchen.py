@@ -11,66 +11,69 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import from_event_time, to_event_time
 from tillcast.functions.numbers import MONEY, QUANTITY
 from tillcast.functions.rules import VALID_ITEM
+from tillcast.session import as_lookup, materialize
 from tillcast.settings import DEFAULTS, Settings
-from tillcast.sources.storage import DayTable
+from tillcast.sources.storage import DayTable, TotalsTable
 from tillcast.sources.tables import Tables
 from tillcast.streaming.job import StreamJob
 
-_KEY = ["store_id", "group_id", "period_start", "day"]
-_RATES = (
-    "store_id bigint, group_id int, period_start timestamp_ntz, day date,"
-    f" line_count bigint, quantity {QUANTITY.type}, revenue {MONEY.type}"
-)
+_LINE = ["store_id", "row_id"]
+_PERIOD = {"store_id": "bigint", "group_id": "int", "period_start": "timestamp_ntz", "day": "date"}
+_AMOUNTS = {"line_count": "bigint", "quantity": QUANTITY.type, "revenue": MONEY.type}
 
 
 class ItemRatesStream(StreamJob):
     """Totals `pos_items` per store and product category over half hours that start every quarter hour.
 
-    A line that is sent again counts once. By default no line is too late, so the job remembers every line
-    id and period. With `max_lateness` it drops lines that are further behind the newest one, and forgets
-    all that is older, which bounds its state.
+    A line that is sent again counts once: the ids seen are stored by day, and a batch looks up only the days
+    that it has lines of. No line is too late, unless `max_lateness` asks to drop those that are further
+    behind the newest one, which keeps old days from being looked up again.
     """
 
     inputs = ("pos_items",)
-    output_mode = "update"
 
     def __init__(
         self, static: Tables, folder: str, settings: Settings = DEFAULTS, max_lateness: timedelta | None = None
     ) -> None:
         super().__init__(static, folder, settings)
         self._max_lateness = max_lateness
-        self._rates = DayTable(self.spark, f"{folder}/rates", _RATES)
+        self._seen = DayTable(self.spark, f"{folder}/seen", "store_id bigint, row_id bigint, batch_id bigint, day date")
+        self._rates = TotalsTable(self.spark, f"{folder}/rates", _PERIOD, _AMOUNTS)
 
     def transform(self, streams: Tables) -> DataFrame:
         lines = (
             streams["pos_items"]
             .where(f"{VALID_ITEM} AND sold_at IS NOT NULL")
             .where(F.col("group_id").isin(*astuple(self.settings.item_groups)))
-            .select("row_id", "store_id", "group_id", to_event_time("sold_at").alias("sold"), "quantity", "line_total")
-        )
-        if self._max_lateness is not None:
-            lines = lines.withWatermark("sold", f"{self._max_lateness.total_seconds():.0f} seconds")
-        period_start = from_event_time("window.start")
-        return (
-            lines.dropDuplicates(["store_id", "row_id", "sold"])
-            .groupBy("store_id", "group_id", F.window("sold", "30 minutes", "15 minutes"))
-            .agg(
-                F.count("*").alias("line_count"),
-                QUANTITY.total("quantity").alias("quantity"),
-                MONEY.total("line_total").alias("revenue"),
-            )
-            .withColumns({"period_start": period_start, "day": F.to_date(period_start)})
-            .drop("window")
+            .withColumns({"sold": to_event_time("sold_at"), "day": F.to_date("sold_at")})
+            .select(*_LINE, "day", "sold", "group_id", "quantity", "line_total")
         )
+        if self._max_lateness is None:
+            return lines
+        lines = lines.withWatermark("sold", f"{self._max_lateness.total_seconds():.0f} seconds")
+        return lines.dropDuplicates([*_LINE, "sold"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates.upsert(batch, _most_lines)
+        lines = materialize(batch.dropDuplicates(_LINE))
+        seen = self._seen.read(self._seen.days_of(lines)).where(F.col("batch_id") < batch_id)
+        # Found in this order, the ids of whole days are only scanned, and those sent again are all that is joined.
+        new = materialize(lines.join(seen.join(as_lookup(lines.select(_LINE)), _LINE, "semi"), _LINE, "anti"))
+        self._seen.append(new.select(*_LINE, F.lit(batch_id).alias("batch_id"), "day"))
+        self._rates.add(batch_id, _per_period(new))
 
     def read(self) -> DataFrame:
-        return self._rates.read().drop("day")
+        return self._rates.totals().drop("day")
 
 
-def _most_lines(versions: DataFrame) -> DataFrame:
-    """A period changes only by gaining lines, so the version with the most is the newest."""
-    newest = (F.max_by(name, "line_count").alias(name) for name in ("line_count", "quantity", "revenue"))
-    return versions.groupBy(_KEY).agg(*newest)
+def _per_period(lines: DataFrame) -> DataFrame:
+    period_start = from_event_time("window.start")
+    return (
+        lines.groupBy("store_id", "group_id", F.window("sold", "30 minutes", "15 minutes"))
+        .agg(
+            F.count("*").alias("line_count"),
+            QUANTITY.total("quantity").alias("quantity"),
+            MONEY.total("line_total").alias("revenue"),
+        )
+        .withColumns({"period_start": period_start, "day": F.to_date(period_start)})
+        .drop("window")
+    )

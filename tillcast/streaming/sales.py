@@ -11,7 +11,7 @@ from tillcast.functions.numbers import MONEY
 from tillcast.functions.rules import SALE_OPERATION, VALID_PAYMENT
 from tillcast.session import as_lookup
 from tillcast.sources.schemas import OPERATION_KEY, OPERATION_TABLES
-from tillcast.sources.storage import DayTable
+from tillcast.sources.storage import MergingTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -66,7 +66,7 @@ class PaidSalesStream(StreamJob):
     """Keeps a table of paid sales current from streams of the three operation tables, in any order.
 
     A streaming aggregation holds one small row per operation, where a three-way stream join would hold
-    every input row. Each batch upserts the sales it changed, rewriting only their business dates.
+    every input row. Each batch appends the sales that it changed.
     """
 
     inputs = OPERATION_TABLES
@@ -77,13 +77,13 @@ class PaidSalesStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = complete_sales(batch, self.static["sale_modes"]).select(*OPERATION_KEY, *_KEPT_FACTS)
-        self._paid().upsert(changed, _most_paid)
+        self._paid().upsert(changed)
 
     def read(self) -> DataFrame:
         return self._paid().read()
 
-    def _paid(self) -> DayTable:
-        return DayTable(self.spark, f"{self.folder}/paid_sales", _schema(_KEPT_FACTS), day="business_date")
+    def _paid(self) -> MergingTable:
+        return MergingTable(self.spark, f"{self.folder}/paid_sales", _schema(_KEPT_FACTS), _most_paid, "business_date")
 
 
 def _most_paid(versions: DataFrame) -> DataFrame:

@@ -7,16 +7,16 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillcast.jobs.profile import SnapshotProfile
 from tillcast.jobs.refresh import Refresher
-from tillcast.operators.ledger import ENTRY_KEY, SALE_AMOUNTS, ledger, sale_entries
+from tillcast.operators.ledger import ENTRY_KEY, ledger, sale_entries
 from tillcast.operators.readings import roll_up
-from tillcast.operators.snapshot import SNAPSHOT_SCHEMA, snapshot_inputs, to_snapshots
-from tillcast.session import run_together
-from tillcast.settings import DEFAULTS, Schedule, Settings
+from tillcast.operators.snapshot import SNAPSHOT_SCHEMA
+from tillcast.session import materialize, run_together
+from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.schemas import STORE_TABLES
-from tillcast.sources.storage import CompactingLog, StateTable
+from tillcast.sources.storage import StateTable, TotalsTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 from tillcast.streaming.sales import PIECES_SCHEMA, assemble, complete_sales, sale_pieces
@@ -26,9 +26,9 @@ class SnapshotStream(StreamJob):
     """Keeps every store's snapshot current from streams of the seven till tables, in any order.
 
     Till rows are read once. Items, discounts, bills and tabs only ever add up, so each batch is kept as
-    its totals per refresh time. Operations wait for their missing pieces, and are forgotten once they are
-    known not to be a sale of today or later. After each batch in service hours, the stored snapshots are
-    replaced by those at the refresh that the clock has last passed.
+    its totals per refresh time, and finished days go into a `SnapshotProfile`. Operations wait for their missing
+    pieces, and are forgotten once they are known not to be a sale of today or later. After each batch in service
+    hours, the stored snapshots are replaced by those at the refresh that the clock has last passed.
 
     Args:
         static: Supplies `sale_modes` and `holidays`.
@@ -39,7 +39,6 @@ class SnapshotStream(StreamJob):
     """
 
     inputs = STORE_TABLES
-    batches_per_merge = 60
 
     def __init__(
         self,
@@ -52,11 +51,10 @@ class SnapshotStream(StreamJob):
         super().__init__(static, folder, settings)
         self._clock = clock
         self._refresher = refresher
-        self._measures = snapshot_inputs(settings)
-        self._additive = sorted(self._measures.amounts - set(SALE_AMOUNTS))
-        totals = ", ".join(["store_id bigint, day date, at bigint", *(f"{name} bigint" for name in self._additive)])
-        self._roll_up = partial(roll_up, schedule=settings.refreshes)
-        self._totals = CompactingLog(self.spark, f"{folder}/totals", totals, self._roll_up)
+        self._profile = SnapshotProfile(self.spark, f"{folder}/profile", settings)
+        self._additive = self._profile.additive_amounts
+        keys, amounts = dict(zip(ENTRY_KEY, ("bigint", "date", "bigint"))), dict.fromkeys(self._additive, "bigint")
+        self._totals = TotalsTable(self.spark, f"{folder}/totals", keys, amounts)
         self._operations = StateTable(self.spark, f"{folder}/operations", PIECES_SCHEMA)
         self._snapshots = StateTable(self.spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA)
 
@@ -67,30 +65,28 @@ class SnapshotStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = self._clock()
-        self._take_in(batch, batch_id, now.date())
+        steps = self._add_entries, self._add_pieces
+        run_together(self.spark, [partial(step, batch, batch_id, now.date()) for step in steps])
         if as_of := self.settings.refreshes.due_at(now):
-            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of, self._totals.read_through(batch_id)))
+            snapshots = self._snapshots.save(batch_id, self._snapshots_at(as_of))
             if self._refresher:
                 self._refresher.attempt(as_of, lambda: snapshots)
 
     def read(self) -> DataFrame:
         return self._snapshots.read()
 
-    def _take_in(self, batch: DataFrame, batch_id: int, today: date) -> None:
+    def _add_entries(self, batch: DataFrame, batch_id: int, today: date) -> None:
         entries = batch.where("operation_id IS NULL").selectExpr(*ENTRY_KEY, *self._additive)
+        entries = materialize(roll_up(entries, self.settings.refreshes))
+        self._totals.add(batch_id, entries)
+        self._profile.follow(self._totals, self.static, today, changed=entries)
+
+    def _add_pieces(self, batch: DataFrame, batch_id: int, today: date) -> None:
         pieces = union_all([self._operations.read_before(batch_id), batch.where("operation_id IS NOT NULL")])
         may_count = assemble(pieces).where(f"is_sale IS NULL OR (is_sale AND business_date >= DATE '{today}')")
-        run_together(
-            self.spark,
-            [
-                lambda: self._totals.append(batch_id, self._roll_up(entries)),
-                lambda: self._operations.save(batch_id, may_count),
-            ],
-        )
-
-    def _snapshots_at(self, as_of: datetime, totals: DataFrame) -> DataFrame:
+        self._operations.save(batch_id, may_count)
+
+    def _snapshots_at(self, as_of: datetime) -> DataFrame:
         paid = complete_sales(self._operations.read(), self.static["sale_modes"])
-        entries = union_all([totals.where("day IS NOT NULL"), sale_entries(paid, self.settings)])
-        today = totals.where("day IS NULL").select("store_id", F.lit(as_of.date()).alias("day"))
-        summaries = self._measures.summarise(entries, self.static["holidays"], today, Schedule.once(as_of.time()))
-        return to_snapshots(self._measures.evaluate(summaries))
+        entries = union_all([self._totals.totals([as_of.date()]), sale_entries(paid, self.settings)])
+        return self._profile.snapshots_at(as_of, self._totals.totals([None]), entries, self.static["holidays"])

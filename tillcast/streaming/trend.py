@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.functions.numbers import MONEY
-from tillcast.operators.trend import MEMORY_SCHEMA, headlines, remember, trend_rows, with_previous
+from tillcast.jobs.entries_by_time import EntriesByTime
+from tillcast.operators.baselines import amounts_behind
+from tillcast.operators.ledger import ledger
+from tillcast.operators.measures import Measures
+from tillcast.operators.trend import MEMORY_SCHEMA, TREND_MEASURES, headlines, remember, trend_rows, with_previous
 from tillcast.session import materialize
 from tillcast.sources.storage import BatchLog, StateTable
 from tillcast.sources.tables import union_all
@@ -20,20 +24,26 @@ _TRENDS = (
 class TrendStream(StreamJob):
     """Appends the trend rows of `refresh_requests` that arrive in `as_of` order.
 
-    The state is each store's latest instant and its five values there. A request that isn't later than
-    that instant is a repeat and is ignored.
+    The state is each store's latest instant and its five values there. A request at that instant is a repeat and
+    is ignored; an earlier one is also reported. The history of bills is filed by time of day once, so a batch
+    reads only the half hours that it asks about.
     """
 
     inputs = ("refresh_requests",)
     ordered_by = "as_of"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        amounts = sorted(amounts_behind(Measures(TREND_MEASURES, self.settings).series))
+        history = EntriesByTime(self.spark, f"{self.folder}/history", amounts)
+        if batch_id == 0:
+            history.write(ledger(self.static, amounts, self.settings))
         state = StateTable(self.spark, f"{self.folder}/memory", MEMORY_SCHEMA)
         memory = state.read_before(batch_id)
         asked = batch.join(memory.selectExpr("store_id", "as_of AS answered"), "store_id", "left")
+        self.report_out_of_order(asked.where("as_of < answered").drop("answered"), batch_id)
         fresh = materialize(asked.where("answered IS NULL OR as_of > answered").select("store_id", "as_of"))
-        measured = headlines(self.static, fresh, self.settings).selectExpr("*", "true AS is_new")
-        compared = with_previous(union_all([measured, memory]))
+        measured = headlines(self.static, fresh, self.settings, history.read_for(fresh))
+        compared = with_previous(union_all([measured.selectExpr("*", "true AS is_new"), memory]))
         self._trends().append(batch_id, trend_rows(compared.where("is_new")))
         state.save(batch_id, remember(memory, compared))
 
