@@ -57,7 +57,7 @@ def test_an_automaton_that_starts_afresh_gives_the_same_answers(monkeypatch):
     ],
 )
 def test_misspellings_count_and_quotations_do_not(text, is_toxic):
-    assert (LISTED.score(LISTED.lexicon.hits(text)) >= THRESHOLD) == is_toxic
+    assert (LISTED.score(text) >= THRESHOLD) == is_toxic
 
 
 def test_odd_rows_score_low_and_pass_the_filter_unchanged(spark):
@@ -80,12 +80,12 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark):
     model = fit_toxicity(documents(spark, rows + ODD_ROWS), spark.createDataFrame(verdicts, LABELS))
 
     def is_toxic(words):
-        return model.score(model.lexicon.hits(f"{prose(999, 30)} {words}")) >= THRESHOLD
+        return model.score(f"{prose(999, 30)} {words}") >= THRESHOLD
 
-    assert all(map(is_toxic, [*insults, "Z0rblat"]))
-    assert not any(map(is_toxic, ["", "xylograph", "gulp"]))
+    assert all(map(is_toxic, [*insults, "Z0rblat", f"{prose(1, 60_000)} zorblat"]))
+    assert not any(map(is_toxic, ["", "xylograph", "gulp", prose(1, 60_000)]))
 
 
 def test_without_labels_nothing_is_toxic(spark, odd):
     model = fit_toxicity(odd, spark.createDataFrame([], LABELS))
-    assert model.score(model.lexicon.hits("idiot")) < THRESHOLD
+    assert model.score("idiot") < THRESHOLD

@@ -28,7 +28,9 @@ MAX_TERMS = 5_000
 # The independent uses in toxic documents from which a term has grade 0, 1 and so on.
 _GRADES = (2, 3, 4, 6, 10)
 # Terms from this grade on tolerate one edit if they have four letters, and two if they have nine.
-_FUZZY_GRADE, _EDITS_FROM_LENGTH = 3, (4, 9)
+_TRUSTED_GRADE, _EDITS_FROM_LENGTH = 3, (4, 9)
+# The characters from which a text counts as long.
+_LONG_TEXT = 4_000
 # The share of toxic documents among those that have a term.
 _MIN_PRECISION = 0.9
 # What is believed before any evidence: the reliability of exact and of misspelled hits, grade by grade.
@@ -38,6 +40,7 @@ _PRIOR_BASE_RATE, _PRIOR_WEIGHT = 0.01, 2.0
 _FOLDS = 3
 
 _HITS = "array<struct<term: string, grade: int, edits: int, start: long, end: long, context: double>>"
+_EVIDENCE = "array<struct<kind: int, force: double>>"
 
 
 @dataclass(frozen=True)
@@ -54,28 +57,27 @@ class ToxicityModel:
         terms = frozenset(_term(word.lower(), _GRADES[-1]) for word in abusive)
         return cls(Lexicon(terms, frozenset(word.lower() for word in ordinary)))
 
-    def score(self, hits: list[Hit]) -> float:
-        """The probability that a text with these hits is toxic."""
-        harmless = 1 - self.base_rate
-        for kind, context in _evidence(hits):
-            harmless *= 1 - self.reliability[kind] * context
-        return 1 - harmless
+    def assess(self, text: str) -> tuple[float, list[Hit]]:
+        """The probability that a text is toxic, and the hits behind it."""
+        hits, harmless = self.lexicon.hits(text), 1 - self.base_rate
+        for kind, force in _evidence(hits, text):
+            harmless *= 1 - self.reliability[kind] * force
+        return 1 - harmless, hits
+
+    def score(self, text: str) -> float:
+        """The probability that a text is toxic."""
+        return self.assess(text)[0]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: `doc_id`, `score` from 0 to 1 and the `hits` behind it. Empty and null texts get the base rate."""
-
-    def assess(text: str) -> tuple:
-        hits = model.lexicon.hits(text)
-        return model.score(hits), hits
-
-    assessment = map_values(documents.sparkSession, assess, f"score double, hits {_HITS}")
+    assessment = map_values(documents.sparkSession, model.assess, f"score double, hits {_HITS}")
     return texts(documents).select("doc_id", assessment("text").alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold."""
-    score = map_values(documents.sparkSession, lambda text: model.score(model.lexicon.hits(text)), "double")
+    score = map_values(documents.sparkSession, model.score, "double")
     return documents.where(score(whole_text(documents)) < threshold)
 
 
@@ -95,25 +97,29 @@ def fit_toxicity(
         sample = work.store(sample.withColumn("words", words("text")), "sample")
         vocabulary = work.store(_document_counts(sample), "vocabulary")
         *trials, lexicon = _learn_lexicons(sample, vocabulary, max_terms)
-        evidence = map_values(
-            spark, lambda fold, text: _evidence(trials[fold].hits(text)), "array<struct<kind: int, context: double>>"
-        )
+        evidence = map_values(spark, lambda fold, text: _evidence(trials[fold].hits(text), text), _EVIDENCE)
         cases = sample.select("label", evidence("fold", "text").alias("evidence")).toArrow()
     return ToxicityModel(lexicon, *_fit_reliability(cases["label"].to_pylist(), cases["evidence"].to_pylist()))
 
 
 def _term(word: str, uses: float) -> Term:
     grade = bisect_right(_GRADES, uses) - 1
-    return Term(word, bisect_right(_EDITS_FROM_LENGTH, len(word)) if grade >= _FUZZY_GRADE else 0, grade)
+    return Term(word, bisect_right(_EDITS_FROM_LENGTH, len(word)) if grade >= _TRUSTED_GRADE else 0, grade)
 
 
-def _evidence(hits: list[Hit]) -> list[tuple[int, float]]:
-    """The class of hit and the highest context score of each distinct term; repeating a word adds nothing."""
+def _evidence(hits: list[Hit], text: str) -> list[tuple[int, float]]:
+    """The class of hit and the force of each distinct term; repeating a word adds nothing.
+
+    The force is the term's highest context score. A long text also has misspelled and poorly attested terms by mere
+    chance, the more the longer it is, so their force falls with its length.
+    """
     strongest: dict[tuple[str, int], float] = {}
     for hit in hits:
+        is_doubtful = hit.edits or hit.grade < _TRUSTED_GRADE
+        force = hit.context * min(1.0, _LONG_TEXT / len(text) if is_doubtful else 1.0)
         key = hit.term, 2 * hit.grade + (hit.edits > 0)
-        strongest[key] = max(hit.context, strongest.get(key, 0.0))
-    return [(kind, context) for (_, kind), context in strongest.items()]
+        strongest[key] = max(force, strongest.get(key, 0.0))
+    return [(kind, force) for (_, kind), force in strongest.items()]
 
 
 def _document_counts(sample: DataFrame) -> DataFrame:
@@ -166,13 +172,13 @@ def _independent_uses(sample: DataFrame, suspects: DataFrame) -> DataFrame:
 def _fit_reliability(labels: list[bool], evidence: list[list[dict]]) -> tuple[tuple[float, ...], float]:
     """The most probable reliabilities, by expectation maximisation, and the base rate as a class of its own."""
     prior = np.array([*_PRIOR_RELIABILITY, _PRIOR_BASE_RATE])
-    causes = [(case, hit["kind"], hit["context"]) for case, hits in enumerate(evidence) for hit in hits]
+    causes = [(case, hit["kind"], hit["force"]) for case, hits in enumerate(evidence) for hit in hits]
     causes += [(case, len(prior) - 1, 1.0) for case in range(len(labels))]
-    cases, kinds, contexts = np.array(causes).reshape(-1, 3).T
+    cases, kinds, forces = np.array(causes).reshape(-1, 3).T
     cases, kinds, reliability = cases.astype(int), kinds.astype(int), prior
-    toxic, trials = np.array(labels, float)[cases], np.bincount(kinds, contexts, len(prior))
+    toxic, trials = np.array(labels, float)[cases], np.bincount(kinds, forces, len(prior))
     for _ in range(200):
-        chances = reliability[kinds] * contexts
+        chances = reliability[kinds] * forces
         blame = toxic * chances / -np.expm1(np.bincount(cases, np.log1p(-chances)))[cases]
         reliability = (np.bincount(kinds, blame, len(prior)) + _PRIOR_WEIGHT * prior) / (trials + _PRIOR_WEIGHT)
     return tuple(reliability[:-1].tolist()), float(reliability[-1])
