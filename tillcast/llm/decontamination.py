@@ -3,6 +3,10 @@
 A window is 13 consecutive words of a benchmark item, or the whole of a shorter item that has words. It matches where
 its words stand in a document in the same order: exactly if no other word lies among them, by proximity if a few do.
 The index is built once per corpus and serves any number of benchmarks.
+
+Null and empty texts and items have no words, and long ones are indexed whole. Every row has its own result, also
+with a null or repeated id; repeated items count once. Other columns play no part. No documents give no rows, and an
+empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations

@@ -10,6 +10,9 @@ expanded into its pairs:
 4. Members with too much weight in shingles that no other member has can't link to any. That rules out, also in linear
    time, texts that merely share a passage or a template.
 5. The rest are compared block against block. Only links that connect something new are verified and kept.
+
+Null and empty texts form one class, and long ones are shingled whole. Repeated rows are copies of which one is kept,
+and a similarity exactly on the threshold links. Other columns play no part. No documents give no rows.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 The plan depends only on how many pieces there are of each length, so its cost is set by the capacity of a sequence
 and not by the corpus (Krell et al., "Efficient sequence packing without cross-contamination", 2021).
+
+Null and empty texts are a piece with only the end id, and long ones are cut, never shortened. Every row gets its
+pieces, also with a null or repeated id. Other columns of the documents are ignored. No documents give no rows.
 """
 
 from __future__ import annotations

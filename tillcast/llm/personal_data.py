@@ -7,6 +7,9 @@ How much a term t discloses about a protected entity e is measured as in Sánche
 
 with probabilities taken over all documents. It is 0 for a term that says nothing about the entity and 1 for a term
 that implies it. Wherever the entity is masked, the terms that disclose too much of it are generalised or removed.
+
+Null and empty texts have no spans, and long ones are searched whole. Every row has its own result and counts as a
+document, also with a null or repeated id or text. Other columns are ignored. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -94,11 +97,17 @@ def sanitise(
     holders = stored(rows.where(F.size("spans") > 0).withColumn("text_id", F.unhex(F.md5("text"))), "personal-data")
     with workspace(documents.sparkSession, "personal-data") as work:
         distinct = work.store(_distinct_texts(holders, kinds), "texts")
-        mentions = work.store(_mentions(distinct, min_support, work), "mentions")
-        terms = distinct.select("text_id", "copies", F.explode("terms").alias("term"))
-        scored = _disclosures(rows, terms.join(as_lookup(mentions), "text_id"), min_support)
-        revealing = work.store(scored.where(F.col("disclosure") > max_disclosure).select("entity", "term"), "terms")
-        replacements = stored(_replacements(terms, mentions, revealing, taxonomy), "replacements")
+        profiles = work.store(_profiles(distinct, min_support, work), "profiles")
+        members = work.store(profiles.select("profile", F.inline("entities")).distinct(), "members")
+        profiled = distinct.join(as_lookup(profiles.drop("entities")), "text_id")
+        terms = profiled.select("text_id", "profile", "copies", F.explode(_terms_of(F.col("text"))).alias("term"))
+        shared = work.store(terms.groupBy("profile", "term").agg(F.sum("copies").alias("copies")), "terms")
+        scored = _disclosures(rows, shared.join(as_lookup(members), "profile"), min_support)
+        revealing = work.store(scored.where(F.col("disclosure") > max_disclosure).select("entity", "term"), "revealing")
+        chosen = work.store(_replacements(shared, members, revealing, taxonomy), "chosen")
+        entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements")
+        per_text = terms.join(spread(chosen), ["profile", "term"]).groupBy("text_id").agg(entries)
+        replacements = stored(per_text, "replacements")
 
     found = holders.join(spread(replacements), "text_id", "left").withColumn("entities", F.col("spans"))
     found = found.withColumn("replaced", uncovered(_by_position(F.concat("entities", _term_spans()))))
@@ -124,29 +133,31 @@ def _terms_of(text: Column) -> Column:
 
 
 def _distinct_texts(holders: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Per `text_id`: its `copies`, its distinct `entities` and its distinct `terms`."""
+    """Per `text_id`: the `text`, its `copies` and its distinct `entities`."""
 
     def entities_of(kind: Kind) -> Column:
         values = F.filter(F.regexp_extract_all("text", F.lit(kind.pattern), 0), lambda value: kind.is_valid(value))
         return F.transform(values, lambda value: F.concat(F.lit(f"{kind.name}:"), F.lower(value)))
 
     rows = holders.groupBy("text_id").agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
-    entities = F.array_distinct(F.concat(*map(entities_of, kinds)))
-    return rows.select("text_id", "copies", entities.alias("entities"), _terms_of(F.col("text")).alias("terms"))
+    return rows.withColumn("entities", F.array_distinct(F.concat(*map(entities_of, kinds))))
 
 
-def _mentions(distinct: DataFrame, min_support: int, work: Workspace) -> DataFrame:
-    """`text_id`, `entity` and the `entity_documents` that have it, for the entities with enough documents.
+def _profiles(distinct: DataFrame, min_support: int, work: Workspace) -> DataFrame:
+    """Per `text_id`: those of its `entities` that have enough documents, and a hash of them as its `profile`.
 
-    Entities that occur in exactly the same texts have the same statistics, so they are numbered as one. A directory of
-    a thousand addresses therefore meets its terms once and not a thousand times.
+    Texts with one profile pool their terms before these meet the entities. And entities that occur in exactly the same
+    texts have the same statistics, so they are numbered as one. A directory of a thousand addresses in a thousand
+    versions therefore meets each of its terms once.
     """
     named = distinct.select("text_id", "copies", F.explode("entities").alias("name"))
     entities = named.groupBy("name").agg(
         F.bit_xor(F.xxhash64("text_id")).alias("entity"), F.sum("copies").alias("entity_documents")
     )
     recurring = work.store(entities.where(F.col("entity_documents") >= min_support), "entities")
-    return named.join(spread(recurring), "name").select("text_id", "entity", "entity_documents").distinct()
+    listed = F.sort_array(F.collect_set(F.struct("entity", "entity_documents"))).alias("entities")
+    per_text = named.join(spread(recurring), "name").groupBy("text_id").agg(listed)
+    return per_text.withColumn("profile", F.xxhash64("entities"))
 
 
 def _disclosures(rows: DataFrame, meetings: DataFrame, min_support: int) -> DataFrame:
@@ -159,21 +170,18 @@ def _disclosures(rows: DataFrame, meetings: DataFrame, min_support: int) -> Data
     return pairs.select("entity", "term", F.try_divide(F.log(given_term / prior), -F.log(prior)).alias("disclosure"))
 
 
-def _replacements(terms: DataFrame, mentions: DataFrame, revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
-    """Per `text_id`: a map of `replacements` for those of its terms that reveal one of its entities."""
-    mentioned = as_lookup(mentions.select("text_id", "entity"))
+def _replacements(terms: DataFrame, members: DataFrame, revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
+    """Per `profile`: each `term` that reveals one of its entities, with its `replacement`."""
 
     def that_reveal(rows: DataFrame, column: str) -> DataFrame:
-        listed = revealing.withColumnRenamed("term", column)
-        return rows.join(mentioned, "text_id").join(listed, ["entity", column], "semi").select("text_id", column)
+        met = rows.join(as_lookup(members), "profile")
+        return met.join(revealing.toDF("entity", column), ["entity", column], "semi").select("profile", column)
 
     risky = that_reveal(terms, "term").withColumn("broader", F.lit(None).cast("string"))
     if taxonomy is not None:
         options = risky.drop("broader").join(taxonomy.select("term", "broader"), "term")
-        risky = risky.unionByName(options.join(that_reveal(options, "broader"), ["text_id", "broader"], "anti"))
-    chosen = risky.groupBy("text_id", "term").agg(F.coalesce(F.min("broader"), F.lit("[REMOVED]")).alias("replacement"))
-    entries = F.collect_list(F.struct("term", "replacement"))
-    return chosen.groupBy("text_id").agg(F.map_from_entries(entries).alias("replacements"))
+        risky = risky.unionByName(options.join(that_reveal(options, "broader"), ["profile", "broader"], "anti"))
+    return risky.groupBy("profile", "term").agg(F.coalesce(F.min("broader"), F.lit("[REMOVED]")).alias("replacement"))
 
 
 def _term_spans() -> Column:

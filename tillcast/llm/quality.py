@@ -4,6 +4,9 @@ A conditional random field labels each line as content or boilerplate. It weighs
 labels of its neighbours, so a short line inside prose is content while the same line inside a menu is not.
 
 Words are separated by ASCII white space and lines by line feeds. Lines without a word get no label.
+
+Null and empty texts have no words and aren't kept, and long ones are judged whole. Every row is judged by its text
+alone, so repeated rows fare alike whatever their ids and other columns. No documents give no rows.
 """
 
 from __future__ import annotations

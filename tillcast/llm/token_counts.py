@@ -1,4 +1,8 @@
-"""Exact token statistics of a corpus, all answered from one histogram of its documents' lengths."""
+"""Exact token statistics of a corpus, all answered from one histogram of its documents' lengths.
+
+Null and empty texts have no tokens of their own, and long ones are encoded whole. Every row counts, repeated ones too.
+Ids and other columns are ignored. No documents give no rows.
+"""
 
 from __future__ import annotations
 

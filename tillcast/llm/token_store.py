@@ -5,6 +5,9 @@ A store is a folder with two Parquet tables:
 - `shards`: a row per shard with its grammar (`first_rule`, `rules`, `rule_lengths`, `sequence`) and the ids and
   lengths of its documents. Numbers in binary columns are little-endian; symbols take `symbol_bytes` bytes, lengths 4.
 - `manifest`: a row per shard with the position of its first id in the whole corpus. It is written last.
+
+Null and empty texts have only the end id, and long ones are encoded whole. Null ids come first, and rows with one id,
+repeated ones too, are all stored. Other columns are ignored. No documents give an empty store.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Every distinct term in a text is a separate chance that the text is toxic. That chance is the reliability of its class
 of hit (how well the term is attested, and whether it is spelled exactly) times the score of its context, which is low
 for quotations. The document's score is the probability that at least one of these chances, or the base rate, holds.
+
+Null and empty texts get the base rate, and long ones are searched whole. Every row is scored by its text alone, so
+repeated rows score alike whatever their ids and other columns. No documents give no rows.
 """
 
 from __future__ import annotations
