@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import MONEY
 from tillcast.functions.rules import SALE_OPERATION, VALID_PAYMENT
-from tillcast.session import as_lookup
+from tillcast.session import as_lookup, materialize
 from tillcast.sources.schemas import OPERATION_KEY, OPERATION_TABLES
 from tillcast.sources.storage import MergingTable
 from tillcast.sources.tables import Tables, union_all
@@ -76,7 +76,8 @@ class PaidSalesStream(StreamJob):
         return assemble(sale_pieces(streams))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = complete_sales(batch, self.static["sale_modes"]).select(*OPERATION_KEY, *_KEPT_FACTS)
+        # Every partition of the batch must run to commit its state, even where a join could tell it has no rows.
+        changed = complete_sales(materialize(batch), self.static["sale_modes"]).select(*OPERATION_KEY, *_KEPT_FACTS)
         self._paid().upsert(changed)
 
     def read(self) -> DataFrame:
