@@ -39,7 +39,7 @@ ODD_ROWS = [
     (905, prose(906, 30)),
     (None, prose(907, 30)),
     (None, None),
-    (2**63 - 1, "﻿İstanbul ΟΔΟΣ K é 😀    x\x00y <|endoftext|> it's 12,5!"),
+    (2**63 - 1, "\ufeffİstanbul ΟΔΟΣ \u212a e\u0301 😀\u00a0 \u2003 x\x00y <|endoftext|> it's 12,5!"),
     (908, "x" * 30_000),
 ]
 

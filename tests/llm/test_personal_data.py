@@ -55,7 +55,7 @@ def test_entities_are_those_of_the_plain_expressions(spark):
 def corpus():
     named = [f"Ask Quorra at the Zelmar clinic {prose(n, 4)} q.z@example.org" for n in range(4)]
     others = [f"Ask at the clinic, example.org {prose(n, 40)}" for n in range(10, 70)]
-    return [*named, *others, "Zelmar is a town, q z", f"﻿é +{CARD[:9]}0 10.0.0.1{CARD} ﻿{CARD}"]
+    return [*named, *others, "Zelmar is a town, q z", f"\ufeffé +{CARD[:9]}0 10.0.0.1{CARD} \ufeff{CARD}"]
 
 
 def test_the_terms_that_disclose_an_entity_are_those_that_counting_finds(spark, corpus):
@@ -70,7 +70,7 @@ def test_the_terms_that_disclose_an_entity_are_those_that_counting_finds(spark,
     assert revealing == {"quorra", "zelmar", "q", "z"}
     assert texts[0] == f"Ask [REMOVED] at the [REMOVED] clinic {prose(0, 4)} [EMAIL]"
     assert [texts[number] for number in range(4, 65)] == corpus[4:65]
-    assert texts[65] == "﻿é +4111 11110 10.0.0.14111 1111-1111 1111 ﻿[CARD]"
+    assert texts[65] == "\ufeffé +4111 11110 10.0.0.14111 1111-1111 1111 \ufeff[CARD]"
 
 
 def test_a_term_is_generalised_unless_the_broader_term_discloses_as_much(spark, corpus, capsys):
