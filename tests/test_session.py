@@ -1,10 +1,11 @@
 """Working files and partition counts on a cluster, for which a stand-in session serves."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tillcast.session import scratch_folder, shared_folder, shuffle_partitions
+from tillcast.session import scratch_folder, shared_folder, ship_package, shuffle_partitions, temporary_folder
 
 
 def session(master, cores=2, config=None):
@@ -30,3 +31,17 @@ def test_a_cluster_that_is_still_small_gets_no_fewer_partitions_than_usual():
     assert shuffle_partitions(session("yarn")) == 200
     assert shuffle_partitions(session("yarn", cores=8000)) == 8000
     assert shuffle_partitions(session("yarn", config={"spark.sql.shuffle.partitions": "50"})) == 50
+
+
+def test_a_temporary_folder_is_removed_even_after_an_error_and_its_neighbours_stay(spark, tmp_path):
+    (tmp_path / "neighbour").touch()
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark, "work", inside=str(tmp_path)) as folder:
+        Path(folder, "file").touch()
+        raise ZeroDivisionError
+    assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
+
+
+def test_the_package_is_shipped_once(spark):
+    ship_package(spark)
+    ship_package(spark)
+    assert sum(name.endswith(".zip") and "tillcast" in name for name in spark.sparkContext.listFiles) == 1

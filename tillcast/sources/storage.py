@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.session import cached, temporary_folder
+from tillcast.session import cached, run_together, temporary_folder
 from tillcast.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_RENAMES_AT_ONCE = 8
 
 
 def writer_by(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -30,10 +32,15 @@ def write_text_files(lines: DataFrame, folder: str, name: str) -> None:
     Executors write the files aside, and only when all are complete are they renamed over their predecessors.
     """
     spark = lines.sparkSession
+
+    def rename(written: list[tuple[str, str]]) -> None:
+        for store, file in written:
+            files.move(spark, file, f"{folder}/{store}/{name}")
+
     with temporary_folder(spark, "_new", inside=folder) as staging:
         lines.write.partitionBy("store_id").option("maxRecordsPerFile", 0).text(f"{staging}/files")
-        for store, file in files.list_in_subfolders(spark, f"{staging}/files", "part-"):
-            files.move(spark, file, f"{folder}/{store}/{name}")
+        written = files.list_in_subfolders(spark, f"{staging}/files", "part-")
+        run_together(spark, [partial(rename, written[first::_RENAMES_AT_ONCE]) for first in range(_RENAMES_AT_ONCE)])
 
 
 def claim_folder(spark: SparkSession, folder: str, job: str, reading: Iterable[str] = ()) -> None:
