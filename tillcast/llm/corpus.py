@@ -68,7 +68,9 @@ def map_values(spark: SparkSession, function: Callable, result_type: str) -> Cal
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        results = pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        _release_memory()
+        return results
 
     # Otherwise Spark may copy the call into a filter and run it twice.
     return F.arrow_udf(apply, spark_type).asNondeterministic()
@@ -90,7 +92,7 @@ def map_chunks(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (
             batch[part]
-            for batch in batches
+            for batch in _releasing_memory(batches)
             for part in portions(np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_ROW_BYTES), chunk_bytes)
         )
         for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
@@ -106,7 +108,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[C
     target = _prepare(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, target) for batch in batches for columns in function(batch))
+        return (_as_batch(columns, target) for batch in _releasing_memory(batches) for columns in function(batch))
 
     return rows.mapInArrow(apply, schema)
 
@@ -132,6 +134,18 @@ def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system. A worker lives through many jobs, and would hold on to the peak of each."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _releasing_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
 def _row_count(columns: Columns) -> int:
     return len(next(iter(columns.values()), ()))
 

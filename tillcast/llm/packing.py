@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import Lists, ranges
 from tillcast.llm.corpus import Columns, map_chunks, texts
-from tillcast.llm.encoding import ENCODING_CHUNK_BYTES, Encoder
+from tillcast.llm.encoding import Encoder
 from tillcast.llm.ranking import number_within
 from tillcast.llm.workspace import stored
 from tillcast.session import fits_broadcast
@@ -61,7 +61,7 @@ def split_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) ->
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_chunks(texts(documents).select("doc_id", "text"), pieces_of, schema, ENCODING_CHUNK_BYTES)
+    return map_chunks(texts(documents).select("doc_id", "text"), pieces_of, schema)
 
 
 def plan_slots(counts: Mapping[int, int], capacity: int) -> list[Slots]:
