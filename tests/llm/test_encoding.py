@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_ROWS, prose
 from tillcast.llm.encoding import Encoder
 from tillcast.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER
 
-FRAGMENTS = [*"aZ9.,!?:'s \n\t\r\x1f\x7f\x85\xa0\u1680\u2003\u2028\u205f\u3000éßΣİ\u0301😀—", "  ", "'re", "<|endoftext|>"]
+SPACES = " \n\t\r\x1f\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+FRAGMENTS = [*SPACES, *"aZ9.,!?:'s\x7féßΣİ\u0301😀—", "  ", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=8)
 
 
