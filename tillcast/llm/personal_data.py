@@ -37,13 +37,13 @@ class Kind:
     Attributes:
         name: The kind of its spans. They are generalised to this name in capitals and brackets.
         pattern: A Java regular expression. Each distinct match, whatever its case, is an entity.
-        hint: A cheap expression that every text with a match also matches.
+        needs: Characters, written as inside a character class, of which every match has at least one.
         is_valid: Tells which matches count.
     """
 
     name: str
     pattern: str
-    hint: str = ""
+    needs: str = r"\s\S"
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
@@ -67,9 +67,9 @@ def _is_card_number(value: Column) -> Column:
 # letters or digits, and overflows its stack on a long repeat of a group.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"\.[0-9]", _is_address),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", _is_card_number),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+", lambda value: F.length(_digits(value)).between(8, 15)),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "0-9", _is_address),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", "0-9", _is_card_number),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(8, 15)),
 )
 
 
@@ -93,7 +93,8 @@ def sanitise(
         taxonomy: Pairs of a lower-case `term` and a `broader` one. A term is replaced by the first of its broader terms
             that discloses none of the document's entities, and removed if there is none.
     """
-    rows = texts(documents).withColumn("spans", F.concat(*(_spans_of(kind, F.col("text")) for kind in kinds)))
+    entities = F.concat(*(_spans_of(kind, F.col("text")) for kind in kinds))
+    rows = texts(documents).withColumn("spans", F.when(_may_have(kinds, F.col("text")), entities).otherwise(F.array()))
     holders = stored(rows.where(F.size("spans") > 0).withColumn("text_id", F.unhex(F.md5("text"))), "personal-data")
     with workspace(documents.sparkSession, "personal-data") as work:
         distinct = work.store(_distinct_texts(holders, kinds), "texts")
@@ -122,10 +123,15 @@ def _labelled(span: Column, kind: str, replacement: Column) -> Column:
     return F.struct(*(field.alias(name) for field, name in zip(fields, ("kind", "start", "end", "replacement"))))
 
 
+def _may_have(kinds: Sequence[Kind], text: Column) -> Column:
+    """A cheap test that spares most texts the search."""
+    return text.rlike(f"[{''.join(dict.fromkeys(kind.needs for kind in kinds))}]")
+
+
 def _spans_of(kind: Kind, text: Column) -> Column:
     valid = F.filter(matches(text, kind.pattern), lambda span: kind.is_valid(span["value"]))
     spans = F.transform(valid, lambda span: _labelled(span, kind.name, F.lit(f"[{kind.name.upper()}]")))
-    return F.when(text.rlike(kind.hint), spans).otherwise(F.array())
+    return F.when(_may_have([kind], text), spans).otherwise(F.array())
 
 
 def _terms_of(text: Column) -> Column:
