@@ -79,3 +79,10 @@ def test_a_term_is_generalised_unless_the_broader_term_discloses_as_much(spark,
     assert sanitised.where("doc_id = 0").first().text == f"Ask [REMOVED] at the town clinic {prose(0, 4)} [EMAIL]"
     sanitised.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
+def test_a_long_repeated_text_loses_all_its_telling_words(spark):
+    text = "u@v.w " + " ".join(f"the name{number}" for number in range(10_000))
+    rows = [*[(1, text)] * 3, *((number, "the end") for number in range(2, 20))]
+    sanitised = sanitise(documents(spark, rows)).where("doc_id = 1")
+    assert [row.text for row in sanitised.select("text").collect()] == ["[EMAIL]" + " the [REMOVED]" * 10_000] * 3

@@ -98,17 +98,8 @@ def sanitise(
     holders = stored(rows.where(F.size("spans") > 0).withColumn("text_id", F.unhex(F.md5("text"))), "personal-data")
     with workspace(documents.sparkSession, "personal-data") as work:
         distinct = work.store(_distinct_texts(holders, kinds), "texts")
-        profiles = work.store(_profiles(distinct, min_support, work), "profiles")
-        members = work.store(profiles.select("profile", F.inline("entities")).distinct(), "members")
-        profiled = distinct.join(as_lookup(profiles.drop("entities")), "text_id")
-        terms = profiled.select("text_id", "profile", "copies", F.explode(_terms_of(F.col("text"))).alias("term"))
-        shared = work.store(terms.groupBy("profile", "term").agg(F.sum("copies").alias("copies")), "terms")
-        scored = _disclosures(rows, shared.join(as_lookup(members), "profile"), min_support)
-        revealing = work.store(scored.where(F.col("disclosure") > max_disclosure).select("entity", "term"), "revealing")
-        chosen = work.store(_replacements(shared, members, revealing, taxonomy), "chosen")
-        entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements")
-        per_text = terms.join(spread(chosen), ["profile", "term"]).groupBy("text_id").agg(entries)
-        replacements = stored(per_text, "replacements")
+        risky = _risky_terms(rows, distinct, max_disclosure, min_support, taxonomy, work)
+        replacements = stored(_as_maps(risky), "replacements")
 
     found = holders.join(spread(replacements), "text_id", "left").withColumn("entities", F.col("spans"))
     found = found.withColumn("replaced", uncovered(_by_position(F.concat("entities", _term_spans()))))
@@ -149,6 +140,26 @@ def _distinct_texts(holders: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return rows.withColumn("entities", F.array_distinct(F.concat(*map(entities_of, kinds))))
 
 
+def _risky_terms(
+    corpus: DataFrame,
+    distinct: DataFrame,
+    max_disclosure: float,
+    min_support: int,
+    taxonomy: DataFrame | None,
+    work: Workspace,
+) -> DataFrame:
+    """Per `text_id`: each `term` that discloses too much of one of its entities, with its `replacement`."""
+    profiles = work.store(_profiles(distinct, min_support, work), "profiles")
+    members = work.store(profiles.select("profile", F.inline("entities")).distinct(), "members")
+    profiled = distinct.join(as_lookup(profiles.drop("entities")), "text_id")
+    terms = profiled.select("text_id", "profile", "copies", F.explode(_terms_of(F.col("text"))).alias("term"))
+    shared = work.store(terms.groupBy("profile", "term").agg(F.sum("copies").alias("copies")), "terms")
+    scored = _disclosures(corpus, shared.join(as_lookup(members), "profile"), min_support)
+    revealing = work.store(scored.where(F.col("disclosure") > max_disclosure).select("entity", "term"), "revealing")
+    chosen = work.store(_replacements(shared, members, revealing, taxonomy), "chosen")
+    return terms.join(spread(chosen), ["profile", "term"])
+
+
 def _profiles(distinct: DataFrame, min_support: int, work: Workspace) -> DataFrame:
     """Per `text_id`: those of its `entities` that have enough documents, and a hash of them as its `profile`.
 
@@ -166,10 +177,10 @@ def _profiles(distinct: DataFrame, min_support: int, work: Workspace) -> DataFra
     return per_text.withColumn("profile", F.xxhash64("entities"))
 
 
-def _disclosures(rows: DataFrame, meetings: DataFrame, min_support: int) -> DataFrame:
+def _disclosures(corpus: DataFrame, meetings: DataFrame, min_support: int) -> DataFrame:
     """`entity`, `term` and `disclosure`, with the term's frequency counted over the whole corpus."""
-    total = float(rows.count())
-    frequencies = rows.select(F.explode(_terms_of(F.col("text"))).alias("term")).groupBy("term").count()
+    total = float(corpus.count())
+    frequencies = corpus.select(F.explode(_terms_of(F.col("text"))).alias("term")).groupBy("term").count()
     together = meetings.groupBy("entity", "entity_documents", "term").agg(F.sum("copies").alias("together"))
     prior, given_term = F.col("entity_documents") / total, F.col("together") / F.col("count")
     pairs = together.where(F.col("together") >= min_support).join(spread(frequencies), "term")
@@ -190,10 +201,28 @@ def _replacements(terms: DataFrame, members: DataFrame, revealing: DataFrame, ta
     return risky.groupBy("profile", "term").agg(F.coalesce(F.min("broader"), F.lit("[REMOVED]")).alias("replacement"))
 
 
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(256))
+
+
+def _as_maps(risky: DataFrame) -> DataFrame:
+    """Per `text_id`: its `replacements` by bucket and then by term, since Spark searches a map from its start."""
+
+    def as_map(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value))).alias("replacements")
+
+    buckets = risky.groupBy("text_id", _bucket(F.col("term")).alias("bucket")).agg(as_map("term", "replacement"))
+    return buckets.groupBy("text_id").agg(as_map("bucket", "replacements"))
+
+
 def _term_spans() -> Column:
     """The spans of the words of `text` that are in its `replacements`."""
-    words = matches(F.col("text"), _WORD)
-    spans = F.transform(words, lambda span: _labelled(span, TERM, F.col("replacements")[F.lower(span["value"])]))
+
+    def labelled(span: Column) -> Column:
+        term = F.lower(span["value"])
+        return _labelled(span, TERM, F.col("replacements")[_bucket(term)][term])
+
+    spans = F.transform(matches(F.col("text"), _WORD), labelled)
     wanted = F.filter(spans, lambda span: span["replacement"].isNotNull())
     return F.when(F.col("replacements").isNotNull(), wanted).otherwise(F.array())
 
