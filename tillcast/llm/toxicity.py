@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.abusive_terms import WORD, Hit, Lexicon, Term
 from tillcast.llm.corpus import labelled_sample, map_values, texts, whole_text
 from tillcast.llm.workspace import workspace
+from tillcast.session import as_lookup
 
 THRESHOLD = 0.3
 # The model is fitted on at most this many labelled documents.
@@ -141,11 +142,10 @@ def _learn_lexicons(sample: DataFrame, vocabulary: DataFrame, max_terms: int) ->
     counts = counts.select("word", "left_out", "counts.*")
     precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean"))
     suspects = _independent_uses(sample, counts.where(precise & (F.col("toxic") >= _GRADES[0])))
-    place = F.row_number().over(Window.partitionBy("left_out").orderBy(F.desc("uses"), "word"))
-    best = suspects.where(F.col("uses") >= _GRADES[0]).withColumn("place", place).where(F.col("place") <= max_terms)
-    rows = best.collect()
+    attested = suspects.where(F.col("uses") >= _GRADES[0]).orderBy(F.desc("uses"), "word", "left_out")
+    best = attested.limit(max_terms * (_FOLDS + 1)).collect()
     lexicons = [
-        Lexicon(frozenset(_term(row.word, row.uses) for row in rows if row.left_out == left_out))
+        Lexicon(frozenset([_term(row.word, row.uses) for row in best if row.left_out == left_out][:max_terms]))
         for left_out in range(_FOLDS + 1)
     ]
     fuzzy = Lexicon(frozenset(term for lexicon in lexicons for term in lexicon.terms if term.allowed_edits))
@@ -166,7 +166,7 @@ def _independent_uses(sample: DataFrame, suspects: DataFrame) -> DataFrame:
     words = sample.where("label").select("fold", F.split(F.concat(F.lit(" "), "words", F.lit(" ")), " ").alias("all"))
     neighbours = F.expr("transform(slice(all, 2, size(all) - 2), (word, i) -> (word, all[i], all[i + 2]))")
     uses = words.select("fold", F.inline(neighbours)).toDF("fold", "word", "left", "right")
-    places = uses.join(suspects, "word").where("fold != left_out").drop("fold", "clean").distinct()
+    places = uses.join(as_lookup(suspects), "word").where("fold != left_out").drop("fold", "clean").distinct()
     sharing = [F.count("*").over(Window.partitionBy("word", "left_out", side)) for side in ("left", "right")]
     weighted = places.withColumn("weight", 1 / F.greatest(*sharing))
     return weighted.groupBy("word", "left_out").agg(F.least(F.max("toxic"), F.round(F.sum("weight"), 6)).alias("uses"))
