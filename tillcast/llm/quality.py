@@ -17,11 +17,12 @@ import string
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import labelled_sample, map_values, texts, whole_text
 from tillcast.llm.crf import ChainCrf
+from tillcast.session import as_lookup, materialize
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -92,10 +93,10 @@ def weak_line_labels(
     sample share, as long as they are its smaller part; otherwise the document is just a copy.
     """
     sample = labelled_sample(documents, labels, "quality", max_rows).groupBy("text").agg(F.min("label").alias("good"))
-    lines = sample.select(F.xxhash64("text").alias("key"), "good", F.posexplode(F.split("text", "\n")))
-    by_line = Window.partitionBy(F.xxhash64("col"))
-    counted = lines.withColumn("rank", F.dense_rank().over(by_line.orderBy("key")))
-    marked = counted.withColumn("shared", F.max("rank").over(by_line) >= min_template_texts)
+    lines = materialize(sample).select(F.xxhash64("text").alias("key"), "good", F.posexplode(F.split("text", "\n")))
+    lines = lines.withColumn("line", F.xxhash64("col"))
+    templates = lines.groupBy("line").agg((F.count_distinct("key") >= min_template_texts).alias("shared"))
+    marked = lines.join(as_lookup(materialize(templates.where("shared"))), "line", "left").fillna(False, "shared")
     rows = marked.groupBy("key", "good").agg(
         F.array_sort(F.collect_list(F.struct("pos", "col", "shared"))).alias("lines"),
         F.expr("2 * sum(if(shared, length(col), 0)) < sum(length(col)) AS mostly_own"),
