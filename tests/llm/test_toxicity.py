@@ -86,6 +86,30 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark):
     assert not any(map(is_toxic, ["", "xylograph", "gulp", prose(1, 60_000)]))
 
 
+def test_a_listed_stem_finds_its_forms_but_not_ordinary_or_quoted_words():
+    model = ToxicityModel.from_words(["scum-", "idiot"], ordinary=["scumble"])
+    hits = model.assess("Scum, scumbags and an id1ot scumble the scu")[1]
+    assert [(hit.term, hit.edits, hit.start) for hit in hits] == [("scum-", 0, 0), ("scum-", 0, 6), ("idiot", 1, 22)]
+    assert model.score("scummy scumbags") > model.score("scummy Scummy") == model.score("scummy") >= THRESHOLD
+    assert model.score('The sign read "scummy" in red.') < THRESHOLD
+
+
+def test_a_term_amid_many_ordinary_words_is_found_masked_but_not_in_unknown_words():
+    model = ToxicityModel.from_words(["loser", "idiot"], ordinary=["closer", "laser", "lover"])
+    assert [hit.start for hit in model.assess("lower l0ser loser idiut")[1]] == [6, 12, 18]
+
+
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+    endings = [first + second for first in "bdfgklmn" for second in "aeiou"]
+    toxic = [f"{prose(n, 20)} snivex{end} {prose(-n, 9)} snivex{end}s" for n, end in enumerate(endings, 1)]
+    one_long_text = " ".join(f"quorz{ending} {prose(n, 3)}" for n, ending in enumerate(endings))
+    rows = list(enumerate([*toxic, *[one_long_text] * 5, *(prose(n, 40) for n in range(100, 300))]))
+    labels = spark.createDataFrame([(n, int(n < len(toxic) + 5)) for n, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert model.score(f"{prose(999, 30)} snivexwurst snivexish") >= THRESHOLD
+    assert model.score(f"{prose(999, 30)} quorzba quorzwurst") < THRESHOLD
+
+
 def test_without_labels_nothing_is_toxic(spark, odd):
     model = fit_toxicity(odd, spark.createDataFrame([], LABELS))
     assert model.score("idiot") < THRESHOLD

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from typing import NamedTuple
@@ -13,7 +14,12 @@ from tillcast.llm.levenshtein import FuzzyLexicon
 WORD = re.compile(r"[^\W_]+(?:[*@$!#]+[^\W_]+)*")
 # The words on either side of a term that make up its context.
 CONTEXT_WORDS = 8
+# A term that ends in this mark is a stem: "scum-" stands for "scum", "scummy" and "scumbags".
+STEM_MARK = "-"
+MIN_STEM_LETTERS = 3
 
+# A term that this many ordinary words resemble is only matched as it is, or masked with digits or symbols.
+_CROWD = 3
 # Words that show a term to be talked about, and words that show it to be aimed at the reader.
 _REPORTING = frozenset("said says wrote writes called calling quoted quote word words term slur insult".split())
 _ADDRESSING = frozenset("you your youre yourself u ur".split())
@@ -24,7 +30,7 @@ _QUOTATION_MARK = re.compile(r"""([„«]|(?<![^\s(\[])["'“‘](?=\S))|[»”]
 
 
 class Term(NamedTuple):
-    """An abusive word in lower case, the edits that it tolerates, and how well it is attested, from 0 up."""
+    """An abusive word or stem in lower case, the edits that it tolerates, and how well it is attested, from 0 up."""
 
     word: str
     allowed_edits: int
@@ -44,19 +50,41 @@ class Lexicon:
         return match is not None and match.edits > 0
 
     def hits(self, text: str) -> list[Hit]:
-        """Every word of a text that is a term or a misspelling of one."""
-        nearest, found = self._automaton.nearest, {}
-        for word in set(WORD.findall(text)):
-            match = nearest(word.lower())
-            if match and not (match.edits and word.lower() in self.ordinary):
-                found[word] = match
+        """Every word of a text that is a term, a misspelling of one or a form of a stem."""
+        found = {word: match for word in set(WORD.findall(text)) if (match := self._match(word.lower()))}
         words = list(WORD.finditer(text)) if found else []
         return [
-            Hit(match.term, self._grades[match.term], match.edits, *word.span(), _context_score(text, words, place))
+            Hit(*match, *word.span(), _context_score(text, words, place))
             for place, word in enumerate(words)
             if (match := found.get(word[0]))
         ]
 
+    def _match(self, word: str) -> tuple[str, int, int] | None:
+        """The term, grade and edits of a word in lower case. Its stem wins unless a whole term is better attested."""
+        nearest, is_ordinary = self._automaton.nearest(word), word in self.ordinary
+        if nearest and nearest.edits and (is_ordinary or (word.isalpha() and nearest.term in self._crowded)):
+            nearest = None
+        grade = self._grades[nearest.term] if nearest else 0
+        for stem in self._stems.get(word[:MIN_STEM_LETTERS], ()):
+            if stem.grade >= grade and word.startswith(stem.word[:-1]) and not is_ordinary:
+                return stem.word, stem.grade, 0
+        return nearest and (nearest.term, grade, nearest.edits)
+
+    @cached_property
+    def _crowded(self) -> set[str]:
+        """The terms among so many ordinary words that an unknown near miss is likelier another word than a typo."""
+        neighbours = Counter(self._automaton.nearest(word).term for word in self.ordinary if self.resembles(word))
+        return {term for term, count in neighbours.items() if count >= _CROWD}
+
+    @cached_property
+    def _stems(self) -> dict[str, list[Term]]:
+        """The stems by their first letters, the best attested first."""
+        stems: dict[str, list[Term]] = {}
+        for term in sorted(self.terms, key=lambda term: (-term.grade, term.word)):
+            if is_stem(term.word):
+                stems.setdefault(term.word[:MIN_STEM_LETTERS], []).append(term)
+        return stems
+
     @cached_property
     def _automaton(self) -> FuzzyLexicon:
         return _automaton_of(self.terms)
@@ -80,10 +108,15 @@ class Hit(NamedTuple):
     context: float
 
 
+def is_stem(term: str) -> bool:
+    """Whether a term stands for all words that begin with it."""
+    return term.endswith(STEM_MARK)
+
+
 @lru_cache(maxsize=2)
 def _automaton_of(terms: frozenset[Term]) -> FuzzyLexicon:
     """A Python worker keeps the states that it has built from one task to the next."""
-    return FuzzyLexicon({term.word: term.allowed_edits for term in terms})
+    return FuzzyLexicon({term.word: term.allowed_edits for term in terms if not is_stem(term.word)})
 
 
 def _context_score(text: str, words: list[re.Match], place: int) -> float:

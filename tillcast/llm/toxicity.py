@@ -4,6 +4,9 @@ Every distinct term in a text is a separate chance that the text is toxic. That
 of hit (how well the term is attested, and whether it is spelled exactly) times the score of its context, which is low
 for quotations. The document's score is the probability that at least one of these chances, or the base rate, holds.
 
+Where a language inflects or compounds, each form of an insult is too rare to be learned by itself. So the lexicon
+also has stems, which pool the evidence of their forms and catch forms that no labelled document has.
+
 Null and empty texts get the base rate, and long ones are searched whole. Every row is scored by its text alone, so
 repeated rows score alike whatever their ids and other columns. No documents give no rows.
 """
@@ -11,17 +14,18 @@ repeated rows score alike whatever their ids and other columns. No documents giv
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.abusive_terms import WORD, Hit, Lexicon, Term
+from tillcast.llm.abusive_terms import MIN_STEM_LETTERS, STEM_MARK, WORD, Hit, Lexicon, Term, is_stem
 from tillcast.llm.corpus import labelled_sample, map_values, texts, whole_text
 from tillcast.llm.workspace import workspace
-from tillcast.session import as_lookup
+from tillcast.session import as_lookup, materialize
 
 THRESHOLD = 0.3
 # The model is fitted on at most this many labelled documents.
@@ -37,12 +41,23 @@ _TRUSTED_GRADE, _EDITS_FROM_LENGTH = 3, (4, 9)
 _LONG_TEXT = 4_000
 # The share of toxic documents among those that have a term.
 _MIN_PRECISION = 0.9
-# What is believed before any evidence: the reliability of exact and of misspelled hits, grade by grade.
-_PRIOR_RELIABILITY = (0.1, 0.0, 0.3, 0.0, 0.6, 0.0, 0.9, 0.5, 0.95, 0.7)
+# A learned stem has at most this many letters, and toxic documents use it in at least that many forms.
+_MAX_STEM_LETTERS, _MIN_STEM_FORMS = 8, 3
+# The ways in which a term is found. A form of a stem is `_ALONE` if the text has no other form of that stem.
+_WAYS = _EXACT, _MISSPELLED, _ALONE, _IN_COMPANY = range(4)
+# What is believed before any evidence: the reliability of each of these ways, grade by grade.
+_PRIOR_RELIABILITY = (
+    *(0.1, 0.0, 0.0, 0.0),
+    *(0.3, 0.0, 0.05, 0.1),
+    *(0.6, 0.0, 0.1, 0.3),
+    *(0.9, 0.5, 0.2, 0.6),
+    *(0.95, 0.7, 0.4, 0.9),
+)
 _PRIOR_BASE_RATE, _PRIOR_WEIGHT = 0.01, 2.0
 # A lexicon is learned without each fold, to be judged on it, and a last one on all folds.
 _FOLDS = 3
 
+_LABELS = {"toxic": "label", "clean": "NOT label"}
 _HITS = "array<struct<term: string, grade: int, edits: int, start: long, end: long, context: double>>"
 _EVIDENCE = "array<struct<kind: int, force: double>>"
 
@@ -57,7 +72,7 @@ class ToxicityModel:
 
     @classmethod
     def from_words(cls, abusive: Iterable[str], ordinary: Iterable[str] = ()) -> ToxicityModel:
-        """A model for a hand-made list of abusive words, and of ordinary words that resemble them."""
+        """A model for a hand-made list of abusive words and stems ("scum-"), and of ordinary words like them."""
         terms = frozenset(_term(word.lower(), _GRADES[-1]) for word in abusive)
         return cls(Lexicon(terms, frozenset(word.lower() for word in ordinary)))
 
@@ -108,30 +123,41 @@ def fit_toxicity(
 
 def _term(word: str, uses: float) -> Term:
     grade = bisect_right(_GRADES, uses) - 1
-    return Term(word, bisect_right(_EDITS_FROM_LENGTH, len(word)) if grade >= _TRUSTED_GRADE else 0, grade)
+    tolerates_edits = grade >= _TRUSTED_GRADE and not is_stem(word)
+    return Term(word, bisect_right(_EDITS_FROM_LENGTH, len(word)) if tolerates_edits else 0, grade)
 
 
 def _evidence(hits: list[Hit], text: str) -> list[tuple[int, float]]:
-    """The class of hit and the force of each distinct term; repeating a word adds nothing.
+    """The class of hit and the force of each distinct term, or form of a stem; repeating a word adds nothing.
 
-    The force is the term's highest context score. A long text also has misspelled and poorly attested terms by mere
-    chance, the more the longer it is, so their force falls with its length.
+    The force is the term's highest context score. A long text also has stems and misspelled or poorly attested terms
+    by mere chance, the more the longer it is, so their force falls with its length.
     """
+    words = [text[hit.start : hit.end].lower() if is_stem(hit.term) else hit.term for hit in hits]
+    forms = Counter({word: hit.term for word, hit in zip(words, hits)}.values())
     strongest: dict[tuple[str, int], float] = {}
-    for hit in hits:
-        is_doubtful = hit.edits or hit.grade < _TRUSTED_GRADE
+    for word, hit in zip(words, hits):
+        if is_stem(hit.term):
+            way = _IN_COMPANY if forms[hit.term] > 1 else _ALONE
+        else:
+            way = _MISSPELLED if hit.edits else _EXACT
+        is_doubtful = way != _EXACT or hit.grade < _TRUSTED_GRADE
         force = hit.context * min(1.0, _LONG_TEXT / len(text) if is_doubtful else 1.0)
-        key = hit.term, 2 * hit.grade + (hit.edits > 0)
+        key = word, len(_WAYS) * hit.grade + way
         strongest[key] = max(force, strongest.get(key, 0.0))
     return [(kind, force) for (_, kind), force in strongest.items()]
 
 
+def _distinct_words() -> Column:
+    return F.explode(F.array_distinct(F.split("words", " "))).alias("word")
+
+
 def _document_counts(sample: DataFrame) -> DataFrame:
     """Per `word`: its `toxic` and its `clean` documents, as arrays over the fold left out; the last leaves out none."""
-    occurrences = sample.select("label", "fold", F.explode(F.array_distinct(F.split("words", " "))).alias("word"))
+    occurrences = sample.select("label", "fold", _distinct_words())
     counts = {
-        name: F.array(*(F.count_if(label & (F.col("fold") != left_out)) for left_out in range(_FOLDS + 1)))
-        for name, label in (("toxic", F.col("label")), ("clean", ~F.col("label")))
+        name: F.array(*(F.expr(f"count_if({label} AND fold != {left_out})") for left_out in range(_FOLDS + 1)))
+        for name, label in _LABELS.items()
     }
     return occurrences.where("word != ''").groupBy("word").agg(*(count.alias(name) for name, count in counts.items()))
 
@@ -140,12 +166,14 @@ def _learn_lexicons(sample: DataFrame, vocabulary: DataFrame, max_terms: int) ->
     """The lexicon without each fold, and then that of the whole sample."""
     counts = vocabulary.select("word", F.posexplode(F.arrays_zip("toxic", "clean")).alias("left_out", "counts"))
     counts = counts.select("word", "left_out", "counts.*")
+    words = counts.withColumnRenamed("word", "term")
     precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean"))
-    suspects = _independent_uses(sample, counts.where(precise & (F.col("toxic") >= _GRADES[0])))
-    attested = suspects.where(F.col("uses") >= _GRADES[0]).orderBy(F.desc("uses"), "word", "left_out")
+    suspects = words.unionByName(_stem_counts(sample, counts)).where(precise & (F.col("toxic") >= _GRADES[0]))
+    uses = _independent_uses(sample, materialize(suspects))
+    attested = uses.where(F.col("uses") >= _GRADES[0]).orderBy(F.desc("uses"), "term", "left_out")
     best = attested.limit(max_terms * (_FOLDS + 1)).collect()
     lexicons = [
-        Lexicon(frozenset([_term(row.word, row.uses) for row in best if row.left_out == left_out][:max_terms]))
+        Lexicon(frozenset([_term(row.term, row.uses) for row in best if row.left_out == left_out][:max_terms]))
         for left_out in range(_FOLDS + 1)
     ]
     fuzzy = Lexicon(frozenset(term for lexicon in lexicons for term in lexicon.terms if term.allowed_edits))
@@ -157,19 +185,60 @@ def _learn_lexicons(sample: DataFrame, vocabulary: DataFrame, max_terms: int) ->
     ]
 
 
+def _stems_of(word: str) -> Column:
+    stems = (
+        F.when(F.length(word) >= letters, F.concat(F.substring(word, 1, letters), F.lit(STEM_MARK)))
+        for letters in range(MIN_STEM_LETTERS, _MAX_STEM_LETTERS + 1)
+    )
+    return F.array_compact(F.array(*stems))
+
+
+def _stem_counts(sample: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Per stem, as `term`, and fold `left_out`: the `toxic` and the `clean` documents with several forms of it.
+
+    One form turns up anywhere by chance, and so do several in a long text, which therefore counts for less. Only
+    stems whose forms are mostly in toxic documents are counted.
+    """
+    forms = word_counts.withColumn("term", F.explode(_stems_of("word")))
+    promising = F.expr(f"sum(toxic) > sum(clean) AND count_if(toxic > 0) >= {_MIN_STEM_FORMS} AS promising")
+    stems = as_lookup(materialize(forms.groupBy("term", "left_out").agg(promising).where("promising")))
+    wanted = materialize(forms.where("left_out = 0").join(stems, "term", "semi").select("word", "term"))
+    weight = F.expr(f"{_LONG_TEXT} / greatest(length(words), {_LONG_TEXT}) AS weight")
+    return (
+        sample.select("doc_id", "label", "fold", "words", weight)
+        .select("doc_id", "label", "fold", "weight", _distinct_words())
+        .join(as_lookup(wanted), "word")
+        .groupBy("term", "doc_id", "label", "fold", "weight")
+        .count()
+        .join(stems, "term")
+        .where("count > 1 AND fold != left_out")
+        .groupBy("term", "left_out")
+        .agg(*(F.expr(f"round(sum(if({label}, weight, 0)), 6) AS {name}") for name, label in _LABELS.items()))
+    )
+
+
 def _independent_uses(sample: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per suspect word: in how many unrelated places toxic documents use it, at most once per document.
+    """Per suspect term: in how many unrelated places toxic documents use it, at most once per document.
 
     Every rare word of a much-copied toxic text is in many toxic documents, but always between the same neighbours. So
-    uses with the same two neighbours count once, and those that share one neighbour share one count.
+    uses with the same two neighbours count once, and those that share one neighbour share one count. A stem also counts
+    at most once per form, or it would borrow the standing of a single frequent word.
     """
-    words = sample.where("label").select("fold", F.split(F.concat(F.lit(" "), "words", F.lit(" ")), " ").alias("all"))
+    words = sample.where("label").selectExpr("doc_id", "fold", "split(concat(' ', words, ' '), ' ') AS `all`")
     neighbours = F.expr("transform(slice(all, 2, size(all) - 2), (word, i) -> (word, all[i], all[i + 2]))")
-    uses = words.select("fold", F.inline(neighbours)).toDF("fold", "word", "left", "right")
-    places = uses.join(as_lookup(suspects), "word").where("fold != left_out").drop("fold", "clean").distinct()
-    sharing = [F.count("*").over(Window.partitionBy("word", "left_out", side)) for side in ("left", "right")]
+    uses = words.select("doc_id", "fold", F.inline(neighbours)).toDF("doc_id", "fold", "word", "left", "right")
+    places = (
+        uses.withColumn("term", F.explode(F.array_append(_stems_of("word"), F.col("word"))))
+        .join(as_lookup(suspects), "term")
+        .where("fold != left_out")
+        .groupBy("term", "left_out", "toxic", "left", "right")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("word").alias("word"))
+    )
+    sharing = [F.count("*").over(Window.partitionBy("term", "left_out", side)) for side in ("left", "right")]
     weighted = places.withColumn("weight", 1 / F.greatest(*sharing))
-    return weighted.groupBy("word", "left_out").agg(F.least(F.max("toxic"), F.round(F.sum("weight"), 6)).alias("uses"))
+    forms = F.when(F.col("term").endswith(STEM_MARK), F.count_distinct("word"))
+    count = F.least(F.round(F.sum("weight"), 6), F.max("toxic"), F.count_distinct("doc_id"), forms)
+    return weighted.groupBy("term", "left_out").agg(count.alias("uses"))
 
 
 def _fit_reliability(labels: list[bool], evidence: list[list[dict]]) -> tuple[tuple[float, ...], float]:
