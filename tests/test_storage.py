@@ -126,3 +126,12 @@ def test_a_compacting_log_keeps_its_meaning_in_few_rows(spark, out):
         log.append(batch_id, spark.range(10**batch_id, 10**batch_id + 1))
         found = rows_of(log.read_through(batch_id))
     assert found == [(1111,), (10000,)]
+
+
+def test_a_compacting_log_reuses_its_folders_and_loses_nothing_if_it_is_never_read(spark, out, monkeypatch):
+    monkeypatch.setattr(CompactingLog, "batches_per_merge", 3)
+    log = CompactingLog(spark, out, "id bigint", lambda rows: rows)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):
+        log.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert sorted(row.id for row in log.read_through(7).collect()) == list(range(8))
+    assert len(list(Path(out).rglob("batch=*"))) == 3

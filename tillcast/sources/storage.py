@@ -314,6 +314,8 @@ class BatchLog:
 class CompactingLog:
     """A `BatchLog` that a job reads back at every batch, and so merges from time to time.
 
+    The batches take turns in a ring of folders: one that has been merged makes way for a new one.
+
     Args:
         spark: The session.
         path: The log's folder.
@@ -324,17 +326,22 @@ class CompactingLog:
     batches_per_merge = 60
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        self._batches = BatchLog(spark, f"{path}/batches", schema)
+        self._batches = BatchLog(spark, f"{path}/ring", schema)
         self._merged = StateTable(spark, f"{path}/merged", schema)
         self._merge = merge
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch in place of any earlier attempt, and return them as stored."""
-        return self._batches.append(batch_id, rows)
+        if len(self._unmerged(batch_id)) > self.batches_per_merge:
+            self.read_through(batch_id - 1)
+        return self._batches.append(batch_id % self.batches_per_merge, rows)
 
     def read_through(self, batch_id: int) -> DataFrame:
         """The rows of all batches up to and including one, from a bounded number of folders."""
-        merged_through = self._merged.last_step()
-        recent = range(0 if merged_through is None else merged_through + 1, batch_id + 1)
+        recent = [number % self.batches_per_merge for number in self._unmerged(batch_id)]
         rows = self._merged.read().unionByName(self._batches.read_batches(recent))
         return rows if len(recent) < self.batches_per_merge else self._merged.save(batch_id, self._merge(rows))
+
+    def _unmerged(self, last_batch: int) -> range:
+        merged_through = self._merged.last_step()
+        return range(0 if merged_through is None else merged_through + 1, last_batch + 1)
