@@ -99,6 +99,14 @@ def test_a_term_amid_many_ordinary_words_is_found_masked_but_not_in_unknown_word
     assert [hit.start for hit in model.assess("lower l0ser loser idiut")[1]] == [6, 12, 18]
 
 
+@pytest.mark.parametrize("remembered", [0, 2, 100])
+def test_earlier_texts_do_not_change_the_hits_of_a_later_one(monkeypatch, remembered):
+    monkeypatch.setattr("tillcast.llm.abusive_terms._REMEMBERED_WORDS", remembered)
+    lexicon = ToxicityModel.from_words(["idiot"]).lexicon
+    given = "what an idiot", "what an id1ot", "what a day", "what an idiot"
+    assert [[hit.edits for hit in lexicon.hits(text)] for text in given] == [[0], [1], [], [0]]
+
+
 def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     endings = [first + second for first in "bdfgklmn" for second in "aeiou"]
     toxic = [f"{prose(n, 20)} snivex{end} {prose(-n, 9)} snivex{end}s" for n, end in enumerate(endings, 1)]

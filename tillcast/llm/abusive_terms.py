@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 from tillcast.llm.levenshtein import FuzzyLexicon
@@ -20,6 +21,9 @@ MIN_STEM_LETTERS = 3
 
 # A term that this many ordinary words resemble is only matched as it is, or masked with digits or symbols.
 _CROWD = 3
+# A lexicon remembers at most this many harmless words of at most that many letters, which take about 10 MB.
+_REMEMBERED_WORDS, _REMEMBERED_LETTERS = 100_000, 24
+
 # Words that show a term to be talked about, and words that show it to be aimed at the reader.
 _REPORTING = frozenset("said says wrote writes called calling quoted quote word words term slur insult".split())
 _ADDRESSING = frozenset("you your youre yourself u ur".split())
@@ -51,7 +55,10 @@ class Lexicon:
 
     def hits(self, text: str) -> list[Hit]:
         """Every word of a text that is a term, a misspelling of one or a form of a stem."""
-        found = {word: match for word in set(WORD.findall(text)) if (match := self._match(word.lower()))}
+        unknown = set(WORD.findall(text)) - self._harmless
+        found = {word: match for word in unknown if (match := self._match(word.lower()))}
+        harmless = (word for word in unknown if len(word) <= _REMEMBERED_LETTERS and word not in found)
+        self._harmless.update(islice(harmless, max(_REMEMBERED_WORDS - len(self._harmless), 0)))
         words = list(WORD.finditer(text)) if found else []
         return [
             Hit(*match, *word.span(), _context_score(text, words, place))
@@ -70,6 +77,11 @@ class Lexicon:
                 return stem.word, stem.grade, 0
         return nearest and (nearest.term, grade, nearest.edits)
 
+    @cached_property
+    def _harmless(self) -> set[str]:
+        """The first words that proved to be no hit. The frequent ones are among them, and skip the automaton."""
+        return set()
+
     @cached_property
     def _crowded(self) -> set[str]:
         """The terms among so many ordinary words that an unknown near miss is likelier another word than a typo."""
