@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tillcast.llm.levenshtein import FuzzyLexicon
-from tillcast.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from tillcast.llm.toxicity import THRESHOLD, ToxicityModel, _fit_reliability, drop_toxic, fit_toxicity, score_toxicity
 
 LISTED = ToxicityModel.from_words(["idiot", "loser", "worthless"], ordinary=["closer", "idiom"])
 TERMS = st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2))
@@ -118,6 +118,12 @@ def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     assert model.score(f"{prose(999, 30)} quorzba quorzwurst") < THRESHOLD
 
 
+def test_weak_hits_in_many_toxic_texts_leave_reliabilities_below_one():
+    evidence = [[{"kind": 4, "force": force}] for force in [1.0] + [0.1] * 50] + [[]] * 500
+    reliability, base_rate = _fit_reliability([bool(hits) for hits in evidence], evidence)
+    assert all(0 <= value < 1 for value in (*reliability, base_rate))
+
+
 def test_without_labels_nothing_is_toxic(spark, odd):
     model = fit_toxicity(odd, spark.createDataFrame([], LABELS))
     assert model.score("idiot") < THRESHOLD

@@ -248,9 +248,11 @@ def _fit_reliability(labels: list[bool], evidence: list[list[dict]]) -> tuple[tu
     causes += [(case, len(prior) - 1, 1.0) for case in range(len(labels))]
     cases, kinds, forces = np.array(causes).reshape(-1, 3).T
     cases, kinds, reliability = cases.astype(int), kinds.astype(int), prior
-    toxic, trials = np.array(labels, float)[cases], np.bincount(kinds, forces, len(prior))
+    toxic = np.array(labels, float)[cases]
     for _ in range(200):
         chances = reliability[kinds] * forces
         blame = toxic * chances / -np.expm1(np.bincount(cases, np.log1p(-chances)))[cases]
+        # A hit that is to blame is a whole trial however weak its force, which keeps every reliability below 1.
+        trials = np.bincount(kinds, blame + (1 - blame) * (forces - chances) / (1 - chances), len(prior))
         reliability = (np.bincount(kinds, blame, len(prior)) + _PRIOR_WEIGHT * prior) / (trials + _PRIOR_WEIGHT)
     return tuple(reliability[:-1].tolist()), float(reliability[-1])
