@@ -43,7 +43,7 @@ def test_entities_are_those_of_the_plain_expressions(spark):
     parts = [*"a_.-+@ (😀é\n", "1", "255", "256", "007", ".1.2", "b.c", "x@y.z", "+1 (555) 010", CARD, "1.2.3.4"]
     rows = [*ODD_ROWS, *((n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(800))]
     rows += [(1001, "1 " * 20_000), (1002, "a@b" + ".c" * 20_000), (1003, "é😀 u@v.w " * 1500), (None, "u@v.w")]
-    found = sanitise(documents(spark, rows), min_support=10**6).collect()
+    found = sanitise(documents(spark, rows), max_disclosure=math.inf).collect()
     assert Counter((row.doc_id, tuple(span[:3] for span in row.spans)) for row in found) == Counter(
         (doc_id, plain_spans(text)) for doc_id, text in rows
     )
@@ -70,7 +70,8 @@ def test_the_terms_that_disclose_an_entity_are_those_that_counting_finds(spark,
     assert revealing == {"quorra", "zelmar", "q", "z"}
     assert texts[0] == f"Ask [REMOVED] at the [REMOVED] clinic {prose(0, 4)} [EMAIL]"
     assert [texts[number] for number in range(4, 65)] == corpus[4:65]
-    assert texts[65] == "\ufeffé +4111 11110 10.0.0.14111 1111-1111 1111 \ufeff[CARD]"
+    # The other numbers are no entities, but they stand beside the card and nowhere else.
+    assert texts[65] == re.sub("[0-9]+", "[REMOVED]", "\ufeffé +4111 11110 10.0.0.14111 1111-1111 1111 \ufeff[CARD]")
 
 
 def test_a_term_is_generalised_unless_the_broader_term_discloses_as_much(spark, corpus, capsys):
@@ -81,6 +82,25 @@ def test_a_term_is_generalised_unless_the_broader_term_discloses_as_much(spark,
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_a_rare_name_beside_an_address_goes_however_few_documents_have_them(spark):
+    filler = "and so on " * 3
+    cases = {
+        f"Xylograph {filler}ask Vexley at v1@example.org": f"Xylograph {filler}ask [REMOVED] at [EMAIL]",
+        "ask Ombrith at 10.1.2.3": "ask [REMOVED] at [IP]",
+        "10.1.2.3 and so OMBRITH": "[IP] and so [REMOVED]",
+        f"Yarrowby {filler}yarrowby@example.org": f"[REMOVED] {filler}[EMAIL]",
+        "ask Pellwick at desk@example.org": "ask [REMOVED] at [EMAIL]",
+        "ask at desk@example.org": "ask at [EMAIL]",
+        "desk@example.org and so on": "[EMAIL] and so on",
+        f"10.9.9.9 {filler}Ninth Eighth {'so ' * 7}+1 555 010 0199 {'on ' * 7}Achte Neunte": (
+            f"[IP] {filler}Ninth [REMOVED] {'so ' * 7}[PHONE] {'on ' * 7}[REMOVED] Neunte"
+        ),
+    }
+    rows = list(enumerate([*cases, *["ask at example.org and so on"] * 40]))
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+    assert [found[number] for number, _ in rows] == [cases.get(text, text) for _, text in rows]
+
+
 def test_a_long_repeated_text_loses_all_its_telling_words(spark):
     text = "u@v.w " + " ".join(f"the name{number}" for number in range(10_000))
     rows = [*[(1, text)] * 3, *((number, "the end") for number in range(2, 20))]

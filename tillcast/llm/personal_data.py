@@ -8,6 +8,9 @@ How much a term t discloses about a protected entity e is measured as in Sánche
 with probabilities taken over all documents. It is 0 for a term that says nothing about the entity and 1 for a term
 that implies it. Wherever the entity is masked, the terms that disclose too much of it are generalised or removed.
 
+Every entity is scored, also one that a single document has. But any rare word of a document meets its entities by
+chance. So a shared document is evidence if the term stands near the entity in it, or if the two keep meeting.
+
 Null and empty texts have no spans, and long ones are searched whole. Every row has its own result and counts as a
 document, also with a null or repeated id or text. Other columns are ignored. No documents give no rows.
 """
@@ -21,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import texts
-from tillcast.llm.spans import matches, replace_spans, uncovered
+from tillcast.llm.spans import let, matches, replace_spans, uncovered
 from tillcast.llm.workspace import Workspace, stored, workspace
 from tillcast.session import as_lookup, spread
 
 # The kind of the spans that cover a disclosing term.
 TERM = "term"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# From this many shared documents on, a term and an entity belong together however far apart they stand.
+_RECURRING = 3
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,7 @@ def sanitise(
     documents: DataFrame,
     kinds: Sequence[Kind] = KINDS,
     max_disclosure: float = 0.9,
-    min_support: int = 3,
+    near_words: int = 8,
     taxonomy: DataFrame | None = None,
 ) -> DataFrame:
     """Per document: `doc_id`, `spans` and the sanitised `text`, which is empty for a null text.
@@ -89,7 +94,7 @@ def sanitise(
     Args:
         kinds: What is protected.
         max_disclosure: A term that discloses more than this share of an entity's information goes.
-        min_support: A term and an entity must share this many documents, as any rare word meets some entity by chance.
+        near_words: An entity's own words and this many on either side are near it, and count from the first document.
         taxonomy: Pairs of a lower-case `term` and a `broader` one. A term is replaced by the first of its broader terms
             that discloses none of the document's entities, and removed if there is none.
     """
@@ -98,7 +103,7 @@ def sanitise(
     holders = stored(rows.where(F.size("spans") > 0).withColumn("text_id", F.unhex(F.md5("text"))), "personal-data")
     with workspace(documents.sparkSession, "personal-data") as work:
         distinct = work.store(_distinct_texts(holders, kinds), "texts")
-        risky = _risky_terms(rows, distinct, max_disclosure, min_support, taxonomy, work)
+        risky = _risky_terms(rows, distinct, _near_terms(distinct, kinds, near_words), max_disclosure, taxonomy, work)
         replacements = stored(_as_maps(risky), "replacements")
 
     found = holders.join(spread(replacements), "text_id", "left").withColumn("entities", F.col("spans"))
@@ -129,61 +134,104 @@ def _terms_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
+def _name(kind: Kind, value: Column) -> Column:
+    return F.concat(F.lit(f"{kind.name}:"), F.lower(value))
+
+
 def _distinct_texts(holders: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Per `text_id`: the `text`, its `copies` and its distinct `entities`."""
 
     def entities_of(kind: Kind) -> Column:
         values = F.filter(F.regexp_extract_all("text", F.lit(kind.pattern), 0), lambda value: kind.is_valid(value))
-        return F.transform(values, lambda value: F.concat(F.lit(f"{kind.name}:"), F.lower(value)))
+        return F.transform(values, lambda value: _name(kind, value))
 
     rows = holders.groupBy("text_id").agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
     return rows.withColumn("entities", F.array_distinct(F.concat(*map(entities_of, kinds))))
 
 
+def _near_terms(distinct: DataFrame, kinds: Sequence[Kind], near_words: int) -> DataFrame:
+    """Per entity, by its `name`, and `term`: in how many documents the two are near each other, as `together`."""
+
+    def mark(at: Column, size: Column, name: Column) -> Column:
+        return F.struct(at.alias("at"), size.alias("size"), name.alias("name"))
+
+    def mentions_of(kind: Kind) -> Column:
+        def mention(span: Column) -> Column:
+            return mark(span["start"], F.regexp_count(span["value"], F.lit(_WORD)), _name(kind, span["value"]))
+
+        valid = F.filter(matches(F.col("text"), kind.pattern), lambda span: kind.is_valid(span["value"]))
+        return F.transform(valid, mention)
+
+    def surroundings(words: Column) -> Column:
+        def around(mention: Column, earlier_mentions: Column) -> Column:
+            before = mention["at"] - earlier_mentions
+            first, end = F.greatest(before - near_words, F.lit(0)), before + mention["size"] + near_words
+            return F.struct(mention["name"], F.slice(words, first + 1, end - first)["value"])
+
+        # Sorted in among the ends of the words, a mention tells by its place how many words come before it.
+        ends = F.transform(words, lambda word: mark(word["end"], F.lit(0), F.lit(None).cast("string")))
+        marks = F.sort_array(F.concat(ends, *map(mentions_of, kinds)))
+        placed = F.transform(marks, lambda found, place: mark(place, found["size"], found["name"]))
+        return F.transform(F.filter(placed, lambda found: found["name"].isNotNull()), around)
+
+    mentions = distinct.select("text_id", "copies", F.inline(let(matches(F.col("text"), _WORD), surroundings)))
+    words = mentions.toDF("text_id", "copies", "name", "words").withColumn("word", F.explode("words"))
+    near = words.select("text_id", "copies", "name", F.lower("word").alias("term")).distinct()
+    return near.groupBy("name", "term").agg(F.sum("copies").alias("together"))
+
+
 def _risky_terms(
     corpus: DataFrame,
     distinct: DataFrame,
+    near: DataFrame,
     max_disclosure: float,
-    min_support: int,
     taxonomy: DataFrame | None,
     work: Workspace,
 ) -> DataFrame:
     """Per `text_id`: each `term` that discloses too much of one of its entities, with its `replacement`."""
-    profiles = work.store(_profiles(distinct, min_support, work), "profiles")
+    named = distinct.select("text_id", "copies", F.explode("entities").alias("name"))
+    entities = work.store(_entities(named), "entities")
+    profiles = work.store(_profiles(named, entities), "profiles")
     members = work.store(profiles.select("profile", F.inline("entities")).distinct(), "members")
     profiled = distinct.join(as_lookup(profiles.drop("entities")), "text_id")
     terms = profiled.select("text_id", "profile", "copies", F.explode(_terms_of(F.col("text"))).alias("term"))
     shared = work.store(terms.groupBy("profile", "term").agg(F.sum("copies").alias("copies")), "terms")
-    scored = _disclosures(corpus, shared.join(as_lookup(members), "profile"), min_support)
+    scored = _disclosures(corpus, shared.join(as_lookup(members), "profile"), near.join(spread(entities), "name"))
     revealing = work.store(scored.where(F.col("disclosure") > max_disclosure).select("entity", "term"), "revealing")
     chosen = work.store(_replacements(shared, members, revealing, taxonomy), "chosen")
     return terms.join(spread(chosen), ["profile", "term"])
 
 
-def _profiles(distinct: DataFrame, min_support: int, work: Workspace) -> DataFrame:
-    """Per `text_id`: those of its `entities` that have enough documents, and a hash of them as its `profile`.
+def _entities(named: DataFrame) -> DataFrame:
+    """Per `name`: its `entity_documents`, and as `entity` a number that the names of exactly the same texts share."""
+    return named.groupBy("name").agg(
+        F.bit_xor(F.xxhash64("text_id")).alias("entity"), F.sum("copies").alias("entity_documents")
+    )
+
+
+def _profiles(named: DataFrame, entities: DataFrame) -> DataFrame:
+    """Per `text_id`: its `entities`, and a hash of them as its `profile`.
 
     Texts with one profile pool their terms before these meet the entities. And entities that occur in exactly the same
     texts have the same statistics, so they are numbered as one. A directory of a thousand addresses in a thousand
     versions therefore meets each of its terms once.
     """
-    named = distinct.select("text_id", "copies", F.explode("entities").alias("name"))
-    entities = named.groupBy("name").agg(
-        F.bit_xor(F.xxhash64("text_id")).alias("entity"), F.sum("copies").alias("entity_documents")
-    )
-    recurring = work.store(entities.where(F.col("entity_documents") >= min_support), "entities")
     listed = F.sort_array(F.collect_set(F.struct("entity", "entity_documents"))).alias("entities")
-    per_text = named.join(spread(recurring), "name").groupBy("text_id").agg(listed)
+    per_text = named.join(spread(entities), "name").groupBy("text_id").agg(listed)
     return per_text.withColumn("profile", F.xxhash64("entities"))
 
 
-def _disclosures(corpus: DataFrame, meetings: DataFrame, min_support: int) -> DataFrame:
-    """`entity`, `term` and `disclosure`, with the term's frequency counted over the whole corpus."""
+def _disclosures(corpus: DataFrame, meetings: DataFrame, near: DataFrame) -> DataFrame:
+    """`entity`, `term` and `disclosure`, with the term's frequency counted over the whole corpus.
+
+    A pair may have several rows: for the documents in which the two are near, and for all shared ones if it recurs.
+    """
     total = float(corpus.count())
     frequencies = corpus.select(F.explode(_terms_of(F.col("text"))).alias("term")).groupBy("term").count()
     together = meetings.groupBy("entity", "entity_documents", "term").agg(F.sum("copies").alias("together"))
     prior, given_term = F.col("entity_documents") / total, F.col("together") / F.col("count")
-    pairs = together.where(F.col("together") >= min_support).join(spread(frequencies), "term")
+    recurring = together.where(F.col("together") >= _RECURRING)
+    pairs = recurring.unionByName(near.select(*recurring.columns)).join(spread(frequencies), "term")
     return pairs.select("entity", "term", F.try_divide(F.log(given_term / prior), -F.log(prior)).alias("disclosure"))
 
 
