@@ -94,6 +94,24 @@ def test_a_listed_stem_finds_its_forms_but_not_ordinary_or_quoted_words():
     assert model.score('The sign read "scummy" in red.') < THRESHOLD
 
 
+@pytest.mark.parametrize("abuse", ["you id1ot", "you scummy scumbags", f"you scummy {prose(3, 500)} scumbags"], ids=len)
+def test_an_abusive_passage_scores_the_same_anywhere_in_a_long_text(abuse):
+    model, filler = ToxicityModel.from_words(["scum-", "idiot"]), prose(1, 6_000)
+    for place in (0, 1_995, 3_990, 15_000, len(filler)):
+        assert model.score(f"{filler[:place]} {abuse} {filler[place:]}") == model.score(abuse) >= THRESHOLD
+
+
+def test_weak_hits_add_up_within_a_passage_but_not_across_a_long_text():
+    reported = [f"The word {term} is rude." for term in ("idiot", "loser", "worthless")]
+    score, hits = LISTED.assess(f" {prose(1, 1_000)} ".join(reported))
+    assert len(hits) == 3
+    assert score == LISTED.score(reported[0]) < THRESHOLD <= LISTED.score(" ".join(reported))
+
+
+def test_a_well_attested_term_is_not_weakened_by_its_stem():
+    assert ToxicityModel.from_words(["idiot", "idio-"]).assess("you idiot") == LISTED.assess("you idiot")
+
+
 def test_a_term_amid_many_ordinary_words_is_found_masked_but_not_in_unknown_words():
     model = ToxicityModel.from_words(["loser", "idiot"], ordinary=["closer", "laser", "lover"])
     assert [hit.start for hit in model.assess("lower l0ser loser idiut")[1]] == [6, 12, 18]

@@ -18,6 +18,8 @@ CONTEXT_WORDS = 8
 # A term that ends in this mark is a stem: "scum-" stands for "scum", "scummy" and "scumbags".
 STEM_MARK = "-"
 MIN_STEM_LETTERS = 3
+# Terms from this grade on are well attested.
+TRUSTED_GRADE = 3
 
 # A term that this many ordinary words resemble is only matched as it is, or masked with digits or symbols.
 _CROWD = 3
@@ -67,11 +69,16 @@ class Lexicon:
         ]
 
     def _match(self, word: str) -> tuple[str, int, int] | None:
-        """The term, grade and edits of a word in lower case. Its stem wins unless a whole term is better attested."""
+        """The term, grade and edits of a word in lower case.
+
+        Its stem wins unless a whole term is better attested, or is well attested and spelled exactly.
+        """
         nearest, is_ordinary = self._automaton.nearest(word), word in self.ordinary
         if nearest and nearest.edits and (is_ordinary or (word.isalpha() and nearest.term in self._crowded)):
             nearest = None
         grade = self._grades[nearest.term] if nearest else 0
+        if grade >= TRUSTED_GRADE and not nearest.edits:
+            return nearest.term, grade, 0
         for stem in self._stems.get(word[:MIN_STEM_LETTERS], ()):
             if stem.grade >= grade and word.startswith(stem.word[:-1]) and not is_ordinary:
                 return stem.word, stem.grade, 0

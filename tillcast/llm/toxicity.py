@@ -2,7 +2,8 @@
 
 Every distinct term in a text is a separate chance that the text is toxic. That chance is the reliability of its class
 of hit (how well the term is attested, and whether it is spelled exactly) times the score of its context, which is low
-for quotations. The document's score is the probability that at least one of these chances, or the base rate, holds.
+for quotations. A passage's score is the probability that at least one of these chances, or the base rate, holds.
+A document scores as its worst passage of a fixed length, so harmless text around abuse never dilutes it.
 
 Where a language inflects or compounds, each form of an insult is too rare to be learned by itself. So the lexicon
 also has stems, which pool the evidence of their forms and catch forms that no labelled document has.
@@ -15,14 +16,14 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.abusive_terms import MIN_STEM_LETTERS, STEM_MARK, WORD, Hit, Lexicon, Term, is_stem
+from tillcast.llm.abusive_terms import MIN_STEM_LETTERS, STEM_MARK, TRUSTED_GRADE, WORD, Hit, Lexicon, Term, is_stem
 from tillcast.llm.corpus import labelled_sample, map_values, texts, whole_text
 from tillcast.llm.workspace import workspace
 from tillcast.session import as_lookup, materialize
@@ -35,9 +36,9 @@ MAX_TERMS = 5_000
 
 # The independent uses in toxic documents from which a term has grade 0, 1 and so on.
 _GRADES = (2, 3, 4, 6, 10)
-# Terms from this grade on tolerate one edit if they have four letters, and two if they have nine.
-_TRUSTED_GRADE, _EDITS_FROM_LENGTH = 3, (4, 9)
-# The characters from which a text counts as long.
+# Well-attested terms tolerate one edit if they have four letters, and two if they have nine.
+_EDITS_FROM_LENGTH = 4, 9
+# The characters from which a text counts as long, and is scored in sliding windows of that length.
 _LONG_TEXT = 4_000
 # The share of toxic documents among those that have a term.
 _MIN_PRECISION = 0.9
@@ -77,16 +78,27 @@ class ToxicityModel:
         return cls(Lexicon(terms, frozenset(word.lower() for word in ordinary)))
 
     def assess(self, text: str) -> tuple[float, list[Hit]]:
-        """The probability that a text is toxic, and the hits behind it."""
-        hits, harmless = self.lexicon.hits(text), 1 - self.base_rate
-        for kind, force in _evidence(hits, text):
-            harmless *= 1 - self.reliability[kind] * force
-        return 1 - harmless, hits
+        """The probability that a text is toxic, and the hits of all its passages."""
+        hits = self.lexicon.hits(text)
+        return self._chance(self._strongest(hits, text)), hits
 
     def score(self, text: str) -> float:
         """The probability that a text is toxic."""
         return self.assess(text)[0]
 
+    def evidence(self, text: str) -> list[tuple[int, float]]:
+        """The class of hit and the force of each distinct term in the worst passage of a text."""
+        return self._strongest(self.lexicon.hits(text), text)
+
+    def _strongest(self, hits: list[Hit], text: str) -> list[tuple[int, float]]:
+        return max((_evidence(window, text) for window in _windows(hits, text)), key=self._chance, default=[])
+
+    def _chance(self, evidence: list[tuple[int, float]]) -> float:
+        harmless = 1 - self.base_rate
+        for kind, force in evidence:
+            harmless *= 1 - self.reliability[kind] * force
+        return 1 - harmless
+
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: `doc_id`, `score` from 0 to 1 and the `hits` behind it. Empty and null texts get the base rate."""
@@ -116,22 +128,40 @@ def fit_toxicity(
         sample = work.store(sample.withColumn("words", words("text")), "sample")
         vocabulary = work.store(_document_counts(sample), "vocabulary")
         *trials, lexicon = _learn_lexicons(sample, vocabulary, max_terms)
-        evidence = map_values(spark, lambda fold, text: _evidence(trials[fold].hits(text), text), _EVIDENCE)
+        evidence = map_values(spark, lambda fold, text: ToxicityModel(trials[fold]).evidence(text), _EVIDENCE)
         cases = sample.select("label", evidence("fold", "text").alias("evidence")).toArrow()
     return ToxicityModel(lexicon, *_fit_reliability(cases["label"].to_pylist(), cases["evidence"].to_pylist()))
 
 
 def _term(word: str, uses: float) -> Term:
     grade = bisect_right(_GRADES, uses) - 1
-    tolerates_edits = grade >= _TRUSTED_GRADE and not is_stem(word)
+    tolerates_edits = grade >= TRUSTED_GRADE and not is_stem(word)
     return Term(word, bisect_right(_EDITS_FROM_LENGTH, len(word)) if tolerates_edits else 0, grade)
 
 
+def _windows(hits: list[Hit], text: str) -> Iterator[list[Hit]]:
+    """The hits that start within `_LONG_TEXT` characters, wherever such a window lies, without their repeats.
+
+    A window is left out only if another one has all that it has, so a short text is a single window.
+    """
+    uses = [(text[hit.start : hit.end].lower(), hit.context) for hit in hits]
+    latest: dict[tuple[str, float], Hit] = {}
+    end = 0
+    for use, first in zip(uses, hits):
+        known = len(latest)
+        while end < len(hits) and hits[end].start < first.start + _LONG_TEXT:
+            latest[uses[end]] = hits[end]
+            end += 1
+        if len(latest) > known:
+            yield list(latest.values())
+        if latest[use] is first:
+            del latest[use]
+
+
 def _evidence(hits: list[Hit], text: str) -> list[tuple[int, float]]:
     """The class of hit and the force of each distinct term, or form of a stem; repeating a word adds nothing.
 
-    The force is the term's highest context score. A long text also has stems and misspelled or poorly attested terms
-    by mere chance, the more the longer it is, so their force falls with its length.
+    The force is the term's highest context score.
     """
     words = [text[hit.start : hit.end].lower() if is_stem(hit.term) else hit.term for hit in hits]
     forms = Counter({word: hit.term for word, hit in zip(words, hits)}.values())
@@ -141,10 +171,8 @@ def _evidence(hits: list[Hit], text: str) -> list[tuple[int, float]]:
             way = _IN_COMPANY if forms[hit.term] > 1 else _ALONE
         else:
             way = _MISSPELLED if hit.edits else _EXACT
-        is_doubtful = way != _EXACT or hit.grade < _TRUSTED_GRADE
-        force = hit.context * min(1.0, _LONG_TEXT / len(text) if is_doubtful else 1.0)
         key = word, len(_WAYS) * hit.grade + way
-        strongest[key] = max(force, strongest.get(key, 0.0))
+        strongest[key] = max(hit.context, strongest.get(key, 0.0))
     return [(kind, force) for (_, kind), force in strongest.items()]
 
 
@@ -255,4 +283,8 @@ def _fit_reliability(labels: list[bool], evidence: list[list[dict]]) -> tuple[tu
         # A hit that is to blame is a whole trial however weak its force, which keeps every reliability below 1.
         trials = np.bincount(kinds, blame + (1 - blame) * (forces - chances) / (1 - chances), len(prior))
         reliability = (np.bincount(kinds, blame, len(prior)) + _PRIOR_WEIGHT * prior) / (trials + _PRIOR_WEIGHT)
+    # Poorly attested terms may be mere chance. A class of them that no text has tried fares like the grade below it.
+    for below, kind in enumerate(range(len(_WAYS), len(_WAYS) * TRUSTED_GRADE)):
+        if not trials[kind] and reliability[below] < prior[below]:
+            reliability[kind] *= reliability[below] / prior[below]
     return tuple(reliability[:-1].tolist()), float(reliability[-1])
