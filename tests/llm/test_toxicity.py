@@ -112,9 +112,22 @@ def test_a_well_attested_term_is_not_weakened_by_its_stem():
     assert ToxicityModel.from_words(["idiot", "idio-"]).assess("you idiot") == LISTED.assess("you idiot")
 
 
-def test_a_term_amid_many_ordinary_words_is_found_masked_but_not_in_unknown_words():
+def test_a_term_amid_many_ordinary_words_is_certain_when_masked_but_ambiguous_in_unknown_words():
     model = ToxicityModel.from_words(["loser", "idiot"], ordinary=["closer", "laser", "lover"])
-    assert [hit.start for hit in model.assess("lower l0ser loser idiut")[1]] == [6, 12, 18]
+    hits = model.assess("lower l0ser loser idiut losr lover")[1]
+    assert [hit.start for hit in hits if not hit.ambiguous] == [6, 12, 18]
+    assert [hit.start for hit in hits if hit.ambiguous] == [0, 24]
+    assert model.score("lover") < model.score("lower") < THRESHOLD
+
+
+@pytest.mark.parametrize("is_toxic", [True, False])
+def test_labels_decide_how_far_ambiguous_near_misses_are_believed(is_toxic):
+    listed = ToxicityModel.from_words(["loser"], ordinary=["closer", "laser", "lover"])
+    evidence = [{"kind": kind, "force": force} for kind, force in listed.evidence("you lozer")]
+    fitted = _fit_reliability([is_toxic] * 20 + [False] * 200, [evidence] * 20 + [[]] * 200)
+    model = ToxicityModel(listed.lexicon, *fitted)
+    assert (model.score("you losr") >= THRESHOLD) == is_toxic
+    assert model.score("you l0ser") >= THRESHOLD
 
 
 @pytest.mark.parametrize("remembered", [0, 2, 100])

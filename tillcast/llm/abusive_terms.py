@@ -21,7 +21,7 @@ MIN_STEM_LETTERS = 3
 # Terms from this grade on are well attested.
 TRUSTED_GRADE = 3
 
-# A term that this many ordinary words resemble is only matched as it is, or masked with digits or symbols.
+# If this many ordinary words resemble a term, a near miss of it is ambiguous unless masked with digits or symbols.
 _CROWD = 3
 # A lexicon remembers at most this many harmless words of at most that many letters, which take about 10 MB.
 _REMEMBERED_WORDS, _REMEMBERED_LETTERS = 100_000, 24
@@ -63,26 +63,27 @@ class Lexicon:
         self._harmless.update(islice(harmless, max(_REMEMBERED_WORDS - len(self._harmless), 0)))
         words = list(WORD.finditer(text)) if found else []
         return [
-            Hit(*match, *word.span(), _context_score(text, words, place))
+            Hit(*match[:3], *word.span(), _context_score(text, words, place), match[3])
             for place, word in enumerate(words)
             if (match := found.get(word[0]))
         ]
 
-    def _match(self, word: str) -> tuple[str, int, int] | None:
-        """The term, grade and edits of a word in lower case.
+    def _match(self, word: str) -> tuple[str, int, int, bool] | None:
+        """The term, grade and edits of a word in lower case, and whether it is an ambiguous near miss.
 
-        Its stem wins unless a whole term is better attested, or is well attested and spelled exactly.
+        Its stem wins unless a whole term is better attested and unambiguous, or is well attested and spelled exactly.
         """
         nearest, is_ordinary = self._automaton.nearest(word), word in self.ordinary
-        if nearest and nearest.edits and (is_ordinary or (word.isalpha() and nearest.term in self._crowded)):
+        if nearest and nearest.edits and is_ordinary:
             nearest = None
         grade = self._grades[nearest.term] if nearest else 0
         if grade >= TRUSTED_GRADE and not nearest.edits:
-            return nearest.term, grade, 0
+            return nearest.term, grade, 0, False
+        ambiguous = bool(nearest and nearest.edits and word.isalpha() and nearest.term in self._crowded)
         for stem in self._stems.get(word[:MIN_STEM_LETTERS], ()):
-            if stem.grade >= grade and word.startswith(stem.word[:-1]) and not is_ordinary:
-                return stem.word, stem.grade, 0
-        return nearest and (nearest.term, grade, nearest.edits)
+            if (ambiguous or stem.grade >= grade) and word.startswith(stem.word[:-1]) and not is_ordinary:
+                return stem.word, stem.grade, 0, False
+        return nearest and (nearest.term, grade, nearest.edits, ambiguous)
 
     @cached_property
     def _harmless(self) -> set[str]:
@@ -117,7 +118,10 @@ class Lexicon:
 
 
 class Hit(NamedTuple):
-    """A term in a text, from code point `start` up to `end`. Its `context` score is 1 for plain abuse."""
+    """A term in a text, from code point `start` up to `end`. Its `context` score is 1 for plain abuse.
+
+    An `ambiguous` hit is a near miss of a term that many ordinary words resemble, so it may be just one more of them.
+    """
 
     term: str
     grade: int
@@ -125,6 +129,7 @@ class Hit(NamedTuple):
     start: int
     end: int
     context: float
+    ambiguous: bool
 
 
 def is_stem(term: str) -> bool:

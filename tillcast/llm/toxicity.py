@@ -45,21 +45,21 @@ _MIN_PRECISION = 0.9
 # A learned stem has at most this many letters, and toxic documents use it in at least that many forms.
 _MAX_STEM_LETTERS, _MIN_STEM_FORMS = 8, 3
 # The ways in which a term is found. A form of a stem is `_ALONE` if the text has no other form of that stem.
-_WAYS = _EXACT, _MISSPELLED, _ALONE, _IN_COMPANY = range(4)
+_WAYS = _EXACT, _MISSPELLED, _ALONE, _IN_COMPANY, _AMBIGUOUS = range(5)
 # What is believed before any evidence: the reliability of each of these ways, grade by grade.
 _PRIOR_RELIABILITY = (
-    *(0.1, 0.0, 0.0, 0.0),
-    *(0.3, 0.0, 0.05, 0.1),
-    *(0.6, 0.0, 0.1, 0.3),
-    *(0.9, 0.5, 0.2, 0.6),
-    *(0.95, 0.7, 0.4, 0.9),
+    *(0.1, 0.0, 0.0, 0.0, 0.0),
+    *(0.3, 0.0, 0.05, 0.1, 0.0),
+    *(0.6, 0.0, 0.1, 0.3, 0.0),
+    *(0.9, 0.5, 0.2, 0.6, 0.1),
+    *(0.95, 0.7, 0.4, 0.9, 0.2),
 )
 _PRIOR_BASE_RATE, _PRIOR_WEIGHT = 0.01, 2.0
 # A lexicon is learned without each fold, to be judged on it, and a last one on all folds.
 _FOLDS = 3
 
 _LABELS = {"toxic": "label", "clean": "NOT label"}
-_HITS = "array<struct<term: string, grade: int, edits: int, start: long, end: long, context: double>>"
+_HITS = "array<struct<term string, grade int, edits int, start long, end long, context double, ambiguous boolean>>"
 _EVIDENCE = "array<struct<kind: int, force: double>>"
 
 
@@ -169,6 +169,8 @@ def _evidence(hits: list[Hit], text: str) -> list[tuple[int, float]]:
     for word, hit in zip(words, hits):
         if is_stem(hit.term):
             way = _IN_COMPANY if forms[hit.term] > 1 else _ALONE
+        elif hit.ambiguous:
+            way = _AMBIGUOUS
         else:
             way = _MISSPELLED if hit.edits else _EXACT
         key = word, len(_WAYS) * hit.grade + way
