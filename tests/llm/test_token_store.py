@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tillcast.llm.grammar import compress
-from tillcast.llm.token_store import TokenStore
+from tillcast.llm.token_store import TokenStore, _columns_of, _grammar_of
 
 
 @given(st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=400), st.sampled_from([1, 30_000, 100_000]), st.data())
@@ -28,6 +28,30 @@ def test_rules_build_on_rules_and_know_their_lengths():
     assert lengths[grammar.sequence].sum() == 64_000
 
 
+def test_a_repeated_passage_is_folded_whole_amid_ids_that_do_not_repeat():
+    ids = np.concatenate([np.arange(100, 40_000), np.tile(np.arange(64), 8)]).astype(np.uint32)
+    grammar = compress(ids)
+    assert len(grammar.sequence) < 39_900 + 24
+    assert grammar.sequence.itemsize == 2
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+def test_symbols_widen_when_the_rules_outgrow_sixteen_bits():
+    ids = np.tile(np.arange(50_000, dtype=np.uint32), 6)
+    grammar = compress(ids)
+    assert len(grammar.sequence) < 100
+    assert grammar.sequence.itemsize == grammar.rules.itemsize == 4
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+@pytest.mark.parametrize(("step", "symbol_bytes"), [(1, 4), (3, 2)])
+def test_stored_symbols_are_as_narrow_as_those_in_use_allow(step, symbol_bytes):
+    ids = np.tile(np.arange(0, 60_000, step, dtype=np.uint32), 6)
+    shard = {name: value for name, (value,) in _columns_of(compress(ids)).items()}
+    assert shard["symbol_bytes"] == symbol_bytes
+    assert np.array_equal(_grammar_of(shard).expand(0, len(ids)), ids)
+
+
 def test_the_most_frequent_of_two_overlapping_pairs_is_replaced():
     fillers = iter(range(10, 1000))
     phrases = [[1, 2, 3]] * 5 + [[2, 3]] * 20

@@ -11,9 +11,8 @@ from tillcast.llm.encoding import ID_TYPE
 
 # A rule is stored as two symbols and a length, so a rarer pair would not pay for it.
 _MIN_PAIR_COUNT = 5
-_MIN_RULES, _MAX_RULES = 1 << 12, (1 << 15) - 1
-# Compression ends with the first round that shortens the sequence by less than this share.
-_MIN_GAIN = 0.03
+# One pass replaces at most this many different pairs, and the others wait for the next. Their ranks must fit 15 bits.
+_PAIRS_PER_PASS = 1 << 13
 _TABLE_BITS = 17
 # 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -59,35 +58,49 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace the most frequent pairs of neighbouring symbols by new symbols, again and again.
+    """Replace the most frequent pairs of neighbouring symbols by new symbols, until none is worth a rule.
 
-    A round replaces many pairs at once instead of only the most frequent one. Where two of them overlap the more
-    frequent wins, as it would have by going first. Symbols take 16 bits if the ids leave room for rules, else 32.
+    A pass replaces many pairs at once instead of only the most frequent one. Where two of them overlap the more
+    frequent wins, as it would have by going first. Symbols take 16 bits if all ids and rules fit, else 32.
     """
     first_rule = int(ids.max(initial=0)) + 1
-    bits = 16 if first_rule + _MIN_RULES <= 1 << 16 else 32
-    symbol, pair = np.dtype(f"<u{bits // 8}"), np.dtype(f"<u{bits // 4}")
-    room = min(_MAX_RULES, (1 << bits) - first_rule)
+    symbol = symbol_type(first_rule)
     sequence, rules, lengths = ids.astype(symbol), np.empty((0, 2), symbol), np.ones(first_rule, ID_TYPE)
-    while len(rules) < room:
-        pairs = sequence[1:].astype(pair) << bits | sequence[:-1]
-        chosen = _most_frequent(pairs, (room - len(rules) + 2) // 3)
-        places, picks = _occurrences(pairs, chosen)
+    stays = np.ones(len(ids), bool)
+    # The places of the neighbours that may yet be joined. A rare pair only gets rarer, also as its symbols grow.
+    lefts, rights = np.arange(len(ids) - 1), np.arange(1, len(ids))
+    while True:
+        pairs = sequence.take(rights).astype(f"<u{2 * symbol.itemsize}") << 8 * symbol.itemsize | sequence.take(lefts)
+        worthwhile = _worthwhile(pairs)
+        if not len(worthwhile):
+            return Grammar(first_rule, rules, lengths[first_rule:], sequence.compress(stays))
+        chosen, cells = worthwhile[-_PAIRS_PER_PASS:], _cells(pairs)
+        overlaps = np.pad(rights[:-1] == lefts[1:], 1)
+        places, picks = _occurrences(pairs, cells, overlaps, chosen)
         used = np.bincount(picks, minlength=len(chosen)) > 0
         new_rules = chosen[used].view(symbol).reshape(-1, 2)
-        sequence[places] = (len(lengths) + np.cumsum(used) - 1).astype(symbol)[picks]
-        stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        sequence = sequence.compress(stays)
-        rules = np.concatenate([rules, new_rules])
+        symbol = symbol_type(len(lengths) + len(new_rules))
+        sequence = sequence.astype(symbol, copy=False)
+        sequence[lefts[places]] = (len(lengths) + np.cumsum(used) - 1).astype(symbol)[picks]
+        stays[rights[places]] = False
+        followed = places[overlaps[places + 1]]
+        lefts[followed + 1] = lefts[followed]
+        promising = np.zeros(1 << _TABLE_BITS, bool)
+        promising[_cells(worthwhile)] = True
+        waits = promising.take(cells)
+        waits[places] = False
+        lefts, rights = lefts.compress(waits), rights.compress(waits)
+        rules = np.concatenate([rules, new_rules], dtype=symbol)
         lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=ID_TYPE)])
-        if len(places) <= _MIN_GAIN * len(pairs):
-            break
-    return Grammar(first_rule, rules, lengths[first_rule:], sequence)
 
 
-def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
-    """Up to `limit` pairs that are worth a rule, the most frequent last.
+def symbol_type(symbols: int) -> np.dtype:
+    """The type that holds this many different symbols."""
+    return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
+
+
+def _worthwhile(pairs: np.ndarray) -> np.ndarray:
+    """The pairs that are worth a rule, the most frequent last.
 
     Ties go by a hash. In the order of their ids, all pairs of an ascending passage would lose to their neighbour.
     """
@@ -96,7 +109,7 @@ def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
     counts = np.diff(offsets)
     frequent = np.flatnonzero(counts >= _MIN_PAIR_COUNT)
     worthwhile = ordered[offsets[frequent]]
-    return worthwhile[np.argsort(counts[frequent] << _TABLE_BITS | _cells(worthwhile), kind="stable")[-limit:]]
+    return worthwhile[np.argsort(counts[frequent] << _TABLE_BITS | _cells(worthwhile), kind="stable")]
 
 
 def _cells(pairs: np.ndarray) -> np.ndarray:
@@ -104,17 +117,19 @@ def _cells(pairs: np.ndarray) -> np.ndarray:
     return (pairs * pairs.dtype.type(_GOLDEN >> (64 - bits)) >> (bits - _TABLE_BITS)).astype(np.intp)
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of chosen pairs that don't overlap, and which pair stands at each.
+def _occurrences(
+    pairs: np.ndarray, cells: np.ndarray, overlaps: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places of chosen pairs that don't overlap, and which pair stands at each. `overlaps` refers to the pair before.
 
     Pairs are looked up in a table with one pair per cell. One that loses its cell waits for the next round.
     """
     owners, ranks = np.zeros(1 << _TABLE_BITS, pairs.dtype), np.zeros(1 << _TABLE_BITS, np.uint16)
     owners[_cells(chosen)], ranks[_cells(chosen)] = chosen, np.arange(1, len(chosen) + 1)
-    asked = _cells(pairs)
-    found = ranks.take(asked) * (owners.take(asked) == pairs)
+    found = ranks.take(cells) * (owners.take(cells) == pairs)
     # In a run of one symbol all pairs are equal; the lowest bit lets every other one win.
     priority = np.pad(found << 1, 1)
     priority[1::2] |= 1
-    places = np.flatnonzero((found > 0) & (priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]))
+    rivals = np.maximum(priority[:-2] * overlaps[:-1], priority[2:] * overlaps[1:])
+    places = np.flatnonzero((found > 0) & (priority[1:-1] > rivals))
     return places, found[places].astype(np.intp) - 1

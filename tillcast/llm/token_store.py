@@ -4,6 +4,7 @@ A store is a folder with two Parquet tables:
 
 - `shards`: a row per shard with its grammar (`first_rule`, `rules`, `rule_lengths`, `sequence`) and the ids and
   lengths of its documents. Numbers in binary columns are little-endian; symbols take `symbol_bytes` bytes, lengths 4.
+  Only the symbols in use are numbered, which keeps them narrow: `alphabet` has a bit for each, the highest bit first.
 - `manifest`: a row per shard with the position of its first id in the whole corpus. It is written last.
 
 Null and empty texts have only the end id, and long ones are encoded whole. Null ids come first, and rows with one id,
@@ -22,13 +23,13 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import Lists, offsets_of
 from tillcast.llm.corpus import Columns, map_batches, map_chunks, texts
 from tillcast.llm.encoding import ENCODING_CHUNK_BYTES, ID_TYPE, Encoder
-from tillcast.llm.grammar import Grammar, compress
+from tillcast.llm.grammar import Grammar, compress, symbol_type
 from tillcast.llm.ranking import with_totals_before
 from tillcast.llm.workspace import write_table
 from tillcast.session import as_lookup
 
 _SHARDS = """chunk long, n_tokens long, doc_ids array<long>, doc_lengths array<long>,
-    first_rule long, symbol_bytes int, rules binary, rule_lengths binary, sequence binary"""
+    first_rule long, symbol_bytes int, rules binary, rule_lengths binary, sequence binary, alphabet binary"""
 _MANIFEST = "chunk long, start long, end long"
 
 
@@ -51,16 +52,11 @@ class TokenStore:
 
         def shard_of(chunk: pa.RecordBatch) -> Columns:
             ids = encoder.encode(chunk["text"])
-            grammar = compress(ids.values)
             return {
                 "n_tokens": [len(ids.values)],
                 "doc_ids": [chunk["doc_id"].to_pylist()],
                 "doc_lengths": [ids.lengths],
-                "first_rule": [grammar.first_rule],
-                "symbol_bytes": [grammar.sequence.itemsize],
-                "rules": [grammar.rules.tobytes()],
-                "rule_lengths": [grammar.rule_lengths.tobytes()],
-                "sequence": [grammar.sequence.tobytes()],
+                **_columns_of(compress(ids.values)),
             }
 
         ordered = texts(documents).repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
@@ -99,11 +95,31 @@ class TokenStore:
         return map_batches(self._shards.join(as_lookup(manifest), "chunk"), each_shard, schema)
 
 
+def _columns_of(grammar: Grammar) -> Columns:
+    used = np.zeros(grammar.first_rule + len(grammar.rules), bool)
+    used[grammar.rules] = used[grammar.sequence] = True
+    numbers = (np.cumsum(used) - 1).astype(symbol_type(np.count_nonzero(used)))
+    return {
+        "first_rule": [grammar.first_rule],
+        "symbol_bytes": [numbers.itemsize],
+        "rules": [numbers[grammar.rules].tobytes()],
+        "rule_lengths": [grammar.rule_lengths.tobytes()],
+        "sequence": [numbers[grammar.sequence].tobytes()],
+        "alphabet": [np.packbits(used).tobytes()],
+    }
+
+
 def _grammar_of(shard: dict) -> Grammar:
-    symbol = f"<u{shard['symbol_bytes']}"
+    def symbols(column: str) -> np.ndarray:
+        numbers = np.frombuffer(shard[column], f"<u{shard['symbol_bytes']}")
+        # A store without an alphabet holds the symbols themselves.
+        if shard["alphabet"] is None:
+            return numbers
+        return np.flatnonzero(np.unpackbits(np.frombuffer(shard["alphabet"], np.uint8))).take(numbers)
+
     return Grammar(
         first_rule=shard["first_rule"],
-        rules=np.frombuffer(shard["rules"], symbol).reshape(-1, 2),
+        rules=symbols("rules").reshape(-1, 2),
         rule_lengths=np.frombuffer(shard["rule_lengths"], ID_TYPE),
-        sequence=np.frombuffer(shard["sequence"], symbol),
+        sequence=symbols("sequence"),
     )
