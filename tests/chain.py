@@ -14,8 +14,7 @@ import pyarrow.parquet as pq
 from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.schemas import COLUMNS, ddl
-from tillcast.sources.tables import table_path
+from tillcast.sources.schemas import COLUMNS, ddl, table_path
 
 Rows = dict[str, list[dict]]
 

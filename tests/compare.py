@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillcast.plans.definitions import sql_definition
-from tillcast.sources.schemas import COLUMNS
-from tillcast.sources.tables import table_path
+from tillcast.sources.schemas import COLUMNS, table_path
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

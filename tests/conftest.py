@@ -28,6 +28,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.ui.retainedStages": "20000",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tillcast.jobs.load import control_totals, load_tables
 from tillcast.jobs.maintenance import merge_corrections, roll_over
 from tillcast.jobs.occupancy import OccupancyLog, append_text_logs, write_sheets
 from tillcast.jobs.profile import BaselineProfile
-from tillcast.jobs.pull import pull_tables
+from tillcast.jobs.pull import drift_report, pull_tables
 from tillcast.jobs.refresh import Refresher, run_refresh
 from tillcast.operators.report import PAGE_TEMPLATE
 from tillcast.operators.snapshot import current_state_snapshots, snapshots_at, snapshots_for_requests
@@ -53,6 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the process's exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
+    options.settings = read_settings(options.settings_file) if options.settings_file else DEFAULTS
     return options.run(options) or 0
 
 
@@ -65,6 +67,14 @@ def _now(options: Namespace) -> datetime:
     return datetime.now(options.time_zone).replace(tzinfo=None, microsecond=0)
 
 
+def _refresh_instant(options: Namespace) -> datetime:
+    now = _now(options)
+    as_of = options.at or options.settings.refreshes.due_at(now) or now
+    if as_of > now:
+        raise SystemExit(f"{as_of} is in the future: the clocks of --time-zone {options.time_zone} show {now}")
+    return as_of
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -85,10 +95,7 @@ def _snapshot(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> int:
     """Log open tabs, mark trends and publish a page for each store of refresh_requests, by default as last due."""
-    now = _now(options)
-    as_of = options.at or options.settings.refreshes.due_at(now) or now
-    if as_of > now:
-        raise SystemExit(f"{as_of} is in the future: the clocks of --time-zone {options.time_zone} show {now}")
+    as_of = _refresh_instant(options)
     done = run_refresh(build_session(), as_of, options.input, options.output, options.template, options.settings)
     return 0 if done else 1
 
@@ -98,18 +105,23 @@ def _rewind(options: Namespace) -> None:
     Refresher(build_session(), options.output).rewind(options.at or _now(options))
 
 
-def _serve(options: Namespace) -> None:
-    """Refresh every minute of the service hours until stopped."""
-    spark = build_session()
-    service = LiveService(spark, options.input, options.output, options.template, options.settings)
-    service.start(wall_clock(spark, options.time_zone.key)).awaitTermination()
+def _serve(options: Namespace) -> int:
+    """Refresh at once and then every minute of the service hours; with --sources, pull from the tills each time."""
+    spark, as_of = build_session(), _refresh_instant(options)
+    settings = partial(read_settings, options.settings_file) if options.settings_file else DEFAULTS
+    service = LiveService(spark, options.input, options.output, options.template, settings, options.sources)
+    done = service.refresh(as_of)
+    if not options.once:
+        service.start(wall_clock(spark, options.time_zone.key)).awaitTermination()
+    return 0 if done else 1
 
 
 def _stream(options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox folder."""
     static, extras = _tables(options), {}
-    if options.job == "snapshot":
+    if options.job in ("snapshot", "pace-alerts"):
         extras["clock"] = lambda: _now(options)
+    if options.job == "snapshot":
         extras["refresher"] = Refresher(static.spark, options.output, options.template, options.settings)
     if options.job == "item-rates" and options.max_late_hours is not None:
         extras["max_lateness"] = timedelta(hours=options.max_late_hours)
@@ -133,9 +145,12 @@ def _log_tabs(options: Namespace) -> None:
 
 
 def _pull(options: Namespace) -> int:
-    """Bring a folder of tables up to date with the till databases or exports that a TOML file lists."""
-    settle_after = timedelta(hours=options.settle_hours)
-    return 1 if pull_tables(build_session(), options.sources, options.output, _now(options), settle_after) else 0
+    """Make a folder of tables equal to the till databases or exports that a TOML file lists, on every day."""
+    spark = build_session()
+    unreachable = pull_tables(spark, options.sources, options.output, _now(options))
+    if options.report:
+        drift_report(spark, options.output).write.parquet(options.report)
+    return 1 if unreachable else 0
 
 
 def _load(options: Namespace) -> None:
@@ -197,23 +212,24 @@ def _parser() -> ArgumentParser:
         "today": {**day, "help": "the first day that isn't finished"},
         "day": day,
         "--dates": {**day, "nargs": 2, "help": "only the dates from the first through the second"},
-        "--settings": {"type": read_settings, "default": DEFAULTS, "help": "a TOML file of business parameters"},
+        "--settings": {"dest": "settings_file", "metavar": "FILE", "help": "a TOML file of business parameters"},
         "--template": {"default": PAGE_TEMPLATE, "help": "an HTML file with @measure tokens"},
         "--time-zone": {"type": ZoneInfo, "default": "UTC", "help": "the zone of the stores' clocks (default: UTC)"},
-        "--settle-hours": {"type": float, "default": 6, "help": "how long a past day is still fetched (default: 6)"},
+        "--sources": {"type": read_sources, "default": (), "help": "a TOML file of tills to pull from first"},
+        "--report": {"help": "write the store-days that had drifted as Parquet to this new folder"},
         "--current-state": {"action": "store_true", "help": "the tills have no row ids and no item, sale or tab times"},
         "--max-late-hours": {"type": float, "help": "item-rates: drop later lines, to bound the state"},
-        "--once": {"action": "store_true", "help": "stop after the files that are there now"},
+        "--once": {"action": "store_true", "help": "stop after the rows that are there now"},
     }
     commands: dict[Callable[[Namespace], int | None], str] = {
         _snapshot: "input --at --current-state --time-zone --output --settings",
         _refresh: "input output --at --time-zone --template --settings",
         _rewind: "output --at --time-zone",
-        _serve: "input output --time-zone --template --settings",
+        _serve: "input output --sources --once --at --time-zone --template --settings",
         _stream: "job input inbox output --once --max-late-hours --time-zone --template --settings",
         _backfill: "input output --dates --settings",
         _log_tabs: "input output --dates --settings",
-        _pull: "sources output --settle-hours --time-zone",
+        _pull: "sources output --report --time-zone",
         _load: "input output --current-state",
         _merge_corrections: "input output",
         _roll_over: "input output today",
@@ -228,7 +244,7 @@ def _parser() -> ArgumentParser:
     for run, arguments in commands.items():
         name = run.__name__.strip("_").replace("_", "-")
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, settings_file=None)
         for argument in arguments.split():
             command.add_argument(argument, **known[argument])
     return parser

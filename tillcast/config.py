@@ -7,9 +7,10 @@ import tomllib
 from datetime import timedelta
 from pathlib import Path
 
-from tillcast.jobs.pull import TillExport, TillSource
+from tillcast.jobs.pull import Source
 from tillcast.settings import CohortRule, ItemGroups, Schedule, Settings, Shift
 from tillcast.sources.database import TillDatabase
+from tillcast.sources.exports import TillExport
 
 # The settings that TOML can't hold as they are.
 _CONVERSIONS = {
@@ -29,7 +30,7 @@ def read_settings(file: str | Path) -> Settings:
     return Settings(**(values | converted))
 
 
-def read_sources(file: str | Path) -> list[TillSource]:
+def read_sources(file: str | Path) -> list[Source]:
     """Sources from a file with one table each, holding the fields of a `TillDatabase` or of a `TillExport`.
 
     `$NAME` in an option stands for that environment variable, so that the file needs no password.

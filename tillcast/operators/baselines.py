@@ -47,7 +47,8 @@ def daily_series(settings: Settings = DEFAULTS) -> dict[str, Series]:
         parts = ("discounts_before", "discounts_before_seen")
         discount = Series(parts, *(_cents(f"coalesce({part}, 0)") for part in parts))
     else:
-        discount = Series(("day_discounts", "discounts"), _cents("day_discounts"), _cents("discounts"))
+        parts = ("day_discounts", "day_discounts_seen")
+        discount = Series(parts, *map(_cents, parts))
     food, mentions = ("food_before", "food_before_seen"), ("mentions_before", "mentions_before_seen")
     return {
         "before": Series((before,), f"nullif({before}, 0)", f"nullif({before}, 0)"),

@@ -6,7 +6,8 @@ amount over the day's entries with `at <= T`, so all figures share one way of be
 - a row that is visible from its timestamp on is posted at that time;
 - a row that must be strictly earlier than T is posted one microsecond later;
 - a row that counts only *until* some time is posted at midnight and taken back then;
-- a row that isn't visible during its own day is posted at 24:00.
+- a row that isn't visible during its own day is posted at 24:00;
+- a row of an `untimed` till, which keeps only its current state, counts for its day's figures from midnight.
 
 Amounts are whole numbers (see `Unit`). An entry leaves the amounts it doesn't concern null, so a sum
 stays null until something has counted.
@@ -51,15 +52,17 @@ class Posting(NamedTuple):
     for_baselines: bool = False
 
 
+_MOMENT = "INTERVAL 1 MICROSECOND"
 _WEIGHED_FOOD = "is_food AND sold_at IS NOT NULL AND quantity IS NOT NULL"
 
 # Besides the columns that each table's function below adds, the postings use:
-#   clock    the time of day of the row's timestamp, whatever its date
-#   seen_at  the time of `day` from which the row is visible, 24:00 if it never is
+#   clock        the time of day of the row's timestamp, whatever its date
+#   seen_at      the time of `day` from which that timestamp makes the row visible, 24:00 if it never does
+#   counts_from  the same, but midnight for the row of an untimed till
 # An amount ending in `_seen` leaves out rows stamped on a later date, for use while their day is current.
 ITEM_POSTINGS = (
     Posting(
-        "seen_at",
+        "counts_from",
         {
             "item_sales": "money",
             "month_net": "money",
@@ -80,7 +83,7 @@ ITEM_POSTINGS = (
 )
 DISCOUNT_POSTINGS = (
     Posting(
-        "seen_at",
+        "counts_from",
         {
             "discounts": "money",
             "month_net": "-money",
@@ -92,6 +95,7 @@ DISCOUNT_POSTINGS = (
         },
     ),
     Posting("0", {"day_discounts": "money"}, for_baselines=True),
+    Posting("seen_at", {"day_discounts_seen": "money"}),
     Posting(
         "clock + 1",
         {"discounts_before": "money", "discounts_before_seen": f"if(seen_at < {DAY}, money, NULL)"},
@@ -182,6 +186,10 @@ def _oldest_needed(postings: Sequence[Posting], first: date, settings: Settings)
 
 def _item_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
     items, groups = tables.between("pos_items", dates).where(rules.VALID_ITEM), settings.item_groups
+    if "first_seen" in items.columns:
+        # A line that a pull found during its own day was sold just before, which gives its till food baselines.
+        found_on_its_day = "untimed AND sold_at IS NULL AND to_date(first_seen) = business_date"
+        items = items.withColumn("sold_at", F.expr(f"if({found_on_its_day}, first_seen - {_MOMENT}, sold_at)"))
     return _timed(items, "business_date", "sold_at").selectExpr(
         "*",
         f"{MONEY.to_whole('line_total')} AS money",
@@ -217,12 +225,15 @@ def _bill_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> D
 
 
 def _sale_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
-    needed = tables.replace(**{table: tables.between(table, dates) for table in OPERATION_TABLES})
-    return _timed(paid_sales(needed), "business_date", "closed_at")
+    needed = {table: tables.between(table, dates) for table in OPERATION_TABLES}
+    needed["pos_sales"] = _if_untimed(needed["pos_sales"], closed_at=f"TIMESTAMP_NTZ '{date.min}'")
+    return _timed(paid_sales(tables.replace(**needed)), "business_date", "closed_at")
 
 
 def _tab_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> DataFrame:
-    tabs = tables["pos_tabs"]
+    # The tabs of an untimed till are open or not by their status, at any time that is reported.
+    since = f"TIMESTAMP_NTZ '{dates.first}'" if dates else "NULL"
+    tabs = _if_untimed(tables.with_day("pos_tabs"), opened_at=since, closed_at="NULL")
     if dates:
         # A tab of any earlier date may still be open.
         not_over = f"closed_at IS NULL OR to_date(closed_at) >= DATE '{dates.first}'"
@@ -230,14 +241,22 @@ def _tab_rows(tables: Tables, dates: DateRange | None, settings: Settings) -> Da
     return _timed(tab_changes(tabs), "to_date(ts)", "ts")
 
 
+def _if_untimed(rows: DataFrame, **values: str) -> DataFrame:
+    """Give some columns other values, as SQL, in the rows of untimed tills."""
+    if "untimed" not in rows.columns:
+        return rows
+    return rows.withColumns({column: F.expr(f"if(untimed, {value}, {column})") for column, value in values.items()})
+
+
 def _timed(rows: DataFrame, day: str, timestamp: str) -> DataFrame:
-    """Keep the rows that have a day, and add `day`, `clock` and `seen_at`."""
-    seen_at = f"CASE WHEN stamp_day = day THEN clock WHEN stamp_day < day THEN 0 ELSE {DAY} END"
-    return (
+    """Keep the rows that have a day, and add `day`, `clock`, `seen_at` and `counts_from`."""
+    seen_at = F.expr(f"CASE WHEN stamp_day = day THEN clock WHEN stamp_day < day THEN 0 ELSE {DAY} END")
+    timed = (
         rows.withColumns({"day": F.expr(day), "stamp_day": F.to_date(timestamp), "clock": time_of_day(timestamp)})
         .where("day IS NOT NULL")
-        .withColumn("seen_at", F.expr(seen_at))
+        .withColumns({"seen_at": seen_at, "counts_from": seen_at})
     )
+    return _if_untimed(timed, counts_from="0")
 
 
 def _post(rows: DataFrame, postings: Sequence[Posting], settings: Settings) -> DataFrame:

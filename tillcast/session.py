@@ -130,13 +130,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Prepare the narrow, one-row-per-key side of a join whose other side may have a hot key.
 
-    It is counted, and broadcast if it is small. A large one gets a shuffle of its own, without which Spark
-    would not split the join's skewed partitions.
+    It is counted, unless its `row_count` is known, and broadcast if it is small. A large one gets a shuffle of its
+    own, without which Spark would not split the join's skewed partitions.
     """
-    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else spread(rows)
+    is_small = rows.offset(MAX_BROADCAST_ROWS).isEmpty() if row_count is None else fits_broadcast(row_count)
+    return F.broadcast(rows) if is_small else spread(rows)
 
 
 def fits_broadcast(row_count: int) -> bool:

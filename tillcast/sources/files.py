@@ -68,6 +68,18 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, location: str, last: int | None = None) -> bytes:
+    """The content of one small file, or the `last` bytes of any."""
+    file_system, path = locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        if last is not None:
+            stream.seek(max(file_system.getFileStatus(path).getLen() - last, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
     """Raise or lower a flag, which is a file of one byte or of none."""
     write_bytes(spark, location, b"1" if raised else b"")

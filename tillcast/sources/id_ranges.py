@@ -1,37 +1,103 @@
-"""Finding the few files of a table that can hold some row ids, and reading just those."""
+"""Finding the few files of a table that can hold some ids, and reading or rewriting just those."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.storage import no_rows
+from tillcast.session import as_lookup
+from tillcast.sources.files import exists
+from tillcast.sources.storage import local_rows, no_rows, replacing
 
 ID_RANGE = "table_name string, low bigint, high bigint"
 
 
-def ranges_holding(ranges: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows with an `ID_RANGE` that holds some `row_id` of its `table_name`, each once or twice.
+def ranges_holding(
+    ranges: DataFrame, ids: DataFrame, key: Sequence[str] = ("table_name",), block_bits: int = 0
+) -> DataFrame:
+    """The rows with an `ID_RANGE` that holds some `row_id` with the same key, each once or twice.
 
     A range that is less than 2^n wide lies in at most two cells of that width, so ids and ranges can be joined on
-    their cell instead of each with each.
+    their cell instead of each with each. With `block_bits`, ids that differ only in that many last bits count as one,
+    which suits long stretches of ids and may let through a range that ends just beside one.
     """
-    sized = ranges.where("low IS NOT NULL").withColumn(
-        "bits", F.expr("int(least(ceil(log2(CAST(high AS DECIMAL(20)) - low + 1)), 63))")
-    )
+    low, high, row_id = (f"shiftright({name}, {block_bits})" for name in ("low", "high", "row_id"))
+    bits = f"int(least(ceil(log2(CAST({high} AS DECIMAL(20)) - {low} + 1)), 63)) AS bits"
+    sized = ranges.where("low IS NOT NULL").selectExpr("*", bits)
     widths = [bits for (bits,) in sized.select("bits").distinct().collect()]
-    cells = sized.withColumn("cell", F.expr("explode(sequence(shiftright(low, bits), shiftright(high, bits)))"))
-    each_width = F.explode(F.lit(widths).cast("array<int>"))
-    wanted = ids.select("table_name", "row_id", each_width).toDF("named", "id", "width")
-    holds = "table_name = named AND bits = width AND cell = shiftright(id, width) AND id BETWEEN low AND high"
-    return cells.join(wanted.distinct(), F.expr(holds), "semi").select(ranges.columns)
+    if not widths:
+        return ranges.limit(0)
+    cells = sized.selectExpr("*", f"explode(sequence(shiftright({low}, bits), shiftright({high}, bits))) AS cell")
+    named = ids.select(F.struct(*key).alias("named"), F.expr(f"{row_id} AS id")).distinct()
+    wanted = named.withColumn("width", F.explode(F.lit(widths)))
+    holds = F.expr(f"bits = width AND cell = shiftright(id, width) AND id BETWEEN {low} AND {high}")
+    return cells.join(wanted, (F.struct(*key) == F.col("named")) & holds, "semi").select(ranges.columns)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every data file at or below some paths: its `path`, the same as a URI in `file`, and a `stamp` of its version."""
+    found = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return found.selectExpr("path", "_metadata.file_path AS file", "xxhash64(length, modificationTime) AS stamp")
 
 
 def read_files(spark: SparkSession, files: Collection[str], schema: str) -> DataFrame:
-    """Some Parquet files, or none, named as Spark's column `_metadata.file_path` names them."""
+    """The rows of some Parquet files, or of none, each with its `file`."""
+    if not files:
+        return no_rows(spark, f"{schema}, file string")
     paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in sorted(files))
-    return spark.read.schema(schema).parquet(*paths) if files else no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths).selectExpr("*", "_metadata.file_path AS file")
+
+
+class RangeTable:
+    """One row per key, in a folder per range of ids, so that a micro-batch touches only the ranges that it names.
+
+    A range has two copies. A batch reads the newer of those that earlier batches wrote and writes the other, so one
+    that fails or is repeated starts from the same rows again.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        schema: The DDL schema of its rows.
+        range_of: SQL for the name of a row's range, which must hold a bounded number of keys.
+        resolve: Makes one row per key out of stored and new rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, range_of: str, resolve: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._range = F.expr(range_of).alias("range")
+        self._resolve = resolve
+
+    def near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What the ranges of some rows held before a batch."""
+        return self._read(self._copies(rows, batch_id))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows of a batch into their ranges."""
+        copies = self._copies(rows, batch_id)
+        stored = self._read(copies)
+        read_from = as_lookup(local_rows(self._spark, copies.items(), "range string, copy int"), len(copies))
+        merged = self._resolve(stored.unionByName(rows.select(stored.columns))).select("*", self._range)
+        placed = merged.join(read_from, "range", "left").withColumn("copy", F.expr("coalesce(1 - copy, 0)"))
+        writer = placed.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("range").write
+        replacing(writer.partitionBy("range", "copy")).parquet(self._path)
+
+    def _copies(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
+        # These are names of folders, which Spark needs at hand in any case to read them.
+        named = (f"{self._path}/range={name}" for (name,) in rows.select(self._range).distinct().collect())
+        if not (folders := [folder for folder in named if exists(self._spark, folder)]):
+            return {}
+        reader = self._spark.read.schema("batch bigint, range string, copy int").option("basePath", self._path)
+        earlier = reader.parquet(*folders).where(f"batch < {batch_id}")
+        return dict(earlier.groupBy("range").agg(F.max_by("copy", "batch")).collect())
+
+    def _read(self, copies: dict[str, int]) -> DataFrame:
+        folders = (f"{self._path}/range={name}/copy={copy}" for name, copy in copies.items())
+        return self._spark.read.schema(self._schema).parquet(*folders) if copies else no_rows(self._spark, self._schema)

@@ -1,43 +1,106 @@
-"""The layout of a folder that pulls keep fresh while others read it."""
+"""The layout of a folder that pulls keep equal to the tills while others read it.
+
+A table is made of parts. Each bucket of stores has one for the days that aren't over, one for each recent day, where
+nearly all late rows fall, one for each earlier month, and one for undated rows. A pull writes the parts that it changes
+beside their present copies, and they count from the moment that it saves the new list of parts. So readers go by that
+list and never list the tables' folders.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Collection, Mapping
+from datetime import date
 
-from tillcast.sources import files
-from tillcast.sources.storage import StateTable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# A reader has until this many pulls later to finish with the recent rows that it started on.
-_RECENT_COPIES = 8
+from tillcast.functions.buckets import BUCKET
+from tillcast.sources.files import make_folder
+from tillcast.sources.schemas import COLUMNS, MARKS, PULLED_TABLES, table_path
+from tillcast.sources.storage import StateTable, no_rows, replacing, writer_by
 
+# `file` is the folder of a part's present copy, and `stamp` the number of the pull that wrote it.
+_PARTS = "table string, part string, file string, stamp bigint, first_day date, last_day date"
 
-class PulledFolder:
-    """A table consists of the rows that each finished pull found settled, and of the latest one's recent rows.
+# A part takes turns in a few folders, so a reader has until the part has changed that often to finish with it.
+_COPIES_OF_FINISHED_DAYS, _COPIES_OF_OTHERS = 2, 8
+# A month's days have parts of their own until this many days after its end.
+_RECENT_DAYS = 6
+
+
+def period_of(day: str, first_open_day: date) -> str:
+    """SQL for the name of the days that share a part with the given one."""
+    is_recent = f"last_day({day}) >= DATE '{first_open_day}' - {_RECENT_DAYS}"
+    finished = f"if({is_recent}, string({day}), left(string({day}), length(string({day})) - 3))"
+    return f"if({day} >= DATE '{first_open_day}', 'open', coalesce({finished}, 'undated'))"
 
-    A pull writes its parts beside the others, and they count from the moment that its step is saved.
+
+def part_of(first_open_day: date) -> str:
+    """SQL for the part of a row with a `store_id` and a `day`."""
+    return f"concat_ws('_', {period_of('day', first_open_day)}, {BUCKET})"
+
+
+class PulledFolder:
+    """The folder as the latest finished pull had left it when this object was made.
 
     Attributes:
-        pulls: Its steps are the pulls, and its rows the date before which each source's rows are settled.
+        pull: The number of that pull; 0 if there has been none.
+        first_open_day: The first day that it didn't take to be finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.pulls = StateTable(spark, f"{folder}/pulls", "origin string, settled_before date")
-
-    def parts(self, table_path: str) -> list[str]:
-        """The folders that make up a table now; the table's own path if no pull has written it."""
-        latest = self.pulls.last_step()
-        if latest is None:
-            return [table_path]
-        pulls = (int(name.removeprefix("settled-")) for name in files.list_names(self._spark, table_path, "settled-"))
-        return [self.recent(table_path, latest), *(self.settled(table_path, pull) for pull in pulls if pull <= latest)]
-
-    @staticmethod
-    def settled(table_path: str, pull: int) -> str:
-        """Where a pull puts the rows that no later one needs to fetch."""
-        return f"{table_path}/settled-{pull}"
-
-    @staticmethod
-    def recent(table_path: str, pull: int) -> str:
-        """Where a pull puts the rows that may still change."""
-        return f"{table_path}/recent-{pull % _RECENT_COPIES}"
+        self._folder = folder
+        self._parts = StateTable(spark, f"{folder}/parts", _PARTS)
+        self._found: dict[str, list] = {}
+        self.pull, note = self._parts.newest() or (0, date.min.isoformat())
+        self.first_open_day = date.fromisoformat(note)
+
+    def parts(self) -> DataFrame:
+        """The list of all tables' parts."""
+        return self._parts.read_before(self.pull + 1)
+
+    def read(self, table: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """All rows of a table or, if they are given, those of the parts with a day from `first` through `last`."""
+        wanted = f"last_day >= DATE '{first}' AND first_day <= DATE '{last}'" if first and last else "true"
+        if wanted not in self._found:
+            # These are names of folders, which Spark needs at hand in any case to read them.
+            self._found[wanted] = self.parts().where(wanted).select("table", "file").collect()
+        return self.read_parts(table, [file for owner, file in self._found[wanted] if owner == table])
+
+    def read_parts(self, table: str, files: Collection[str]) -> DataFrame:
+        """The rows in some folders of a table, with their `MARKS`, their `origin` and their folder as `file`."""
+        path, schema = table_path(self._folder, table), ", ".join(map(" ".join, _columns(table).items()))
+        reader = self._spark.read.schema(schema).option("basePath", path)
+        return reader.parquet(*(f"{path}/file={file}" for file in files)) if files else no_rows(self._spark, schema)
+
+    def next_parts(self, store_days: DataFrame, outdated: Mapping[str, list[str]], first_open_day: date) -> DataFrame:
+        """The list for the next pull, which leaves the given store-days and replaces some folders of each table."""
+        parts = store_days.groupBy("table", F.expr(part_of(first_open_day)).alias("part"))
+        parts = parts.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        named = [f"{table}/{file}" for table, files in outdated.items() for file in files]
+        is_written = F.isnull("file") | F.concat_ws("/", "table", "file").isin(named)
+        copies = f"if(last_day < DATE '{first_open_day}', {_COPIES_OF_FINISHED_DAYS}, {_COPIES_OF_OTHERS})"
+        next_file = F.expr(f"concat(part, '.', coalesce((int(substring_index(file, '.', -1)) + 1) % {copies}, 0))")
+        written = {"file": next_file, "stamp": F.lit(self.pull + 1)}
+        parts = parts.join(self.parts().drop("first_day", "last_day"), ["table", "part"], "left")
+        return parts.withColumns({name: F.when(is_written, written[name]).otherwise(F.col(name)) for name in written})
+
+    def write_parts(self, table: str, rows: DataFrame, files: Collection[str], first_open_day: date) -> None:
+        """Write all rows of some parts into the folders that `next_parts` has chosen for them."""
+        part, file = F.expr(part_of(first_open_day)), F.lit(None)
+        for copy in {name.rpartition(".")[2] for name in files}:
+            candidate = F.concat(part, F.lit(f".{copy}"))
+            file = F.when(candidate.isin(*files), candidate).otherwise(file)
+        placed = rows.withColumn("file", file).select(*_columns(table))
+        replacing(writer_by(placed, "file")).parquet(table_path(self._folder, table))
+
+    def commit(self, parts: DataFrame, first_open_day: date) -> None:
+        """Make the next pull count, once all its parts are written."""
+        for table in PULLED_TABLES:
+            make_folder(self._spark, table_path(self._folder, table))
+        self._parts.save(self.pull + 1, parts, first_open_day.isoformat())
+
+
+def _columns(table: str) -> dict[str, str]:
+    return COLUMNS[table] | {"store_id": "bigint", **MARKS, "origin": "string", "file": "string"}

@@ -72,6 +72,9 @@ OPERATION_KEY = ["store_id", "source", "operation_id"]
 # The tables whose rows belong to a store.
 STORE_TABLES = (*OPERATION_TABLES, "pos_tabs", "pos_items", "pos_discounts", "pos_headers")
 
+# The tables that come from the tills.
+PULLED_TABLES = (*STORE_TABLES, "pos_changes", "sale_modes")
+
 # The ids and times that a till may lack if it keeps only its current state.
 IDS_AND_TIMES = {
     "pos_sales": ("closed_at",),
@@ -81,16 +84,30 @@ IDS_AND_TIMES = {
     "pos_headers": ("row_id",),
 }
 
+# What a pull stores beside a row's own columns: the day that it is filed under, whether its till lacks times, and the
+# time of the pull that first found it, which is null for what a till already held at its first pull.
+MARKS = {"day": "date", "untimed": "boolean", "first_seen": "timestamp_ntz"}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a table lies in a folder; it may be one file or a folder of files."""
+    return f"{folder}/{table}.parquet"
+
+
 def ddl(table: str) -> str:
     """The declared schema of a table as a DDL string."""
     return ", ".join(f"{column} {type_}" for column, type_ in COLUMNS[table].items())
 
 
+def lacks_times(table: str, found: Collection[str]) -> bool:
+    """Whether a table with the `found` columns shows that its till keeps only its current state."""
+    return any(COLUMNS[table][column] == "timestamp_ntz" for column in {*IDS_AND_TIMES.get(table, ())} - {*found})
+
+
 def check_schema(table: str, found: StructType, optional: Collection[str] = ()) -> None:
     """Raise `SchemaMismatch`, naming each column at fault. Optional ones may be missing, and further ones present."""
     types = {field.name: field.dataType.simpleString() for field in found}

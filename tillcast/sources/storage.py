@@ -6,12 +6,18 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.session import cached, run_together, temporary_folder
 from tillcast.sources import files
 
+# Options for sorted files of which readers want a narrow range: Parquet skips rows by the page.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2048"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RENAMES_AT_ONCE = 8
 
@@ -61,6 +67,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql("SELECT from_json(NULL, :schema) AS row LIMIT 0", args={"schema": schema}).select("row.*")
 
 
+def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame of a few rows that needs no Python on the executors."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow.names, row)) for row in rows], arrow), schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or no rows if it hasn't been written yet."""
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
@@ -117,7 +129,10 @@ class DayTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The union moves the rows to this table's session. That of a stateful micro-batch has adaptive
         # execution off, and there every task would write a file for every day.
-        return writer_by(no_rows(self._spark, self._schema).unionByName(rows), self._day)
+        rows = no_rows(self._spark, self._schema).unionByName(rows).hint("rebalance", self._day)
+        # In this order a reader of a few stores skips the pages of the others.
+        ordered = rows.sortWithinPartitions(self._day, *{"store_id"}.intersection(rows.columns))
+        return ordered.write.partitionBy(self._day).options(**SMALL_PAGES)
 
     def _folder(self, day: date | None) -> str:
         return f"{self._path}/{self._day}={day or _NULL_PARTITION}"
@@ -236,8 +251,11 @@ class StateTable:
 
     def note(self) -> str:
         """What `advance` noted with the newest state, if anything."""
-        saved = self._saved()
-        return saved[max(saved)][1] if saved else ""
+        return (self.newest() or (0, ""))[1]
+
+    def newest(self) -> tuple[int, str] | None:
+        """The newest step together with its note."""
+        return max(((step, note) for step, (_, note) in self._saved().items()), default=None)
 
     def read(self) -> DataFrame:
         """The newest state; empty before the first step."""

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from copy import copy
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from os import PathLike
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.session import run_together
 from tillcast.sources import files
+from tillcast.sources.id_ranges import list_files, read_files
 from tillcast.sources.pulled import PulledFolder
-from tillcast.sources.schemas import COLUMNS, STORE_TABLES, check_schema, ddl
+from tillcast.sources.schemas import COLUMNS, MARKS, PULLED_TABLES, STORE_TABLES, check_schema, ddl, table_path
 
 Folders = str | PathLike | Sequence[str]
 
@@ -34,11 +37,6 @@ class DateRange(NamedTuple):
         return f"{day} >= DATE '{self.first}' AND {day} <= DATE '{self.last}'"
 
 
-def table_path(folder: str, table: str) -> str:
-    """Where a table lies in a folder; it may be one file or a folder of files."""
-    return f"{folder}/{table}.parquet"
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
@@ -47,6 +45,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 class Tables:
     """The input tables by name, as in `tables["pos_items"]`, checked against their declared schemas on first use.
 
+    All tables of a folder that pulls keep fresh come from one pull: the latest when the first of them is used.
+
     Args:
         spark: The session.
         folders: A folder of tables, or several: each table then comes from the first one that has it.
@@ -66,6 +66,7 @@ class Tables:
         self._frames = dict(frames or {})
         self._optional = optional or {}
         self._opened: dict[str, DataFrame] = {}
+        self._pulled_folder = cache(partial(PulledFolder, spark))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._stored(table).selectExpr(*COLUMNS[table])
@@ -76,17 +77,17 @@ class Tables:
         exchanged._frames = {**self._frames, **frames}
         return exchanged
 
-    def with_day(self, table: str) -> DataFrame:
-        """A table and, if it is divided by day, the `day` of each row's folder."""
-        rows = self._stored(table)
-        return rows.selectExpr(*COLUMNS[table], *{"day"}.intersection(rows.columns))
+    def with_day(self, table: str, dates: DateRange | None = None) -> DataFrame:
+        """A table with those of the `MARKS` that it has. Given `dates`, rows of other days may be left out."""
+        rows = self._stored(table, dates)
+        return rows.selectExpr(*COLUMNS[table], *(mark for mark in MARKS if mark in rows.columns))
 
     def between(self, table: str, dates: DateRange | None) -> DataFrame:
         """`with_day`, without the rows that their folder or their own columns show to be of other days.
 
         The filters reach the Parquet scan, and skip whole folders of a table that is divided by day.
         """
-        rows = self.with_day(table)
+        rows = self.with_day(table, dates)
         days = [day for column, day in _DAY_COLUMNS.items() if column in rows.columns]
         return rows.where(" AND ".join(map(dates.holds, days))) if dates and days else rows
 
@@ -95,31 +96,59 @@ class Tables:
         return union_all(self._stored(table).select("store_id") for table in STORE_TABLES).distinct()
 
     def check(self, tables: Iterable[str]) -> None:
-        """Open some tables now, side by side, to raise `SchemaMismatch` before any work is done."""
-        run_together(self.spark, [partial(self._stored, table) for table in tables])
+        """Open some tables now, side by side, to raise `SchemaMismatch` before any work is done.
 
-    def paths(self, table: str) -> list[str]:
-        """The files or folders that hold a table."""
+        Pulled tables were checked when they were pulled.
+        """
+        unchecked = [table for table in tables if table not in self._frames and not self._pulled(table)]
+        run_together(self.spark, [partial(self._stored, table) for table in unchecked])
+
+    def files(self, tables: Iterable[str]) -> DataFrame:
+        """`table`, `file` and a `stamp` that changes with it, for the files or pulled parts of some tables."""
+        listed, pulled = [], defaultdict(list)
+        for table in tables:
+            if folder := self._pulled(table):
+                pulled[folder].append(table)
+            else:
+                found = list_files(self.spark, [table_path(self._folder_of(table), table)])
+                listed.append(found.withColumn("table", F.lit(table)))
+        listed += [folder.parts().where(F.col("table").isin(own)) for folder, own in pulled.items()]
+        return union_all(found.select("table", "file", "stamp") for found in listed)
+
+    def read_files(self, table: str, names: Collection[str]) -> DataFrame:
+        """The rows in some of a table's `files`, each with its `file`."""
+        folder = self._pulled(table)
+        return folder.read_parts(table, names) if folder else read_files(self.spark, names, ddl(table))
+
+    def _folder_of(self, table: str) -> str:
         if not self.folders:
             raise KeyError(f"{table} was not given and there is no folder to read it from")
         *preferred, last = self.folders
-        folder = next((folder for folder in preferred if files.exists(self.spark, table_path(folder, table))), last)
-        return PulledFolder(self.spark, folder).parts(table_path(folder, table))
+        return next((folder for folder in preferred if files.exists(self.spark, table_path(folder, table))), last)
+
+    def _pulled(self, table: str) -> PulledFolder | None:
+        folder = self._pulled_folder(self._folder_of(table))
+        return folder if folder.pull and table in PULLED_TABLES else None
 
-    def _stored(self, table: str) -> DataFrame:
+    def _stored(self, table: str, dates: DateRange | None = None) -> DataFrame:
         if table in self._frames:
             return self._frames[table]
+        if dates and (folder := self._pulled(table)):
+            return folder.read(table, *dates)
         if table not in self._opened:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
     def _open(self, table: str) -> DataFrame:
         """Reading alone would not notice a missing column: Spark fills it with nulls."""
-        paths = self.paths(table)
+        if folder := self._pulled(table):
+            rows = folder.read(table)
+            return rows.groupBy("sale_mode_id").agg(F.min("name").alias("name")) if table == "sale_modes" else rows
+        path = table_path(self._folder_of(table), table)
         try:
-            check_schema(table, self.spark.read.parquet(*paths).schema, self._optional.get(table, ()))
+            check_schema(table, self.spark.read.parquet(path).schema, self._optional.get(table, ()))
         except AnalysisException as error:
             # A table that is divided by day has no file, and so no schema, until it has a row.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        return self.spark.read.schema(ddl(table)).parquet(*paths)
+        return self.spark.read.schema(ddl(table)).parquet(path)

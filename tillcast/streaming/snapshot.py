@@ -79,7 +79,7 @@ class SnapshotStream(StreamJob):
         entries = batch.where("operation_id IS NULL").selectExpr(*ENTRY_KEY, *self._additive)
         entries = materialize(roll_up(entries, self.settings.refreshes))
         self._totals.add(batch_id, entries)
-        self._profile.follow(self._totals, self.static, today, changed=entries)
+        self._profile.follow(self._totals, self.static, today, self._totals.totals([None]), changed=entries)
 
     def _add_pieces(self, batch: DataFrame, batch_id: int, today: date) -> None:
         pieces = union_all([self._operations.read_before(batch_id), batch.where("operation_id IS NOT NULL")])
