@@ -1,6 +1,6 @@
 """Streaming jobs under crashes, restarts and awkward batch cuts."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.chain import frame
 from tests.compare import assert_same_rows, defined, rows_of
+from tests.work import measured
 from tillcast import Refresher
+from tillcast.functions.clock import HOUR, micros
+from tillcast.jobs.entries_by_time import EntriesByTime
 from tillcast.plans.streams import LAST_REFRESH
-from tillcast.sources.storage import CompactingLog, MergingTable
+from tillcast.sources.storage import MergingTable
+from tillcast.sources.tables import union_all
 from tillcast.streaming.alerts import PaceAlertStream
 from tillcast.streaming.corrections import CorrectionsStream
 from tillcast.streaming.inbox import feed
@@ -44,7 +48,7 @@ def send(job, text, table=None):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_is_written_but_not_committed_is_not_doubled(dirty, dirty_dir, out, monkeypatch, name):
-    monkeypatch.setattr(CompactingLog, "batches_per_merge", 1)
+    monkeypatch.setattr(PaidSalesStream, "idle_batches", 1)
     monkeypatch.setattr(MergingTable, "appends_per_merge", 1)
     job = JOBS[name](dirty, out)
     write_batch = job.write_batch
@@ -197,6 +201,80 @@ def test_an_old_and_a_new_change_read_only_the_files_of_their_own_rows(spark, st
     assert rows_of(touched, "gross_sales", "headers") == [(40, 0), (97, 1)]
 
 
+@pytest.mark.parametrize(
+    ("bills", "now"),
+    [
+        ("2,2018-02-20 19:00:00", datetime.max),
+        ("2,2017-02-20 19:00:00\n3,2017-02-20 11:40:00", datetime.max),
+        ("2,2017-02-20 19:00:00", datetime(2017, 2, 20, 11, 45)),
+    ],
+)
+def test_a_till_with_a_wrong_clock_raises_no_alert_for_another_store(store, out, bills, now):
+    job = PaceAlertStream(store, out, clock=lambda: now)
+    usual = "".join(f"1,2017-02-{day} {hour}:30:00\n" for day in range(13, 18) for hour in (11, 12))
+    send(job, f"store_id,opened_at\n{usual}1,2017-02-20 11:30:00\n{bills}")
+    assert job.read().isEmpty()
+
+
+def test_what_a_batch_of_changes_reads_does_not_grow_with_the_changes_before_it(spark, store, out):
+    def bills(first, last, version=0):
+        return spark.range(first, last + 1).selectExpr(
+            *("id * 1000 AS row_id", "1L AS store_id", "TIMESTAMP_NTZ '2017-03-01' AS opened_at", "false AS cancelled"),
+            *(f"{version}L AS version", "id AS change_id", "'pos_headers' AS table_name", "false AS deleted"),
+            f"CAST({version} AS DECIMAL(19, 4)) AS subtotal",
+        )
+
+    def rows_read_for(batch_id, *ids, version):
+        changes = union_all([store["pos_changes"].limit(0), bills(*ids, version)])
+        with measured(spark) as work:
+            job.write_batch(job.transform(store.replace(pos_changes=changes)), batch_id)
+        return work.rows_read
+
+    job = CorrectionsStream(store.replace(pos_headers=bills(1, 20_000)), out)
+    job.rows_per_file = 1000
+    rows_read_for(0, 1, 50, version=1)
+    early = rows_read_for(1, 7, 7, version=2)
+    rows_read_for(2, 3000, 20_000, version=1)
+    assert rows_read_for(3, 7, 7, version=3) < 1.2 * early
+    assert rows_of(job.read().where("day = '2017-03-01'"), "header_sales") == [(49 + 3 + 17_001,)]
+
+
+def test_a_request_reads_one_minute_of_the_past_bills(spark, out):
+    entries = spark.range(200_000).selectExpr(
+        "1L AS store_id", "DATE '2017-03-01' + int(id % 5) AS day", f"{12 * HOUR} + id * 18000 AS at", "1L AS bills"
+    )
+    history = EntriesByTime(spark, out, ["bills"])
+    history.write(entries)
+    instants = ["11:59:59", "12:20:30.000001", "15:00:00"]
+    requests = frame(spark, "refresh_requests", "as_of\n" + "\n".join(f"2017-03-08 {clock}" for clock in instants))
+    so_far = [f"coalesce(sum(if(at <= {micros(time.fromisoformat(clock))}, bills, 0)), 0)" for clock in instants]
+    with measured(spark) as work:
+        found = history.read_for(requests).groupBy("day").agg(*map(F.expr, so_far)).toArrow()
+    assert_same_rows(found, entries.groupBy("day").agg(*map(F.expr, so_far)))
+    assert work.rows_read < 3 * 200_000 / 60
+
+
+def test_the_state_of_paid_sales_stays_level_and_a_very_late_payment_still_counts(spark, store, out):
+    def deliver(batch_id, sold, paid):
+        day, lines = date(2017, 1, 1) + timedelta(weeks=batch_id), "\n".join
+        texts = {
+            "pos_operations": ["business_date,op_type,cancelled", *(f"live,{n},{day},sale,false" for n in sold)],
+            "pos_sales": ["sale_mode_id,closed", *(f"live,{n},3,true" for n in sold)],
+            "pos_payments": ["amount", *(f"live,{n},10" for n in paid)],
+        }
+        pieces = {table: frame(spark, table, f"source,operation_id,{lines(text)}") for table, text in texts.items()}
+        job.write_batch(job.transform(store.replace(**pieces)), batch_id)
+        return job.state.read().count()
+
+    job = PaidSalesStream(store, out)
+    job.idle_batches = 1
+    sizes = [deliver(batch_id, *[range(5 * batch_id, 5 * batch_id + 5)] * 2) for batch_id in range(4)]
+    # The fifth batch is written twice, as after a crash before its commit.
+    sizes += [deliver(4, [], [0]), deliver(4, [], [0]), deliver(5, [20], [20]), deliver(6, [], [0])]
+    assert sizes == [5, 5, 5, 5, 1, 1, 1, 1]
+    assert rows_of(job.read(), "operation_id", "payments", "total") == [(0, 3, 30), *((n, 1, 10) for n in range(1, 21))]
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, store, out):
     before = spark.conf.getAll
     feed(ItemRatesStream(store, out), {})

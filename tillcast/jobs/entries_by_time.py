@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.clock import DAY, time_of_day
+from tillcast.functions.buckets import in_stretches
+from tillcast.functions.clock import DAY, HOUR, MINUTE, minute_of_day
 from tillcast.operators.ledger import ENTRY_KEY
-from tillcast.operators.readings import fill_slots, running_totals, sums
-from tillcast.operators.requests import BLOCK
-from tillcast.session import as_lookup, materialize
-from tillcast.sources.storage import writer_by
+from tillcast.operators.readings import running_totals, sums
+from tillcast.session import as_lookup, materialize, run_together
+from tillcast.sources.storage import SMALL_PAGES
 from tillcast.sources.tables import union_all
 
+_HOURS = DAY // HOUR
+
 
 class EntriesByTime:
-    """A table of entries with a folder per half hour of the day, each of which can be read by itself.
+    """Entries of which a reading at any microsecond needs only those inside its own minute.
 
-    A half hour starts with an entry for the day's totals until then and ends with one that takes back all it holds.
-    Amounts therefore read as 0 where they would be null, which suits counts.
+    All earlier entries of a day are stood for by its totals so far, which are kept for every minute, in one row per
+    store, day and hour. Amounts therefore read as 0 where they would be null, which suits counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, amounts: Sequence[str]) -> None:
@@ -30,19 +33,48 @@ class EntriesByTime:
 
     def write(self, entries: DataFrame) -> None:
         """Store entries in place of any earlier ones."""
-        amounts = self._amounts
-        own = materialize(entries.groupBy(*ENTRY_KEY).agg(*sums(amounts)).withColumn("slot", F.expr(f"at DIV {BLOCK}")))
-        totals = fill_slots(running_totals(own.selectExpr("*", "false AS asked"), amounts, ["store_id"]), DAY // BLOCK)
-        at_end = "store_id", "day", f"(slot + 1) * {BLOCK} AS at"
-        closings = totals.selectExpr(*at_end, "slot", *(f"-{name} AS {name}" for name in amounts))
-        openings = totals.selectExpr(*at_end, "slot + 1 AS slot", *amounts)
-        writer = writer_by(union_all([own, closings, openings]), "slot")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path)
+        own = entries.where(f"at < {DAY}").groupBy(*ENTRY_KEY).agg(*sums(self._amounts))
+        own = materialize(own.selectExpr("*", f"int(at DIV {MINUTE}) AS slot", f"int(at DIV {HOUR}) AS hour"))
+        # A minute's totals stand until the next minute with entries, so they also open each hour up to that one's.
+        hours = f"explode(sequence(int(slot DIV 60), coalesce(int(next_slot DIV 60), {_HOURS - 1}))) AS hour"
+        totals = (
+            running_totals(own.selectExpr("*", "false AS asked"), self._amounts, ["store_id", "day"])
+            .selectExpr("store_id", "day", hours, f"struct(slot, {', '.join(self._amounts)}) AS total")
+            .groupBy("store_id", "day", "hour")
+            .agg(F.sort_array(F.collect_list("total")).alias("totals"))
+        )
+        writes = partial(self._write, own, "entries", "slot"), partial(self._write, totals, "totals")
+        run_together(self._spark, writes)
 
     def read_for(self, requests: DataFrame) -> DataFrame:
-        """Entries that read like the stored ones for each `store_id` at the time of day of each `as_of`."""
-        slots = [slot for (slot,) in requests.select(F.floor(time_of_day("as_of") / BLOCK)).distinct().collect()]
-        amounts = ", ".join(f"{name} bigint" for name in self._amounts)
-        reader = self._spark.read.schema(f"store_id bigint, day date, at bigint, {amounts}, slot bigint")
-        asked = reader.parquet(self._path).where(F.col("slot").isin(slots)).drop("slot")
-        return asked.join(as_lookup(requests.select("store_id").distinct()), "store_id", "semi")
+        """Entries that read like the stored ones for each `store_id` at the time of day of each `as_of`.
+
+        An asked minute starts with an entry for the day's totals until then and ends with one that takes back all.
+        """
+        asked = requests.select("store_id", minute_of_day("as_of").alias("slot")).distinct()
+        stores_per_minute = dict(asked.groupBy("slot").count().collect())
+        asked = as_lookup(asked.selectExpr("*", "int(slot DIV 60) AS hour"), sum(stores_per_minute.values()))
+        in_hours = F.col("hour").isin(*{minute // 60 for minute in stores_per_minute})
+        total = ", ".join(["slot int", *(f"{name} bigint" for name in self._amounts)])
+
+        inside = self._read("entries", f"at bigint, {total}").where(in_hours)
+        inside = inside.where(in_stretches("slot", stores_per_minute)).join(asked, ["store_id", "slot"], "semi")
+        signed = (f"sign * total.{name} AS {name}" for name in self._amounts)
+        edges = (
+            self._read("totals", f"totals array<struct<{total}>>")
+            .where(in_hours)
+            .join(asked, ["store_id", "hour"])
+            .selectExpr("store_id", "day", "totals", "stack(2, slot, 1, slot + 1, -1) AS (edge, sign)")
+            .withColumn("total", F.expr("try_element_at(filter(totals, total -> total.slot < edge), -1)"))
+            .selectExpr("store_id", "day", f"edge * {MINUTE}L AS at", *signed)
+        )
+        return union_all([inside.select(*ENTRY_KEY, *self._amounts), edges])
+
+    def _write(self, rows: DataFrame, name: str, *order: str) -> None:
+        ordered = rows.hint("rebalance", "hour").sortWithinPartitions("hour", *order, "store_id")
+        writer = ordered.write.partitionBy("hour").options(partitionOverwriteMode="static", **SMALL_PAGES)
+        writer.parquet(f"{self._path}/{name}", "overwrite")
+
+    def _read(self, name: str, columns: str) -> DataFrame:
+        reader = self._spark.read.schema(f"store_id bigint, day date, {columns}, hour int")
+        return reader.parquet(f"{self._path}/{name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,14 @@ from tillcast.streaming.job import StreamJob
 
 MIN_COMPARABLE_DAYS = 5
 
-# One row per store, day and check. `reached` tells that the stream has a bill at or after the check.
-# `working` and `off` summarise the store's earlier days that serve as history for either class of day.
+# One row per store, day and check. `passed` tells that the store has a bill at or after the check, and `reached` that
+# the check is decided. `working` and `off` summarise the earlier days that are history for either class of day.
 _RANGE = "struct<days: bigint, low: bigint, high: bigint>"
 _CHECKS = (
-    "store_id bigint, day date, cutoff bigint, so_far bigint, reached boolean, is_latest boolean,"
+    "store_id bigint, day date, cutoff bigint, so_far bigint, passed boolean, reached boolean, is_latest boolean,"
     f" working {_RANGE}, off {_RANGE}"
 )
+_SAME_CHECK = "OVER (PARTITION BY day, cutoff)"
 _ALERTS = "store_id bigint, as_of timestamp_ntz, so_far bigint, usual_min bigint, usual_max bigint, alert string"
 
 
@@ -31,15 +33,26 @@ class PaceAlertStream(StreamJob):
     """Checks every full hour whether a store's bills so far are outside the range of comparable days.
 
     `pos_headers` must arrive in `opened_at` order; bills of a day that a store has left behind are
-    reported and ignored. A check is decided as soon as any store has a later bill, so a store whose tills go
-    dead is noticed. The state is each store's latest day with a summary of all earlier ones.
+    reported and ignored. A check is decided by the store's own next bill, or once most other stores have a later bill
+    on the same day. So a store whose tills go dead is noticed, while one till with a wrong clock decides nothing for
+    the others. The state is each store's latest day with a summary of all earlier ones.
+
+    Args:
+        clock: Gives the stores' wall-clock time, beyond which the bills of other stores decide nothing.
     """
 
     inputs = ("pos_headers",)
     ordered_by = "opened_at"
 
-    def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        static: Tables,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        clock: Callable[[], datetime] = lambda: datetime.max,
+    ) -> None:
         super().__init__(static, folder, settings)
+        self._clock = clock
         self._holidays = static["holidays"]
         self._checks = StateTable(self.spark, f"{folder}/checks", _CHECKS)
         self._alerts = DayTable(self.spark, f"{folder}/alerts", f"{_ALERTS}, day date")
@@ -48,12 +61,12 @@ class PaceAlertStream(StreamJob):
         latest = self._checks.read_before(batch_id).where("is_latest")
         left = latest.groupBy("store_id").agg(F.max("day").alias("latest"))
         self.report_out_of_order(batch.join(left, "store_id").where("opened_at < latest").drop("latest"), batch_id)
-        (newest,) = batch.agg(F.max("opened_at")).first()
+        most_others_passed = F.expr(f"2 * count_if(passed) {_SAME_CHECK} > count(*) {_SAME_CHECK} - 1")
         counted = (
             union_all([latest, _count_before_checks(batch)])
             .groupBy("store_id", "day", "cutoff")
-            .agg(F.sum("so_far").alias("so_far"), *(F.max(name).alias(name) for name in ("reached", "working", "off")))
-            .withColumn("reached", F.col("reached").eqNullSafe(True) | _is_due(newest or datetime.min))
+            .agg(F.sum("so_far").alias("so_far"), *(F.max(name).alias(name) for name in ("passed", "working", "off")))
+            .withColumn("reached", F.col("passed") | (most_others_passed & _is_due(self._clock())))
         )
         checks = self._checks.save(batch_id, self._with_history(counted))
         self._raise_alerts(checks.where("reached OR NOT is_latest"))
@@ -88,6 +101,7 @@ class PaceAlertStream(StreamJob):
                 "day",
                 "cutoff",
                 "so_far",
+                "passed",
                 "reached",
                 f"lead(day) {through} IS NULL AS is_latest",
                 summary("working", True),
@@ -128,5 +142,5 @@ def _count_before_checks(headers: DataFrame) -> DataFrame:
         .groupBy("store_id", F.to_date("opened_at").alias("day"), "since")
         .count()
         .withColumn("cutoff", ticks(HOURLY_CHECKS))
-        .selectExpr("store_id", "day", "cutoff", "if(since < cutoff, count, 0) AS so_far")
+        .selectExpr("store_id", "day", "cutoff", "if(since < cutoff, count, 0) AS so_far", "since >= cutoff AS passed")
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import COUNT, MONEY
 from tillcast.operators.corrections import CORRECTABLE, IDENTITY, changed_values, stored_values
-from tillcast.session import as_lookup
+from tillcast.session import as_lookup, materialize
 from tillcast.settings import DEFAULTS, Settings
-from tillcast.sources.id_ranges import ID_RANGE, ranges_holding, read_files
-from tillcast.sources.storage import CompactingLog, StateTable, TotalsTable
+from tillcast.sources.id_ranges import ID_RANGE, RangeTable, ranges_holding, read_files
+from tillcast.sources.storage import StateTable, TotalsTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -26,15 +26,16 @@ _VALUES_SCHEMA = f"table_name string, store_id bigint, row_id bigint, day date,
 
 # A version of a row. The greatest struct wins; a stored row's numbers are null, so every change beats it.
 _VERSION = f"struct<version: bigint, change_id: bigint, day: date, value: {MONEY.type}>"
-_REPLACEMENTS_SCHEMA = f"table_name string, store_id bigint, row_id bigint, old {_VERSION}, new {_VERSION}"
+_WINNERS_SCHEMA = f"table_name string, store_id bigint, row_id bigint, new {_VERSION}"
 
 
 class CorrectionsStream(StreamJob):
     """Keeps each store's daily figures right under `pos_changes` in any order; nothing is too late.
 
-    The figures start from the stored tables, whose values are kept in files of consecutive ids. A batch reads
-    only the files with the ids that it names, records which versions it replaces, and moves the figures by the
-    difference, so a redated row leaves its old day.
+    The figures start from the stored tables, whose values are kept in files of consecutive ids. The change that stands
+    for each corrected row is kept in ranges of as many ids. A batch reads only the files and ranges with the ids that
+    it names, however many changes came before, and moves the figures by the difference between the versions, so a
+    redated row leaves its old day.
     """
 
     inputs = ("pos_changes",)
@@ -44,7 +45,6 @@ class CorrectionsStream(StreamJob):
         super().__init__(static, folder, settings)
         self._values = f"{folder}/values"
         self._id_ranges = StateTable(self.spark, f"{folder}/id_ranges", f"file string, {ID_RANGE}")
-        self._replacements = CompactingLog(self.spark, f"{folder}/replacements", _REPLACEMENTS_SCHEMA, _best_versions)
         amounts = {name: unit.type for name, (unit, _) in _FIGURES.items()}
         self._figures = TotalsTable(self.spark, f"{folder}/figures", {"store_id": "bigint", "day": "date"}, amounts)
 
@@ -53,7 +53,8 @@ class CorrectionsStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         at_first = [self._file_stored_values()] if batch_id == 0 else []
-        replaced = self._replacements.append(batch_id, self._replaced_by(batch, batch_id))
+        replaced = materialize(self._replaced_by(batch, batch_id))
+        self.winners().upsert(replaced, batch_id)
         both_versions = "stack(2, -1, old.day, old.value, 1, new.day, new.value) AS (sign, day, value)"
         moves = union_all([replaced.selectExpr("table_name", "store_id", both_versions), *at_first])
         self._figures.add(batch_id, _net_effect(moves))
@@ -71,6 +72,11 @@ class CorrectionsStream(StreamJob):
         holding = ranges_holding(self._id_ranges.read(), changes).select("file").distinct()
         return read_files(self.spark, [row.file for row in holding.collect()], _VALUES_SCHEMA)
 
+    def winners(self) -> RangeTable:
+        """The change that stands, as `new`, for each row that has had any. It exists from the first batch on."""
+        range_of = f"concat_ws('_', table_name, shiftright(row_id, {self._id_ranges.note()}))"
+        return RangeTable(self.spark, f"{self.folder}/winners", _WINNERS_SCHEMA, range_of, _best_versions)
+
     def _stored_rows(self) -> DataFrame:
         return union_all(stored_values(self.static, table) for table in CORRECTABLE).withColumn("sign", F.lit(1))
 
@@ -80,14 +86,18 @@ class CorrectionsStream(StreamJob):
         writer.option("maxRecordsPerFile", self.rows_per_file).parquet(self._values, "overwrite")
         values = self.spark.read.schema(_VALUES_SCHEMA).parquet(self._values)
         per_file = values.groupBy(F.col("_metadata.file_path").alias("file"), "table_name")
-        self._id_ranges.save(0, per_file.agg(F.min("row_id").alias("low"), F.max("row_id").alias("high")))
+        summaries = F.min("row_id").alias("low"), F.max("row_id").alias("high"), F.count("*").alias("ids")
+        ranges = materialize(per_file.agg(*summaries))
+        # Ids may lie far apart, so the width of a range of winners follows from their usual distance.
+        (distance,) = ranges.selectExpr("coalesce(approx_percentile((double(high) - low + 1) / ids, 0.5), 1)").first()
+        self._id_ranges.save(0, ranges.drop("ids"), str(min(round(distance * self.rows_per_file).bit_length(), 63)))
         return values
 
     def _replaced_by(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The rows for which the batch holds a better version: the one that stood (`old`) and the `new` one."""
         named = as_lookup(changes.select(IDENTITY).distinct())
         stored = self.stored_rows_near(changes).join(named, IDENTITY, "left_semi")
-        replaced = self._replacements.read_through(batch_id - 1).join(named, IDENTITY, "left_semi")
+        replaced = self.winners().near(changes, batch_id).join(named, IDENTITY, "left_semi")
         versions = [
             stored.selectExpr(*IDENTITY, f"CAST(struct(NULL, NULL, day, value) AS {_VERSION}) AS old"),
             replaced.selectExpr(*IDENTITY, "new AS old"),
@@ -97,7 +107,7 @@ class CorrectionsStream(StreamJob):
 
 
 def _best_versions(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return versions.groupBy(IDENTITY).agg(*(F.max(name).alias(name) for name in versions.drop(*IDENTITY).columns))
 
 
 def _net_effect(moves: DataFrame) -> DataFrame:

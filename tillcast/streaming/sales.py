@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import MONEY
 from tillcast.functions.rules import SALE_OPERATION, VALID_PAYMENT
 from tillcast.session import as_lookup, materialize
+from tillcast.settings import DEFAULTS, Settings
+from tillcast.sources.id_ranges import RangeTable
 from tillcast.sources.schemas import OPERATION_KEY, OPERATION_TABLES
-from tillcast.sources.storage import MergingTable
+from tillcast.sources.storage import MergingTable, StateTable
 from tillcast.sources.tables import Tables, union_all
 from tillcast.streaming.job import StreamJob
 
@@ -35,6 +37,10 @@ def _schema(facts: Iterable[str]) -> str:
 
 
 PIECES_SCHEMA = _schema(_FACTS)
+# `touched` is the last batch that had a piece of the operation.
+_STATE_SCHEMA = f"{PIECES_SCHEMA}, touched bigint"
+# Ranges wrap around, so that ids which lie far apart don't get a folder each.
+_RANGES_PER_STORE = 4096
 
 
 def sale_pieces(tables: Tables) -> DataFrame:
@@ -50,10 +56,10 @@ def sale_pieces(tables: Tables) -> DataFrame:
     )
 
 
-def assemble(pieces: DataFrame) -> DataFrame:
+def assemble(pieces: DataFrame, *further: Column) -> DataFrame:
     """Combine the pieces of each operation. The result is a piece again, so pieces may come in any order."""
     combined = (F.expr(f"CAST({combine}({name}) AS {type_}) AS {name}") for name, (type_, combine) in _FACTS.items())
-    return pieces.groupBy(OPERATION_KEY).agg(*combined)
+    return pieces.groupBy(OPERATION_KEY).agg(*combined, *further)
 
 
 def complete_sales(assembled: DataFrame, sale_modes: DataFrame) -> DataFrame:
@@ -65,28 +71,59 @@ def complete_sales(assembled: DataFrame, sale_modes: DataFrame) -> DataFrame:
 class PaidSalesStream(StreamJob):
     """Keeps a table of paid sales current from streams of the three operation tables, in any order.
 
-    A streaming aggregation holds one small row per operation, where a three-way stream join would hold
-    every input row. Each batch appends the sales that it changed.
+    The state is what is known of the operations that had a piece lately. One that stays idle moves to a table in
+    ranges of its store's ids, and returns from there if it gets another piece. So the state stays level however long
+    the job runs, and no piece is too late. Tills count their operations upwards, so a new one needs no lookup: its id
+    is beyond the highest that was ever moved.
     """
 
     inputs = OPERATION_TABLES
-    output_mode = "update"
+    idle_batches = 30
+    ids_per_range = 16_384
+
+    def __init__(self, static: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(static, folder, settings)
+        self.state = StateTable(self.spark, f"{folder}/active", _STATE_SCHEMA)
+        self._highest_idle = StateTable(self.spark, f"{folder}/highest", "store_id bigint, source string, id bigint")
+        range_of = f"concat_ws('_', store_id, pmod(operation_id DIV {self.ids_per_range}, {_RANGES_PER_STORE}))"
+        self._idle = RangeTable(self.spark, f"{folder}/idle", _STATE_SCHEMA, range_of, _last_touched)
 
     def transform(self, streams: Tables) -> DataFrame:
-        return assemble(sale_pieces(streams))
+        return sale_pieces(streams)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Every partition of the batch must run to commit its state, even where a join could tell it has no rows.
-        changed = complete_sales(materialize(batch), self.static["sale_modes"]).select(*OPERATION_KEY, *_KEPT_FACTS)
-        self._paid().upsert(changed)
+        active, highest = self.state.read_before(batch_id), self._highest_idle.read_before(batch_id)
+        pieces = [active, batch.withColumn("touched", F.lit(batch_id))]
+        if batch_id > self.idle_batches:
+            named = batch.select(OPERATION_KEY).distinct().join(as_lookup(highest), ["store_id", "source"])
+            returning = materialize(named.where("operation_id <= id").join(active, OPERATION_KEY, "anti"))
+            pieces.append(self._idle.near(returning, batch_id).join(returning, OPERATION_KEY, "semi"))
+        known = assemble(union_all(pieces), F.max("touched").alias("touched"))
+        if batch_id and batch_id % self.idle_batches == 0:
+            known = self._time_out(materialize(known), highest, batch_id)
+        changed = self.state.save(batch_id, known).where(f"touched = {batch_id}")
+        self._paid().upsert(complete_sales(changed, self.static["sale_modes"]).select(*OPERATION_KEY, *_KEPT_FACTS))
 
     def read(self) -> DataFrame:
         return self._paid().read()
 
+    def _time_out(self, known: DataFrame, highest: DataFrame, batch_id: int) -> DataFrame:
+        """Move the idle operations to their table, and return the others."""
+        is_idle = F.col("touched") <= batch_id - self.idle_batches
+        self._idle.upsert(known.where(is_idle), batch_id)
+        ids = highest.union(known.where(is_idle).select(OPERATION_KEY))
+        self._highest_idle.save(batch_id, ids.groupBy("store_id", "source").agg(F.max("id").alias("id")))
+        return known.where(~is_idle)
+
     def _paid(self) -> MergingTable:
         return MergingTable(self.spark, f"{self.folder}/paid_sales", _schema(_KEPT_FACTS), _most_paid, "business_date")
 
 
+def _last_touched(versions: DataFrame) -> DataFrame:
+    latest = (F.max_by(name, "touched").alias(name) for name in (*_FACTS, "touched"))
+    return versions.groupBy(OPERATION_KEY).agg(*latest)
+
+
 def _most_paid(versions: DataFrame) -> DataFrame:
     """A paid sale changes only by gaining payments, so the version with the most is the newest."""
     return versions.groupBy(OPERATION_KEY).agg(*(F.max_by(name, "payments").alias(name) for name in _KEPT_FACTS))
