@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -71,26 +72,22 @@ class Encoder:
         return Lists(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(ids.size + 1))
 
 
-class _PieceMemory:
-    """Gives the library's ids several times faster, by asking it only once for each distinct piece of text.
+class PieceMemory:
+    """Gives a library's ids several times faster, by asking it only once for each distinct piece of text.
 
-    Texts are cut where the tokenizer itself ends a word. A tokenizer that isn't known to do so gets whole texts.
+    Texts are cut where the tokenizer itself ends a word. One that isn't known to work `piecewise` gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._piecewise = _splits_at_pieces(json.loads(definition))
+    def __init__(self, ask_library: Callable[[pa.Array], Lists], piecewise: bool) -> None:
+        self._ask_library = ask_library
+        self._piecewise = piecewise
         self._pieces = pa.array([], pa.large_binary())
         self._ids = Lists(np.empty(0, ID_TYPE), offsets_of([]))
 
     def encode(self, texts: pa.Array) -> Lists:
         if not self._piecewise:
             return self._ask_library(texts)
-        pieces, first_pieces = _cut(texts)
+        pieces, first_pieces = cut_into_pieces(texts)
         distinct = pieces.dictionary_encode()
         places = self._remember(distinct.dictionary)
         ids = self._ids.take(places).take(distinct.indices.to_numpy())
@@ -118,23 +115,35 @@ class _PieceMemory:
         values, offsets = self._ids
         self._pieces, self._ids = self._pieces[:kept], Lists(values[: offsets[kept]], offsets[: kept + 1])
 
-    def _ask_library(self, texts: pa.Array) -> Lists:
-        texts, values, lengths = texts.cast(pa.large_string()), [np.empty(0, ID_TYPE)], []
-        for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_LIBRARY_CALL):
-            encoded = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
-            lengths.extend(map(len, ids))
-        return Lists(np.concatenate(values), offsets_of(lengths))
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def library_ids(tokenizer: Tokenizer, texts: pa.Array) -> Lists:
+    """The ids of each text, straight from the library."""
+    texts, values, lengths = texts.cast(pa.large_string()), [np.empty(0, ID_TYPE)], []
+    for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_LIBRARY_CALL):
+        encoded = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encoded]
+        values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
+        lengths.extend(map(len, ids))
+    return Lists(np.concatenate(values), offsets_of(lengths))
 
 
 @lru_cache(maxsize=1)
-def _memory(definition: str) -> _PieceMemory:
+def _memory(definition: str) -> PieceMemory:
     """One memory per Python worker, which outlives its tasks."""
-    return _PieceMemory(definition)
+    return PieceMemory(partial(library_ids, load_tokenizer(definition)), splits_at_pieces(json.loads(definition)))
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the offsets of each text's pieces among them."""
     content, bounds = Lists.from_binary(texts)
     raw = content.tobytes()
@@ -148,7 +157,7 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return Lists(content, cuts).to_binary(), np.searchsorted(cuts, bounds)
 
 
-def _splits_at_pieces(definition: dict) -> bool:
+def splits_at_pieces(definition: dict) -> bool:
     """Whether the ids of a text are sure to be those of its pieces, one after another."""
 
     def steps(part: str, members: str) -> list[dict]:
@@ -165,5 +174,5 @@ def _splits_at_pieces(definition: dict) -> bool:
         and all(among(step, _NEUTRAL_STEPS) for step in steps("normalizer", "normalizers") + others)
         and not definition["model"].get("dropout")
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word", "normalized"))
-        and len(_cut(pa.array([token["content"] for token in added], pa.string()))[0]) == len(added)
+        and len(cut_into_pieces(pa.array([token["content"] for token in added], pa.string()))[0]) == len(added)
     )

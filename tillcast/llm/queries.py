@@ -1,7 +1,8 @@
 """The corpus operators as ready-made queries, each a function of a session and a folder of Parquet tables.
 
 The folder has `documents` (`doc_id`, `text`) and, for the queries that need them, `labels` (`doc_id`, `quality`,
-`toxic`) and `benchmark` (`item_id`, `text`). The queries report checksums and counts in place of bulky outputs.
+`toxic`), `benchmark` (`item_id`, `text`) and `pages` (`page_id`, `url`, `html`). The queries report checksums and
+counts in place of bulky outputs.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.alignment import Alignment
 from tillcast.llm.decontamination import contamination
 from tillcast.llm.encoding import Encoder
+from tillcast.llm.main_text import extract_main_text, fit_page_model, self_labelled_pages
 from tillcast.llm.near_duplicates import near_duplicate_classes
 from tillcast.llm.packing import pack_pieces, split_into_pieces
 from tillcast.llm.personal_data import KINDS, sanitise
@@ -22,11 +25,13 @@ from tillcast.llm.sharding import assign_shards, even_layout, shard_of
 from tillcast.llm.token_counts import length_histogram
 from tillcast.llm.token_store import TokenStore
 from tillcast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from tillcast.llm.vocabularies import Vocabulary
 from tillcast.session import scratch_folder
-from tillcast.sources.tables import table_path
+from tillcast.sources.schemas import table_path
 
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_ID = 0
 SEQUENCE_TOKENS = 2048
 SHARDS = 40
@@ -123,6 +128,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_secrets(read_table(spark, data_dir)), [rule.kind for rule in BASE_RULES])
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, by a model that is trained on the pages which mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    found = extract_main_text(pages, fit_page_model(self_labelled_pages(pages)))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "certainty")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level tokenizer and of a SentencePiece model line up."""
+    found = Alignment(read_table(spark, data_dir), *map(Vocabulary.from_file, ALIGNED_TOKENIZERS)).summaries()
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_group_links")
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_held_out())
 
