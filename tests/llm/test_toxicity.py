@@ -1,6 +1,8 @@
 """The automaton against edit distances, contexts, and accuracy on unseen texts. The abusive texts are made up."""
 
+import math
 import random
+import re
 from collections import Counter
 from functools import cache
 
@@ -8,20 +10,52 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tillcast.llm.abusive_terms import ADDRESSING, LEAST_PLAUSIBLE, REPORTING, Hit, Lexicon
 from tillcast.llm.levenshtein import FuzzyLexicon
+from tillcast.llm.spelling import Spelling
 from tillcast.llm.toxicity import THRESHOLD, ToxicityModel, _fit_reliability, drop_toxic, fit_toxicity, score_toxicity
 
 LISTED = ToxicityModel.from_words(["idiot", "loser", "worthless"], ordinary=["closer", "idiom"])
-TERMS = st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2))
+TERMS = st.dictionaries(st.from_regex("[abc]{1,6}-?", fullmatch=True), st.integers(0, 2))
 LABELS = "doc_id long, toxic int"
 
 
 @cache
 def distance(a, b):
+    """The edits from a word to a term, or from its nearest beginning to a stem."""
+    if b.endswith("-"):
+        return min(distance(a[:size], b[:-1]) for size in range(len(a) + 1))
     if not a or not b:
         return len(a) + len(b)
-    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+    swap = [distance(a[2:], b[2:]) + 1] if len(a) > 1 and a[1::-1] == b[:2] else []
+    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]), *swap)
+
+
+def plain_assessment(model, text):
+    """The score and the hits of a text without quotation marks, from every term and every window in turn."""
+    lexicon, words, hits = model.lexicon, list(re.finditer(r"[\w*]+", text.lower())), []
+    for place, word in enumerate(words):
+        near = [(distance(word[0], term.word), term) for term in lexicon.terms if word[0] not in lexicon.ordinary]
+        for edits, term in ((edits, term.word) for edits, term in near if edits <= term.allowed_edits):
+            sentence = [w[0] for w in words[max(place - 8, 0) : place] if ". " not in text[w.start() : word.start()]]
+            cues = [cue in REPORTING for cue in sentence if cue in REPORTING | ADDRESSING]
+            if (plausibility := lexicon.plausibility(word[0], term, edits)) >= LEAST_PLAUSIBLE:
+                hits.append(Hit(term, 4, edits, *word.span(), 0.2 if cues[-1:] == [True] else 1.0, plausibility))
+
+    def score_from(start):
+        window = [(text[hit.start : hit.end].lower(), hit) for hit in hits if start <= hit.start < start + 4000]
+        chances, (exact, misspelled, alone, in_company) = Counter(), model.reliability[-4:]
+        for word, hit in window:
+            is_typo = hit.edits > 0 and word.isalpha()
+            cause, reliability = (hit.term, is_typo), misspelled if is_typo else exact
+            if hit.term.endswith("-"):
+                forms = {form for form, other in window if other.term == hit.term and other.plausibility >= 0.5}
+                cause, reliability = word, in_company if forms - {word} else alone
+            chances[cause] = max(chances[cause], reliability * hit.context * hit.plausibility)
+        return 1 - math.prod(1 - chance for chance in (model.base_rate, *chances.values()))
+
+    return max(map(score_from, [0, *(hit.start for hit in hits)])), hits
 
 
 @given(TERMS, st.lists(st.text("abcé", max_size=7)))
@@ -45,6 +79,9 @@ def test_an_automaton_that_starts_afresh_gives_the_same_answers(monkeypatch):
         ("What an IDIOT!!", True),
         ("what an id1ot", True),
         ("so w*rthl3ss", True),
+        ("what an idoit", True),
+        ("Nobody cares what he said. Shut up, idiot.", True),
+        ("La palabra idiot viene del griego.", False),
         ("come closer", False),
         ("an idiom of the region", False),
         ('The sign read "idiot at work" in red.', False),
@@ -88,8 +125,9 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark):
 
 def test_a_listed_stem_finds_its_forms_but_not_ordinary_or_quoted_words():
     model = ToxicityModel.from_words(["scum-", "idiot"], ordinary=["scumble"])
-    hits = model.assess("Scum, scumbags and an id1ot scumble the scu")[1]
-    assert [(hit.term, hit.edits, hit.start) for hit in hits] == [("scum-", 0, 0), ("scum-", 0, 6), ("idiot", 1, 22)]
+    hits = model.assess("Scum, scumbags and an id1ot scumble the sc*mbags sc")[1]
+    found = [(hit.term, hit.edits, hit.start) for hit in hits]
+    assert found == [("scum-", 0, 0), ("scum-", 0, 6), ("idiot", 1, 22), ("scum-", 1, 40)]
     assert model.score("scummy scumbags") > model.score("scummy Scummy") == model.score("scummy") >= THRESHOLD
     assert model.score('The sign read "scummy" in red.') < THRESHOLD
 
@@ -112,24 +150,50 @@ def test_a_well_attested_term_is_not_weakened_by_its_stem():
     assert ToxicityModel.from_words(["idiot", "idio-"]).assess("you idiot") == LISTED.assess("you idiot")
 
 
-def test_a_term_amid_many_ordinary_words_is_certain_when_masked_but_ambiguous_in_unknown_words():
-    model = ToxicityModel.from_words(["loser", "idiot"], ordinary=["closer", "laser", "lover"])
-    hits = model.assess("lower l0ser loser idiut losr lover")[1]
-    assert [hit.start for hit in hits if not hit.ambiguous] == [6, 12, 18]
-    assert [hit.start for hit in hits if hit.ambiguous] == [0, 24]
-    assert model.score("lover") < model.score("lower") < THRESHOLD
+def among_prose(*abusive, words=5_000):
+    """A model for some terms in the language of `prose`."""
+    terms = ToxicityModel.from_words(abusive).lexicon.terms
+    return ToxicityModel(Lexicon(terms, frozenset(["idiom"]), Spelling.of_words(set(words_of(prose(1, words))))))
+
+
+@pytest.mark.parametrize("words", [500, 50_000])
+def test_a_near_miss_counts_as_far_as_it_looks_unlike_an_ordinary_word_whatever_the_sample(words):
+    model = among_prose("badefiz", words=words)
+    assert all(model.score(word) >= THRESHOLD for word in ("badefiz", "bdaefiz", "badeffiz", "bdefiz", "b4defiz"))
+    assert model.assess("badefi") == model.assess("")
+
+
+def test_spelling_is_counted_alike_from_a_list_and_from_a_table(spark):
+    words = {*words_of(prose(1, 300)), "é😀", "x"}
+    assert Spelling.of_table(spark.createDataFrame(zip(words), "word string")).counts == Spelling.of_words(words).counts
 
 
 @pytest.mark.parametrize("is_toxic", [True, False])
-def test_labels_decide_how_far_ambiguous_near_misses_are_believed(is_toxic):
-    listed = ToxicityModel.from_words(["loser"], ordinary=["closer", "laser", "lover"])
-    evidence = [{"kind": kind, "force": force} for kind, force in listed.evidence("you lozer")]
+def test_labels_decide_how_far_near_misses_are_believed(is_toxic):
+    evidence = [{"kind": kind, "force": force} for kind, force in LISTED.evidence("you lozer")]
     fitted = _fit_reliability([is_toxic] * 20 + [False] * 200, [evidence] * 20 + [[]] * 200)
-    model = ToxicityModel(listed.lexicon, *fitted)
+    model = ToxicityModel(LISTED.lexicon, *fitted)
     assert (model.score("you losr") >= THRESHOLD) == is_toxic
     assert model.score("you l0ser") >= THRESHOLD
 
 
+def test_hits_and_scores_are_those_of_trying_every_term_and_window():
+    draw, model = random.Random(2), among_prose("idiot", "worthless", "kalez-", "scum-")
+    planted = "idiot Id1ot idoit idiom wrthlss kalezba kaelzba klezti kaleez scum scummy sc*m said you word".split()
+    for seed in range(40):
+        words = prose(seed, draw.choice([5, 60, 1500])).split()
+        for _ in range(draw.randrange(14)):
+            words.insert(draw.randrange(len(words)), draw.choice(planted))
+        score, hits = plain_assessment(model, " ".join(words))
+        assert model.assess(" ".join(words)) == (pytest.approx(score), hits)
+
+
+def test_of_equal_passages_the_first_counts_and_a_score_on_the_threshold_is_toxic(spark):
+    model = ToxicityModel(LISTED.lexicon, (0.5,) * len(LISTED.reliability), base_rate=0)
+    assert model.evidence(f"idot {prose(1, 1_000)} idiot") == model.evidence("idot") != model.evidence("idiot")
+    assert [row.doc_id for row in drop_toxic(documents(spark, [(1, "idiot"), (2, "")]), model, 0.5).collect()] == [2]
+
+
 @pytest.mark.parametrize("remembered", [0, 2, 100])
 def test_earlier_texts_do_not_change_the_hits_of_a_later_one(monkeypatch, remembered):
     monkeypatch.setattr("tillcast.llm.abusive_terms._REMEMBERED_WORDS", remembered)
@@ -138,9 +202,10 @@ def test_earlier_texts_do_not_change_the_hits_of_a_later_one(monkeypatch, rememb
     assert [[hit.edits for hit in lexicon.hits(text)] for text in given] == [[0], [1], [], [0]]
 
 
-def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+@pytest.mark.parametrize("filler", ["", " ba de fi go hu" * 2_000], ids=len)
+def test_a_stem_is_learned_from_forms_that_each_occur_once_in_short_or_long_texts(spark, filler):
     endings = [first + second for first in "bdfgklmn" for second in "aeiou"]
-    toxic = [f"{prose(n, 20)} snivex{end} {prose(-n, 9)} snivex{end}s" for n, end in enumerate(endings, 1)]
+    toxic = [f"{prose(n, 20)} snivex{end} {prose(-n, 9)} snivex{end}s{filler}" for n, end in enumerate(endings, 1)]
     one_long_text = " ".join(f"quorz{ending} {prose(n, 3)}" for n, ending in enumerate(endings))
     rows = list(enumerate([*toxic, *[one_long_text] * 5, *(prose(n, 40) for n in range(100, 300))]))
     labels = spark.createDataFrame([(n, int(n < len(toxic) + 5)) for n, _ in rows], LABELS)

@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import islice
 from typing import NamedTuple
 
-from tillcast.llm.levenshtein import FuzzyLexicon
+from tillcast.llm.levenshtein import STEM_MARK, FuzzyLexicon
+from tillcast.llm.spelling import Spelling
 
 # Letters and digits, with the symbols that mask a letter inside a word, as in "st*pid".
 WORD = re.compile(r"[^\W_]+(?:[*@$!#]+[^\W_]+)*")
 # The words on either side of a term that make up its context.
 CONTEXT_WORDS = 8
-# A term that ends in this mark is a stem: "scum-" stands for "scum", "scummy" and "scumbags".
-STEM_MARK = "-"
 MIN_STEM_LETTERS = 3
 # Terms from this grade on are well attested.
 TRUSTED_GRADE = 3
 
-# If this many ordinary words resemble a term, a near miss of it is ambiguous unless masked with digits or symbols.
-_CROWD = 3
+# The share of running words that are one given misspelling of a term, and the chance of one given further edit.
+_TYPO_CHANCE, _FURTHER_EDIT = 5e-10, 1e-5
+# From this plausibility on a near miss is taken for the term, and below that one it is just another word.
+PLAUSIBLE, LEAST_PLAUSIBLE = 0.5, 0.02
 # A lexicon remembers at most this many harmless words of at most that many letters, which take about 10 MB.
 _REMEMBERED_WORDS, _REMEMBERED_LETTERS = 100_000, 24
 
-# Words that show a term to be talked about, and words that show it to be aimed at the reader.
-_REPORTING = frozenset("said says wrote writes called calling quoted quote word words term slur insult".split())
-_ADDRESSING = frozenset("you your youre yourself u ur".split())
+# English, German, French and Spanish words that show a term to be talked about, or to be aimed at the reader.
+REPORTING = frozenset(
+    """said says wrote writes called calling quoted quote word words term slur insult
+    sagte sagt schrieb schreibt nannte zitiert zitat wort wörter begriff schimpfwort beleidigung
+    dit disait écrit appelé cité citation mot mots terme injure insulte
+    dijo dice escribió escribe llamó citó cita palabra palabras término insulto""".split()
+)
+ADDRESSING = frozenset("you your youre yourself u ur bist dich dein deine tu toi vous êtes tú eres usted".split())
+_SENTENCE_END = re.compile(r"""[.!?…]["'”’»)]*\s|\n""")
 # What remains of a term's force when it is quoted, when it is reported, and when it is quoted but aimed at the reader.
 _QUOTED, _REPORTED, _QUOTED_AT_READER = 0.1, 0.2, 0.6
 # A quotation mark that opens (group 1) or closes, told apart by the side on which it touches the quoted text.
@@ -45,18 +51,34 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive terms, and the ordinary words that look like misspellings of them, as "closer" does of "loser"."""
+    """Abusive terms, and what tells their misspellings from other words.
+
+    Attributes:
+        ordinary: Known words that look like a misspelling or a form of a term, as "closer" does of "loser".
+        spelling: What unknown ordinary words look like.
+    """
 
     terms: frozenset[Term]
     ordinary: frozenset[str] = frozenset()
+    spelling: Spelling = Spelling()
 
     def resembles(self, word: str) -> bool:
-        """Whether a word in lower case is no term but within the edits that one tolerates."""
-        match = self._automaton.nearest(word)
-        return match is not None and match.edits > 0
+        """Whether a word in lower case passes for a misspelling of a term or for a form of a stem."""
+        return any(term != word for term, _, _ in self._readings(word))
+
+    def plausibility(self, word: str, term: str, edits: int) -> float:
+        """The probability that a near miss is a misspelling of the term, and not an ordinary word in its own right.
+
+        No ordinary word has digits or symbols among its letters. Of a stem's form, only the beginning is judged.
+        """
+        judged = f"{word} "[: len(term) if is_stem(term) else None]
+        if not edits or not judged.rstrip().isalpha():
+            return 1.0
+        chance = _TYPO_CHANCE * _FURTHER_EDIT ** (edits - 1)
+        return chance / (chance + self.spelling.chance_of(judged))
 
     def hits(self, text: str) -> list[Hit]:
-        """Every word of a text that is a term, a misspelling of one or a form of a stem."""
+        """Every word of a text that is a term or a form of a stem, as spelled or misspelled."""
         unknown = set(WORD.findall(text)) - self._harmless
         found = {word: match for word in unknown if (match := self._match(word.lower()))}
         harmless = (word for word in unknown if len(word) <= _REMEMBERED_LETTERS and word not in found)
@@ -68,22 +90,32 @@ class Lexicon:
             if (match := found.get(word[0]))
         ]
 
-    def _match(self, word: str) -> tuple[str, int, int, bool] | None:
-        """The term, grade and edits of a word in lower case, and whether it is an ambiguous near miss.
+    def _match(self, word: str) -> tuple[str, int, int, float] | None:
+        """The term, grade, edits and plausibility of the best reading of a word in lower case.
 
-        Its stem wins unless a whole term is better attested and unambiguous, or is well attested and spelled exactly.
+        Plausible readings come first, and of those the well-attested whole terms. Then fewer edits decide, the higher
+        grade, a stem before a whole term, the higher plausibility, and the order of the alphabet.
         """
-        nearest, is_ordinary = self._automaton.nearest(word), word in self.ordinary
-        if nearest and nearest.edits and is_ordinary:
-            nearest = None
-        grade = self._grades[nearest.term] if nearest else 0
-        if grade >= TRUSTED_GRADE and not nearest.edits:
-            return nearest.term, grade, 0, False
-        ambiguous = bool(nearest and nearest.edits and word.isalpha() and nearest.term in self._crowded)
-        for stem in self._stems.get(word[:MIN_STEM_LETTERS], ()):
-            if (ambiguous or stem.grade >= grade) and word.startswith(stem.word[:-1]) and not is_ordinary:
-                return stem.word, stem.grade, 0, False
-        return nearest and (nearest.term, grade, nearest.edits, ambiguous)
+
+        def rank(reading: tuple[str, int, float]) -> tuple:
+            term, edits, plausibility = reading
+            grade, is_whole = self._grades[term], not is_stem(term)
+            is_trusted = is_whole and grade >= TRUSTED_GRADE
+            return -min(plausibility, PLAUSIBLE), not is_trusted, edits, -grade, is_whole, -plausibility, term
+
+        if not (readings := self._readings(word)):
+            return None
+        term, edits, plausibility = min(readings, key=rank)
+        term = self._roots.get(term, term)
+        return term, self._grades[term], edits, plausibility
+
+    def _readings(self, word: str) -> list[tuple[str, int, float]]:
+        return [
+            (term, edits, plausibility)
+            for edits, term in self._automaton.matches(word)
+            if word == term or word not in self.ordinary
+            if (plausibility := self.plausibility(word, term, edits)) >= LEAST_PLAUSIBLE
+        ]
 
     @cached_property
     def _harmless(self) -> set[str]:
@@ -91,19 +123,14 @@ class Lexicon:
         return set()
 
     @cached_property
-    def _crowded(self) -> set[str]:
-        """The terms among so many ordinary words that an unknown near miss is likelier another word than a typo."""
-        neighbours = Counter(self._automaton.nearest(word).term for word in self.ordinary if self.resembles(word))
-        return {term for term, count in neighbours.items() if count >= _CROWD}
+    def _roots(self) -> dict[str, str]:
+        """For each stem, the best attested one that it begins with, under which all their forms are reported."""
 
-    @cached_property
-    def _stems(self) -> dict[str, list[Term]]:
-        """The stems by their first letters, the best attested first."""
-        stems: dict[str, list[Term]] = {}
-        for term in sorted(self.terms, key=lambda term: (-term.grade, term.word)):
-            if is_stem(term.word):
-                stems.setdefault(term.word[:MIN_STEM_LETTERS], []).append(term)
-        return stems
+        def root(stem: str) -> str:
+            shorter = (stem[:letters] + STEM_MARK for letters in range(1, len(stem)))
+            return max(shorter, key=lambda other: self._grades.get(other, -1))
+
+        return {term: root(term) for term in self._grades if is_stem(term)}
 
     @cached_property
     def _automaton(self) -> FuzzyLexicon:
@@ -114,13 +141,13 @@ class Lexicon:
         return {term.word: term.grade for term in self.terms}
 
     def __reduce__(self) -> tuple:
-        return Lexicon, (self.terms, self.ordinary)
+        return Lexicon, (self.terms, self.ordinary, self.spelling)
 
 
 class Hit(NamedTuple):
     """A term in a text, from code point `start` up to `end`. Its `context` score is 1 for plain abuse.
 
-    An `ambiguous` hit is a near miss of a term that many ordinary words resemble, so it may be just one more of them.
+    Its `plausibility` is below 1 as far as a near miss may be an ordinary word instead.
     """
 
     term: str
@@ -129,7 +156,7 @@ class Hit(NamedTuple):
     start: int
     end: int
     context: float
-    ambiguous: bool
+    plausibility: float
 
 
 def is_stem(term: str) -> bool:
@@ -140,7 +167,7 @@ def is_stem(term: str) -> bool:
 @lru_cache(maxsize=2)
 def _automaton_of(terms: frozenset[Term]) -> FuzzyLexicon:
     """A Python worker keeps the states that it has built from one task to the next."""
-    return FuzzyLexicon({term.word: term.allowed_edits for term in terms if not is_stem(term.word)})
+    return FuzzyLexicon({term.word: term.allowed_edits for term in terms})
 
 
 def _context_score(text: str, words: list[re.Match], place: int) -> float:
@@ -153,9 +180,11 @@ def _context_score(text: str, words: list[re.Match], place: int) -> float:
     before = next((mark for mark in reversed(marks) if mark.start() < start), None)
     after = next((mark for mark in marks if mark.start() > start), None)
     quoted = before and after and before[1] and not after[1]
-    # Only the writer's own words count, and of those the cue that is nearest to the term.
-    own = [word[0].lower() for word in words[first:place] if not quoted or word.start() < before.start()]
-    cue = next((word for word in reversed(own) if word in _REPORTING or word in _ADDRESSING), None)
+    # Only the writer's own words in the same sentence count, and of those the cue that is nearest to the term.
+    until = before.start() if quoted else start
+    since = max((stop.end() for stop in _SENTENCE_END.finditer(text, begin, until)), default=begin)
+    own = [word[0].lower() for word in words[first:place] if since <= word.start() < until]
+    cue = next((word for word in reversed(own) if word in REPORTING or word in ADDRESSING), None)
     if quoted:
-        return _QUOTED_AT_READER if cue in _ADDRESSING else _QUOTED
-    return _REPORTED if cue in _REPORTING else 1.0
+        return _QUOTED_AT_READER if cue in ADDRESSING else _QUOTED
+    return _REPORTED if cue in REPORTING else 1.0

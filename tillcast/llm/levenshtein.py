@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+# A term that ends in this mark is a stem: "scum-" stands for "scum", "scummy" and "scumbags".
+STEM_MARK = "-"
+
 # The automaton forgets its transitions and starts afresh when it has this many.
 _MAX_TRANSITIONS = 300_000
 
 
 class Match(NamedTuple):
-    """A term of the lexicon and the insertions, deletions and substitutions that lead to it."""
+    """A term of the lexicon and the insertions, deletions, substitutions and swaps of neighbours that lead to it."""
 
     edits: int
     term: str
 
 
 class _Node:
-    """A node of the trie: `allowed` edits for the term that ends here, and the most for any term at or below it."""
+    """A node of the trie: `allowed` edits for the term that ends here, and the most for any term at or below it.
+
+    A stem ends in the `ending` of its last letter's node, which takes any further letters at no cost.
+    """
 
-    __slots__ = ("allowed", "children", "most_allowed", "term")
+    __slots__ = ("allowed", "children", "ending", "most_allowed", "term")
 
     def __init__(self) -> None:
         self.children: dict[str, _Node] = {}
+        self.ending: _Node | None = None
         self.term = ""
         self.allowed = self.most_allowed = -1
 
 
+# A node, its fewest edits, and the letter that must come next to complete a swap, if one is under way.
+_Reached = tuple[_Node, int, str]
+
+
 class _State:
-    """All trie nodes that the characters read so far can reach, each with its fewest edits."""
+    """All trie nodes that the characters read so far can reach."""
 
-    __slots__ = ("following", "match", "reached")
+    __slots__ = ("following", "matches", "reached")
 
-    def __init__(self, reached: frozenset[tuple[_Node, int]]) -> None:
+    def __init__(self, reached: frozenset[_Reached]) -> None:
         self.reached = reached
         self.following: dict[str, _State] = {}
-        self.match = min((Match(edits, node.term) for node, edits in reached if edits <= node.allowed), default=None)
+        self.matches = sorted(Match(edits, at.term) for at, edits, owed in reached if edits <= at.allowed and not owed)
 
 
 class FuzzyLexicon:
@@ -51,50 +62,69 @@ class FuzzyLexicon:
         self._alphabet = set().union(*allowed_edits)
         for term, allowed in allowed_edits.items():
             path = [self._root]
-            for character in term:
+            for character in term.removesuffix(STEM_MARK):
                 path.append(path[-1].children.setdefault(character, _Node()))
+            if term.endswith(STEM_MARK):
+                path.append(_Node())
+                path[-2].ending = path[-1].ending = path[-1]
             for node in path:
                 node.most_allowed = max(node.most_allowed, allowed)
             path[-1].term, path[-1].allowed = term, allowed
         self._restart()
 
-    def nearest(self, word: str) -> Match | None:
-        """The closest term that tolerates its distance from the word; of equally close ones, the first in order."""
+    def matches(self, word: str) -> list[Match]:
+        """The terms that tolerate their distance from a word, the closest first and then in their own order."""
         state = self._start
         for character in word:
             state = state.following.get(character) or self._extend(state, character)
             if not state.reached:
-                return None
-        return state.match
+                break
+        return state.matches
+
+    def nearest(self, word: str) -> Match | None:
+        """The first of the `matches`."""
+        return next(iter(self.matches(word)), None)
 
     def _restart(self) -> None:
         self._states: dict[frozenset, _State] = {}
         self._transitions = 0
-        self._start = self._state_of([(self._root, 0)])
+        self._start = self._state_of([(self._root, 0, "")])
 
     def _extend(self, state: _State, character: str) -> _State:
-        """Add a transition. All characters that no reached node continues with lead to the same state."""
+        """Add a transition. All characters that no term has lead to the same state."""
         self._transitions += 1
         if self._transitions > _MAX_TRANSITIONS:
             self._restart()
-        continues = character in self._alphabet and any(character in node.children for node, _ in state.reached)
-        key = character if continues else ""
+        key = character if character in self._alphabet else ""
         if key not in state.following:
-            steps = [(node, edits + 1) for node, edits in state.reached]
-            for node, edits in state.reached:
-                steps += [(child, edits + (letter != key)) for letter, child in node.children.items()]
-            state.following[key] = self._state_of(steps)
+            state.following[key] = self._state_of([step for reached in state.reached for step in _steps(*reached, key)])
         return state.following.setdefault(character, state.following[key])
 
-    def _state_of(self, steps: list[tuple[_Node, int]]) -> _State:
+    def _state_of(self, steps: list[_Reached]) -> _State:
         """The state of some nodes and of all that follow them by leaving out letters of a term."""
-        fewest: dict[_Node, int] = {}
+        fewest: dict[tuple[_Node, str], int] = {}
         while steps:
-            node, edits = steps.pop()
-            if edits < fewest.get(node, node.most_allowed + 1):
-                fewest[node] = edits
-                steps += [(child, edits + 1) for child in node.children.values()]
-        reached = frozenset(fewest.items())
+            node, edits, owed = steps.pop()
+            if edits < fewest.get((node, owed), node.most_allowed + 1):
+                fewest[node, owed] = edits
+                if not owed:
+                    steps += [(child, edits + 1, "") for child in node.children.values() if edits < child.most_allowed]
+                    steps += [(node.ending, edits, "")] if node.ending else []
+        reached = frozenset((node, edits, owed) for (node, owed), edits in fewest.items())
         if reached not in self._states:
             self._states[reached] = _State(reached)
         return self._states[reached]
+
+
+def _steps(node: _Node, edits: int, owed: str, character: str) -> Iterator[_Reached]:
+    if owed or node.ending is node:
+        if owed in ("", character):
+            yield node, edits, ""
+    elif edits < node.most_allowed:
+        yield node, edits + 1, ""
+        for letter, child in node.children.items():
+            yield child, edits + (letter != character), ""
+            if character in child.children:
+                yield child.children[character], edits + 1, letter
+    elif character in node.children:
+        yield node.children[character], edits, ""

@@ -2,14 +2,16 @@
 
 Every distinct term in a text is a separate chance that the text is toxic. That chance is the reliability of its class
 of hit (how well the term is attested, and whether it is spelled exactly) times the score of its context, which is low
-for quotations. A passage's score is the probability that at least one of these chances, or the base rate, holds.
+for quotations, and its plausibility, which is low for a near miss that looks like an ordinary word. A passage's score
+is the probability that at least one of these chances, or the base rate, holds.
 A document scores as its worst passage of a fixed length, so harmless text around abuse never dilutes it.
 
 Where a language inflects or compounds, each form of an insult is too rare to be learned by itself. So the lexicon
 also has stems, which pool the evidence of their forms and catch forms that no labelled document has.
 
 Null and empty texts get the base rate, and long ones are searched whole. Every row is scored by its text alone, so
-repeated rows score alike whatever their ids and other columns. No documents give no rows.
+repeated rows score alike whatever their ids and other columns. Of passages that tie the first counts, and a score
+exactly on the threshold is toxic. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -23,21 +25,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.abusive_terms import MIN_STEM_LETTERS, STEM_MARK, TRUSTED_GRADE, WORD, Hit, Lexicon, Term, is_stem
+from tillcast.llm.abusive_terms import MIN_STEM_LETTERS, PLAUSIBLE, TRUSTED_GRADE, WORD, Hit, Lexicon, Term, is_stem
 from tillcast.llm.corpus import labelled_sample, map_values, texts, whole_text
+from tillcast.llm.levenshtein import STEM_MARK
+from tillcast.llm.spelling import Spelling
 from tillcast.llm.workspace import workspace
 from tillcast.session import as_lookup, materialize
 
 THRESHOLD = 0.3
 # The model is fitted on at most this many labelled documents.
 MAX_LABELLED_ROWS = 20_000
-# The lexicon has at most this many terms, the best attested.
-MAX_TERMS = 5_000
 
 # The independent uses in toxic documents from which a term has grade 0, 1 and so on.
 _GRADES = (2, 3, 4, 6, 10)
-# Well-attested terms tolerate one edit if they have four letters, and two if they have nine.
-_EDITS_FROM_LENGTH = 4, 9
+# The grade and the letters from which a term or stem tolerates one edit, and a second.
+_EDITS_FROM = (2, 4), (4, 9)
 # The characters from which a text counts as long, and is scored in sliding windows of that length.
 _LONG_TEXT = 4_000
 # The share of toxic documents among those that have a term.
@@ -45,21 +47,22 @@ _MIN_PRECISION = 0.9
 # A learned stem has at most this many letters, and toxic documents use it in at least that many forms.
 _MAX_STEM_LETTERS, _MIN_STEM_FORMS = 8, 3
 # The ways in which a term is found. A form of a stem is `_ALONE` if the text has no other form of that stem.
-_WAYS = _EXACT, _MISSPELLED, _ALONE, _IN_COMPANY, _AMBIGUOUS = range(5)
+# A word that is masked with digits or symbols can be no other word, so it is as good as `_EXACT`.
+_WAYS = _EXACT, _MISSPELLED, _ALONE, _IN_COMPANY = range(4)
 # What is believed before any evidence: the reliability of each of these ways, grade by grade.
 _PRIOR_RELIABILITY = (
-    *(0.1, 0.0, 0.0, 0.0, 0.0),
-    *(0.3, 0.0, 0.05, 0.1, 0.0),
-    *(0.6, 0.0, 0.1, 0.3, 0.0),
-    *(0.9, 0.5, 0.2, 0.6, 0.1),
-    *(0.95, 0.7, 0.4, 0.9, 0.2),
+    *(0.1, 0.0, 0.0, 0.0),
+    *(0.3, 0.0, 0.05, 0.1),
+    *(0.6, 0.4, 0.1, 0.3),
+    *(0.9, 0.6, 0.2, 0.6),
+    *(0.95, 0.8, 0.4, 0.9),
 )
 _PRIOR_BASE_RATE, _PRIOR_WEIGHT = 0.01, 2.0
 # A lexicon is learned without each fold, to be judged on it, and a last one on all folds.
 _FOLDS = 3
 
 _LABELS = {"toxic": "label", "clean": "NOT label"}
-_HITS = "array<struct<term string, grade int, edits int, start long, end long, context double, ambiguous boolean>>"
+_HITS = "array<struct<term string, grade int, edits int, start long, end long, context double, plausibility double>>"
 _EVIDENCE = "array<struct<kind: int, force: double>>"
 
 
@@ -112,9 +115,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(score(whole_text(documents)) < threshold)
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS) -> ToxicityModel:
     """Learn a model from the texts of at most `max_rows` documents that `labels` (`doc_id`, `toxic`) has a verdict on.
 
     Rare words can look abusive by chance, so reliabilities are measured on documents that the lexicon hasn't seen.
@@ -127,7 +128,7 @@ def fit_toxicity(
         sample = sample.select("doc_id", "label", "text", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"))
         sample = work.store(sample.withColumn("words", words("text")), "sample")
         vocabulary = work.store(_document_counts(sample), "vocabulary")
-        *trials, lexicon = _learn_lexicons(sample, vocabulary, max_terms)
+        *trials, lexicon = _learn_lexicons(sample, vocabulary)
         evidence = map_values(spark, lambda fold, text: ToxicityModel(trials[fold]).evidence(text), _EVIDENCE)
         cases = sample.select("label", evidence("fold", "text").alias("evidence")).toArrow()
     return ToxicityModel(lexicon, *_fit_reliability(cases["label"].to_pylist(), cases["evidence"].to_pylist()))
@@ -135,8 +136,8 @@ def fit_toxicity(
 
 def _term(word: str, uses: float) -> Term:
     grade = bisect_right(_GRADES, uses) - 1
-    tolerates_edits = grade >= TRUSTED_GRADE and not is_stem(word)
-    return Term(word, bisect_right(_EDITS_FROM_LENGTH, len(word)) if tolerates_edits else 0, grade)
+    edits = sum(grade >= least and len(word.removesuffix(STEM_MARK)) >= letters for least, letters in _EDITS_FROM)
+    return Term(word, edits, grade)
 
 
 def _windows(hits: list[Hit], text: str) -> Iterator[list[Hit]]:
@@ -161,20 +162,18 @@ def _windows(hits: list[Hit], text: str) -> Iterator[list[Hit]]:
 def _evidence(hits: list[Hit], text: str) -> list[tuple[int, float]]:
     """The class of hit and the force of each distinct term, or form of a stem; repeating a word adds nothing.
 
-    The force is the term's highest context score.
+    The force is the term's highest product of context score and plausibility.
     """
     words = [text[hit.start : hit.end].lower() if is_stem(hit.term) else hit.term for hit in hits]
-    forms = Counter({word: hit.term for word, hit in zip(words, hits)}.values())
+    forms = Counter({word: hit.term for word, hit in zip(words, hits) if hit.plausibility >= PLAUSIBLE}.values())
     strongest: dict[tuple[str, int], float] = {}
     for word, hit in zip(words, hits):
         if is_stem(hit.term):
-            way = _IN_COMPANY if forms[hit.term] > 1 else _ALONE
-        elif hit.ambiguous:
-            way = _AMBIGUOUS
+            way = _IN_COMPANY if forms[hit.term] > (hit.plausibility >= PLAUSIBLE) else _ALONE
         else:
-            way = _MISSPELLED if hit.edits else _EXACT
+            way = _MISSPELLED if hit.edits and text[hit.start : hit.end].isalpha() else _EXACT
         key = word, len(_WAYS) * hit.grade + way
-        strongest[key] = max(hit.context, strongest.get(key, 0.0))
+        strongest[key] = max(hit.context * hit.plausibility, strongest.get(key, 0.0))
     return [(kind, force) for (_, kind), force in strongest.items()]
 
 
@@ -192,7 +191,7 @@ def _document_counts(sample: DataFrame) -> DataFrame:
     return occurrences.where("word != ''").groupBy("word").agg(*(count.alias(name) for name, count in counts.items()))
 
 
-def _learn_lexicons(sample: DataFrame, vocabulary: DataFrame, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame, vocabulary: DataFrame) -> list[Lexicon]:
     """The lexicon without each fold, and then that of the whole sample."""
     counts = vocabulary.select("word", F.posexplode(F.arrays_zip("toxic", "clean")).alias("left_out", "counts"))
     counts = counts.select("word", "left_out", "counts.*")
@@ -200,18 +199,16 @@ def _learn_lexicons(sample: DataFrame, vocabulary: DataFrame, max_terms: int) ->
     precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean"))
     suspects = words.unionByName(_stem_counts(sample, counts)).where(precise & (F.col("toxic") >= _GRADES[0]))
     uses = _independent_uses(sample, materialize(suspects))
-    attested = uses.where(F.col("uses") >= _GRADES[0]).orderBy(F.desc("uses"), "term", "left_out")
-    best = attested.limit(max_terms * (_FOLDS + 1)).collect()
-    lexicons = [
-        Lexicon(frozenset([_term(row.term, row.uses) for row in best if row.left_out == left_out][:max_terms]))
-        for left_out in range(_FOLDS + 1)
-    ]
-    fuzzy = Lexicon(frozenset(term for lexicon in lexicons for term in lexicon.terms if term.allowed_edits))
+    # There are no more terms than the bounded sample has words.
+    attested = uses.where(F.col("uses") >= _GRADES[0]).collect()
+    folds = [frozenset(_term(row.term, row.uses) for row in attested if row.left_out == n) for n in range(_FOLDS + 1)]
+    spelling = Spelling.of_table(vocabulary.where(f"clean[{_FOLDS}] > 0"))
+    fuzzy = Lexicon(frozenset(term for terms in folds for term in terms if term.allowed_edits), spelling=spelling)
     resembles = map_values(sample.sparkSession, fuzzy.resembles, "boolean")
     lookalikes = vocabulary.where(resembles("word")).collect()
     return [
-        Lexicon(lexicon.terms, frozenset(row.word for row in lookalikes if 2 * row.clean[fold] > row.toxic[fold]))
-        for fold, lexicon in enumerate(lexicons)
+        Lexicon(terms, frozenset(row.word for row in lookalikes if 2 * row.clean[fold] > row.toxic[fold]), spelling)
+        for fold, terms in enumerate(folds)
     ]
 
 
@@ -226,24 +223,27 @@ def _stems_of(word: str) -> Column:
 def _stem_counts(sample: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Per stem, as `term`, and fold `left_out`: the `toxic` and the `clean` documents with several forms of it.
 
-    One form turns up anywhere by chance, and so do several in a long text, which therefore counts for less. Only
+    One form turns up anywhere by chance, and so do several in a long text, so they must share a passage. Only
     stems whose forms are mostly in toxic documents are counted.
     """
     forms = word_counts.withColumn("term", F.explode(_stems_of("word")))
     promising = F.expr(f"sum(toxic) > sum(clean) AND count_if(toxic > 0) >= {_MIN_STEM_FORMS} AS promising")
     stems = as_lookup(materialize(forms.groupBy("term", "left_out").agg(promising).where("promising")))
     wanted = materialize(forms.where("left_out = 0").join(stems, "term", "semi").select("word", "term"))
-    weight = F.expr(f"{_LONG_TEXT} / greatest(length(words), {_LONG_TEXT}) AS weight")
+    words = sample.selectExpr("doc_id", "label", "fold", "length(words) AS letters", "split(words, ' ') AS `all`")
+    before = "OVER (PARTITION BY term, doc_id ORDER BY place)"
     return (
-        sample.select("doc_id", "label", "fold", "words", weight)
-        .select("doc_id", "label", "fold", "weight", _distinct_words())
+        words.selectExpr("doc_id", "label", "fold", f"{_LONG_TEXT} * size(all) / (letters + 1) AS reach", "all")
+        .selectExpr("doc_id", "label", "fold", "reach", "posexplode(all) AS (place, word)")
         .join(as_lookup(wanted), "word")
-        .groupBy("term", "doc_id", "label", "fold", "weight")
-        .count()
+        .withColumn("in_company", F.expr(f"word != lag(word) {before} AND place - lag(place) {before} < reach"))
+        .where("in_company")
+        .select("term", "doc_id", "label", "fold")
+        .distinct()
         .join(stems, "term")
-        .where("count > 1 AND fold != left_out")
+        .where("fold != left_out")
         .groupBy("term", "left_out")
-        .agg(*(F.expr(f"round(sum(if({label}, weight, 0)), 6) AS {name}") for name, label in _LABELS.items()))
+        .agg(*(F.expr(f"count_if({label}) AS {name}") for name, label in _LABELS.items()))
     )
 
 
