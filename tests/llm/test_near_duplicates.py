@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tillcast.llm import near_duplicates
 from tillcast.llm.components import connected_components
 from tillcast.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from tillcast.llm.probminhash import shingles_of, signatures, similarity, similarity_bounds
@@ -107,3 +108,28 @@ def test_one_row_of_each_class_stays_also_among_repeated_rows_and_without_broadc
     kept = drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes
     assert Counter(row[:2] for row in kept.collect()) == Counter(set(ODD_ROWS) - {(901, ""), (None, None)})
+
+
+def test_a_shingle_counts_in_full_however_often_it_occurs():
+    texts = [f"{'la ' * repeats}{prose(1, 9)}" for repeats in (70_000, 200_000)]
+    shingles = shingles_of(pa.array(texts), 5)
+    assert similarity(shingles.at(0), shingles.at(1)) == pytest.approx(plain_similarity(*map(plain_weights, texts)))
+
+
+def test_pages_of_stock_passages_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    draw, stock, compared = random.Random(4), [prose(n, 24) for n in range(60)], []
+    texts = [" ".join([prose(99, 130), *draw.sample(stock, 3)]) for _ in range(900)]
+    sets = [set(plain_weights(text)) for text in texts]
+    pairs = itertools.combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    wanted = {doc_id: min(group) for doc_id, group in plain_components(range(len(texts)), links).items()}
+
+    def counting(tiles, *arguments, plain=near_duplicates.map_groups):
+        compared.append(tiles.count())
+        return plain(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))), Matching(block_texts=40))
+    assert links and dict(found.select("doc_id", "class_id").collect()) == wanted
+    # Block against block, each text would be sent 900 / 40 times.
+    assert compared[0] < len(texts) * (900 / 40) / 3

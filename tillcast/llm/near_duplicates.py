@@ -9,7 +9,9 @@ expanded into its pairs:
 3. Every member is verified against its leader. That settles a group of near copies, however large, in linear time.
 4. Members with too much weight in shingles that no other member has can't link to any. That rules out, also in linear
    time, texts that merely share a passage or a template.
-5. The rest are compared block against block. Only links that connect something new are verified and kept.
+5. What is left of a large neighbourhood is divided by an exact prefix filter, again and again while that pays: two
+   linked texts share one of their rarest shingles. That takes apart pages which are assembled from stock passages.
+6. Each remaining group is compared block against block. Only links that connect something new are verified.
 
 Null and empty texts form one class, and long ones are shingled whole. Repeated rows are copies of which one is kept,
 and a similarity exactly on the threshold links. Other columns play no part. No documents give no rows.
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import Lists
 from tillcast.llm.components import connected_components
 from tillcast.llm.corpus import Columns, map_batches, map_chunks, map_groups, one_of_each, texts, without
-from tillcast.llm.probminhash import COUNT_BITS, MAX_COUNT, band_keys, shingles_of, similarity, similarity_bounds
+from tillcast.llm.probminhash import band_keys, entries_of, shingles_of, similarity, similarity_bounds
 from tillcast.llm.workspace import Workspace, workspace
 from tillcast.session import as_lookup, materialize, spread
 
@@ -37,6 +39,8 @@ from tillcast.session import as_lookup, materialize, spread
 _TOLERANCE = 1e-9
 # What tells different texts apart: two independent hashes of 96 bits in all.
 _TEXT_KEY = ["text_hash", "text_crc"]
+_EACH_SHINGLE = "inline(arrays_zip(hashes, counts)) AS (hash, occurrences)"
+_WEIGHT = "1 + ln(occurrences)"
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,8 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
         shingles = work.store(_shingles_of_members(keyed, originals, members, matching, work), "shingles")
         compared = work.store(_compare_with_leaders(members, shingles, matching), "compared")
         leader_links = compared.where("linked").select("node", "leader")
-        other_links = _block_links(_still_linkable(compared, shingles, matching, work), shingles, matching, work)
+        groups = _divided(_still_linkable(compared, shingles, matching, work), shingles, matching, work)
+        other_links = _block_links(groups, shingles, matching)
         components = connected_components(exact_links.union(leader_links).union(other_links), work)
         return materialize(_classes(rows, components, work))
 
@@ -123,26 +128,33 @@ def _neighbourhoods(originals: DataFrame, work: Workspace) -> DataFrame:
 def _shingles_of_members(
     keyed: DataFrame, originals: DataFrame, members: DataFrame, matching: Matching, work: Workspace
 ) -> DataFrame:
-    """`node` and `shingles` of the leaders and members. Making them again is cheaper than storing everyone's."""
+    """`node`, `hashes` and `counts` of the leaders and members. Making them again is cheaper than storing all."""
 
     def shingle(chunk: pa.RecordBatch) -> Columns:
-        return {"node": chunk["node"], "shingles": shingles_of(chunk["text"], matching.shingle_words).to_arrays()}
+        entries, offsets = shingles_of(chunk["text"], matching.shingle_words)
+        hashes, counts = (Lists(entries[field].copy(), offsets).to_arrays() for field in ("hash", "count"))
+        return {"node": chunk["node"], "hashes": hashes, "counts": counts}
 
     involved = as_lookup(members.select(F.explode(F.array("leader", "node")).alias("node")))
     wanted = work.store(originals.join(involved, "node", "semi").select("node", *_TEXT_KEY), "wanted")
     found = keyed.join(as_lookup(wanted), _TEXT_KEY).select("node", "text").dropDuplicates(["node"])
-    return map_chunks(found, shingle, "node long, shingles array<long>")
+    return map_chunks(found, shingle, "node long, hashes array<long>, counts array<int>")
+
+
+def _entries(hashes: pa.Array, counts: pa.Array) -> Lists:
+    values, offsets = Lists.from_arrays(hashes)
+    return Lists(entries_of(values, Lists.from_arrays(counts).values), offsets)
 
 
 def _compare_with_leaders(members: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
     """Per member: whether it is `linked` to its leader."""
 
     def compare(pairs: pa.RecordBatch) -> Iterator[Columns]:
-        own, leading = Lists.from_arrays(pairs["shingles"]), Lists.from_arrays(pairs["leading"])
+        own, leading = (_entries(pairs[f"{side}hashes"], pairs[f"{side}counts"]) for side in ("", "leading_"))
         linked = [similarity(own.at(i), leading.at(i)) >= matching.threshold - _TOLERANCE for i in range(own.size)]
         yield {"leader": pairs["leader"], "node": pairs["node"], "linked": linked}
 
-    pairs = members.join(shingles, "node").join(shingles.toDF("leader", "leading"), "leader")
+    pairs = members.join(shingles, "node").join(shingles.toDF("leader", "leading_hashes", "leading_counts"), "leader")
     return map_batches(pairs, compare, "leader long, node long, linked boolean")
 
 
@@ -160,16 +172,15 @@ def _still_linkable(compared: DataFrame, shingles: DataFrame, matching: Matching
     The similarity of two members is at most 1 / (1 + the sum of their excesses).
     """
     members = _unsettled(compared, work).join(shingles, "node")
-    weight = f"1 + ln(entry & {MAX_COUNT})"
     alone = (
-        members.select("leader", "node", F.explode("shingles").alias("entry"))
-        .groupBy("leader", F.shiftright("entry", COUNT_BITS))
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.expr(f"max({weight}) AS private"))
+        members.select("leader", "node", F.expr(_EACH_SHINGLE))
+        .groupBy("leader", "hash")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.expr(f"max({_WEIGHT}) AS private"))
         .where("holders = 1")
         .select("leader", "node", "private")
     )
-    total = f"aggregate(shingles, 0D, (so_far, entry) -> so_far + {weight}) AS total"
-    whole = members.selectExpr("leader", "node", "linked", "size(shingles) AS size", total, "0D AS private")
+    total = f"aggregate(counts, 0D, (so_far, occurrences) -> so_far + {_WEIGHT}) AS total"
+    whole = members.selectExpr("leader", "node", "linked", "size(hashes) AS size", total, "0D AS private")
     excess = F.expr(f"sum(private) / greatest(max(total) - sum(private), {_TOLERANCE}) AS excess")
     weighed = whole.unionByName(alone, allowMissingColumns=True).groupBy("leader", "node")
     weighed = work.store(weighed.agg(F.max("linked").alias("linked"), F.max("size").alias("size"), excess), "weighed")
@@ -177,20 +188,59 @@ def _still_linkable(compared: DataFrame, shingles: DataFrame, matching: Matching
     return _unsettled(weighed, work, "min(excess) AS least_excess").where(bound >= matching.threshold - _TOLERANCE)
 
 
-def _block_links(members: DataFrame, shingles: DataFrame, matching: Matching, work: Workspace) -> DataFrame:
-    """Enough links to connect all that is connected within each neighbourhood.
+def _divided(members: DataFrame, shingles: DataFrame, matching: Matching, work: Workspace) -> DataFrame:
+    """Groups, each numbered as its `leader`, in one of which any two linked members of a neighbourhood meet.
 
-    Members that aren't linked to the leader fill the first blocks, and those that are the later ones. Each of the
-    first blocks meets every block.
+    A member comes with its group's blocks: `loose` ones for the members that aren't linked to their neighbourhood's
+    leader, and `tied` ones for those that are. A group is divided if its parts send fewer rows to the last step.
     """
 
-    def blocks_for(condition: str) -> str:
-        return f"ceil(sum(if({condition}, greatest(size / 1000, 1), 0)) / {matching.block_texts})"
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        loose, tied = (
+            f"ceil(sum(if({kind}, greatest(size / 1000, 1), 0)) / {matching.block_texts})"
+            for kind in ("NOT linked", "linked")
+        )
+        counted = _unsettled(rows.select("leader", "node", "linked", "size"), work, f"{loose} loose", f"{tied} tied")
+        return work.store(counted.withColumn("tiles", F.expr("if(linked, loose, loose + tied)")), "groups")
+
+    groups, finished = with_blocks(members), []
+    while not (large := groups.where("loose > 1")).isEmpty():
+        parts = work.store(_by_rarest_shingles(large, shingles, matching), "parts")
+        divided = with_blocks(parts)
+        after = divided.join(parts.select("leader", "node", "whole"), ["leader", "node"]).select("whole", "tiles")
+        change = after.union(large.selectExpr("leader", "-tiles")).groupBy("whole").agg(F.sum("tiles").alias("change"))
+        cheaper = as_lookup(work.store(change.where("change < 0").select("whole"), "cheaper"))
+        finished.append(groups.join(cheaper.toDF("leader"), "leader", "anti"))
+        groups = divided.join(as_lookup(parts.join(cheaper, "whole").select("leader").distinct()), "leader", "semi")
+    return reduce(DataFrame.unionByName, finished, groups)
+
+
+def _by_rarest_shingles(groups: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """The parts of each `whole` group: for every passage, the members that have it among their rarest shingles.
+
+    What a text shares with one that it is linked to holds at least the threshold's share of its weight. So in any one
+    order of the shingles, that much is left from the first that the two share. A passage stands for all shingles that
+    exactly the same members have.
+    """
+    entries = groups.join(shingles, "node").selectExpr("leader", "node", "linked", "size", _EACH_SHINGLE)
+    holders = F.count("*").alias("holders"), F.bit_xor(F.xxhash64("leader", "node")).alias("passage")
+    own = "PARTITION BY leader, node"
+    left = f"sum(weight) OVER ({own} ORDER BY holders DESC, passage) / sum(weight) OVER ({own})"
+    return (
+        entries.join(spread(entries.groupBy("leader", "hash").agg(*holders)), ["leader", "hash"])
+        .groupBy("leader", "node", "linked", "size", "holders", "passage")
+        .agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+        .withColumn("share_left", F.expr(left))
+        .where(f"holders > 1 AND share_left >= {matching.threshold - _TOLERANCE}")
+        .selectExpr("leader AS whole", "passage AS leader", "node", "linked", "size")
+    )
+
 
-    counted = _unsettled(members, work, f"{blocks_for('NOT linked')} AS loose", f"{blocks_for('linked')} AS tied")
+def _block_links(groups: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """Enough links to connect all that is connected within each group. Each loose block meets every block."""
     block = "if(linked, loose + pmod(xxhash64(node), tied), pmod(xxhash64(node), loose)) AS block"
-    partners = "explode(sequence(0, if(linked, loose, loose + tied) - 1)) AS partner"
-    placed = counted.join(shingles, "node").selectExpr("leader", "node", "linked", "shingles", block, partners)
+    partners = "explode(sequence(0, tiles - 1)) AS partner"
+    placed = groups.join(shingles, "node").selectExpr("leader", "node", "linked", "hashes", "counts", block, partners)
     tiles = placed.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
     link = partial(_spanning_links, matching.threshold - _TOLERANCE)
     return map_groups(tiles, ["leader", "left", "right"], link, "node long, other long")
@@ -198,7 +248,8 @@ def _block_links(members: DataFrame, shingles: DataFrame, matching: Matching, wo
 
 def _spanning_links(threshold: float, tile: pa.Table) -> Columns:
     """Links between two blocks, without those whose ends are connected already."""
-    shingles, nodes, blocks = Lists.from_arrays(tile["shingles"]), tile["node"].to_numpy(), tile["block"].to_numpy()
+    shingles = _entries(tile["hashes"], tile["counts"])
+    nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
     possible = similarity_bounds(shingles.take(left), shingles.take(right)) >= threshold
     component = np.where(tile["linked"].to_numpy(), -1, np.arange(len(nodes)))

@@ -3,7 +3,7 @@
 See Moulton and Jiang, "Maximally consistent sampling and the Jaccard index of probability distributions", 2018, and
 Ertl, "ProbMinHash", 2020. If no shingle repeats, the probability Jaccard similarity is the ordinary one.
 
-A text's shingles are an ascending list of entries: a 47-bit hash, followed by 16 bits that count its occurrences.
+A text's shingles are a list of entries, each a 47-bit hash and its number of occurrences, in the order of the hashes.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from xxhash import xxh3_64_intdigest
 from tillcast.llm.arrays import Lists, offsets_of, portions, ranges, runs
 from tillcast.llm.words import split_words
 
-COUNT_BITS = 16
-MAX_COUNT = (1 << COUNT_BITS) - 1
+ENTRY = np.dtype([("hash", np.int64), ("count", np.int32)])
 _HASH_BITS = 47
 # A matrix product handles a pair of texts about this many times faster than listing the pair does.
 _DENSE_ADVANTAGE = 500
@@ -36,13 +35,19 @@ def shingles_of(texts: pa.Array, shingle_words: int) -> Lists:
     keys = np.sort(owners << _HASH_BITS | (hashes >> (64 - _HASH_BITS)).view(np.int64))
     bounds = runs(keys)
     owners, hashes = np.divmod(keys[bounds[:-1]], 1 << _HASH_BITS)
-    entries = hashes << COUNT_BITS | np.minimum(np.diff(bounds), MAX_COUNT)
-    return Lists(entries, offsets_of(np.bincount(owners, minlength=codes.size)))
+    return Lists(entries_of(hashes, np.diff(bounds)), offsets_of(np.bincount(owners, minlength=codes.size)))
+
+
+def entries_of(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Entries from their two fields."""
+    entries = np.empty(len(hashes), ENTRY)
+    entries["hash"], entries["count"] = hashes, counts
+    return entries
 
 
 def weights_of(entries: np.ndarray) -> np.ndarray:
     """1 + ln(count), so that repetition counts, but one much-repeated phrase can't make different texts alike."""
-    return 1 + np.log(entries & MAX_COUNT)
+    return 1 + np.log(entries["count"])
 
 
 def signatures(shingles: Lists, registers: int) -> np.ndarray:
@@ -54,7 +59,7 @@ def signatures(shingles: Lists, registers: int) -> np.ndarray:
     """
     earliest = np.full(shingles.size * registers, np.inf)
     winners = np.zeros(shingles.size * registers, np.uint64)
-    seeds = (shingles.values >> COUNT_BITS << COUNT_BITS).view(np.uint64)
+    seeds = (shingles.values["hash"] << 63 - _HASH_BITS).view(np.uint64)
     owners, rates, clocks, drawn = shingles.owners(), weights_of(shingles.values), np.zeros(len(seeds)), 0
     while len(seeds):
         # Short texts need many arrivals per shingle, so the steps grow.
@@ -83,7 +88,7 @@ def band_keys(shingles: Lists, bands: int, band_registers: int) -> Lists:
 def similarity(first: np.ndarray, second: np.ndarray) -> float:
     """The exact probability Jaccard similarity: over shared shingles i, the sum of 1 / sum_j max(x_j/x_i, y_j/y_i)."""
     x, y = weights_of(first), weights_of(second)
-    _, in_first, in_second = np.intersect1d(first >> COUNT_BITS, second >> COUNT_BITS, True, return_indices=True)
+    _, in_first, in_second = np.intersect1d(first["hash"], second["hash"], True, return_indices=True)
     # In the order of x/y, the maximum is taken by y up to a shingle and by x after it.
     order = np.argsort(x[in_first] / y[in_second])
     shared_x, shared_y = x[in_first[order]], y[in_second[order]]
@@ -102,7 +107,7 @@ def similarity_bounds(left: Lists, right: Lists) -> np.ndarray:
 
 def _shared_shares(left: Lists, right: Lists) -> np.ndarray:
     """For every left and right text, the share of the left one's weight in shingles that the right one has too."""
-    hashes, columns = np.unique(np.concatenate([left.values, right.values]) >> COUNT_BITS, return_inverse=True)
+    hashes, columns = np.unique(np.concatenate([left.values["hash"], right.values["hash"]]), return_inverse=True)
 
     def by_column(own_columns: np.ndarray) -> Lists:
         return Lists(np.argsort(own_columns), offsets_of(np.bincount(own_columns, minlength=len(hashes))))
