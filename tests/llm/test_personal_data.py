@@ -4,11 +4,17 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.work import measured
 from tillcast.llm.personal_data import sanitise
+from tillcast.session import shared_folder
 
 CARD = "4111 1111-1111 1111"
 
@@ -106,3 +112,55 @@ def test_a_long_repeated_text_loses_all_its_telling_words(spark):
     rows = [*[(1, text)] * 3, *((number, "the end") for number in range(2, 20))]
     sanitised = sanitise(documents(spark, rows)).where("doc_id = 1")
     assert [row.text for row in sanitised.select("text").collect()] == ["[EMAIL]" + " the [REMOVED]" * 10_000] * 3
+
+
+def plain_term_spans(texts, near_words, max_disclosure):
+    """The spans of the disclosing words outside the entities of each text, from every pair of an entity and a term."""
+    words = [list(re.finditer(r"[^\W_]+", text.lower())) for text in texts]
+    mentions = [[(text[start:end].lower(), start, end) for _, start, end in plain_spans(text)] for text in texts]
+    n_entity, n_term, together, near = Counter(), Counter(), Counter(), Counter()
+    for own, mentioned in zip(words, mentions):
+        entities, terms, close = {name for name, _, _ in mentioned}, {word[0] for word in own}, set()
+        for name, start, end in mentioned:
+            inside = [at for at, word in enumerate(own) if start <= word.start() < end]
+            close |= {(name, word[0]) for word in own[max(inside[0] - near_words, 0) : inside[-1] + 1 + near_words]}
+        for counts, new in zip((n_entity, n_term, together, near), (entities, terms, product(entities, terms), close)):
+            counts.update(new)
+
+    def discloses(entity, term):
+        shared = together[entity, term] if together[entity, term] >= 3 else near[entity, term]
+        return shared / n_term[term] > (n_entity[entity] / len(texts)) ** (1 - max_disclosure)
+
+    for own, mentioned in zip(words, mentions):
+        outside = (word for word in own if not any(start <= word.start() < end for _, start, end in mentioned))
+        yield [word.span() for word in outside if any(discloses(name, word[0]) for name, _, _ in mentioned)]
+
+
+def test_term_spans_are_those_of_trying_every_pair_and_no_raw_text_stays_behind(spark):
+    def text_of(topic):
+        words = [f"w{int(draw.paretovariate(0.5))}" for _ in range(20)]
+        words += [f"t{topic}x{n}" for n in range(6) if draw.random() < 0.6]
+        words += [f"u{n}@example.org" for n in (topic, draw.randrange(40)) if draw.random() < 0.7]
+        return " ".join(draw.sample(words, len(words)))
+
+    draw, folder = random.Random(7), Path(urlparse(shared_folder(spark)).path)
+    texts, before = [text_of(int(draw.expovariate(0.1))) for _ in range(200)], set(folder.rglob("*.parquet"))
+    found = sanitise(documents(spark, list(enumerate(texts))), max_disclosure=0.87, near_words=2).sort("doc_id")
+    spans = [[(span.start, span.end) for span in row.spans if span.kind == "term"] for row in found.collect()]
+    assert spans == list(plain_term_spans(texts, 2, 0.87))
+    left = [str(pq.read_table(file).to_pylist()) for file in set(folder.rglob("*.parquet")) - before]
+    assert any(spans) and "[EMAIL]" in str(left) and "@example" not in str(left)
+
+
+def test_lists_with_twice_the_addresses_shuffle_about_twice_the_rows(spark):
+    def rows_shuffled(size):
+        draw, entries = random.Random(size), [f"name{n} {'and ' * 9}u{n}@example.org" for n in range(2 * size)]
+        with measured(spark) as work:
+            sanitise(documents(spark, [(n, " or ".join(draw.sample(entries, size))) for n in range(30)]))
+        return work.rows_shuffled
+
+    assert rows_shuffled(200) < 2.3 * rows_shuffled(100)
+
+
+def test_no_term_discloses_an_entity_that_every_document_has(spark):
+    assert sanitise(documents(spark, [(1, "ask Vexley at u@v.w")])).first().text == "ask Vexley at [EMAIL]"

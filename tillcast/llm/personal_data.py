@@ -9,7 +9,12 @@ with probabilities taken over all documents. It is 0 for a term that says nothin
 that implies it. Wherever the entity is masked, the terms that disclose too much of it are generalised or removed.
 
 Every entity is scored, also one that a single document has. But any rare word of a document meets its entities by
-chance. So a shared document is evidence if the term stands near the entity in it, or if the two keep meeting.
+chance. So a shared document is evidence if the term stands near the entity in it, or if the two keep meeting. An entity
+that every document has, as in a table of one document, carries no information, so no term discloses it.
+
+A term goes as soon as it discloses one entity of its text, so entities and terms needn't all be paired. Terms that are
+too common to disclose anything are set aside, and most others are settled by an entity that they stand near or that has
+exactly their documents. Only what is left meets the recurring entities of its texts.
 
 Null and empty texts have no spans, and long ones are searched whole. Every row has its own result and counts as a
 document, also with a null or repeated id or text. Other columns are ignored. No documents give no rows.
@@ -19,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +39,8 @@ TERM = "term"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # From this many shared documents on, a term and an entity belong together however far apart they stand.
 _RECURRING = 3
+# Rounding must not let a bound rule out a pair that the exact test would keep.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -100,17 +108,16 @@ def sanitise(
     """
     entities = F.concat(*(_spans_of(kind, F.col("text")) for kind in kinds))
     rows = texts(documents).withColumn("spans", F.when(_may_have(kinds, F.col("text")), entities).otherwise(F.array()))
-    holders = stored(rows.where(F.size("spans") > 0).withColumn("text_id", F.unhex(F.md5("text"))), "personal-data")
     with workspace(documents.sparkSession, "personal-data") as work:
+        holders = work.store(rows.where(F.size("spans") > 0).withColumn("text_id", F.unhex(F.md5("text"))), "holders")
         distinct = work.store(_distinct_texts(holders, kinds), "texts")
         risky = _risky_terms(rows, distinct, _near_terms(distinct, kinds, near_words), max_disclosure, taxonomy, work)
-        replacements = stored(_as_maps(risky), "replacements")
-
-    found = holders.join(spread(replacements), "text_id", "left").withColumn("entities", F.col("spans"))
-    found = found.withColumn("replaced", uncovered(_by_position(F.concat("entities", _term_spans()))))
-    spans = F.concat("entities", F.filter("replaced", lambda span: span["kind"] == TERM))
-    sanitised = replace_spans(F.col("text"), F.col("replaced"))
-    changed = found.select("doc_id", spans.alias("spans"), sanitised.alias("text"))
+        found = holders.join(spread(_as_maps(risky)), "text_id", "left").withColumn("entities", F.col("spans"))
+        found = found.withColumn("replaced", uncovered(_by_position(F.concat("entities", _term_spans()))))
+        spans = F.concat("entities", F.filter("replaced", lambda span: span["kind"] == TERM))
+        sanitised = replace_spans(F.col("text"), F.col("replaced"))
+        # Only sanitised texts outlive the workspace.
+        changed = stored(found.select("doc_id", spans.alias("spans"), sanitised.alias("text")), "sanitised")
     return changed.unionByName(rows.where(F.size("spans") == 0).select("doc_id", "spans", "text"))
 
 
@@ -195,11 +202,30 @@ def _risky_terms(
     members = work.store(profiles.select("profile", F.inline("entities")).distinct(), "members")
     profiled = distinct.join(as_lookup(profiles.drop("entities")), "text_id")
     terms = profiled.select("text_id", "profile", "copies", F.explode(_terms_of(F.col("text"))).alias("term"))
-    shared = work.store(terms.groupBy("profile", "term").agg(F.sum("copies").alias("copies")), "terms")
-    scored = _disclosures(corpus, shared.join(as_lookup(members), "profile"), near.join(spread(entities), "name"))
-    revealing = work.store(scored.where(F.col("disclosure") > max_disclosure).select("entity", "term"), "revealing")
-    chosen = work.store(_replacements(shared, members, revealing, taxonomy), "chosen")
-    return terms.join(spread(chosen), ["profile", "term"])
+    pooled = F.sum("copies").alias("copies"), F.bit_xor(F.xxhash64("text_id")).alias("texts")
+    shared = work.store(terms.groupBy("profile", "term").agg(*pooled), "terms")
+
+    discloses = partial(_discloses, corpus.count(), max_disclosure)
+    telling = work.store(_term_counts(corpus, shared).where(discloses("held", "held", _SLACK)), "telling")
+    options = shared.select("profile", "term", F.lit(None).cast("string").alias("broader"))
+    if taxonomy is not None:
+        options = options.unionByName(options.drop("broader").join(taxonomy.select("term", "broader"), "term"))
+    asked = options.select("profile", F.coalesce("broader", "term").alias("term")).join(as_lookup(telling), "term")
+    asked = work.store(asked, "asked")
+
+    twins = telling.selectExpr("texts AS entity", "held AS entity_documents", "term", "held AS together", "count")
+    near = near.join(spread(entities), "name").join(as_lookup(telling), "term").select(twins.columns)
+    likely = near.union(twins.where(F.col("together") >= _RECURRING)).where(discloses("together", "entity_documents"))
+    settled = work.store(_revealing(asked, likely, members), "settled")
+    unsettled = asked.where(F.col("held") >= _RECURRING).join(settled, ["profile", "term"], "anti")
+    unsettled = work.store(_with_a_chance(unsettled, members, discloses), "unsettled")
+    recurring = _recurring_pairs(unsettled, shared, members, discloses)
+    revealing = work.store(settled.union(_revealing(unsettled, recurring, members)), "revealing")
+
+    risky = options.join(revealing, ["profile", "term"], "semi")
+    safe = risky.join(revealing.toDF("profile", "broader"), ["profile", "broader"], "anti")
+    chosen = safe.groupBy("profile", "term").agg(F.coalesce(F.min("broader"), F.lit("[REMOVED]")).alias("replacement"))
+    return terms.join(as_lookup(work.store(chosen, "chosen")), ["profile", "term"])
 
 
 def _entities(named: DataFrame) -> DataFrame:
@@ -221,32 +247,51 @@ def _profiles(named: DataFrame, entities: DataFrame) -> DataFrame:
     return per_text.withColumn("profile", F.xxhash64("entities"))
 
 
-def _disclosures(corpus: DataFrame, meetings: DataFrame, near: DataFrame) -> DataFrame:
-    """`entity`, `term` and `disclosure`, with the term's frequency counted over the whole corpus.
+def _term_counts(corpus: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per `term`: its `count` of documents in the whole corpus, and those `held` with an entity.
 
-    A pair may have several rows: for the documents in which the two are near, and for all shared ones if it recurs.
+    `texts` is the number that an entity with exactly the latter documents has.
     """
-    total = float(corpus.count())
     frequencies = corpus.select(F.explode(_terms_of(F.col("text"))).alias("term")).groupBy("term").count()
-    together = meetings.groupBy("entity", "entity_documents", "term").agg(F.sum("copies").alias("together"))
-    prior, given_term = F.col("entity_documents") / total, F.col("together") / F.col("count")
-    recurring = together.where(F.col("together") >= _RECURRING)
-    pairs = recurring.unionByName(near.select(*recurring.columns)).join(spread(frequencies), "term")
-    return pairs.select("entity", "term", F.try_divide(F.log(given_term / prior), -F.log(prior)).alias("disclosure"))
+    held = shared.groupBy("term").agg(F.sum("copies").alias("held"), F.bit_xor("texts").alias("texts"))
+    return held.join(frequencies, "term")
 
 
-def _replacements(terms: DataFrame, members: DataFrame, revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
-    """Per `profile`: each `term` that reveals one of its entities, with its `replacement`."""
+def _discloses(total: int, max_disclosure: float, together: str, entity_documents: str, slack: float = 0) -> Column:
+    """Whether a term in `count` documents discloses too much of an entity; the two numbers are SQL.
 
-    def that_reveal(rows: DataFrame, column: str) -> DataFrame:
-        met = rows.join(as_lookup(members), "profile")
-        return met.join(revealing.toDF("entity", column), ["entity", column], "semi").select("profile", column)
+    For a given term, disclosure is highest for an entity that has all the term's `held` documents and no other.
+    """
+    prior, given_term = F.expr(entity_documents) / float(max(total, 1)), F.expr(together) / F.col("count")
+    return F.try_divide(F.log(given_term / prior), -F.log(prior)) > max_disclosure - slack
 
-    risky = that_reveal(terms, "term").withColumn("broader", F.lit(None).cast("string"))
-    if taxonomy is not None:
-        options = risky.drop("broader").join(taxonomy.select("term", "broader"), "term")
-        risky = risky.unionByName(options.join(that_reveal(options, "broader"), ["profile", "broader"], "anti"))
-    return risky.groupBy("profile", "term").agg(F.coalesce(F.min("broader"), F.lit("[REMOVED]")).alias("replacement"))
+
+def _revealing(asked: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Those `profile` and `term` for which the profile has an entity that is paired with the term.
+
+    A disclosing pair shares a good part of the term's documents, so visiting them all costs little.
+    """
+    met = asked.select("profile", "term").join(spread(pairs.select("entity", "term").distinct()), "term")
+    return met.join(members, ["profile", "entity"], "semi").select("profile", "term").distinct()
+
+
+def _with_a_chance(terms: DataFrame, members: DataFrame, discloses: Callable[..., Column]) -> DataFrame:
+    """The terms of each profile that could disclose a recurring entity of it, to judge by its rarest and commonest."""
+    extremes = F.min("entity_documents").alias("fewest"), F.max("entity_documents").alias("most")
+    ranges = members.where(F.col("entity_documents") >= _RECURRING).groupBy("profile").agg(*extremes)
+    best_case = discloses("least(held, most)", "greatest(least(held, most), fewest)", _SLACK)
+    return terms.join(spread(ranges), "profile").where(best_case).select(terms.columns)
+
+
+def _recurring_pairs(
+    unsettled: DataFrame, shared: DataFrame, members: DataFrame, discloses: Callable[..., Column]
+) -> DataFrame:
+    """The entities that some terms disclose by sharing documents with them again and again."""
+    occurrences = shared.join(spread(unsettled.select("term", "held", "count").distinct()), "term")
+    meetings = occurrences.join(as_lookup(members.where(F.col("entity_documents") >= _RECURRING)), "profile")
+    possible = meetings.where(discloses("least(held, entity_documents)", "entity_documents", _SLACK))
+    pairs = possible.groupBy("entity", "entity_documents", "term", "count").agg(F.sum("copies").alias("together"))
+    return pairs.where((F.col("together") >= _RECURRING) & discloses("together", "entity_documents"))
 
 
 def _bucket(term: Column) -> Column:
