@@ -22,6 +22,10 @@ def labellings(parameters, features):
     }
 
 
+def test_viterbi_decides_ties_for_boilerplate():
+    assert ChainCrf((1.0,), (0.0,) * 4).decode(np.array([[0.0], [1.0], [0.0]])) == [False, True, False]
+
+
 def test_viterbi_finds_the_best_labelling():
     draw = np.random.default_rng(1)
     for length in [1, 2, 3, 7] * 10:

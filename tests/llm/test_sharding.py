@@ -1,9 +1,11 @@
 """Shares, movement and slots of the weighted hash tree."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_ROWS, documents
@@ -65,3 +67,20 @@ def test_shards_are_written_to_folders_of_their_own(spark, odd, out):
     write_shards(odd, even_layout(4), out)
     written = spark.read.parquet(out)
     assert written.where(F.col("shard") == shard_of(F.col("doc_id"), even_layout(4))).count() == len(ODD_ROWS)
+
+
+def plain_descent(doc_id, node):
+    def draw(child):
+        hashed = xxh64_intdigest(child.name.encode(), 42)
+        hashed = hashed if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), hashed)
+        return -math.log(((hashed >> 11) + 1) / 2**53) / child.weight if child.weight else math.inf
+
+    return node.number if isinstance(node, Shard) else plain_descent(doc_id, min(node.children, key=draw))
+
+
+def test_shards_are_those_of_a_plain_descent_in_which_the_first_of_equal_draws_wins(spark):
+    ids = [None, -(2**63), 2**63 - 1, *range(-50, 500)]
+    layouts = even_layout(40), tree(3.0), Branch("root", [Branch("twin", [Shard(7)]), Branch("twin", [Shard(2)])])
+    found = spark.createDataFrame(zip(ids), "id long").select("id", *(shard_of(F.col("id"), own) for own in layouts))
+    wanted = {(doc_id, *(plain_descent(doc_id, layout) for layout in layouts[:2]), 7) for doc_id in ids}
+    assert set(map(tuple, found.collect())) == wanted

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.work import measured
 from tillcast.llm.grammar import compress
 from tillcast.llm.token_store import TokenStore, _columns_of, _grammar_of
 
@@ -86,3 +87,15 @@ def test_a_range_of_the_corpus_is_read_across_shards(store):
     assert len(parts) > 2 and parts[0].start == 333
     assert b"".join(part.ids for part in parts) == corpus[4 * 333 : 4 * 2500]
     assert store.tokens(5, 5).isEmpty()
+
+
+def test_a_short_range_reads_only_the_file_that_holds_it(spark, encoder, out):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 4)
+    try:
+        store = TokenStore.write(documents(spark, [(n, prose(n, 50)) for n in range(60)]), encoder, out, shard_bytes=1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    wanted = store.tokens(3, 13)
+    with measured(spark) as work:
+        assert len(wanted.collect()[0].ids) == 40
+    assert work.rows_read <= 4 + 4

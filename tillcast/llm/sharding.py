@@ -3,6 +3,7 @@
 At each level every child draws an exponential number, at the rate of its weight, from a hash of its name and the
 document's id, and the lowest draw wins (Weil et al., "CRUSH", 2006). A child therefore gets its weight's share of its
 parent's documents. A change of one weight moves documents only into or out of that subtree, never between the others.
+Of equal draws, that of the branch listed first or of the shard with the lower number wins.
 
 Only the id decides, so texts may be null, empty or long. Rows with one id, or with none, share a shard, and repeated
 rows get a slot each. Other columns are kept, except those named like the added ones. No documents give no rows.

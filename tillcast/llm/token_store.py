@@ -74,7 +74,7 @@ class TokenStore:
             starts = shard["start"] + ids.offsets[:-1]
             return {"doc_id": shard["doc_ids"], "start": starts, "n_tokens": ids.lengths, "ids": ids.to_binary()}
 
-        return self._decode(self._manifest, decode, "doc_id long, start long, n_tokens long, ids binary")
+        return self._decode(self._shards, self._manifest, decode, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The ids from position `start` up to `end` of the corpus: `start` and `ids` of the part in each shard."""
@@ -83,16 +83,21 @@ class TokenStore:
             ids = grammar.expand(start - shard["start"], end - shard["start"])
             return {"start": [max(start, shard["start"])], "ids": [ids.tobytes()]}
 
-        touched = self._manifest.where(F.greatest("start", F.lit(start)) < F.least("end", F.lit(end)))
-        return self._decode(touched, decode, "start long, ids binary")
+        touched = self._manifest.where(f"start < {end:d} AND end > {start:d} AND start < end AND {start < end}")
+        # Chunks are numbered in the order of their ids, so Parquet's statistics skip all other shards.
+        shards = self._shards.where(F.col("chunk").between(*touched.agg(F.min("chunk"), F.max("chunk")).first()))
+        return self._decode(shards, touched, decode, "start long, ids binary")
 
-    def _decode(self, manifest: DataFrame, decode: Callable[[dict, Grammar], Columns], schema: str) -> DataFrame:
+    @staticmethod
+    def _decode(
+        shards: DataFrame, manifest: DataFrame, decode: Callable[[dict, Grammar], Columns], schema: str
+    ) -> DataFrame:
         def each_shard(batch: pa.RecordBatch) -> Iterator[Columns]:
             for row in range(batch.num_rows):
                 (shard,) = batch.slice(row, 1).to_pylist()
                 yield decode(shard, _grammar_of(shard))
 
-        return map_batches(self._shards.join(as_lookup(manifest), "chunk"), each_shard, schema)
+        return map_batches(shards.join(as_lookup(manifest), "chunk"), each_shard, schema)
 
 
 def _columns_of(grammar: Grammar) -> Columns:
