@@ -145,11 +145,11 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """The results of independent Spark actions, run at once so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            running.result()
+        submitted = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [running.result() for running in submitted]
 
 
 def _is_local(spark: SparkSession) -> bool:

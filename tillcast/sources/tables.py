@@ -13,12 +13,22 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.session import run_together
 from tillcast.sources import files
 from tillcast.sources.id_ranges import list_files, read_files
 from tillcast.sources.pulled import PulledFolder
-from tillcast.sources.schemas import COLUMNS, MARKS, PULLED_TABLES, STORE_TABLES, check_schema, ddl, table_path
+from tillcast.sources.schemas import (
+    COLUMNS,
+    MARKS,
+    PULLED_TABLES,
+    STORE_TABLES,
+    check_schema,
+    ddl,
+    lacks_times,
+    table_path,
+)
 
 Folders = str | PathLike | Sequence[str]
 
@@ -66,6 +76,7 @@ class Tables:
         self._frames = dict(frames or {})
         self._optional = optional or {}
         self._opened: dict[str, DataFrame] = {}
+        self._found: dict[str, list[str]] = {}
         self._pulled_folder = cache(partial(PulledFolder, spark))
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -103,6 +114,10 @@ class Tables:
         unchecked = [table for table in tables if table not in self._frames and not self._pulled(table)]
         run_together(self.spark, [partial(self._stored, table) for table in unchecked])
 
+    def lack_times(self) -> bool:
+        """Whether the files opened so far come from tills that keep only their current state."""
+        return any(lacks_times(table, columns) for table, columns in self._found.items())
+
     def files(self, tables: Iterable[str]) -> DataFrame:
         """`table`, `file` and a `stamp` that changes with it, for the files or pulled parts of some tables."""
         listed, pulled = [], defaultdict(list)
@@ -117,8 +132,11 @@ class Tables:
 
     def read_files(self, table: str, names: Collection[str]) -> DataFrame:
         """The rows in some of a table's `files`, each with its `file`."""
-        folder = self._pulled(table)
-        return folder.read_parts(table, names) if folder else read_files(self.spark, names, ddl(table))
+        if folder := self._pulled(table):
+            return folder.read_parts(table, names)
+        if names and table not in self._found:
+            self._open(table)
+        return read_files(self.spark, names, self._schema_of(table))
 
     def _folder_of(self, table: str) -> str:
         if not self.folders:
@@ -144,11 +162,16 @@ class Tables:
         if folder := self._pulled(table):
             rows = folder.read(table)
             return rows.groupBy("sale_mode_id").agg(F.min("name").alias("name")) if table == "sale_modes" else rows
-        path = table_path(self._folder_of(table), table)
+        path, found = table_path(self._folder_of(table), table), StructType.fromDDL(ddl(table))
         try:
-            check_schema(table, self.spark.read.parquet(path).schema, self._optional.get(table, ()))
+            found = self.spark.read.parquet(path).schema
         except AnalysisException as error:
             # A table that is divided by day has no file, and so no schema, until it has a row.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        return self.spark.read.schema(ddl(table)).parquet(path)
+        check_schema(table, found, self._optional.get(table, ()))
+        self._found[table] = found.names
+        return self.spark.read.schema(self._schema_of(table)).parquet(path)
+
+    def _schema_of(self, table: str) -> str:
+        return f"{ddl(table)}, untimed boolean" if "untimed" in self._found.get(table, ()) else ddl(table)
