@@ -210,11 +210,11 @@ def _risky_terms(
     options = shared.select("profile", "term", F.lit(None).cast("string").alias("broader"))
     if taxonomy is not None:
         options = options.unionByName(options.drop("broader").join(taxonomy.select("term", "broader"), "term"))
-    asked = options.select("profile", F.coalesce("broader", "term").alias("term")).join(as_lookup(telling), "term")
+    asked = options.select("profile", F.coalesce("broader", "term").alias("term")).join(spread(telling), "term")
     asked = work.store(asked, "asked")
 
     twins = telling.selectExpr("texts AS entity", "held AS entity_documents", "term", "held AS together", "count")
-    near = near.join(spread(entities), "name").join(as_lookup(telling), "term").select(twins.columns)
+    near = near.join(spread(entities), "name").join(spread(telling), "term").select(twins.columns)
     likely = near.union(twins.where(F.col("together") >= _RECURRING)).where(discloses("together", "entity_documents"))
     settled = work.store(_revealing(asked, likely, members), "settled")
     unsettled = asked.where(F.col("held") >= _RECURRING).join(settled, ["profile", "term"], "anti")
@@ -225,7 +225,7 @@ def _risky_terms(
     risky = options.join(revealing, ["profile", "term"], "semi")
     safe = risky.join(revealing.toDF("profile", "broader"), ["profile", "broader"], "anti")
     chosen = safe.groupBy("profile", "term").agg(F.coalesce(F.min("broader"), F.lit("[REMOVED]")).alias("replacement"))
-    return terms.join(as_lookup(work.store(chosen, "chosen")), ["profile", "term"])
+    return terms.join(spread(work.store(chosen, "chosen")), ["profile", "term"])
 
 
 def _entities(named: DataFrame) -> DataFrame:
