@@ -18,7 +18,7 @@ from tillcast.llm.queries import ALIGNED_TOKENIZERS
 from tillcast.llm.sparse import Incidence
 from tillcast.llm.vocabularies import Vocabulary
 
-AWKWARD = [*" \n\t.,!'é😀中  \x00", "  ", "the", "'s", "12", "<s>", "<0x41>", "<|endoftext|>", "ﬁ", "\r\n"]
+AWKWARD = [*" \n\t.,!'é😀中\u00a0\u2003\x00", "  ", "the", "'s", "12", "<s>", "<0x41>", "<|endoftext|>", "ﬁ", "\r\n"]
 
 
 @cache

@@ -105,7 +105,7 @@ def test_the_gradient_is_the_slope_of_the_labels_probability(small_forest):
         ("<p>a <span class=ad>buy</span>b<button>go</button><svg><title/><text>x</text></svg><p hidden>c", "a b"),
         ("<p>a<ul><li>b<ul><li>c</ul><li>d</ul><pre>x <i class=comment>y</i></pre>", "a\nb\nc\nd\nx y"),
         ("<p>see <a href=/>this</a> for more<p><a href=/>next page</a></div></span>", "see this for more"),
-        (f"<p>&#{'9' * 5000};<p>cut <b class='off", "�\ncut"),
+        (f"<p>&#{'9' * 5000};<p>cut <b class='off", "\ufffd\ncut"),
         ("", ""),
     ],
 )

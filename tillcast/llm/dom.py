@@ -172,4 +172,4 @@ def _names(attributes: str) -> tuple[str, ...]:
 
 def _decoded(text: str) -> str:
     """Python refuses to read a number of thousands of digits, which names no character in any case."""
-    return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text).lstrip("﻿")
+    return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text).lstrip("\ufeff")

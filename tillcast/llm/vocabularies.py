@@ -24,7 +24,7 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Protocol buffers merge when joined. This one sets normalizer_spec (field 3).add_dummy_prefix (field 3) to false.
 _WITHOUT_OWN_SPACE = bytes([3 << 3 | 2, 2, 3 << 3, 0])
 # A model that leaves these alone neither folds characters nor merges spaces.
-_NORMALISATION_PROBE = "ﬁ ①  Å\t \x01 "
+_NORMALISATION_PROBE = "ﬁ ①  Å\t\u00a0\x01 "
 
 
 @dataclass(frozen=True)
