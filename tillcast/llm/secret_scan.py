@@ -2,7 +2,8 @@
 
 Each rule's expression becomes a Boolean query over trigrams. The index answers it with candidates, and only those are
 searched with the expression itself. A rule without mandatory trigrams is run on every document, so the result always
-equals that of a full scan.
+equals that of a full scan. Where such a rule has a screen, that full scan stays in the JVM, and only the texts that pass
+it or are candidates are sent to Python for their spans.
 
 Null and empty texts have no spans, and long ones are indexed and searched whole. Every row has its own result, also
 with a null or repeated id. Other columns play no part. No documents give no rows.
@@ -13,11 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import Lists
@@ -30,12 +32,21 @@ from tillcast.session import as_lookup, materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the leftmost non-overlapping matches whose `group` has at least `min_length` characters."""
+    """A kind of secret: the leftmost non-overlapping matches whose `group` has at least `min_length` characters.
+
+    `pattern` is a Python expression. If it has no mandatory trigrams, `screen` may give a Java expression that is found
+    in every text with a match. The two dialects differ, so a screen is never derived from the pattern.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    screen: str | None = None
+
+    def may_match(self, text: Column) -> Column:
+        """Whether a text passes the screen; without one, every text does."""
+        return F.lit(True) if self.screen is None else text.rlike(self.screen)
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         """The kind, start and end of each whole match."""
@@ -48,7 +59,7 @@ class Rule:
 BASE_RULES = (
     Rule("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
-    Rule("hex", r"[0-9a-f]{32,}"),
+    Rule("hex", r"[0-9a-f]{32,}", screen=r"[0-9a-f]{32}"),
 )
 # Those, and the published formats of some common credentials.
 RULES = (
@@ -112,14 +123,17 @@ def _scan(documents: DataFrame, rules: Sequence[Rule], index: InvertedIndex | No
     rows = documents.select(F.struct("*").alias("document"), whole_text(documents).alias("text"))
     joined = rows.join(as_lookup(likely), F.expr("document.doc_id <=> doc_id AND xxhash64(text) = text_hash"), "left")
     unindexed = [number for number, rule in enumerate(rules) if _query_of(rule) == ANY_TEXT]
+    is_suspect = reduce(or_, (rules[number].may_match(F.col("text")) for number in unindexed), F.isnotnull("rules"))
 
-    def verify(text: str, likely_rules: list[int] | None) -> tuple:
+    def verify(text: str | None, likely_rules: list[int] | None) -> tuple:
+        if text is None:
+            return [], None
         found = (span for number in sorted(unindexed + (likely_rules or [])) for span in rules[number].spans(text))
         spans = sorted(found, key=lambda span: span[1])
         return spans, _redact(text, spans) if spans else None
 
     findings = map_values(documents.sparkSession, verify, _FINDINGS)
-    return joined.select("document", findings("text", "rules").alias("findings"))
+    return joined.select("document", findings(F.when(is_suspect, F.col("text")), "rules").alias("findings"))
 
 
 def _query_of(rule: Rule) -> Query:
