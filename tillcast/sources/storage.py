@@ -32,10 +32,11 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_text_files(lines: DataFrame, folder: str, name: str) -> None:
+def write_text_files(lines: DataFrame, folder: str, name: str, beside: Iterable[Callable[[], object]] = ()) -> None:
     """Write each store's lines, which must lie in one partition, as the file `store_id=<id>/<name>`.
 
     Executors write the files aside, and only when all are complete are they renamed over their predecessors.
+    The actions `beside` run during that writing, and must all succeed too before any file is replaced.
     """
     spark = lines.sparkSession
 
@@ -44,7 +45,8 @@ def write_text_files(lines: DataFrame, folder: str, name: str) -> None:
             files.move(spark, file, f"{folder}/{store}/{name}")
 
     with temporary_folder(spark, "_new", inside=folder) as staging:
-        lines.write.partitionBy("store_id").option("maxRecordsPerFile", 0).text(f"{staging}/files")
+        writer = lines.write.partitionBy("store_id").option("maxRecordsPerFile", 0)
+        run_together(spark, [*beside, partial(writer.text, f"{staging}/files")])
         written = files.list_in_subfolders(spark, f"{staging}/files", "part-")
         run_together(spark, [partial(rename, written[first::_RENAMES_AT_ONCE]) for first in range(_RENAMES_AT_ONCE)])
 
