@@ -110,6 +110,19 @@ def with_baselines(
     return members.selectExpr(*readings.columns, "compared", *summaries).where("compared").drop("compared")
 
 
+def with_own_day(
+    readings: DataFrame, series: Mapping[str, Series], holidays: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What `with_baselines` gives for readings that have no earlier day, without its window."""
+    takes_part = f"{settings.include_today} AND (is_workday <=> {history_class(settings)})"
+    values = (f"bigint(if({takes_part}, {one.current}, NULL)) AS {name}" for name, one in series.items())
+    summaries = (
+        f"struct(nvl2({name}, 1L, 0L) AS days, coalesce({name}, 0) AS sum, {name} AS min, {name} AS max) AS {name}"
+        for name in series
+    )
+    return with_day_class(readings, holidays).selectExpr("*", *values).selectExpr(*readings.columns, *summaries)
+
+
 def summary_of(value: str, name: str) -> Column:
     """An aggregate that summarises a series, given as SQL, over rows of one day each."""
     days = f"bigint({value})"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import at_time
 from tillcast.functions.numbers import COUNT, MONEY, QUANTITY, Unit, divide_down, divide_nearest
-from tillcast.operators.baselines import amounts_behind, daily_series, merged_summary, with_baselines
+from tillcast.operators.baselines import amounts_behind, daily_series, merged_summary, with_baselines, with_own_day
 from tillcast.operators.ledger import ledger
-from tillcast.operators.readings import read_on_schedule, sums
+from tillcast.operators.readings import read_on_schedule, read_own_day, sums
 from tillcast.operators.requests import Requests
 from tillcast.settings import DEFAULTS, Schedule, Settings
 from tillcast.sources.tables import DateRange, Tables, union_all
@@ -163,6 +164,13 @@ class Measures:
         amounts = sorted(self.so_far.intersection(entries.columns))
         return asked.where("asked").selectExpr(*_READING_KEY, *amounts, *self.series)
 
+    def summarise_own_day(
+        self, entries: DataFrame, holidays: DataFrame, stores: DataFrame, as_of: datetime
+    ) -> DataFrame:
+        """`summarise` for one instant and the entries of its day alone, which needs no sort and no window."""
+        readings = with_own_day(read_own_day(entries, stores, as_of), self.series, holidays, self._settings)
+        return readings.selectExpr(*_READING_KEY, *sorted(self.so_far.intersection(entries.columns)), *self.series)
+
     def combine(self, *summaries: DataFrame) -> DataFrame:
         """Merge summaries of the same instants that were made from the entries of different days."""
         totals = sums(sorted(self.so_far))

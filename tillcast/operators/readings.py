@@ -13,6 +13,7 @@ This module reads on a `Schedule`, where the slot is a matter of arithmetic. `re
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,15 @@ def read_on_schedule(
     return filled.selectExpr("store_id", "day", f"{cutoff} AS cutoff", "day_asked AS asked", *amounts)
 
 
+def read_own_day(entries: DataFrame, stores: DataFrame, as_of: datetime) -> DataFrame:
+    """The readings of some stores at one instant, from the entries of its day alone: plain sums, in one shuffle."""
+    amounts, day, cutoff = amounts_of(entries), f"DATE '{as_of.date()}'", micros(as_of.time())
+    counted = entries.where(f"day = {day} AND {_first_tick('at', Schedule.once(as_of.time()))} = 0")
+    both = union_all([counted.selectExpr("store_id", *amounts), stores.selectExpr("store_id", "true AS asked")])
+    totals = both.groupBy("store_id").agg(F.expr("bool_or(asked) AS asked"), *sums(amounts)).where("asked")
+    return totals.selectExpr("store_id", f"{day} AS day", f"{cutoff}L AS cutoff", "asked", *amounts)
+
+
 def roll_up(entries: DataFrame, schedule: Schedule) -> DataFrame:
     """Merge entries that read the same at every tick: at most one per tick of a store-day, and one later."""
     at = _tick_time(_first_tick("at", schedule), schedule)

@@ -120,13 +120,17 @@ class Tables:
 
     def files(self, tables: Iterable[str]) -> DataFrame:
         """`table`, `file` and a `stamp` that changes with it, for the files or pulled parts of some tables."""
-        listed, pulled = [], defaultdict(list)
+
+        def listing(table: str) -> DataFrame:
+            return list_files(self.spark, [table_path(self._folder_of(table), table)]).withColumn("table", F.lit(table))
+
+        plain, pulled = [], defaultdict(list)
         for table in tables:
             if folder := self._pulled(table):
                 pulled[folder].append(table)
             else:
-                found = list_files(self.spark, [table_path(self._folder_of(table), table)])
-                listed.append(found.withColumn("table", F.lit(table)))
+                plain.append(table)
+        listed = run_together(self.spark, [partial(listing, table) for table in plain])
         listed += [folder.parts().where(F.col("table").isin(own)) for folder, own in pulled.items()]
         return union_all(found.select("table", "file", "stamp") for found in listed)
 
