@@ -2,8 +2,8 @@
 
 Each rule's expression becomes a Boolean query over trigrams. The index answers it with candidates, and only those are
 searched with the expression itself. A rule without mandatory trigrams is run on every document, so the result always
-equals that of a full scan. Where such a rule has a screen, that full scan stays in the JVM, and only the texts that pass
-it or are candidates are sent to Python for their spans.
+equals that of a full scan. Where such a rule has a screen, that full scan stays in the JVM, and only the texts that
+pass it or are candidates are sent to Python for their spans.
 
 Null and empty texts have no spans, and long ones are indexed and searched whole. Every row has its own result, also
 with a null or repeated id. Other columns play no part. No documents give no rows.
