@@ -134,6 +134,12 @@ class Tables:
         listed += [folder.parts().where(F.col("table").isin(own)) for folder, own in pulled.items()]
         return union_all(found.select("table", "file", "stamp") for found in listed)
 
+    def is_plain_folder(self, table: str) -> bool:
+        """Whether a table is a folder of files that is neither pulled nor divided by any column."""
+        path = table_path(self._folder_of(table), table)
+        has_names = partial(files.has_names, self.spark, path)
+        return not self._pulled(table) and has_names("") and not has_names("*=")
+
     def read_files(self, table: str, names: Collection[str]) -> DataFrame:
         """The rows in some of a table's `files`, each with its `file`."""
         if folder := self._pulled(table):
