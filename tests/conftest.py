@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -83,3 +84,14 @@ def store(spark: SparkSession, store_dir: str) -> Tables:
 def out(tmp_path: Path) -> str:
     """The path of an output folder that doesn't exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], None]:
+    """Sets an option that the session leaves unset, until the end of the test."""
+
+    def set_option(key: str, value: str) -> None:
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return set_option
