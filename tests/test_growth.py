@@ -1,9 +1,13 @@
 """Steps whose shuffles and tasks must not outgrow a chain. The limits are scaled down with the made-up rows."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.work import measured
 from tillcast.operators.sightings import compare_sightings
+from tillcast.sources.storage import TotalsTable
 from tillcast.sources.tills import StoreDays
 
 
@@ -13,6 +17,10 @@ def small_limits(monkeypatch):
     monkeypatch.setattr("tillcast.session.VALUES_PER_TASK", 1000)
 
 
+def rows_per_task(rows):
+    return Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+
+
 def store_days(spark, stores, days):
     day = f"DATE '2015-12-30' + int(nullif(id DIV {stores}, 0)) AS day"
     columns = "'chain' AS origin", "'pos_items' AS table", f"id % {stores} AS store_id", day
@@ -36,3 +44,12 @@ def test_sightings_are_compared_in_one_shuffle(spark, small_limits):
         compared = compare_sightings(earlier, later, ["id"]).collect()
     assert sum(row.rows_added for row in compared) == sum(row.rows_removed for row in compared) == 5
     assert work.rows_shuffled < 5000
+
+
+def test_stored_totals_are_added_up_in_tasks_of_a_bounded_size(spark, out, small_limits):
+    table = TotalsTable(spark, out, {"store_id": "bigint", "day": "date"}, {"bills": "bigint"})
+    for batch in (0, 1, 1):
+        table.add(batch, spark.range(2000).selectExpr("id AS store_id", "DATE '2017-03-08' AS day", "1L AS bills"))
+    tasks = rows_per_task(table.totals().where("bills = 2"))
+    assert tasks.total() == 2000
+    assert max(tasks.values()) < 150

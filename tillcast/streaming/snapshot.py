@@ -82,7 +82,8 @@ class SnapshotStream(StreamJob):
         self._profile.follow(self._totals, self.static, today, self._totals.totals([None]), changed=entries)
 
     def _add_pieces(self, batch: DataFrame, batch_id: int, today: date) -> None:
-        pieces = union_all([self._operations.read_before(batch_id), batch.where("operation_id IS NOT NULL")])
+        # With the batch first, the union runs in the stream's session and so has its task sizes.
+        pieces = union_all([batch.where("operation_id IS NOT NULL"), self._operations.read_before(batch_id)])
         may_count = assemble(pieces).where(f"is_sale IS NULL OR (is_sale AND business_date >= DATE '{today}')")
         self._operations.save(batch_id, may_count)
 
