@@ -1,6 +1,7 @@
 """Steps whose shuffles and tasks must not outgrow a chain. The limits are scaled down with the made-up rows."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.work import measured
 from tillcast.operators.sightings import compare_sightings
 from tillcast.sources.storage import TotalsTable
-from tillcast.sources.tills import StoreDays
+from tillcast.sources.tills import Relations, SourceReader, StoreDays
 
 
 @pytest.fixture
@@ -53,3 +54,14 @@ def test_stored_totals_are_added_up_in_tasks_of_a_bounded_size(spark, out, small
     tasks = rows_per_task(table.totals().where("bills = 2"))
     assert tasks.total() == 2000
     assert max(tasks.values()) < 150
+
+
+def test_only_a_database_gets_a_filter_that_grows_with_the_stretches_of_days(spark):
+    rows = store_days(spark, stores=4, days=60)
+    wanted, held = StoreDays(rows.where("run % 3 = 0")), Mock(wraps=rows.drop("origin", "table"))
+    sources = {"chain": {"pos_items": Relations(held, held, False)}}
+    fetched = SourceReader(sources).fetch(wanted)["pos_items"]
+    assert held.where.call_args.args[0].count(" OR ") == 1
+    assert sorted(row.run for row in wanted.matching(fetched).collect()) == [*range(0, 240, 3)]
+    sent = SourceReader(sources, databases=["chain"]).fetch(wanted)["pos_items"]
+    assert sorted(row.run for row in sent.collect()) == [*range(0, 240, 3)]
