@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.work import measured
+from tillcast import Tables
+from tillcast.operators.corrections import merged_table
 from tillcast.operators.sightings import compare_sightings
-from tillcast.sources.storage import TotalsTable
+from tillcast.sources.schemas import COLUMNS, ddl
+from tillcast.sources.storage import TotalsTable, no_rows
 from tillcast.sources.tills import Relations, SourceReader, StoreDays
 
 
@@ -18,6 +21,25 @@ def small_limits(monkeypatch):
     monkeypatch.setattr("tillcast.session.VALUES_PER_TASK", 1000)
 
 
+@pytest.fixture
+def sold_twice(spark):
+    """2,000 lines of one day that each come twice. The first is deleted a day later."""
+
+    def table(name, count, **values):
+        typed = (f"CAST({values.get(column, 'NULL')} AS {type_}) {column}" for column, type_ in COLUMNS[name].items())
+        return spark.range(count).selectExpr(*typed)
+
+    line = {"store_id": "id DIV 4000", "row_id": "id % 2000", "group_id": 4, "quantity": 1, "line_total": 1}
+    sold = {"business_date": "'2017-03-07'", "sold_at": "'2017-03-07 12:00:00'", "cancelled": 0, "transferred": 0}
+    change = {"change_id": 1, "table_name": "'pos_items'", "version": 1, "changed_at": "'2017-03-08'", "deleted": 1}
+    frames = {
+        "pos_items": table("pos_items", 4000, **line, **sold),
+        "pos_discounts": no_rows(spark, ddl("pos_discounts")),
+        "pos_changes": table("pos_changes", 1, **line, **change),
+    }
+    return Tables(spark, frames=frames)
+
+
 def rows_per_task(rows):
     return Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
 
@@ -65,3 +87,9 @@ def test_only_a_database_gets_a_filter_that_grows_with_the_stretches_of_days(spa
     assert sorted(row.run for row in wanted.matching(fetched).collect()) == [*range(0, 240, 3)]
     sent = SourceReader(sources, databases=["chain"]).fetch(wanted)["pos_items"]
     assert sorted(row.run for row in sent.collect()) == [*range(0, 240, 3)]
+
+
+def test_corrections_are_merged_in_tasks_of_a_bounded_size(sold_twice, small_limits):
+    tasks = rows_per_task(merged_table(sold_twice, "pos_items"))
+    assert tasks.total() == 1999
+    assert max(tasks.values()) < 150
