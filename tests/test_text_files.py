@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tillcast.jobs.occupancy import write_sheets
+from tillcast.jobs.occupancy import append_text_logs, read_text_logs, write_sheets
 from tillcast.operators.occupancy import latest_per_minute
 from tillcast.sources.storage import write_text_files
 
@@ -32,3 +32,12 @@ def test_a_store_whose_lines_are_scattered_is_refused_and_keeps_its_file(spark,
     with pytest.raises(ValueError, match="one partition"):
         write_text_files(lines, out, "lines.txt")
     assert Path(out, "store_id=1", "lines.txt").read_text() == "0\n1\n"
+
+
+def test_text_logs_take_one_file_each_and_are_read_by_few_tasks(spark, out, configure):
+    configure("spark.sql.files.openCostInBytes", "128m")
+    append_text_logs(samples(spark, stores=20, days=2, minutes=3), out)
+    assert len([file for folder in Path(out).glob("day=*/store_id=*") for file in folder.iterdir()]) == 40
+    lines = read_text_logs(spark, out)
+    assert lines.count() == 120
+    assert lines.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
