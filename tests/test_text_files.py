@@ -1,10 +1,13 @@
 """Sheets, logs and pages: text files of which every store has its own."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from tests.compare import rows_of
 from tillcast.jobs.occupancy import append_text_logs, read_text_logs, write_sheets
+from tillcast.jobs.publish import publish_reports, read_pages
 from tillcast.operators.occupancy import latest_per_minute
 from tillcast.sources.storage import write_text_files
 
@@ -41,3 +44,18 @@ def test_text_logs_take_one_file_each_and_are_read_by_few_tasks(spark, out, conf
     lines = read_text_logs(spark, out)
     assert lines.count() == 120
     assert lines.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_replacing_a_page_takes_few_calls_to_the_jvm(spark, out):
+    client = spark.sparkContext._gateway._gateway_client
+
+    def calls_to_publish(stores, text):
+        reports = spark.range(stores).selectExpr("id AS store_id", "localtimestamp() AS as_of", f"'{text}' AS report")
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
+            publish_reports(reports, out)
+        return sum(call.args[0].startswith(("c\n", "i\n")) for call in send.call_args_list)
+
+    calls_to_publish(60, "first")
+    few, many = calls_to_publish(10, "second"), calls_to_publish(60, "third")
+    assert many - few < 50 * 8
+    assert rows_of(read_pages(spark, out)) == [(store, "third") for store in range(60)]

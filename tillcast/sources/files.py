@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +14,8 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def list_in_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
     """The subfolder's name and the full location of every file, one level down, that starts with `prefix`."""
-    paths = (status.getPath() for status in _matches(spark, f"{folder}/*", prefix))
-    return [(path.getParent().getName(), path.toString()) for path in paths]
+    found = (status.getPath().toString() for status in _matches(spark, f"{folder}/*", prefix))
+    return [(file.rsplit("/", 2)[1], file) for file in found]
 
 
 def has_names(spark: SparkSession, folder: str, prefix: str) -> bool:
@@ -39,17 +41,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, in place of any file of that name."""
-    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
-    file_system.mkdirs(new.getParent())
-    if not file_system.rename(old, new):
-        # Most file systems replace an existing file only when told to, which takes Hadoop's other interface.
-        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-        options = spark.sparkContext._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
-        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-        contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(old, new, options)
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Rename files of one file system from source to target, each in place of any file of that name."""
+    if not moves:
+        return
+    file_system, _ = locate(spark, moves[0][0])
+    uri, config = file_system.getUri(), file_system.getConf()
+    if uri.getScheme() == "file":
+        # Spark may use Hive's variant, which replaces no file, and the other interface starts processes for each one.
+        file_system = getattr(spark._jvm, "org.apache.hadoop.fs.LocalFileSystem")()
+        file_system.initialize(uri, config)
+    path, replace = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), None
+    for source, target in moves:
+        old, new = path(source), path(target)
+        file_system.mkdirs(new.getParent())
+        if not file_system.rename(old, new):
+            replace = replace or _replacing_rename(spark, uri, config)
+            replace(old, new)
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -91,6 +99,15 @@ def is_raised(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
 
+def _replacing_rename(spark: SparkSession, uri, config):
+    """Most file systems replace an existing file only when told to, which takes Hadoop's other interface."""
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(uri, config)
+    return lambda old, new: context.rename(old, new, options)
+
+
 def _matches(spark: SparkSession, folder: str, prefix: str):
     file_system, pattern = locate(spark, f"{folder}/{prefix}*")
     return file_system.globStatus(pattern)

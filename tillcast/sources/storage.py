@@ -41,8 +41,7 @@ def write_text_files(lines: DataFrame, folder: str, name: str, beside: Iterable[
     spark = lines.sparkSession
 
     def rename(written: list[tuple[str, str]]) -> None:
-        for store, file in written:
-            files.move(spark, file, f"{folder}/{store}/{name}")
+        files.move_all(spark, [(file, f"{folder}/{store}/{name}") for store, file in written])
 
     with temporary_folder(spark, "_new", inside=folder) as staging:
         writer = lines.write.partitionBy("store_id").option("maxRecordsPerFile", 0)
