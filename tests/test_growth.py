@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.work import measured
 from tillcast import Tables
 from tillcast.operators.corrections import merged_table
+from tillcast.operators.requests import Requests
 from tillcast.operators.sightings import compare_sightings
 from tillcast.sources.schemas import COLUMNS, ddl
 from tillcast.sources.storage import TotalsTable, no_rows
@@ -93,3 +94,13 @@ def test_corrections_are_merged_in_tasks_of_a_bounded_size(sold_twice, small_lim
     tasks = rows_per_task(merged_table(sold_twice, "pos_items"))
     assert tasks.total() == 1999
     assert max(tasks.values()) < 150
+
+
+def test_entries_are_added_up_before_the_shuffle_for_more_requests_than_a_lookup_has_rows(spark, small_limits):
+    as_of = "TIMESTAMP_NTZ '2017-01-01 12:00:00' + make_dt_interval(int(id)) AS as_of"
+    requests = Requests.of(spark.range(300).selectExpr("1L AS store_id", as_of))
+    entry = "1L AS store_id", "DATE '2017-01-02' AS day", "id * 1000000 AS at", "1L AS item_sales"
+    with measured(spark) as work:
+        readings = requests.read(spark.range(86_400).selectExpr(*entry)).collect()
+    assert Counter(row.item_sales for row in readings) == {43_201: 1, None: 299}
+    assert work.rows_shuffled < 2000

@@ -23,6 +23,10 @@ BLOCK = 30 * MINUTE
 
 # `FewRequests` takes a store's readings in one task, so a store that is asked more often calls for `ManyRequests`.
 MAX_REQUESTS_PER_TASK = 10_000
+# It broadcasts one array per store, in which this many requests take the room of one row of an ordinary lookup.
+_REQUESTS_PER_ROW = 8
+
+_MIDNIGHT = f"unix_date(day) * {DAY}L"
 
 
 @dataclass(frozen=True)
@@ -33,11 +37,13 @@ class Requests(ABC):
         cutoffs: The requests as `store_id, day, cutoff`, repeats included.
         dates: The range of their dates; None if there are none.
         count: Their number.
+        busiest: The greatest number that one store has, if it is known.
     """
 
     cutoffs: DataFrame
     dates: DateRange | None
     count: int
+    busiest: int | None = None
 
     @staticmethod
     def of(requests: DataFrame) -> Requests:
@@ -46,10 +52,11 @@ class Requests(ABC):
         stores = cutoffs.groupBy("store_id").agg(
             F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("asks")
         )
-        totals = stores.selectExpr("min(first)", "max(last)", "coalesce(sum(asks), 0)", "coalesce(max(asks), 0)")
-        first, last, count, busiest = totals.first()
-        kind = FewRequests if fits_broadcast(count) and busiest <= MAX_REQUESTS_PER_TASK else ManyRequests
-        return kind(cutoffs, DateRange(first, last) if first else None, count)
+        sizes = "coalesce(sum(asks), 0)", "coalesce(max(asks), 0)", "count(*)"
+        first, last, count, busiest, store_count = stores.selectExpr("min(first)", "max(last)", *sizes).first()
+        is_small = fits_broadcast(store_count + count // _REQUESTS_PER_ROW)
+        kind = FewRequests if is_small and busiest <= MAX_REQUESTS_PER_TASK else ManyRequests
+        return kind(cutoffs, DateRange(first, last) if first else None, count, busiest)
 
     @abstractmethod
     def read(self, entries: DataFrame) -> DataFrame:
@@ -67,43 +74,45 @@ class FewRequests(Requests):
     """
 
     def read(self, entries: DataFrame) -> DataFrame:
-        amounts, key = amounts_of(entries), ["store_id", "day"]
+        amounts = amounts_of(entries)
+        instants = F.expr(f"sort_array(collect_set({_MIDNIGHT} + cutoff)) AS cutoffs")
+        ranked = self._ranked(entries, self.cutoffs.groupBy("store_id").agg(instants), f"{_MIDNIGHT} + coalesce(at, 0)")
         # No empty slots are filled here, so a cutoff can serve as the number of its slot.
-        slots = self._ranked(entries, key).selectExpr("*", f"coalesce(get(cutoffs, rank), {DAY}) AS slot")
+        slots = ranked.selectExpr("*", f"least(get(cutoffs, rank) - {_MIDNIGHT}, {DAY}) AS slot")
         totals = running_totals(slots, amounts, spread_by=["store_id"])
-        return totals.where("asked").selectExpr(*key, "slot AS cutoff", "asked", *amounts)
+        return totals.where("asked").selectExpr("store_id", "day", "slot AS cutoff", "asked", *amounts)
 
     def read_with_history(self, entries: DataFrame) -> DataFrame:
-        amounts, key = amounts_of(entries), ["store_id"]
-        slots = self._ranked(entries, key).withColumnRenamed("rank", "slot")
+        amounts, times = amounts_of(entries), self._times_of_day()
+        slots = self._ranked(entries, times, "at").withColumnRenamed("rank", "slot")
         totals = running_totals(slots, amounts, spread_by=["store_id", "day"])
         return (
-            fill_slots(totals.join(self._cutoffs_per(key), key), "size(cutoffs)")
+            fill_slots(totals.join(F.broadcast(times), "store_id"), "size(cutoffs)")
             .where("day <= last_asked[slot]")
             .selectExpr("store_id", "day", "cutoffs[slot] AS cutoff", "asked", *amounts)
         )
 
-    def _cutoffs_per(self, key: list[str]) -> DataFrame:
-        """The distinct `cutoffs` of each key in ascending order, and the day on which each was `last_asked`."""
-        return F.broadcast(
-            self.cutoffs.groupBy(key)
+    def _times_of_day(self) -> DataFrame:
+        """The distinct `cutoffs` of each store in ascending order, and the day on which each was `last_asked`."""
+        return (
+            self.cutoffs.groupBy("store_id")
             .agg(F.expr("sort_array(collect_set(struct(cutoff, day))) AS asks"))
             .selectExpr("*", "filter(asks, (ask, i) -> ask.cutoff IS DISTINCT FROM get(asks, i + 1).cutoff) AS latest")
-            .selectExpr(*key, "latest.cutoff AS cutoffs", "latest.day AS last_asked")
+            .selectExpr("store_id", "latest.cutoff AS cutoffs", "latest.day AS last_asked")
         )
 
-    def _ranked(self, entries: DataFrame, key: list[str]) -> DataFrame:
-        """The entries and the requests with their key's `cutoffs`, and as `rank` the number of those before `at`.
+    def _ranked(self, entries: DataFrame, stores: DataFrame, moment: str) -> DataFrame:
+        """The entries and the requests with their store's `cutoffs`, and as `rank` the number of those before `moment`.
 
         The binary search settles one bit per column. As a loop it would fall out of generated code, and
         Spark would then copy the array for every row.
         """
-        rank, steps = "0", []
-        for bit in reversed(range(self.count.bit_length())):
-            steps.append(f"{rank} | if(get(cutoffs, {rank} | {2**bit - 1}) < at, {2**bit}, 0) AS down_to_bit_{bit}")
+        rank, steps = "0", [f"{moment} AS moment"]
+        for bit in reversed(range((self.busiest or self.count).bit_length())):
+            steps.append(f"{rank} | if(get(cutoffs, {rank} | {2**bit - 1}) < moment, {2**bit}, 0) AS down_to_bit_{bit}")
             rank = f"down_to_bit_{bit}"
         rows = union_all([entries, self.cutoffs.selectExpr("store_id", "day", "cutoff AS at", "true AS asked")])
-        return rows.join(self._cutoffs_per(key), key, "left").selectExpr("*", *steps, f"{rank} AS rank")
+        return rows.join(F.broadcast(stores), "store_id", "left").selectExpr("*", *steps, f"{rank} AS rank")
 
 
 class ManyRequests(Requests):
