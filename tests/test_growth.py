@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.work import measured
 from tillcast import Tables
-from tillcast.operators.corrections import merged_table
+from tillcast.operators.corrections import merged_table, revenue_restatements
 from tillcast.operators.requests import Requests
 from tillcast.operators.sightings import compare_sightings
 from tillcast.sources.schemas import COLUMNS, ddl
@@ -104,3 +104,11 @@ def test_entries_are_added_up_before_the_shuffle_for_more_requests_than_a_lookup
         readings = requests.read(spark.range(86_400).selectExpr(*entry)).collect()
     assert Counter(row.item_sales for row in readings) == {43_201: 1, None: 299}
     assert work.rows_shuffled < 2000
+
+
+def test_restatements_are_found_in_tasks_of_a_bounded_size(spark, sold_twice, small_limits, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with measured(spark) as work:
+        (restated,) = revenue_restatements(sold_twice).collect()
+    assert restated[2:] == (2000, 1999, -1)
+    assert work.rows_per_task < 150

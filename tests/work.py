@@ -12,12 +12,16 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Jobs, and the rows that they read from sources, wrote to files and shuffled."""
+    """Jobs, and the rows that they read from sources, wrote to files and shuffled.
+
+    `rows_per_task` is the mean number of shuffled rows that a task took in, in the stage where that is highest.
+    """
 
     jobs: int = 0
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    rows_per_task: float = 0
 
 
 @contextmanager
@@ -37,3 +41,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_written += stage.outputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_per_task = max(work.rows_per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
