@@ -14,6 +14,7 @@ from tillcast.operators.sightings import compare_sightings
 from tillcast.sources.schemas import COLUMNS, ddl
 from tillcast.sources.storage import TotalsTable, no_rows
 from tillcast.sources.tills import Relations, SourceReader, StoreDays
+from tillcast.streaming.kitchen import ItemRatesStream
 
 
 @pytest.fixture
@@ -112,3 +113,11 @@ def test_restatements_are_found_in_tasks_of_a_bounded_size(spark, sold_twice, sm
         (restated,) = revenue_restatements(sold_twice).collect()
     assert restated[2:] == (2000, 1999, -1)
     assert work.rows_per_task < 150
+
+
+def test_a_large_batch_of_sold_lines_is_counted_in_tasks_of_a_bounded_size(spark, out, sold_twice, small_limits):
+    job = ItemRatesStream(sold_twice, out)
+    with measured(spark) as work:
+        job.write_batch(job.transform(sold_twice), 0)
+    assert [row.line_count for row in job.read().collect()] == [2000, 2000]
+    assert work.rows_per_task <= 2000

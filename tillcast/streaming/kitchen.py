@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import from_event_time, to_event_time
 from tillcast.functions.numbers import MONEY, QUANTITY
 from tillcast.functions.rules import VALID_ITEM
-from tillcast.session import as_lookup, materialize
+from tillcast.session import as_lookup, cached, in_portions, materialize
 from tillcast.settings import DEFAULTS, Settings
 from tillcast.sources.storage import DayTable, TotalsTable
 from tillcast.sources.tables import Tables
@@ -54,7 +54,8 @@ class ItemRatesStream(StreamJob):
         return lines.dropDuplicates([*_LINE, "sold"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch.dropDuplicates(_LINE))
+        with cached(batch):
+            lines = materialize(in_portions(batch, *_LINE).dropDuplicates(_LINE))
         seen = self._seen.read(self._seen.days_of(lines)).where(F.col("batch_id") < batch_id)
         # Found in this order, the ids of whole days are only scanned, and those sent again are all that is joined.
         new = materialize(lines.join(seen.join(as_lookup(lines.select(_LINE)), _LINE, "semi"), _LINE, "anti"))
