@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, micros
-from tillcast.operators.readings import read_on_schedule, roll_up
+from tillcast.operators.readings import read_on_schedule, read_rolled_up, roll_up
 from tillcast.operators.requests import BLOCK, FewRequests, ManyRequests, Requests
 from tillcast.settings import Schedule
 
@@ -78,6 +78,14 @@ def test_readings_on_a_schedule_with_and_without_a_roll_up(entries, entry_rows):
         assert by_key(read_on_schedule(source, schedule, day_end=True)) == expected
 
 
+def test_readings_in_one_shuffle_with_and_without_a_roll_up(entries, entry_rows):
+    schedule = Schedule(time(0, 30), time(12, 30), timedelta(hours=6))
+    cutoffs = [micros(time(hour, 30)) for hour in (0, 6, 12)]
+    keys = {(*row[:2], cutoff) for row in entry_rows for cutoff in cutoffs if any(row[3:]) and row[2] <= cutoff}
+    for source in (entries, roll_up(entries, schedule)):
+        assert by_key(read_rolled_up(source, schedule)) == {key: totals(entry_rows, *key) for key in keys}
+
+
 def test_no_task_takes_most_readings_of_a_much_asked_store(spark, entries, request):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
