@@ -254,6 +254,15 @@ def test_a_request_reads_one_minute_of_the_past_bills(spark, out):
     assert work.rows_read < 3 * 200_000 / 60
 
 
+def test_the_entries_of_a_minute_are_added_up_before_their_totals_are_shuffled(spark, out, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    entry = "1L AS store_id", "DATE '2017-03-01' AS day", "id * 3000000 AS at", "1L AS bills"
+    with measured(spark) as work:
+        EntriesByTime(spark, out, ["bills"]).write(spark.range(24_000).selectExpr(*entry))
+    # Entries are shuffled to be merged and to be filed; they fill 1,200 minutes.
+    assert work.rows_shuffled < 2 * 24_000 + 3 * 1200
+
+
 def test_the_state_of_paid_sales_stays_level_and_a_very_late_payment_still_counts(spark, store, out):
     def deliver(batch_id, sold, paid):
         day, lines = date(2017, 1, 1) + timedelta(weeks=batch_id), "\n".join

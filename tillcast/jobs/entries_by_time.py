@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tillcast.functions.buckets import in_stretches
 from tillcast.functions.clock import DAY, HOUR, MINUTE, minute_of_day
 from tillcast.operators.ledger import ENTRY_KEY
 from tillcast.operators.readings import running_totals, sums
-from tillcast.session import as_lookup, materialize, run_together
+from tillcast.session import as_lookup
 from tillcast.sources.storage import SMALL_PAGES
 from tillcast.sources.tables import union_all
 
@@ -30,21 +29,24 @@ class EntriesByTime:
         self._spark = spark
         self._path = path
         self._amounts = amounts
+        self._total = ", ".join(["slot int", *(f"{name} bigint" for name in amounts)])
 
     def write(self, entries: DataFrame) -> None:
         """Store entries in place of any earlier ones."""
         own = entries.where(f"at < {DAY}").groupBy(*ENTRY_KEY).agg(*sums(self._amounts))
-        own = materialize(own.selectExpr("*", f"int(at DIV {MINUTE}) AS slot", f"int(at DIV {HOUR}) AS hour"))
+        own = own.selectExpr("*", f"int(at DIV {MINUTE}) AS slot", f"int(at DIV {HOUR}) AS hour")
+        self._write(own, "entries", "slot")
+        # As filed, the entries of a minute lie together, so they are added up before the shuffle.
+        filed = self._read("entries", self._total)
         # A minute's totals stand until the next minute with entries, so they also open each hour up to that one's.
         hours = f"explode(sequence(int(slot DIV 60), coalesce(int(next_slot DIV 60), {_HOURS - 1}))) AS hour"
         totals = (
-            running_totals(own.selectExpr("*", "false AS asked"), self._amounts, ["store_id", "day"])
+            running_totals(filed.selectExpr("*", "false AS asked"), self._amounts, ["store_id", "day"])
             .selectExpr("store_id", "day", hours, f"struct(slot, {', '.join(self._amounts)}) AS total")
             .groupBy("store_id", "day", "hour")
             .agg(F.sort_array(F.collect_list("total")).alias("totals"))
         )
-        writes = partial(self._write, own, "entries", "slot"), partial(self._write, totals, "totals")
-        run_together(self._spark, writes)
+        self._write(totals, "totals")
 
     def read_for(self, requests: DataFrame) -> DataFrame:
         """Entries that read like the stored ones for each `store_id` at the time of day of each `as_of`.
@@ -55,13 +57,12 @@ class EntriesByTime:
         stores_per_minute = dict(asked.groupBy("slot").count().collect())
         asked = as_lookup(asked.selectExpr("*", "int(slot DIV 60) AS hour"), sum(stores_per_minute.values()))
         in_hours = F.col("hour").isin(*{minute // 60 for minute in stores_per_minute})
-        total = ", ".join(["slot int", *(f"{name} bigint" for name in self._amounts)])
 
-        inside = self._read("entries", f"at bigint, {total}").where(in_hours)
+        inside = self._read("entries", f"at bigint, {self._total}").where(in_hours)
         inside = inside.where(in_stretches("slot", stores_per_minute)).join(asked, ["store_id", "slot"], "semi")
         signed = (f"sign * total.{name} AS {name}" for name in self._amounts)
         edges = (
-            self._read("totals", f"totals array<struct<{total}>>")
+            self._read("totals", f"totals array<struct<{self._total}>>")
             .where(in_hours)
             .join(asked, ["store_id", "hour"])
             .selectExpr("store_id", "day", "totals", "stack(2, slot, 1, slot + 1, -1) AS (edge, sign)")
