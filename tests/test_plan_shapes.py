@@ -86,6 +86,11 @@ def test_a_replay_reads_each_fact_table_once(dirty, executed_plan):
     assert set(Counter(table for table, _ in scans(plan)).values()) == {1}
 
 
+def test_a_replay_keeps_only_the_running_extremes_that_a_snapshot_shows(store, executed_plan):
+    plan = executed_plan(snapshots_for_days(store, store_days(store["pos_headers"])))
+    assert set(re.findall(r"(?:min|max)\(finished_([a-z_]+)", plan)) == {"before", "after", "revenue"}
+
+
 @pytest.mark.parametrize(
     "names", [["avg_ticket", "month_total", "drinks"], ["after_avg", "revenue_avg", "food_kg_avg"]]
 )

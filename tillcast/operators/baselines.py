@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -75,13 +75,19 @@ def amounts_behind(series: Mapping[str, Series]) -> set[str]:
 
 
 def with_baselines(
-    readings: DataFrame, series: Mapping[str, Series], holidays: DataFrame, settings: Settings = DEFAULTS
+    readings: DataFrame,
+    series: Mapping[str, Series],
+    holidays: DataFrame,
+    settings: Settings = DEFAULTS,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """The asked readings, with a struct `(days, sum, min, max)` per series over their comparable days.
 
     One running window along the days serves every asked day of a store and time of day, and a window
     holds one row per day. A day goes to the cohort that it is history for and, if asked, to the cohort
     that it is compared with. The two differ on Sundays, holidays and bridge days.
+
+    Given `only` some fields, such as `food.sum`, the window works out no others.
     """
     members = (
         with_day_class(readings, holidays)
@@ -98,16 +104,18 @@ def with_baselines(
         )
     )
     earlier = f"OVER (PARTITION BY store_id, cutoff, cohort ORDER BY day {EARLIER_ROWS})"
-    summaries = (
-        f"""struct(
-            count(finished_{name}) {earlier} + nvl2(current_{name}, 1, 0) AS days,
-            coalesce(sum(finished_{name}) {earlier}, 0) + coalesce(current_{name}, 0) AS sum,
-            least(min(finished_{name}) {earlier}, current_{name}) AS min,
-            greatest(max(finished_{name}) {earlier}, current_{name}) AS max
-        ) AS {name}"""
-        for name in series
-    )
-    return members.selectExpr(*readings.columns, "compared", *summaries).where("compared").drop("compared")
+
+    def summary(name: str) -> str:
+        fields = {
+            "days": f"count(finished_{name}) {earlier} + nvl2(current_{name}, 1, 0)",
+            "sum": f"coalesce(sum(finished_{name}) {earlier}, 0) + coalesce(current_{name}, 0)",
+            "min": f"least(min(finished_{name}) {earlier}, current_{name})",
+            "max": f"greatest(max(finished_{name}) {earlier}, current_{name})",
+        }
+        wanted = (f"{sql} AS {field}" for field, sql in fields.items() if only is None or f"{name}.{field}" in only)
+        return f"struct({', '.join(wanted)}) AS {name}"
+
+    return members.selectExpr(*readings.columns, "compared", *map(summary, series)).where("compared").drop("compared")
 
 
 def with_own_day(

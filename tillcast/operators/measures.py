@@ -7,7 +7,7 @@ comparable days, a quotient over zero. Null passes through the formulas; only th
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
@@ -115,6 +115,7 @@ class Measures:
         inputs = {found for name in names for found in re.findall(r"\$(\w+)", MEASURES[name].formula)}
         self._names = names
         self._settings = settings
+        self._fields = {found for name in names for found in re.findall(r"\$(\w+\.\w+)", MEASURES[name].formula)}
         self.series = {name: series for name, series in daily_series(settings).items() if name in inputs}
         self.so_far = inputs - self.series.keys()
 
@@ -135,7 +136,7 @@ class Measures:
             parts.append(asked.read(post(self.so_far)))
         if self.series:
             readings = asked.read_with_history(post(amounts_behind(self.series)) if history is None else history)
-            baselines = with_baselines(readings, self.series, tables["holidays"], self._settings)
+            baselines = with_baselines(readings, self.series, tables["holidays"], self._settings, self._fields)
             parts.append(baselines.selectExpr(*_READING_KEY, *self.series))
         return self.evaluate(reduce(lambda left, right: left.join(right, _READING_KEY), parts)).drop("day", "cutoff")
 
@@ -153,14 +154,23 @@ class Measures:
         """
         days = days.where(dates.holds("day")) if dates else days
         entries = ledger(tables, self.amounts, self._settings, dates)
-        return self.evaluate(self.summarise(entries, tables["holidays"], days, schedule, day_end))
+        return self.evaluate(self.summarise(entries, tables["holidays"], days, schedule, day_end, self._fields))
 
     def summarise(
-        self, entries: DataFrame, holidays: DataFrame, days: DataFrame, schedule: Schedule, day_end: bool = False
+        self,
+        entries: DataFrame,
+        holidays: DataFrame,
+        days: DataFrame,
+        schedule: Schedule,
+        day_end: bool = False,
+        only: Collection[str] | None = None,
     ) -> DataFrame:
-        """The first half of `on_schedule`: the formulas' inputs, from entries that are already posted."""
+        """The first half of `on_schedule`: the formulas' inputs, from entries that are already posted.
+
+        `only` is as in `with_baselines`. Summaries that go to `combine` need all their fields.
+        """
         readings = read_on_schedule(entries, schedule, days, day_end)
-        asked = with_baselines(readings, self.series, holidays, self._settings) if self.series else readings
+        asked = with_baselines(readings, self.series, holidays, self._settings, only) if self.series else readings
         amounts = sorted(self.so_far.intersection(entries.columns))
         return asked.where("asked").selectExpr(*_READING_KEY, *amounts, *self.series)
 
