@@ -9,6 +9,7 @@ from tests.compare import rows_of
 from tillcast.jobs.occupancy import append_text_logs, read_text_logs, write_sheets
 from tillcast.jobs.publish import publish_reports, read_pages
 from tillcast.operators.occupancy import latest_per_minute
+from tillcast.sources.files import write_bytes
 from tillcast.sources.storage import write_text_files
 
 
@@ -59,3 +60,10 @@ def test_replacing_a_page_takes_few_calls_to_the_jvm(spark, out):
     few, many = calls_to_publish(10, "second"), calls_to_publish(60, "third")
     assert many - few < 50 * 8
     assert rows_of(read_pages(spark, out)) == [(store, "third") for store in range(60)]
+
+
+def test_a_page_is_one_file_even_where_its_predecessor_had_a_checksum(spark, out):
+    write_bytes(spark, f"{out}/store_id=1/index.html", b"an earlier page")
+    publish_reports(spark.sql("SELECT 1L AS store_id, localtimestamp() AS as_of, 'new' AS report"), out)
+    assert [file.name for file in Path(out, "store_id=1").iterdir()] == ["index.html"]
+    assert rows_of(read_pages(spark, out)) == [(1, "new")]

@@ -21,6 +21,7 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     rows_per_task: float = 0
 
 
@@ -41,4 +42,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_written += stage.outputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
         work.rows_per_task = max(work.rows_per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
