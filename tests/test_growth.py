@@ -6,11 +6,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, defined
 from tests.work import measured
-from tillcast import Tables
+from tillcast import Tables, snapshots_for_requests
 from tillcast.operators.baselines import daily_series, with_baselines
 from tillcast.operators.corrections import merged_table, revenue_restatements
-from tillcast.operators.requests import Requests
+from tillcast.operators.requests import DividedRequests, Requests
 from tillcast.operators.sightings import compare_sightings
 from tillcast.sources.schemas import COLUMNS, ddl
 from tillcast.sources.storage import TotalsTable, no_rows
@@ -108,6 +109,31 @@ def test_entries_are_added_up_before_the_shuffle_for_more_requests_than_a_lookup
     assert work.rows_shuffled < 2000
 
 
+@pytest.mark.parametrize("method", ["read", "read_with_history"])
+def test_a_much_asked_store_doesnt_make_the_other_stores_shuffle_their_entries(spark, monkeypatch, method):
+    monkeypatch.setattr("tillcast.operators.requests.MAX_REQUESTS_PER_TASK", 100)
+    midnight = "TIMESTAMP_NTZ '2017-01-02'"
+    often = spark.range(144).selectExpr("1L AS store_id", f"{midnight} + INTERVAL 10 MINUTES * id AS as_of")
+    seldom = spark.range(96).selectExpr("2L AS store_id", f"{midnight} + INTERVAL 15 MINUTES * id AS as_of")
+    entry = "if(id = 0, 1L, 2L) AS store_id", "DATE '2017-01-02' AS day", "id * 1000000 AS at", "1L AS item_sales"
+    read = getattr(Requests.of(often.union(seldom)), method)
+    with measured(spark) as work:
+        readings = read(spark.range(86_400).selectExpr(*entry)).collect()
+    expected = [(1, second, 1) for second in range(0, 86_400, 600)]
+    expected += [(2, second, second or None) for second in range(0, 86_400, 900)]
+    assert sorted((row.store_id, row.cutoff // 1_000_000, row.item_sales) for row in readings) == expected
+    assert work.rows_shuffled < 3000
+
+
+def test_snapshots_are_the_same_when_a_much_asked_store_is_set_apart(dirty, dirty_dir, monkeypatch):
+    requests = dirty["refresh_requests"]
+    limit = requests.count()
+    monkeypatch.setattr("tillcast.operators.requests.MAX_REQUESTS_PER_TASK", limit)
+    repeated = requests.withColumn("copy", F.expr(f"explode(sequence(0, if(store_id = 1, {limit}, 0)))"))
+    assert isinstance(Requests.of(repeated), DividedRequests)
+    assert_same_rows(snapshots_for_requests(dirty, repeated), defined(dirty_dir, "snapshot"))
+
+
 def readings_of_fifty_days(spark, times):
     """One store with a bill every morning, asked at that many times of its last afternoon."""
     as_of = "TIMESTAMP_NTZ '2017-03-08 12:00:00' + INTERVAL 1 SECOND * id AS as_of"

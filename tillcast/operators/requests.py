@@ -1,6 +1,6 @@
 """Readings at requested instants, exact to the microsecond.
 
-There are two ways to take them, chosen by counting the requests. In both the work is the number of entries
+There are two ways to take them, chosen by counting each store's requests. In both the work is the number of entries
 *plus* the number of readings, and requests that share a time of day share their history: a store that is
 asked at the same times every day costs one reading per request, not one per request and past day.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import DAY, MINUTE, time_of_day
@@ -27,6 +27,8 @@ MAX_REQUESTS_PER_TASK = 10_000
 _REQUESTS_PER_ROW = 8
 # If no store is asked more often than this, one task also takes a store's readings on all of its earlier days.
 _REQUESTS_PER_HISTORY = 2_000
+# Up to this many much-asked stores are named in a filter, so that the other stores can do without `ManyRequests`.
+_MAX_STORES_APART = 1_000
 
 _MIDNIGHT = f"unix_date(day) * {DAY}L"
 
@@ -49,16 +51,25 @@ class Requests(ABC):
 
     @staticmethod
     def of(requests: DataFrame) -> Requests:
-        """The requests of a frame of `store_id` and `as_of`. This runs one small job over them."""
+        """The requests of a frame of `store_id` and `as_of`. This counts them, again if some stores are set apart."""
         cutoffs = requests.select("store_id", F.to_date("as_of").alias("day"), time_of_day("as_of").alias("cutoff"))
         stores = cutoffs.groupBy("store_id").agg(
             F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("asks")
         )
         sizes = "coalesce(sum(asks), 0)", "coalesce(max(asks), 0)", "count(*)"
         first, last, count, busiest, store_count = stores.selectExpr("min(first)", "max(last)", *sizes).first()
-        is_small = fits_broadcast(store_count + count // _REQUESTS_PER_ROW)
-        kind = FewRequests if is_small and busiest <= MAX_REQUESTS_PER_TASK else ManyRequests
-        return kind(cutoffs, DateRange(first, last) if first else None, count, busiest)
+        counted = cutoffs, DateRange(first, last) if first else None, count, busiest
+        if busiest <= MAX_REQUESTS_PER_TASK:
+            is_small = fits_broadcast(store_count + count // _REQUESTS_PER_ROW)
+            return FewRequests(*counted) if is_small else ManyRequests(*counted)
+
+        much_asked = stores.where(f"asks > {MAX_REQUESTS_PER_TASK} AND store_id IS NOT NULL")
+        apart = much_asked.limit(_MAX_STORES_APART + 1).collect()
+        if 0 < len(apart) <= min(_MAX_STORES_APART, store_count - 1):
+            is_apart = F.col("store_id").isNotNull() & F.col("store_id").isin([store.store_id for store in apart])
+            if isinstance(others := Requests.of(requests.where(~is_apart)), FewRequests):
+                return DividedRequests(*counted, is_apart=is_apart, others=others)
+        return ManyRequests(*counted)
 
     @abstractmethod
     def read(self, entries: DataFrame) -> DataFrame:
@@ -166,6 +177,29 @@ class ManyRequests(Requests):
         return located.selectExpr("store_id", "day", f"{at} AS at", *amounts_of(entries))
 
 
+@dataclass(frozen=True, kw_only=True)
+class DividedRequests(Requests):
+    """Requests that could be broadcast but for a few much-asked stores. Only those stores' entries are swept in blocks.
+
+    Attributes:
+        is_apart: Whether a row's `store_id` is one of those stores; never null.
+        others: The requests of all other stores.
+    """
+
+    is_apart: Column
+    others: FewRequests
+
+    def read(self, entries: DataFrame) -> DataFrame:
+        return union_all(requests.read(own) for requests, own in self._divide(entries))
+
+    def read_with_history(self, entries: DataFrame) -> DataFrame:
+        return union_all(requests.read_with_history(own) for requests, own in self._divide(entries))
+
+    def _divide(self, entries: DataFrame) -> list[tuple[Requests, DataFrame]]:
+        apart = ManyRequests(self.cutoffs.where(self.is_apart), self.dates, self.count - self.others.count)
+        return [(self.others, entries.where(~self.is_apart)), (apart, entries.where(self.is_apart))]
+
+
 def _with_block(rows: DataFrame, time: str = "cutoff") -> DataFrame:
     return rows.selectExpr("*", f"int({time} DIV {BLOCK}) AS block")
 
